@@ -4,18 +4,21 @@ Progress is written to shared storage as it is made, so a lost executor costs on
 every join on a node is salted, so a node with a third of all edges is spread over many tasks.
 """
 
-import itertools
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.reshape import union_all
-from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
 from almoner.sources.scratch import materialize
 
 # Hops that share one query plan. More save writes; fewer keep planning cheap.
 HOPS_PER_WRITE = 5
 
+# From this depth on a search doubles the length of its walks, if they stay few outright or for each edge.
+DEEP_SEARCH = 15
+FEW_WALKS = 1_000_000
+MAX_WALKS_PER_EDGE = 8
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Label every ``node`` on an undirected edge with a ``component``, the same for all connected nodes.
@@ -75,8 +78,8 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> Dat
 
     walks = senders.selectExpr("source", "1D AS mass")
     by_length = [walks.selectExpr("*", "0 AS length")]
-    for lengths in itertools.batched(range(1, iterations), HOPS_PER_WRITE):
-        longer = []
+    for shortest in range(1, iterations, HOPS_PER_WRITE):
+        lengths, longer = range(shortest, min(shortest + HOPS_PER_WRITE, iterations)), []
         for length in lengths:
             walks = one_hop(inner_shares, walks)
             longer.append(walks.selectExpr("*", f"{length} AS length"))
@@ -102,31 +105,33 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
 
     Ties go to the smallest root, and both columns are null where no root leads. The breadth-first search
     has no depth limit. It runs on the nodes that have outgoing edges; the rest are reached in one last hop.
+
+    A search that runs deep replaces its edges by walks of twice their length, as long as those are not many
+    more. It then advances a whole band of depths with each hop, so a long chain takes logarithmic time.
     """
     edges = materialize(edges.where("source <> target").distinct())
-    hubs = find_hot_keys(edges, ["source"])
     ends = edges.selectExpr("stack(2, source, false, target, true) AS (node, incoming)")
     nodes = materialize(
         ends.groupBy("node").agg(F.expr("any(incoming) AS receives"), F.expr("any(NOT incoming) AS sends"))
     )
+    roots = nodes.where("NOT receives").selectExpr("node AS source", "0 AS depth", "node AS root")
     inner_edges = _edges_between_senders(edges, nodes.where("sends").selectExpr("node AS source"))
 
-    frontier = nodes.where("NOT receives").selectExpr("node AS source", "node AS root")
-    roots = frontier.selectExpr("*", "0 AS depth")
-    reached = roots
-    for depths in itertools.batched(itertools.count(1), HOPS_PER_WRITE):
-        visits = []
-        for depth in depths:
-            arrivals = salted_join(inner_edges, frontier, ["source"], hot=hubs)
-            frontier = arrivals.groupBy(F.col("target").alias("source")).agg(F.expr("min(root) AS root"))
-            visits.append(frontier.selectExpr("*", f"{depth} AS depth"))
-        reached = materialize(_first_visits(union_all(reached, *visits)))
-        frontier = reached.where(f"depth = {depths[-1]}").drop("depth")
-        if frontier.isEmpty():
+    reached, band, deepest = roots, roots, 0
+    walks, span = inner_edges, 1
+    while True:
+        hubs, visits = find_hot_keys(walks, ["source"]), [reached]
+        for _ in range(HOPS_PER_WRITE):
+            band = _first_visits(_follow(walks, span, band, hubs))
+            visits.append(band)
+        reached, deepest = materialize(_first_visits(union_all(*visits))), deepest + span * HOPS_PER_WRITE
+        if reached.where(F.col("depth") == deepest).isEmpty():
             break
+        if deepest >= DEEP_SEARCH and _can_double(walks, inner_edges):
+            walks, span = _doubled(walks), 2 * span
+        band = reached.where(F.col("depth") > deepest - span)
 
-    last_hop = salted_join(edges, reached, ["source"], hot=hubs)
-    visited = _first_visits(union_all(roots, last_hop.selectExpr("target AS source", "root", "depth + 1 AS depth")))
+    visited = _first_visits(union_all(roots, _follow(edges, 1, reached, find_hot_keys(edges, ["source"]))))
     return nodes.select("node").join(visited.withColumnRenamed("source", "node"), "node", "left")
 
 
@@ -138,11 +143,33 @@ def _rename_nodes(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame
 
 
 def _edges_between_senders(edges: DataFrame, senders: DataFrame) -> DataFrame:
-    inner = salted_join(edges, senders.selectExpr("source AS target"), ["target"], "semi")
+    return _stored_for_hops(salted_join(edges, senders.selectExpr("source AS target"), ["target"], "semi"))
+
+
+def _stored_for_hops(edges: DataFrame) -> DataFrame:
     # Joins infer this filter. Stating it up front keeps every use of a hop alike, so Spark runs it once.
-    return materialize(inner).where("source IS NOT NULL AND target IS NOT NULL")
+    return materialize(edges).where("source IS NOT NULL AND target IS NOT NULL")
+
+
+def _follow(walks: DataFrame, span: int, visits: DataFrame, hubs: HotKeys) -> DataFrame:
+    arrivals = salted_join(walks, visits, ["source"], hot=hubs)
+    return arrivals.selectExpr("target AS source", f"depth + {span} AS depth", "root")
 
 
 def _first_visits(visits: DataFrame) -> DataFrame:
-    first = visits.groupBy("source").agg(F.min(F.struct("depth", "root")).alias("first"))
-    return first.select("source", "first.*")
+    first = visits.groupBy("source").agg(F.expr("min(struct(depth, root)) AS first"))
+    return first.selectExpr("source", "first.depth", "first.root")
+
+
+def _can_double(walks: DataFrame, edges: DataFrame) -> bool:
+    """Count the walks of twice the length from the degrees alone, before any of them is formed."""
+    ends = walks.selectExpr("stack(2, source, 0D, 1D, target, 1D, 0D) AS (node, incoming, outgoing)")
+    through = ends.groupBy("node").agg(F.expr("sum(incoming) * sum(outgoing) AS walks"))
+    doubled = through.agg(F.sum("walks")).first()[0] or 0
+    return doubled <= FEW_WALKS or doubled <= MAX_WALKS_PER_EDGE * edges.count()
+
+
+def _doubled(walks: DataFrame) -> DataFrame:
+    first, second = walks.withColumnRenamed("target", "middle"), walks.withColumnRenamed("source", "middle")
+    joined = salted_join(first, second, ["middle"], hot_right=find_hot_keys(second, ["middle"]))
+    return _stored_for_hops(joined.select("source", "target").where("source <> target").distinct())

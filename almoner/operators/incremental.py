@@ -17,10 +17,9 @@ def stored_rows(warehouse: Warehouse, table: str, like: DataFrame) -> DataFrame:
     return warehouse.read(table) if warehouse.exists(table) else like.limit(0)
 
 
-def matching(frame: DataFrame, others: DataFrame, key: Sequence[str], how: str = "semi") -> DataFrame:
-    """The rows whose key occurs in ``others``, or with ``how="anti"`` does not. Null equals null."""
-    keys = others.select(F.struct(*key).alias("_key")).distinct()
-    return frame.join(keys, [F.expr(f"{column} <=> _key.{column}") for column in key], how)
+def matching(frame: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key occurs in ``others``. Those are reduced to distinct keys before they are shuffled."""
+    return frame.join(others.select(*key).distinct(), list(key), "semi")
 
 
 def merge(
@@ -33,8 +32,8 @@ def merge(
 ) -> None:
     """Update known keys and insert new ones, once per batch. Other rows are not rewritten.
 
-    ``changes`` has the table's columns. ``combine`` gets them together with the stored rows of the same
-    keys, and reduces them to one row per key.
+    ``changes`` has the table's columns and non-null keys. ``combine`` gets them together with the stored rows
+    of the same keys, and reduces them to one row per key.
     """
     if not warehouse.has_batch(table, batch):
         touched = matching(stored_rows(warehouse, table, changes), changes, key)

@@ -9,6 +9,7 @@ from almoner.functions.giving import count_sum
 from almoner.functions.text import quoted
 from almoner.operators.reshape import union_all
 from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 
 
@@ -63,17 +64,24 @@ def classify_rows(frame: DataFrame, key: str) -> DataFrame:
     """Sort rows into classes by the soundness of their key.
 
     ``row_class`` is ``null_key``, ``conflict`` if the key's rows differ, ``clean`` for one row of any other
-    key, or ``copy`` for its repeats. Equal rows of one class are returned once, with their ``copies``.
+    key, or ``copy`` for its repeats. A returned row stands for as many equal rows as its ``copies`` says.
+
+    The repeated keys are found from the key column alone, so only their rows are ever compared in full.
     """
-    versions = _versions(frame)
+    keyed = frame.where(F.col(key).isNotNull())
+    hot = find_hot_keys(keyed, [key])
+    repeated = materialize(check_unique(frame, key).select(key))
+    versions = materialize(_versions(salted_join(keyed, repeated, [key], "semi", hot)))
     disputed = check_unique(versions, key).select(key, F.lit(True).alias("_disputed"))
-    marked = salted_join(versions, disputed, [key], "left", hot=find_hot_keys(frame, [key]))
-    classes = f"""
-        CASE WHEN {quoted(key)} IS NULL THEN map('null_key', copies)
-             WHEN _disputed THEN map('conflict', copies)
-             ELSE map('clean', 1, 'copy', copies - 1) END"""
-    columns = map(quoted, frame.columns)
-    return marked.selectExpr(*columns, f"explode({classes}) AS (row_class, copies)").where("copies > 0")
+    classes = "if(_disputed, map('conflict', copies), map('clean', 1, 'copy', copies - 1))"
+    repeats = salted_join(versions, disputed, [key], "left", hot).selectExpr(
+        *map(quoted, frame.columns), f"explode({classes}) AS (row_class, copies)"
+    )
+    return union_all(
+        repeats.where("copies > 0"),
+        salted_join(keyed, repeated, [key], "anti", hot).selectExpr("*", "'clean' AS row_class", "1L AS copies"),
+        check_not_null(frame, key).selectExpr("*", "'null_key' AS row_class", "1L AS copies"),
+    )
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:

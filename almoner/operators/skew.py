@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 # Inputs up to this size fit one task however they are keyed, and are not searched for hot keys.
 SMALL_INPUT_SETTING = "spark.almoner.smallInputBytes"
-SMALL_INPUT_BYTES = 16 << 20
+SMALL_INPUT_BYTES = 8 << 20
 
 SAMPLE_BYTES = 2 << 20
 MIN_SAMPLE_FRACTION = 0.001
@@ -27,7 +27,7 @@ MAX_HOT_KEYS = 1000
 TILE_ROWS = 1000
 
 # Stored text below this size for each core is read by too few tasks to keep the cores busy.
-TEXT_BYTES_PER_CORE = 16 << 20
+TEXT_BYTES_PER_CORE = 4 << 20
 TEXT_BYTES_PER_TASK = 256 << 10
 
 

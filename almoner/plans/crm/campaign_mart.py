@@ -39,12 +39,12 @@ def donors_acquired() -> Column:
 
 def campaign_revenue() -> Column:
     """Aggregate over a campaign's distinct responders: all their giving, once per membership."""
-    return F.sum(F.expr("total_amount * memberships")).alias("revenue")
+    return giving.money_sum(F.expr("total_amount * memberships")).alias("revenue")
 
 
 def direct_campaign_revenue() -> Column:
     """Aggregate over a campaign's distinct responders: the part of its revenue that is tagged with it."""
-    return F.sum(F.expr("direct_amount * memberships")).alias("direct_revenue")
+    return giving.money_sum(F.expr("direct_amount * memberships")).alias("direct_revenue")
 
 
 def campaign_metrics(members: DataFrame, opportunities: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from almoner.functions.clock import REPORTING_DATE
 from almoner.operators.quality import broken_keys, check_foreign_key
 from almoner.operators.reshape import stack_tagged
 from almoner.plans.crm import build, campaign_mart, gifts
+from almoner.plans.crm.csv_load import load_crm_exports
 from almoner.plans.crm.donor_mart import contact_mart, contact_opportunities, sort_contacts
 from almoner.plans.crm.staging import StagedCrm
 from almoner.sources.schemas import CRM_TABLES
@@ -53,6 +54,12 @@ def campaign_performance_mart(
     return campaign_mart.sort_campaigns(warehouse.replace(build.CAMPAIGN_MART, mart))
 
 
+def crm_export_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the CRM's CSV exports, one subfolder per table, into typed raw tables, and profile what arrived."""
+    folders = {table: f"{data_dir}/{table}" for table in CRM_TABLES}
+    return load_crm_exports(warehouse or Warehouse.scratch(spark), folders)
+
+
 def contact_gift_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every contact's opportunities, won or not, with their giving up to each."""
     crm = StagedCrm(spark, data_dir)

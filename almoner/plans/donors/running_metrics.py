@@ -9,9 +9,9 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.giving import money_sum, ratio
+from almoner.functions.giving import count_sum, money_sum, ratio
 from almoner.operators import incremental
-from almoner.plans.crm.donor_mart import first_last_gift, lifetime_gift_count, lifetime_giving
+from almoner.operators.reshape import union_all
 from almoner.plans.crm.gifts import donor_gifts
 from almoner.sources.warehouse import Warehouse
 
@@ -29,32 +29,14 @@ def catch_up(warehouse: Warehouse, opportunities: DataFrame, batches: int) -> No
 def merge_gifts(warehouse: Warehouse, opportunities: DataFrame, through: datetime) -> None:
     """Merge the gifts entered after the last merge and up to ``through``. Repeating this changes nothing.
 
-    The first merge builds the table, and also takes the gifts whose time of entry is unknown.
+    The first merge builds the table, and also takes the gifts whose time of entry is unknown. A merge that
+    stopped between its two tables is finished first.
     """
-    after = incremental.merged_through(warehouse, METRICS_TABLE)
-    if after is not None and through <= after:
-        return
-    pair = ["contact_id", "campaign_id"]
-    gifts = incremental.arrived_between(donor_gifts(opportunities), "created_date", after, through)
-    by_campaign = gifts.groupBy(*pair).agg(
-        lifetime_giving(), lifetime_gift_count(), *first_last_gift(), F.count("amount").alias("known_amounts")
-    )
-
-    support = gifts.dropna(subset="campaign_id").groupBy(*pair).agg(F.expr("min(struct(created_date)) AS first"))
-    support = support.select(*pair, "first.created_date")
-    # The measures are written last. Support recorded beyond their mark comes from a merge that stopped.
-    known = support.limit(0)
-    if after is not None:
-        known = incremental.arrived_between(warehouse.read(SUPPORT_TABLE), "created_date", None, after)
-    known = known.select(*pair, F.lit(True).alias("known")).distinct()
-    warehouse.append(SUPPORT_TABLE, support.join(known, pair, "anti"))
-
-    is_new = F.expr("bigint(campaign_id IS NOT NULL AND known IS NULL)")
-    changes = by_campaign.join(known, pair, "left").withColumn("campaigns_supported", is_new)
-    changes = changes.drop("campaign_id", "known")
-    incremental.merge(
-        warehouse, METRICS_TABLE, changes, ["contact_id"], _add_up, incremental.batch_number(through)
-    )
+    for end in (incremental.merged_through(warehouse, SUPPORT_TABLE), through):
+        after = incremental.merged_through(warehouse, METRICS_TABLE)
+        if end is not None and (after is None or after < end):
+            gifts = incremental.arrived_between(donor_gifts(opportunities), "created_date", after, end)
+            _merge_batch(warehouse, gifts, incremental.batch_number(end))
 
 
 def current_metrics(warehouse: Warehouse) -> DataFrame:
@@ -70,11 +52,31 @@ def current_metrics(warehouse: Warehouse) -> DataFrame:
     )
 
 
+def _merge_batch(warehouse: Warehouse, gifts: DataFrame, batch: int) -> None:
+    pairs = gifts.select("contact_id", "campaign_id").dropna().distinct()
+    unseen = pairs.join(incremental.stored_rows(warehouse, SUPPORT_TABLE, pairs), pairs.columns, "anti")
+    warehouse.append(SUPPORT_TABLE, unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+
+    new_support = warehouse.read(SUPPORT_TABLE).where(F.col("batch") == batch)
+    changes = union_all(
+        new_support.selectExpr("contact_id", "1L AS campaigns_supported"),
+        gifts.selectExpr(
+            "contact_id",
+            "amount AS lifetime_giving_amount",
+            "bigint(opportunity_id IS NOT NULL) AS lifetime_gift_count",
+            "bigint(amount IS NOT NULL) AS known_amounts",
+            "close_date AS first_gift_date",
+            "close_date AS last_gift_date",
+        ),
+    )
+    incremental.merge(warehouse, METRICS_TABLE, changes, ["contact_id"], _add_up, batch)
+
+
 def _add_up(parts: DataFrame) -> DataFrame:
     counts = ("lifetime_gift_count", "known_amounts", "campaigns_supported")
     return parts.groupBy("contact_id").agg(
         money_sum("lifetime_giving_amount").alias("lifetime_giving_amount"),
         F.min("first_gift_date").alias("first_gift_date"),
         F.max("last_gift_date").alias("last_gift_date"),
-        *(F.sum(count).alias(count) for count in counts),
+        *(count_sum(count).alias(count) for count in counts),
     )

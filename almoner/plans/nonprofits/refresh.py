@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.clock import utc_now
-from almoner.operators.incremental import matching
 from almoner.operators.reshape import stack_tagged
 from almoner.operators.skew import salted_join
 from almoner.plans.nonprofits.documents import FILINGS, GRANTS, SOURCES, golden_json
 from almoner.session import STEP_FAILURES, concurrently
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import TableVersion, Warehouse
 
@@ -70,14 +70,14 @@ def merge_refresh(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> Dat
     in_this_refresh = F.col("refresh_no") == number
 
     def add_unseen(name: str) -> DataFrame:
-        table, offered = _source_table(name), _usable(sources[name])
-        unseen = matching(offered, warehouse.read(table), offered.columns, how="anti")
+        table = _source_table(name)
+        unseen = _usable(sources[name]).subtract(warehouse.read(table).drop("refresh_no"))
         warehouse.append(table, unseen.withColumn("refresh_no", F.lit(number)), number)
         return warehouse.read(table)
 
     stored = _for_each_source(warehouse, add_unseen)
     new_rows = {name: rows.where(in_this_refresh).select("org_id") for name, rows in stored.items()}
-    touched = (
+    touched = materialize(
         stack_tagged(new_rows, "source")
         .groupBy("org_id")
         .agg(

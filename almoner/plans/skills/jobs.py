@@ -5,26 +5,22 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.functions.text import quoted
 from almoner.operators.reshape import stack_tagged, unpivot_matrix
 from almoner.plans.skills import dashboard, estimates, matching, sheets
+from almoner.plans.skills.sheets import SkillSheets
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
-PROFICIENCY_SHEET = "skill_proficiency"
-INTEREST_SHEET = "skill_interest"
-
 
 def skills_dashboard_refresh(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store both sheets in long form, and give each skill's supply, demand and roster sizes."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    return dashboard.refresh(warehouse, _proficiency(spark, data_dir), _interest(spark, data_dir))
+    warehouse, skills = warehouse or Warehouse.scratch(spark), SkillSheets(spark, data_dir)
+    return dashboard.refresh(warehouse, skills.proficiency, skills.interest)
 
 
 def skill_matrix_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Reshape both sheets into one row per cell."""
-    cells = {
-        name: unpivot_matrix(source_scan(spark, data_dir, sheet), "person", "value")
-        for name, sheet in (("proficiency", PROFICIENCY_SHEET), ("interest", INTEREST_SHEET))
-    }
-    return stack_tagged(cells, "sheet")
+    skills = SkillSheets(spark, data_dir)
+    wide = {"proficiency": skills.proficiency_sheet, "interest": skills.interest_sheet}
+    return stack_tagged({name: unpivot_matrix(sheet, "person", "value") for name, sheet in wide.items()}, "sheet")
 
 
 def wide_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +30,7 @@ def wide_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def person_skill_profiles(spark: SparkSession, data_dir: str, person: str | None = None) -> DataFrame:
     """Give everyone's skills, or one person's, with a row for each level reached."""
-    sheet = source_scan(spark, data_dir, PROFICIENCY_SHEET)
+    sheet = SkillSheets(spark, data_dir).proficiency_sheet
     if person in sheet.columns[1:]:
         # A filter on the long form would still read every person's column.
         sheet = sheet.select("skill", quoted(person))
@@ -43,42 +39,36 @@ def person_skill_profiles(spark: SparkSession, data_dir: str, person: str | None
 
 def skill_rosters(spark: SparkSession, data_dir: str, skill: str | None = None) -> DataFrame:
     """List the people who have reached each level of every skill, or of one."""
-    return dashboard.roster_lists(dashboard.skill_roster(_proficiency(spark, data_dir), skill))
+    return dashboard.roster_lists(dashboard.skill_roster(SkillSheets(spark, data_dir).proficiency, skill))
 
 
 def teaching_capacity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measure how much of each skill the organisation can teach."""
-    return dashboard.teaching_capacity(_proficiency(spark, data_dir))
+    return dashboard.teaching_capacity(SkillSheets(spark, data_dir).proficiency)
 
 
 def learning_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count how many people want to learn each skill."""
-    return dashboard.learning_demand(_interest(spark, data_dir))
+    return dashboard.learning_demand(SkillSheets(spark, data_dir).interest)
 
 
 def dashboard_choice_lists(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the people and skills that the dashboard offers, each with how much it has to show."""
-    return dashboard.choice_lists(source_scan(spark, data_dir, PROFICIENCY_SHEET))
+    return dashboard.choice_lists(SkillSheets(spark, data_dir).proficiency_sheet)
 
 
 def mentor_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the best teacher for everyone who wants to learn a skill."""
-    return matching.best_mentors(_proficiency(spark, data_dir), _interest(spark, data_dir))
+    skills = SkillSheets(spark, data_dir)
+    return matching.best_mentors(skills.proficiency, skills.interest)
 
 
 def skill_cover_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a small team that can teach every wanted skill that anyone can teach."""
-    return matching.cover_team(_proficiency(spark, data_dir), _interest(spark, data_dir))
+    skills = SkillSheets(spark, data_dir)
+    return matching.cover_team(skills.proficiency, skills.interest)
 
 
 def skill_level_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate the levels that people left blank, and some held-out ones to judge the estimates by."""
-    return estimates.estimate_levels(source_scan(spark, data_dir, PROFICIENCY_SHEET))
-
-
-def _proficiency(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.proficiency_cells(source_scan(spark, data_dir, PROFICIENCY_SHEET))
-
-
-def _interest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sheets.interest_cells(source_scan(spark, data_dir, INTEREST_SHEET))
+    return estimates.estimate_levels(SkillSheets(spark, data_dir).proficiency_sheet)

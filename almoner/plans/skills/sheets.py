@@ -1,11 +1,15 @@
 """Skill sheets in long form. A sheet has a row per skill and a column per person, whoever those are."""
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.csv_text import field_value
 from almoner.operators.reshape import unpivot_matrix
+from almoner.sources.csv_files import csv_scan_strings
 from almoner.sources.landing import file_regex_select, numbered_records, parse_files
+from almoner.sources.tables import source_scan
 
 # Proficiency levels and their names.
 LEVEL_LABELS = {1: "Beginner", 2: "Intermediate", 3: "Advanced", 4: "Expert"}
@@ -30,6 +34,30 @@ def interest_cells(sheet: DataFrame) -> DataFrame:
     return unpivot_matrix(sheet, "person", "flag")
 
 
+@dataclass(frozen=True)
+class SkillSheets:
+    """The two sheets in a folder of raw tables, wide and as cells. A sheet is opened only if it is asked for."""
+
+    spark: SparkSession
+    data_dir: str
+
+    @property
+    def proficiency_sheet(self) -> DataFrame:
+        return source_scan(self.spark, self.data_dir, "skill_proficiency")
+
+    @property
+    def interest_sheet(self) -> DataFrame:
+        return source_scan(self.spark, self.data_dir, "skill_interest")
+
+    @property
+    def proficiency(self) -> DataFrame:
+        return proficiency_cells(self.proficiency_sheet)
+
+    @property
+    def interest(self) -> DataFrame:
+        return interest_cells(self.interest_sheet)
+
+
 def held_skills(cells: DataFrame) -> DataFrame:
     """The proficiency cells of beginners and above."""
     return cells.where("proficiency >= 1")
@@ -46,6 +74,14 @@ def expand_levels(cells: DataFrame) -> DataFrame:
     return cells.withColumn("proficiency", F.explode(levels))
 
 
+def read_sheet(spark: SparkSession, path: str) -> DataFrame:
+    """One sheet's CSV export as a wide sheet. The first column is the skill, whatever its header says."""
+    texts = csv_scan_strings(spark, path)
+    skill, *people = texts.columns
+    cells = (_whole_number(F.col(quoted(person))).alias(person) for person in people)
+    return texts.select(F.col(quoted(skill)).alias("skill"), *cells)
+
+
 def exported_sheet_cells(files: DataFrame) -> DataFrame:
     """The cells of the well-formed sheets among landed files, each sheet with its own people."""
     parsed = parse_files(file_regex_select(files, SHEET_FILE_NAME))
@@ -55,12 +91,15 @@ def exported_sheet_cells(files: DataFrame) -> DataFrame:
         field_value(F.col("fields")[0]).alias("skill"),
         F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"),
     )
-    text = F.col("cell.fields")
     return cells.where("position > 0").select(
         "file_id",
         "record_no",
         (F.col("position") + 1).alias("column_no"),
         "skill",
         F.col("cell.header").alias("person"),
-        F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int")).alias("proficiency"),
+        _whole_number(F.col("cell.fields")).alias("proficiency"),
     )
+
+
+def _whole_number(text: Column) -> Column:
+    return F.when(text.rlike(WHOLE_NUMBER), text.try_cast("int"))

@@ -1,6 +1,3 @@
-SELECT 'person' AS kind, label, held_cells
-FROM (SELECT count(if(COLUMNS(* EXCLUDE skill) >= 1, 1, NULL)) FROM skill_proficiency)
-     UNPIVOT (held_cells FOR label IN (COLUMNS(*)))
+SELECT 'person' AS kind, * FROM $list_people
 UNION ALL
-SELECT 'skill', skill, len([cell FOR cell IN cells IF cell >= 1])
-FROM (SELECT skill, list_value(*COLUMNS(* EXCLUDE skill)) AS cells FROM skill_proficiency)
+SELECT 'skill', * FROM $list_skills

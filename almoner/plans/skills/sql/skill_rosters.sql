@@ -1,7 +1,3 @@
-SELECT skill, level::INT AS level,
-       ['Beginner', 'Intermediate', 'Advanced', 'Expert'][level] AS level_label,
-       list(person ORDER BY person) AS people,
-       count(*) AS roster_size
-FROM $proficiency_cells JOIN generate_series(1, 4) AS levels(level) ON proficiency >= level
-WHERE skill IS NOT NULL
-GROUP BY skill, levels.level
+SELECT skill, level, level_label, list(person ORDER BY person) AS people, count(*) AS roster_size
+FROM $skill_roster
+GROUP BY ALL

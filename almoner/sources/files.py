@@ -22,6 +22,14 @@ class FileSystem:
         """The path with its scheme, no longer relative to a working folder."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def is_folder(self, path: str) -> bool:
+        """Whether the path is a folder and not a file."""
+        return self._hadoop.getFileStatus(self._path(path)).isDirectory()
+
+    def modified_seconds(self, path: str) -> int:
+        """When a file was last changed, in seconds since 1970."""
+        return self._hadoop.getFileStatus(self._path(path)).getModificationTime() // 1000
+
     def matches(self, pattern: str) -> list[str]:
         """The paths that match a glob pattern, in name order."""
         return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]

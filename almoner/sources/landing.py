@@ -1,12 +1,32 @@
 """Landed files as a table with one row per file: ``file_id``, ``file_name``, ``landed_at``, ``content``."""
 
 from collections.abc import Sequence
+from urllib.parse import unquote, urlsplit
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.functions.clock import from_epoch_seconds
 from almoner.functions.csv_text import csv_rows, field_value
 from almoner.operators.reshape import computed_once
+from almoner.sources.files import FileSystem, literal_path
+from almoner.sources.tables import literal_table
+
+
+def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
+    """The UTF-8 files in and below a folder as a table of landed files. A file's id is a hash of its path."""
+    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
+    rows = found.selectExpr(
+        "path", "unix_seconds(modificationTime) AS modified", "decode(content, 'UTF-8') AS content"
+    )
+    # Spark lists files of zero bytes but gives them no row, and an audit must show them all the same.
+    empty = ({"path": path, "modified": time, "content": ""} for path, time in _empty_files(spark, folder, found))
+    return rows.unionByName(literal_table(spark, empty, "path string, modified bigint, content string")).select(
+        F.xxhash64("path").alias("file_id"),
+        F.substring_index("path", "/", -1).alias("file_name"),
+        from_epoch_seconds(F.col("modified")).alias("landed_at"),
+        "content",
+    )
 
 
 def file_regex_select(files: DataFrame, pattern: str) -> DataFrame:
@@ -47,3 +67,10 @@ def named_fields(parsed: DataFrame, names: Sequence[str], *kept: str) -> DataFra
     records = numbered_records(parsed.withColumn("positions", positions), *kept, "positions")
     values = (field_value(F.expr(f"get(fields, positions[{at}])")).alias(name) for at, name in enumerate(names))
     return records.select(*kept, *values)
+
+
+def _empty_files(spark: SparkSession, folder: str, found: DataFrame) -> list[tuple[str, int]]:
+    files = FileSystem(spark, folder)
+    with_rows = {urlsplit(row.file_path).path for row in found.select("_metadata.file_path").collect()}
+    empty = [files.absolute(unquote(uri)) for uri in found.inputFiles() if urlsplit(uri).path not in with_rows]
+    return [(path, files.modified_seconds(path)) for path in empty]

@@ -120,17 +120,17 @@ class Warehouse:
             rows = rows.where(f"{WRITE_COLUMN} = 1")
         return rows.selectExpr(*_column_list(version))
 
-    def stage(self, table: str, frame: DataFrame, **layout) -> TableVersion:
+    def stage(self, table: str, frame: DataFrame, rows_per_file: int = 0, **layout) -> TableVersion:
         """Write a table's next version without showing it to readers.
 
-        ``layout`` sets the optional fields of ``TableVersion``.
+        ``layout`` sets the optional fields of ``TableVersion``. A ``rows_per_file`` of 0 means no limit.
         """
         current = self.version(table)
         number = current.number + 1 if current else 1
         folder = f"{WRITE_COLUMN}={number:08d}-{uuid.uuid4().hex[:8]}"
         staged = TableVersion(table, number, frame.schema.json(), [folder], **layout)
         writer = frame.write.format(staged.file_format).partitionBy(list(staged.partition_by))
-        writer.save(f"{self._home(table)}/{folder}")
+        writer.save(f"{self._home(table)}/{folder}", maxRecordsPerFile=rows_per_file)
         return staged
 
     def publish(self, staged: TableVersion) -> None:

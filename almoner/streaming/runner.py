@@ -4,16 +4,15 @@ import math
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from almoner.operators.skew import input_bytes
 from almoner.session import session_settings
+from almoner.sources.files import FileSystem
 from almoner.sources.schemas import RAW_SCHEMAS
 from almoner.sources.tables import source_scan, table_path
 from almoner.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
-MIN_FILE_BYTES = 1 << 20
 
 # State that is never evicted belongs on disk and not on the heap.
 STATE_SETTINGS = {
@@ -25,21 +24,21 @@ STATE_SETTINGS = {
 
 
 def table_stream(warehouse: Warehouse, data_dir: str, table: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
-    """A raw table as a stream with its declared schema, whose backlog arrives in about this many batches.
+    """A raw table as a stream with its declared schema, whose backlog of files is cut into ``batches``.
 
     A table that is a folder is followed in place, so files added later are picked up. A single file cannot
     be followed; it is split into the warehouse once, and that copy is streamed.
     """
     spark, folder = warehouse.spark, table_path(data_dir, table)
     rows = source_scan(spark, data_dir, table)
-    if len(rows.inputFiles()) == 1:
+    if not FileSystem(spark, folder).is_folder(folder):
         copy = f"stream_input.{table}"
         if not warehouse.exists(copy):
-            tasks = min(math.ceil(input_bytes(rows) / batches / MIN_FILE_BYTES), spark.sparkContext.defaultParallelism)
-            warehouse.replace(copy, rows.repartition(batches * tasks))
+            warehouse.replace(copy, rows, rows_per_file=math.ceil(rows.count() / batches))
         rows, (folder,) = warehouse.read(copy), warehouse.folders(copy)
-    reader = spark.readStream.schema(RAW_SCHEMAS[table])
-    return reader.option("maxFilesPerTrigger", max(1, len(rows.inputFiles()) // batches)).parquet(folder)
+    files = len(rows.inputFiles())
+    files_per_batch = math.ceil(files / batches) if files >= 2 * batches else 1
+    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 
 def batch_writer(
@@ -67,8 +66,17 @@ def upsert_writer(warehouse: Warehouse, table: str, aggregate: DataFrame, key: S
     return batch_writer(warehouse, table, aggregate, lambda rows, batch: warehouse.upsert(table, rows, key, batch))
 
 
+def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
+    """Start a stream, with the trigger that the writer has.
+
+    The number of shuffle partitions at a stream's first start divides its state for good. Unless the session
+    sets one, it is the number of cores.
+    """
+    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
+        return writer.start()
+
+
 def run_available(spark: SparkSession, writer: DataStreamWriter) -> None:
-    """Process everything that has arrived, then stop. Start the writer directly to run without end."""
-    with session_settings(spark, STATE_SETTINGS):
-        query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
+    """Process everything that has arrived, then stop."""
+    start(spark, writer.trigger(availableNow=True)).awaitTermination()
