@@ -7,6 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.clock import EPOCH, moment
+from almoner.operators.reshape import union_all
+from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
 
 MICROSECOND = timedelta(microseconds=1)
@@ -17,11 +19,6 @@ def stored_rows(warehouse: Warehouse, table: str, like: DataFrame) -> DataFrame:
     return warehouse.read(table) if warehouse.exists(table) else like.limit(0)
 
 
-def matching(frame: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key occurs in ``others``. Those are reduced to distinct keys before they are shuffled."""
-    return frame.join(others.select(*key).distinct(), list(key), "semi")
-
-
 def merge(
     warehouse: Warehouse,
     table: str,
@@ -32,12 +29,17 @@ def merge(
 ) -> None:
     """Update known keys and insert new ones, once per batch. Other rows are not rewritten.
 
-    ``changes`` has the table's columns and non-null keys. ``combine`` gets them together with the stored rows
-    of the same keys, and reduces them to one row per key.
+    ``combine`` reduces rows with non-null keys to one table row per key. It is applied first to the changes, and
+    then to its own result together with the stored rows of the same keys. That result is written out in between,
+    so that Spark can broadcast a small batch and leave the table unshuffled.
     """
-    if not warehouse.has_batch(table, batch):
-        touched = matching(stored_rows(warehouse, table, changes), changes, key)
-        warehouse.upsert(table, combine(changes.unionByName(touched)), key, batch)
+    if warehouse.has_batch(table, batch):
+        return
+    changes = combine(changes)
+    if warehouse.exists(table):
+        changes = materialize(changes)
+        changes = combine(union_all(changes, warehouse.read(table).join(changes, list(key), "semi")))
+    warehouse.upsert(table, changes, key, batch)
 
 
 def batch_number(through: datetime) -> int:

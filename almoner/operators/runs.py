@@ -1,8 +1,7 @@
 """Comparing a key's rows with their neighbours in time, without sorting a whole key in one task.
 
-``order`` must be non-null and unique within a key, and ``block`` must never fall as ``order`` rises; the
-hour of a timestamp is an example. Rows are compared inside each block, and only what lies on the border of
-a block is then brought together by key.
+A key's rows are cut into consecutive blocks. Rows are compared inside each block, and only what lies on the
+border of a block is then brought together by key. ``order`` must be non-null and unique within a key.
 """
 
 from collections.abc import Sequence
@@ -10,16 +9,24 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.operators.skew import is_small
+from almoner.sources.scratch import materialize
 
-def with_previous(frame: DataFrame, key: Sequence[str], order: Sequence[str], block: Column) -> DataFrame:
+
+def with_previous(frame: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Add the key's row before each row as the struct ``previous``, which is null for its first."""
     row = F.struct(*(column for column in frame.columns if column not in key))
+    across_blocks = F.lag(row).over(Window.partitionBy(*key).orderBy(*order))
+    if is_small(frame):
+        return frame.withColumn("previous", across_blocks)
+
+    # The blocks are ranges of about equal size. They come from a sample, so they are fixed by writing them out.
+    ranges = materialize(frame).repartitionByRange(*key, *order).withColumn("_block", F.spark_partition_id())
     in_block = Window.partitionBy(*key, "_block").orderBy(*order)
-    local = frame.withColumn("_block", block).withColumns(
+    local = materialize(ranges).withColumns(
         {"previous": F.lag(row).over(in_block), "_has_next": F.lead(F.lit(True)).over(in_block)}
     )
     on_border = F.expr("previous IS NULL OR _has_next IS NULL")
-    across_blocks = F.lag(row).over(Window.partitionBy(*key).orderBy(*order))
     borders = local.where(on_border).withColumn("previous", F.coalesce("previous", across_blocks))
     return local.where(~on_border).unionByName(borders).drop("_block", "_has_next")
 
@@ -30,7 +37,8 @@ def collapse_runs(
     """One row for each longest run of a key's consecutive rows that agree on ``state``, nulls as equal.
 
     A run is reported as its first row, plus ``run_rows`` and ``run_end``: the ``order`` value at which
-    the next run starts, null for the last.
+    the next run starts, null for the last. ``block`` must never fall as ``order`` rises; the hour of a
+    timestamp is an example.
     """
     same_state = F.struct(*state)
     in_block = Window.partitionBy(*key, "_block").orderBy(order)

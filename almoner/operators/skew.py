@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 SMALL_INPUT_SETTING = "spark.almoner.smallInputBytes"
 SMALL_INPUT_BYTES = 8 << 20
 
-SAMPLE_BYTES = 2 << 20
+SAMPLE_BYTES = 512 << 10
 MIN_SAMPLE_FRACTION = 0.001
 MIN_SAMPLED_ROWS = 20
 
@@ -54,6 +54,15 @@ def spread(frame: DataFrame, unique_column: str) -> DataFrame:
     return frame.repartition(tasks, unique_column)
 
 
+def row_salt() -> Column:
+    """An arbitrary number by which the rows of one key can be told apart.
+
+    It depends on a row's content and input partition, never on row order or chance, so a task that is retried
+    sends its rows the same way again. Exact copies from different partitions get different numbers.
+    """
+    return F.hash("*").cast("bigint") + F.spark_partition_id()
+
+
 @dataclass(frozen=True)
 class HotKeys:
     """The overloaded values of some key columns, by hash, and into how many parts to split each."""
@@ -70,12 +79,8 @@ class HotKeys:
         return _key_hash(self.columns).isin(list(self.hashes))
 
     def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
-        """Deal each hot key's rows out over its parts.
-
-        The salt depends on a row's content and input partition, never on row order or chance, so a task
-        that is retried deals its rows out the same way. The partition separates exact copies.
-        """
-        part = F.pmod(F.xxhash64(F.spark_partition_id(), "*"), F.lit(self.parts)).cast("int")
+        """Deal each hot key's rows out over its parts."""
+        part = F.pmod(row_salt(), F.lit(self.parts)).cast("int")
         return frame.withColumn(salt, F.when(self.matches(), part).otherwise(0))
 
     def replicate(self, frame: DataFrame, salt: str) -> DataFrame:
@@ -151,6 +156,11 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], group_size:
     return left.join(right.drop(group_size), [*on, "_row", "_column"]).drop("_row", "_column")
 
 
+def balanced_sort(frame: DataFrame, *order: Column | str) -> DataFrame:
+    """Sort a table, letting a long run of equal sort keys span several tasks."""
+    return frame.withColumn("_salt", row_salt()).orderBy(*order, "_salt").drop("_salt")
+
+
 def _key_hash(columns: Sequence[str]) -> Column:
     """Hashing the text of a key makes both sides agree even if their number types differ."""
     return F.xxhash64(*(F.col(column).cast("string") for column in columns))

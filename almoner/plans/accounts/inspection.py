@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.clock import hour_of
 from almoner.functions.csv_text import csv_header, field_value
 from almoner.operators.reshape import computed_once
 from almoner.operators.runs import with_previous
@@ -55,7 +54,7 @@ def header_changes(files: DataFrame, codes: Sequence[str]) -> DataFrame:
     """The files whose header differs from that of the account's file before, and in what way."""
     headed = computed_once(claimed_files(files, codes), "header", csv_header("content"))
     headers = per_account(headed.where("header IS NOT NULL")).drop("file_name", "content")
-    in_order = with_previous(headers, ["account_code"], ["landed_at", "file_id"], block=hour_of("landed_at"))
+    in_order = with_previous(headers, ["account_code"], ["landed_at", "file_id"])
     return in_order.where("header <> previous.header").selectExpr(
         "account_code",
         "file_id",

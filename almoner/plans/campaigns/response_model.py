@@ -76,9 +76,13 @@ def describe_asks(campaigns: DataFrame, members: DataFrame, opportunities: DataF
 def _totals_before(events: DataFrame, key: str, years: list[int], counts: Sequence[str]) -> DataFrame:
     """For each key and each of the years, the counts added up over all earlier years."""
     subject = key.removesuffix("_id")
-    earlier = events.withColumn("later", F.explode(F.lit(years))).where("year < later")
-    totals = (F.sum(count).alias(f"{subject}_{count}") for count in counts)
-    return earlier.groupBy(key, F.col("later").alias("year")).agg(*totals)
+
+    def totals(year: int) -> str:
+        sums = (f"sum({count}) FILTER (WHERE year < {year}) AS {subject}_{count}" for count in counts)
+        return f"struct({year} AS year, {', '.join(sums)})"
+
+    histories = events.groupBy(key).agg(F.expr(f"array({', '.join(map(totals, years))}) AS history"))
+    return histories.selectExpr(key, "inline(history)")
 
 
 def _features() -> dict[str, Column]:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.giving import count_sum, money, money_sum, ratio, roi_percent
+from almoner.functions.giving import count_sum, money_sum, ratio, roi_percent
 from almoner.operators.reshape import stack_tagged, union_all
 from almoner.plans.crm.gifts import daily_giving, won_gifts
 

@@ -14,6 +14,7 @@ from almoner.operators import incremental
 from almoner.operators.reshape import latest_per_key, union_all
 from almoner.operators.runs import collapse_runs
 from almoner.session import concurrently
+from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
 
 CURRENT_TABLE = "clients.current_records"
@@ -44,19 +45,25 @@ def merge_batch(warehouse: Warehouse, changes: DataFrame, through: datetime) ->
         after = incremental.merged_through(warehouse, table)
         return incremental.arrived_between(changes, "synced_at", after, through)
 
-    winners = record_updates(warehouse, CURRENT_TABLE, pending(CURRENT_TABLE)).select(*RECORD_KEY, "after.*")
-    keyless = pending(QUARANTINE_TABLE).where("record_id IS NULL")
-    concurrently(
-        warehouse.spark,
-        lambda: warehouse.upsert(CURRENT_TABLE, winners, RECORD_KEY, batch),
-        lambda: warehouse.append(QUARANTINE_TABLE, keyless, batch),
-    )
+    def merge_records() -> None:
+        if not warehouse.has_batch(CURRENT_TABLE, batch):
+            updates = record_updates(warehouse, CURRENT_TABLE, pending(CURRENT_TABLE))
+            warehouse.upsert(CURRENT_TABLE, updates.select(*RECORD_KEY, "after.*"), RECORD_KEY, batch)
+
+    def quarantine_keyless() -> None:
+        warehouse.append(QUARANTINE_TABLE, pending(QUARANTINE_TABLE).where("record_id IS NULL"), batch)
+
+    concurrently(warehouse.spark, merge_records, quarantine_keyless)
 
 
 def record_updates(warehouse: Warehouse, table: str, changes: DataFrame) -> DataFrame:
     """The records whose winning change is among ``changes``, each as it was ``before`` and is ``after``."""
     incoming = changes.where("record_id IS NOT NULL").select(*RECORD_KEY, *PRECEDENCE, *RECORD_FIELDS)
-    stored = incremental.matching(incremental.stored_rows(warehouse, table, incoming), incoming, RECORD_KEY)
+    stored = incoming.limit(0)
+    if warehouse.exists(table):
+        # With its true size known, a small batch is broadcast and the stored table is not shuffled.
+        incoming = materialize(latest_per_key(incoming, RECORD_KEY, PRECEDENCE))
+        stored = warehouse.read(table).join(incoming, list(RECORD_KEY), "semi")
     change = F.struct(*PRECEDENCE, *RECORD_FIELDS)
     records = (
         union_all(incoming, stored.withColumn("is_stored", F.lit(True)))

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import giving
-from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
+from almoner.operators.skew import HotKeys, balanced_sort, find_hot_keys, salted_join
 from almoner.plans.crm.gifts import average_ltv, donor_gifts, donor_totals, responders
 
 CAMPAIGN_ATTRIBUTES = ("campaign_name", "campaign_type", "campaign_status", "start_date", "end_date")
@@ -87,7 +87,7 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, opportunities
 
 def sort_campaigns(mart: DataFrame) -> DataFrame:
     """The campaigns with the highest estimated lifetime value first."""
-    return mart.orderBy(F.desc("estimated_total_lifetime_value"), "campaign_id")
+    return balanced_sort(mart, F.desc("estimated_total_lifetime_value"), "campaign_id")
 
 
 def campaign_responders(campaigns: DataFrame, members: DataFrame, opportunities: DataFrame) -> DataFrame:

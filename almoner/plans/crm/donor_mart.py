@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import giving
-from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.operators.skew import balanced_sort, find_hot_keys, salted_join
 from almoner.plans.crm.gifts import daily_giving, donor_gifts
 
 
@@ -74,7 +74,7 @@ def contact_mart(contacts: DataFrame, opportunities: DataFrame, as_of: date | No
 
 def sort_contacts(mart: DataFrame) -> DataFrame:
     """The largest donors first."""
-    return mart.orderBy(F.desc_nulls_last("lifetime_giving_amount"), "contact_id")
+    return balanced_sort(mart, F.desc_nulls_last("lifetime_giving_amount"), "contact_id")
 
 
 def contact_opportunities(contacts: DataFrame, opportunities: DataFrame) -> DataFrame:

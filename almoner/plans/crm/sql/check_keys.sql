@@ -3,7 +3,8 @@ WITH tests AS (
     FROM unnest(['crm_contact', 'crm_opportunity', 'crm_campaign', 'crm_campaign_member']) AS names(table_name)
 )
 SELECT table_name AS model, test_name,
-       (SELECT coalesce(sum(copies), 0)::BIGINT FROM $crm_row_versions WHERE table_name = tests.table_name) AS model_rows,
+       (SELECT coalesce(sum(copies), 0)::BIGINT FROM $crm_row_versions WHERE table_name = tests.table_name)
+           AS model_rows,
        if(test_name = 'unique', count(row_count), coalesce(sum(row_count), 0))::BIGINT AS failures,
        failures = 0 AS passed
 FROM tests LEFT JOIN $key_violations USING (table_name, test_name)

@@ -28,7 +28,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
+BYTE_ORDER_MARK = "\N{BOM}"
 
 Paths = str | Sequence[str]
 

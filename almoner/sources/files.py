@@ -39,6 +39,10 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
+    def remove_on_exit(self, path: str) -> None:
+        """Remove a working folder of this application when the application ends."""
+        self._hadoop.deleteOnExit(self._path(path))
+
     def read_text(self, path: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))

@@ -7,6 +7,8 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.sources.files import FileSystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
@@ -28,11 +30,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
 def materialize(frame: DataFrame) -> DataFrame:
     """Compute a DataFrame once and continue from a Parquet copy in the shared checkpoint folder.
 
-    This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
+    This cuts the lineage, survives the loss of executors and tells the optimizer the true size. The copy
+    goes to a new folder of its own, which is removed when the application ends.
     """
     spark = frame.sparkSession
     path = scratch_path(spark, "step")
     frame.write.parquet(path)
+    FileSystem(spark, path).remove_on_exit(path)
     return spark.read.schema(frame.schema).parquet(path)
 
 

@@ -1,16 +1,15 @@
 """Live fundraising figures from streams of staged opportunities and memberships."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.functions.giving import giving_tier, money, money_sum
 from almoner.operators import incremental
 from almoner.operators.reshape import union_all
-from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.operators.skew import find_hot_keys, is_small, salted_join
 from almoner.plans.crm.donor_mart import first_last_gift, lifetime_gift_count, lifetime_giving
 from almoner.plans.crm.gifts import donor_gifts, responders, won_gifts
-from almoner.sources.scratch import cached
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming.runner import batch_writer, upsert_writer
 
@@ -60,8 +59,7 @@ def daily_revenue_writer(warehouse: Warehouse, opportunities: DataFrame) -> Data
         )
 
     def write_batch(additions: DataFrame, batch: int) -> None:
-        with cached(additions):
-            incremental.merge(warehouse, DAILY_REVENUE_TABLE, additions, key, add_up, batch)
+        incremental.merge(warehouse, DAILY_REVENUE_TABLE, additions, key, add_up, batch)
 
     return batch_writer(warehouse, DAILY_REVENUE_TABLE, new_gifts, write_batch)
 
@@ -81,29 +79,35 @@ def conversions_writer(warehouse: Warehouse, members: DataFrame, opportunities:
     )
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        waiting = incremental.stored_rows(warehouse, WAITING_TABLE, arrived)
+        waiting = _within_reach(incremental.stored_rows(warehouse, WAITING_TABLE, arrived), arrived)
         pairs = union_all(_conversions(arrived, union_all(arrived, waiting)), _conversions(waiting, arrived))
         warehouse.append(CONVERSIONS_TABLE, pairs, batch)
-        warehouse.append(WAITING_TABLE, arrived, batch)
+        warehouse.append(WAITING_TABLE, arrived.sortWithinPartitions("period"), batch)
 
     events = union_all(responses, gifts).dropna(subset=[*pair, "day"])
-    return batch_writer(warehouse, WAITING_TABLE, events, write_batch)
+    return batch_writer(warehouse, WAITING_TABLE, events.withColumn("period", _period(F.col("day"))), write_batch)
 
 
-def _conversions(with_responses: DataFrame, with_gifts: DataFrame) -> DataFrame:
-    """A range join. Time is cut into periods, and a response meets only the gifts of the two that it reaches."""
+def _period(day: Column) -> Column:
+    """Time is cut into periods so long that a response and its gifts lie in the same one or in neighbours."""
+    return F.floor(F.unix_date(day) / (CONVERSION_DAYS + 1))
+
+
+def _within_reach(waiting: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Skip the stored history that lies too far in time from every row of the batch."""
+    if is_small(waiting):
+        return waiting
+    periods = {row.period + step for row in arrived.select("period").distinct().collect() for step in (-1, 0, 1)}
+    return waiting.where(F.col("period").isin(sorted(periods)))
 
-    def period(day: str) -> str:
-        return f"floor(unix_date({day}) / {CONVERSION_DAYS + 1})"
 
+def _conversions(with_responses: DataFrame, with_gifts: DataFrame) -> DataFrame:
+    """A range join, in which a response meets only the gifts of the one or two periods that it reaches."""
     on = ["campaign_id", "contact_id", "period"]
-    reached = f"explode(sequence({period('day')}, {period(f'day + {CONVERSION_DAYS}')})) AS period"
-    responses = with_responses.where("NOT is_gift").selectExpr(
-        "campaign_id", "contact_id", reached, "row_id AS campaign_member_id", "day AS responded_on"
-    )
-    gifts = with_gifts.where("is_gift").selectExpr(
-        "campaign_id", "contact_id", f"{period('day')} AS period", "row_id AS opportunity_id", "day", "amount"
-    )
+    reached = F.explode(F.sequence("period", _period(F.date_add("day", CONVERSION_DAYS))))
+    responses = with_responses.where("NOT is_gift").withColumn("period", reached)
+    responses = responses.selectExpr(*on, "row_id AS campaign_member_id", "day AS responded_on")
+    gifts = with_gifts.where("is_gift").selectExpr(*on, "row_id AS opportunity_id", "day", "amount")
     pairs = salted_join(responses, gifts, on, hot_right=find_hot_keys(gifts, on)).selectExpr(
         "campaign_member_id",
         "opportunity_id",

@@ -14,6 +14,9 @@ from almoner.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
 
+# A longer backlog takes more batches, so that a stop never costs more than this much work.
+MAX_FILES_PER_BATCH = 20_000
+
 # State that is never evicted belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -37,7 +40,7 @@ def table_stream(warehouse: Warehouse, data_dir: str, table: str, batches: int =
             warehouse.replace(copy, rows, rows_per_file=math.ceil(rows.count() / batches))
         rows, (folder,) = warehouse.read(copy), warehouse.folders(copy)
     files = len(rows.inputFiles())
-    files_per_batch = math.ceil(files / batches) if files >= 2 * batches else 1
+    files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH) if files >= 2 * batches else 1
     return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
 

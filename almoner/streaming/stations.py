@@ -8,7 +8,6 @@ from almoner.functions.clock import SECONDS_PER_HOUR, from_epoch_seconds
 from almoner.operators import incremental
 from almoner.operators.reshape import latest_per_key
 from almoner.plans.stations.feeds import ARRIVAL_ORDER, status_reports
-from almoner.sources.scratch import cached
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming.runner import batch_writer, upsert_writer
 
@@ -17,6 +16,7 @@ WINDOWS_TABLE = "live.station_availability"
 
 WINDOW_SECONDS = 6 * SECONDS_PER_HOUR
 WINDOW_KEY = ("station_id", "window_start")
+READING_FIELDS = ("last_reported", *ARRIVAL_ORDER, "num_bikes_available")
 
 
 def board_writer(warehouse: Warehouse, feed: DataFrame) -> DataStreamWriter:
@@ -42,27 +42,21 @@ def availability_writer(warehouse: Warehouse, feed: DataFrame) -> DataStreamWrit
     A later fetch can correct a reading, which a running sum could not take back. Each stored window therefore
     keeps its ``readings``, at most one a second, and is recomputed from them when a batch touches it.
     """
-    start = from_epoch_seconds(F.expr(f"last_reported - last_reported % {WINDOW_SECONDS}"))
-    reports = status_reports(feed).select(
-        "station_id", start.alias("window_start"), "last_reported", *ARRIVAL_ORDER, "num_bikes_available"
-    )
+    start = from_epoch_seconds(F.expr(f"last_reported - last_reported % {WINDOW_SECONDS}")).alias("window_start")
+    reports = status_reports(feed).select("station_id", start, F.array(F.struct(*READING_FIELDS)).alias("readings"))
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        with cached(arrived):
-            known = arrived
-            if warehouse.exists(WINDOWS_TABLE):
-                touched = incremental.matching(warehouse.read(WINDOWS_TABLE), arrived, WINDOW_KEY)
-                known = arrived.unionByName(touched.select(*WINDOW_KEY, F.inline("readings")))
-            warehouse.upsert(WINDOWS_TABLE, _summarise(known), WINDOW_KEY, batch)
+        incremental.merge(warehouse, WINDOWS_TABLE, arrived, WINDOW_KEY, _summarise, batch)
 
     return batch_writer(warehouse, WINDOWS_TABLE, reports, write_batch)
 
 
-def _summarise(reports: DataFrame) -> DataFrame:
+def _summarise(windows: DataFrame) -> DataFrame:
+    reports = windows.select(*WINDOW_KEY, F.inline("readings"))
     readings = latest_per_key(reports, [*WINDOW_KEY, "last_reported"], ARRIVAL_ORDER)
     return readings.groupBy(*WINDOW_KEY).agg(
         F.count("*").alias("reading_count"),
         F.count_if(F.col("num_bikes_available") == 0).alias("empty_readings"),
         F.avg("num_bikes_available").alias("avg_bikes"),
-        F.collect_list(F.struct("last_reported", *ARRIVAL_ORDER, "num_bikes_available")).alias("readings"),
+        F.collect_list(F.struct(*READING_FIELDS)).alias("readings"),
     )

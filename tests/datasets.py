@@ -34,7 +34,7 @@ SERIAL_COLUMNS = {"client_records": "change_id", "org_filings": "filing_id"}
 # Deliberately awkward or corrupted files, by name.
 ODD_FILES = {
     "account_DRXL_same_names.csv": "email,Email,email,,file_id\na@x.example,b@x.example,c@x.example,d,e\n",
-    "account_DRXL_line_ends.csv": '﻿\r\n"zip",note\r\n\r\n007,"a\r\nb ""c"""\n"",lone\rreturn\n,5" nail\\',
+    "account_DRXL_line_ends.csv": '\N{BOM}\r\n"zip",note\r\n\r\n007,"a\r\nb ""c"""\n"",lone\rreturn\n,5" nail\\',
     "old_account_MZUN_and_account_GZEB": 'status\n""\n \nNA',
     "account_MZUNx_account_MZUN": "status\npaid\n",
     "account_WUXT_open_header.csv": 'a,"b\n1,2\n',

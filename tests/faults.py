@@ -13,15 +13,17 @@ STOP_MESSAGE = "stopped for the test"
 
 
 @contextmanager
-def stopped_before_publishing(table: str, occurrence: int = 1) -> Iterator[None]:
-    """Expect the block to stop after writing, but before publishing, the table for the n-th time."""
+def stopped_at(table: str, occurrence: int = 1, once_published: bool = False) -> Iterator[None]:
+    """Expect the block to stop when it has written the table for the n-th time, before or after publishing it."""
     publish, seen = Warehouse.publish, []
 
     def interrupted(warehouse, staged):
         seen.append(staged.table)
-        if staged.table == table and seen.count(table) == occurrence:
+        stops = staged.table == table and seen.count(table) == occurrence
+        if once_published or not stops:
+            publish(warehouse, staged)
+        if stops:
             raise RuntimeError(STOP_MESSAGE)
-        publish(warehouse, staged)
 
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP_MESSAGE):
         patch.setattr(Warehouse, "publish", interrupted)
