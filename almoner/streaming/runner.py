@@ -25,6 +25,13 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, the default way of writing checkpoints starts several processes for every file.
+LOCAL_SETTINGS = {
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def table_stream(warehouse: Warehouse, data_dir: str, table: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A raw table as a stream with its declared schema, whose backlog of files is cut into ``batches``.
@@ -76,6 +83,8 @@ def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     sets one, it is the number of cores.
     """
     defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
+    if spark.sparkContext.master.startswith("local"):
+        defaults |= LOCAL_SETTINGS
     with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
         return writer.start()
 
