@@ -30,18 +30,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     merges = []
     edges = materialize(edges.where("source <> target"))
     while not edges.isEmpty():
-        ends = edges.selectExpr("stack(2, source, target, target, source) AS (node, neighbour)")
-        lower = f"if(xxhash64({len(merges)}, node) < xxhash64({len(merges)}, neighbour), node, neighbour)"
-        leader = F.expr(f"min_by({lower}, (xxhash64({len(merges)}, {lower}), {lower}))")
-        merged = materialize(ends.groupBy("node").agg(leader.alias("component")))
-        merges.append(merged)
-        renamed = _rename_nodes(_rename_nodes(edges, "source", merged), "target", merged)
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        renamed = _rename_nodes(edges, ["source", "target"], merges[-1])
         ordered = renamed.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges = materialize(ordered.where("source <> target").distinct())
 
     labels = merges.pop() if merges else edges.selectExpr("source AS node", "target AS component")
     for earlier in reversed(merges):
-        labels = _rename_nodes(earlier, "component", labels)
+        labels = _rename_nodes(earlier, ["component"], labels)
     return labels
 
 
@@ -70,24 +66,9 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> Dat
     shares = salted_join(edges, senders, ["source"], hot=hubs).selectExpr(
         "source", "target", f"{damping}D * double(weight) / double(out_weight) AS share"
     )
-    inner_shares = _edges_between_senders(shares, senders)
+    walks = _walk_masses(_edges_between_senders(shares, senders), senders, iterations - 1, hubs)
 
-    def one_hop(over: DataFrame, walks: DataFrame) -> DataFrame:
-        arrivals = salted_join(over, walks, ["source"], hot=hubs).groupBy(F.col("target").alias("source"))
-        return arrivals.agg(F.expr("sum(mass * share) AS mass"))
-
-    walks = senders.selectExpr("source", "1D AS mass")
-    by_length = [walks.selectExpr("*", "0 AS length")]
-    for shortest in range(1, iterations, HOPS_PER_WRITE):
-        lengths, longer = range(shortest, min(shortest + HOPS_PER_WRITE, iterations)), []
-        for length in lengths:
-            walks = one_hop(inner_shares, walks)
-            longer.append(walks.selectExpr("*", f"{length} AS length"))
-        by_length.append(materialize(union_all(*longer)))
-        walks = by_length[-1].where(f"length = {lengths[-1]}").drop("length")
-    all_walks = union_all(*by_length)
-
-    total_mass = dict(all_walks.groupBy("length").sum("mass").collect())
+    total_mass = dict(walks.groupBy("length").sum("mass").collect())
     newest_first = [1 / node_count]
     for _ in range(iterations):
         passed_on = sum(base * total_mass.get(length, 0) for length, base in enumerate(newest_first))
@@ -95,7 +76,7 @@ def weighted_page_rank(edges: DataFrame, iterations: int, damping: float) -> Dat
     last_base, *earlier_bases = newest_first
 
     sender_score = F.sum(F.col("mass") * F.lit(earlier_bases)[F.col("length")])
-    inflow = one_hop(shares, all_walks.groupBy("source").agg(sender_score.alias("mass")))
+    inflow = _pass_on(shares, walks.groupBy("source").agg(sender_score.alias("mass")), hubs)
     scored = nodes.join(inflow.withColumnRenamed("source", "node"), "node", "left")
     return scored.select("node", (F.coalesce("mass", F.lit(0.0)) + last_base).alias("score"), "in_degree")
 
@@ -135,11 +116,21 @@ def nearest_roots(edges: DataFrame) -> DataFrame:
     return nodes.select("node").join(visited.withColumnRenamed("source", "node"), "node", "left")
 
 
-def _rename_nodes(frame: DataFrame, column: str, labels: DataFrame) -> DataFrame:
-    """Replace the nodes in a column by their ``component``, where ``labels`` gives one."""
-    lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
-    renamed = salted_join(frame, lookup, [column], "left").withColumn(column, F.coalesce("_label", column))
-    return renamed.select(*frame.columns)
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node``, whichever of itself and its neighbours has the lowest hash, as its ``component``."""
+    ranked = (f"struct(xxhash64({seed}, {end}) AS rank, {end} AS id)" for end in ("source", "target"))
+    ends = edges.selectExpr("explode(array(source, target)) AS node", f"least({', '.join(ranked)}) AS lower")
+    return ends.groupBy("node").agg(F.expr("min(lower).id AS component"))
+
+
+def _rename_nodes(frame: DataFrame, columns: list[str], labels: DataFrame) -> DataFrame:
+    """Replace the nodes in some columns by their ``component``, where ``labels`` gives one."""
+    renamed = frame
+    for column in columns:
+        lookup = labels.selectExpr(f"node AS {column}", "component AS _label")
+        renamed = salted_join(renamed, lookup, [column], "left", find_hot_keys(frame, [column]))
+        renamed = renamed.withColumn(column, F.coalesce("_label", column)).select(*frame.columns)
+    return renamed
 
 
 def _edges_between_senders(edges: DataFrame, senders: DataFrame) -> DataFrame:
@@ -151,6 +142,25 @@ def _stored_for_hops(edges: DataFrame) -> DataFrame:
     return materialize(edges).where("source IS NOT NULL AND target IS NOT NULL")
 
 
+def _walk_masses(shares: DataFrame, senders: DataFrame, longest: int, hubs: HotKeys) -> DataFrame:
+    """For each node and each ``length`` from 0, the summed weight of the walks of that length that end in it."""
+    masses = senders.selectExpr("source", "1D AS mass")
+    by_length = [masses.selectExpr("*", "0 AS length")]
+    for shortest in range(1, longest + 1, HOPS_PER_WRITE):
+        lengths, longer = range(shortest, longest + 1)[:HOPS_PER_WRITE], []
+        for length in lengths:
+            masses = _pass_on(shares, masses, hubs)
+            longer.append(masses.selectExpr("*", f"{length} AS length"))
+        by_length.append(materialize(union_all(*longer)))
+        masses = by_length[-1].where(f"length = {lengths[-1]}").drop("length")
+    return union_all(*by_length)
+
+
+def _pass_on(shares: DataFrame, masses: DataFrame, hubs: HotKeys) -> DataFrame:
+    arrivals = salted_join(shares, masses, ["source"], hot=hubs).groupBy(F.col("target").alias("source"))
+    return arrivals.agg(F.expr("sum(mass * share) AS mass"))
+
+
 def _follow(walks: DataFrame, span: int, visits: DataFrame, hubs: HotKeys) -> DataFrame:
     arrivals = salted_join(walks, visits, ["source"], hot=hubs)
     return arrivals.selectExpr("target AS source", f"depth + {span} AS depth", "root")

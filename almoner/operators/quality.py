@@ -1,8 +1,8 @@
 """Data tests. A check returns what violates it, so it passes when its result is empty."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.giving import count_sum
@@ -10,7 +10,6 @@ from almoner.functions.text import quoted
 from almoner.operators.reshape import union_all
 from almoner.operators.skew import find_hot_keys, salted_join
 from almoner.sources.scratch import materialize
-from almoner.sources.tables import literal_table
 
 
 def check_unique(frame: DataFrame, key: str) -> DataFrame:
@@ -49,6 +48,16 @@ def check_keys(models: Mapping[str, tuple[DataFrame, str]]) -> DataFrame:
     return tests.selectExpr("model", "test_name", "model_rows", "failures", "failures = 0 AS passed")
 
 
+def check_rules(frame: DataFrame, faults: Mapping[str, Column], group_by: Sequence[str] = ()) -> DataFrame:
+    """Count, in one pass, the rows for which each named fault is true: a row per group and ``rule``."""
+    counts = frame.groupBy(*group_by).agg(
+        F.count("*").alias("row_count"), *(F.count_if(fault).alias(rule) for rule, fault in faults.items())
+    )
+    return counts.unpivot([*group_by, "row_count"], None, "rule", "failures").select(
+        *group_by, "rule", "row_count", "failures"
+    )
+
+
 def broken_keys(frame: DataFrame, key: str) -> DataFrame:
     """The repeated keys and the null key, each with its rows and how many of those differ."""
     versions = _versions(frame)
@@ -85,26 +94,21 @@ def classify_rows(frame: DataFrame, key: str) -> DataFrame:
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
-    """Count each column's rows, nulls and distinct values, and the characters of string columns.
-
-    All columns share one scan and one shuffle, however many there are.
-    """
-    texts = frame.selectExpr(*(f"string({column}) AS {column}" for column in map(quoted, frame.columns)))
-    values = texts.unpivot([], None, "column_name", "value").groupBy("column_name", "value").count()
-    # A weightless row for each column keeps it in the profile of an empty table.
-    names = [{"column_name": name} for name in frame.columns]
-    every_column = literal_table(frame.sparkSession, names, "column_name string")
-    is_text = F.col("column_name").isin([name for name, kind in frame.dtypes if kind == "string"])
-    return (
-        union_all(values, every_column)
-        .groupBy("column_name")
-        .agg(
-            count_sum("count").alias("row_count"),
-            count_sum(F.expr("if(value IS NULL, count, 0)")).alias("null_count"),
-            F.count("value").alias("distinct_count"),
-            F.when(is_text, count_sum(F.expr("length(value) * count"))).alias("total_length"),
+    """Count, in one scan, each column's rows, nulls and distinct values, and the characters of string columns."""
+
+    def profile(name: str, kind: str) -> Column:
+        values = F.col(quoted(name))
+        length = count_sum(F.length(values)) if kind == "string" else F.lit(None).cast("bigint")
+        return F.struct(
+            F.lit(name).alias("column_name"),
+            F.count("*").alias("row_count"),
+            F.count_if(values.isNull()).alias("null_count"),
+            F.count_distinct(values).alias("distinct_count"),
+            length.alias("total_length"),
         )
-    )
+
+    profiles = F.array(*(profile(name, kind) for name, kind in frame.dtypes))
+    return frame.agg(profiles.alias("profiles")).select(F.inline("profiles"))
 
 
 def _versions(frame: DataFrame) -> DataFrame:

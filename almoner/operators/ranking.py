@@ -37,6 +37,7 @@ def _quantile_cuts(frame: DataFrame, measures: Mapping[str, Column], levels: int
         .withColumn("rows_before", F.sum("band_rows").over(by_band) - F.col("band_rows"))
         .withColumn("total", F.sum("band_rows").over(Window.partitionBy("measure")))
     )
+    # Each cut lies in exactly one band, so this has one row per measure and cut, and can be broadcast.
     cut_bands = (
         bands.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(levels - 1))))
         .selectExpr("*", f"(level * total + {levels - 1}) DIV {levels} - rows_before AS position")

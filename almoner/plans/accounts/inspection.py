@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.csv_text import csv_header, field_value
+from almoner.functions.text import usable_email
+from almoner.operators.quality import check_rules
 from almoner.operators.reshape import computed_once
 from almoner.operators.runs import with_previous
 from almoner.operators.skew import spread
 from almoner.plans.accounts.roster import account_files, claimed_files, per_account
-from almoner.sources.landing import numbered_records, parse_files
+from almoner.sources.landing import named_fields, numbered_records, parse_files
+
+ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+PLAIN_AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 
 def field_values(files: DataFrame) -> DataFrame:
@@ -50,6 +55,20 @@ def bad_records(files: DataFrame) -> DataFrame:
     ).where("problem IS NOT NULL")
 
 
+def unusable_values(files: DataFrame, codes: Sequence[str]) -> DataFrame:
+    """For each account, how many records of its well-formed files have a value that later steps cannot use."""
+    parsed = per_account(parse_files(spread(claimed_files(files, codes), "file_id")))
+    records = named_fields(parsed, ["record_id", "email", "gift_date", "amount"], "account_code")
+    gift_date = F.col("gift_date")
+    faults = {
+        "no_record_id": F.col("record_id").isNull(),
+        "email_unusable": F.col("email").isNotNull() & usable_email("email").isNull(),
+        "date_unreadable": gift_date.isNotNull() & (~gift_date.rlike(ISO_DATE) | gift_date.try_cast("date").isNull()),
+        "amount_unreadable": ~F.col("amount").rlike(PLAIN_AMOUNT),
+    }
+    return check_rules(records, faults, ["account_code"])
+
+
 def header_changes(files: DataFrame, codes: Sequence[str]) -> DataFrame:
     """The files whose header differs from that of the account's file before, and in what way."""
     headed = computed_once(claimed_files(files, codes), "header", csv_header("content"))

@@ -5,10 +5,16 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.plans.accounts import inspection, loading, roster
+from almoner.sources.landing import read_drop_folder
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
 
+def drop_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Turn a folder of real files into the ``landed_files`` table that the other jobs read."""
+    return read_drop_folder(spark, data_dir)
+
+
 def account_file_import(
     spark: SparkSession,
     data_dir: str,
@@ -48,6 +54,11 @@ def csv_bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.bad_records(_files(spark, data_dir))
 
 
+def account_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each account's ids, emails, dates and amounts that load as text but cannot be used."""
+    return inspection.unusable_values(_files(spark, data_dir), roster.listed_codes(spark, data_dir))
+
+
 def account_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report where the header of an account's files changed."""
     return inspection.header_changes(_files(spark, data_dir), roster.listed_codes(spark, data_dir))

@@ -1,12 +1,12 @@
-"""Crediting each donor or each gift to exactly one campaign."""
+"""Crediting giving to campaigns so that no gift is counted twice."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.giving import money_sum, ratio
+from almoner.functions.giving import money_sum, ratio, zero_if_null
 from almoner.operators.reshape import union_all
-from almoner.operators.skew import salted_join
-from almoner.plans.crm.gifts import donor_gifts, responders, won_gifts
+from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.plans.crm.gifts import donor_gifts, donor_totals, responders, won_gifts
 
 LOOKBACK_DAYS = 90
 
@@ -65,3 +65,21 @@ def last_touch_credit(
         money_sum("amount").alias("attributed_amount"),
         F.count_if(F.expr("tagged_id = campaign_id")).alias("tagged_alike"),
     )
+
+
+def shared_credit(members: DataFrame, opportunities: DataFrame) -> DataFrame:
+    """Split each responder's giving equally among the campaigns that they responded to.
+
+    ``full_credit`` gives every campaign all of its responders' giving, much as the mart does. Set beside it,
+    ``shared_credit`` shows how much of that other campaigns claim as well.
+    """
+    responses = responders(members).select("campaign_id", "contact_id").dropna()
+    pairs = responses.distinct()
+    givers = pairs.groupBy("contact_id").count().join(donor_totals(opportunities), "contact_id", "left")
+    credited = salted_join(pairs, givers, ["contact_id"], hot=find_hot_keys(responses, ["contact_id"]))
+    return credited.groupBy("campaign_id").agg(
+        F.count("*").alias("responders"),
+        F.count_if(F.col("count") == 1).alias("sole_responders"),
+        money_sum("donor_total").alias("full_credit"),
+        zero_if_null(F.sum(ratio("donor_total", "count"))).alias("shared_credit"),
+    )

@@ -39,6 +39,12 @@ def last_touch_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     return attribution.last_touch_credit(crm.members, crm.opportunities)
 
 
+def shared_credit_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Split each responder's giving equally among the campaigns that they responded to."""
+    crm = StagedCrm(spark, data_dir)
+    return attribution.shared_credit(crm.members, crm.opportunities)
+
+
 def campaign_audience_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the pairs of campaigns that share responders."""
     return audiences.audience_overlap(StagedCrm(spark, data_dir).members)

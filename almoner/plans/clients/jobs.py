@@ -47,3 +47,8 @@ def client_data_sync(
 def client_record_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the synced changes into dated versions, so that any past state of a record can be looked up."""
     return sync.record_versions(source_scan(spark, data_dir, "client_records"))
+
+
+def client_month_end_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Restate each client's live records and amounts at past month ends, late changes included."""
+    return sync.month_end_totals(client_record_history(spark, data_dir))

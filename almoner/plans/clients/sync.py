@@ -6,10 +6,11 @@ the stored table, so that an older change which arrives later cannot bring the r
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.clock import hour_of
+from almoner.functions.giving import money, money_sum
 from almoner.operators import incremental
 from almoner.operators.reshape import latest_per_key, union_all
 from almoner.operators.runs import collapse_runs
@@ -89,3 +90,24 @@ def record_versions(changes: DataFrame) -> DataFrame:
     return states.where("NOT is_deleted").selectExpr(
         *RECORD_KEY, "updated_at AS valid_from", "run_end AS valid_to", "change_id", "amount", "status"
     )
+
+
+def month_end_totals(versions: DataFrame) -> DataFrame:
+    """Each client's live records and their amount at the end of every month in which a version began or ended.
+
+    A version adds to the totals when it begins and is taken out when it ends, so no version is copied to the
+    months in between.
+    """
+    events = versions.selectExpr("client_code", "amount", "stack(2, valid_from, 1, valid_to, -1) AS (moment, sign)")
+    months = (
+        events.where("moment IS NOT NULL")
+        .groupBy("client_code", F.last_day("moment").alias("month_end"))
+        .agg(F.sum("sign").alias("record_change"), money_sum(F.expr("sign * amount")).alias("amount_change"))
+    )
+    so_far = Window.partitionBy("client_code").orderBy("month_end")
+    return months.withColumns(
+        {
+            "record_count": F.sum("record_change").over(so_far),
+            "total_amount": money(F.sum("amount_change").over(so_far)),
+        }
+    )

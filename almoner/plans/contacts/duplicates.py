@@ -1,6 +1,6 @@
 """One person entered in the CRM under several ids."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.giving import money_sum
@@ -74,3 +74,29 @@ def near_duplicates(contacts: DataFrame) -> DataFrame:
         .groupBy(F.least("one", "other").alias("contact_a"), F.greatest("one", "other").alias("contact_b"))
         .agg(F.expr("min(int(text_a <> text_b)) AS name_distance"))
     )
+
+
+def merge_clusters(contacts: DataFrame, clusters: DataFrame) -> DataFrame:
+    """One record per identity cluster, with the most recently entered name, email, phone and address.
+
+    The four are chosen separately, each from the newest row that has it, and an address is never mixed from
+    several rows.
+    """
+
+    def newest(present: Column, *columns: str) -> Column:
+        return F.max(F.when(present.isNotNull(), F.struct("created_date", "contact_id", *columns)))
+
+    address = ("mailing_city", "mailing_state", "mailing_postal_code", "mailing_country")
+    cleaned = contacts.withColumns({"email": usable_email("email"), "phone": usable_phone("phone")})
+    merged = (
+        salted_join(cleaned, clusters, ["contact_id"])
+        .groupBy("master_id", "cluster_size", "cluster_amount")
+        .agg(
+            newest(trimmed("last_name"), "first_name", "last_name").alias("name"),
+            newest(F.col("email"), "email")["email"].alias("email"),
+            newest(F.col("phone"), "phone")["phone"].alias("phone"),
+            newest(trimmed("mailing_postal_code"), *address).alias("address"),
+        )
+    )
+    details = ("name.first_name", "name.last_name", "email", "phone", *(f"address.{part}" for part in address))
+    return merged.select("master_id", *details, "cluster_size", "cluster_amount")

@@ -15,6 +15,12 @@ def contact_identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.identity_clusters(crm.contacts, crm.opportunities)
 
 
+def merged_contacts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the contacts of each identity cluster into one record, so that nobody is mailed twice."""
+    crm = StagedCrm(spark, data_dir)
+    return duplicates.merge_clusters(crm.contacts, duplicates.identity_clusters(crm.contacts, crm.opportunities))
+
+
 def duplicate_contact_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find contacts entered twice, by nearly equal names at the same postal code."""
     return duplicates.near_duplicates(StagedCrm(spark, data_dir).contacts)

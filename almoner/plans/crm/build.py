@@ -51,7 +51,7 @@ def build_warehouse(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: d
     A failed test is only reported. ``publish_if_sound`` is the stricter alternative.
     """
     views = _publish_views(raw)
-    marts = _stage_marts(warehouse, as_of)
+    marts = _stage_marts(warehouse, views, as_of)
     for mart in marts:
         warehouse.publish(mart)
     return _key_tests(warehouse, views, marts)
@@ -60,7 +60,7 @@ def build_warehouse(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: d
 def publish_if_sound(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date | None) -> None:
     """Build both marts, but leave the previous ones in place unless all twelve key tests pass."""
     views = _publish_views(raw)
-    marts = _stage_marts(warehouse, as_of)
+    marts = _stage_marts(warehouse, views, as_of)
     failed = _key_tests(warehouse, views, marts).where("NOT passed").collect()
     if failed:
         raise KeyTestFailure(", ".join(f"{test.model} {test.test_name}: {test.failures}" for test in failed))
@@ -107,13 +107,12 @@ def _publish_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {view: materialize_view(stage(raw[table]), view) for table, (view, stage) in STAGING_VIEWS.items()}
 
 
-def _stage_marts(warehouse: Warehouse, as_of: date | None) -> list[TableVersion]:
+def _stage_marts(warehouse: Warehouse, views: Mapping[str, DataFrame], as_of: date | None) -> list[TableVersion]:
     """Write both marts from the staging views. Neither is visible yet, so a failure changes nothing."""
-    spark = warehouse.spark
-    contacts, opportunities = spark.table("stg_contacts"), spark.table("stg_opportunities")
-    campaigns, members = spark.table("stg_campaigns"), spark.table("stg_campaign_members")
+    contacts, opportunities = views["stg_contacts"], views["stg_opportunities"]
+    campaigns, members = views["stg_campaigns"], views["stg_campaign_members"]
     return concurrently(
-        spark,
+        warehouse.spark,
         lambda: warehouse.stage(DONOR_MART, contact_mart(contacts, opportunities, as_of)),
         lambda: warehouse.stage(CAMPAIGN_MART, campaign_performance(campaigns, members, opportunities)),
     )

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.functions.clock import REPORTING_DATE
 from almoner.operators.quality import broken_keys, check_foreign_key
 from almoner.operators.reshape import stack_tagged
-from almoner.plans.crm import build, campaign_mart, gifts
+from almoner.plans.crm import build, campaign_mart, gifts, value_checks
 from almoner.plans.crm.csv_load import load_crm_exports
 from almoner.plans.crm.donor_mart import contact_mart, contact_opportunities, sort_contacts
 from almoner.plans.crm.staging import StagedCrm
@@ -95,5 +95,16 @@ def foreign_key_orphans(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged({table: orphans(raw[table]) for table in referring}, "table_name")
 
 
+def crm_value_checks(spark: SparkSession, data_dir: str, as_of: date = REPORTING_DATE) -> DataFrame:
+    """Count the gifts, campaigns and memberships whose values are implausible or contradict each other."""
+    crm = StagedCrm(spark, data_dir)
+    return value_checks.value_faults(crm.opportunities, crm.campaigns, crm.members, as_of)
+
+
+def duplicate_gift_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find gifts that were probably keyed in twice, under the same id or another."""
+    return value_checks.repeated_gifts(StagedCrm(spark, data_dir).opportunities)
+
+
 def _raw_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {table: source_scan(spark, data_dir, table) for table in CRM_TABLES}

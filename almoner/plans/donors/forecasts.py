@@ -23,6 +23,9 @@ MAX_GROWTH = 20
 # Giving more often than weekly says nothing further about a donor; it marks a pooled or anonymous contact.
 MAX_YEARLY_GIFTS = 52
 
+# Such a contact is best predicted by its own last year. At this many gifts that weighs as much as the model.
+HALF_CREDIBLE_GIFTS = 200
+
 
 def donor_snapshots(opportunities: DataFrame, year: int) -> DataFrame:
     """Each donor's history before ``year`` and before each training year, with what they gave in that year."""
@@ -69,7 +72,9 @@ def value_forecast(warehouse: Warehouse, opportunities: DataFrame, year: int) ->
     features, usual_year = _features(), F.expr("amount / active_years")
     growth = F.least(F.expr("double(greatest(actual_amount, 0))") / usual_year, F.lit(MAX_GROWTH))
     model = fit_model(donors.where(f"year < {year} AND amount > 0"), features, growth, "poisson")
-    predicted = usual_year * predict(warehouse.replace(VALUE_MODEL_TABLE, model), features)
+    modelled = usual_year * predict(warehouse.replace(VALUE_MODEL_TABLE, model), features)
+    credibility = F.col("recent_gifts") / (F.col("recent_gifts") + HALF_CREDIBLE_GIFTS)
+    predicted = credibility * F.col("recent_amount") + (1 - credibility) * modelled
     scored = donors.where(f"year = {year}")
     return scored.select("contact_id", "actual_amount", predicted.alias("predicted_amount"))
 

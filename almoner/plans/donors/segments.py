@@ -1,6 +1,7 @@
 """Donor segments learned by k-means from recency, frequency and amount."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -9,7 +10,8 @@ from pyspark.sql import functions as F
 
 from almoner.plans.crm.gifts import gifts_to_date
 from almoner.plans.donors.standing import recency_frequency_amount
-from almoner.sources.scratch import materialize
+from almoner.session import concurrently
+from almoner.sources.scratch import cached, materialize
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import Warehouse
 
@@ -17,6 +19,10 @@ MODEL_TABLE = "models.donor_segments"
 MODEL_SCHEMA = "segment int, centre array<double>, mean array<double>, scale array<double>"
 MEASURES = ("days_since_last_gift", "gift_count", "total_amount")
 SEGMENT_COUNT = 5
+RANDOM_STARTS = 3
+
+# Learning stops once no centre moves by more than this many standard deviations.
+CENTRE_TOLERANCE = 0.02
 
 
 def segment_donors(warehouse: Warehouse, opportunities: DataFrame, as_of: date) -> DataFrame:
@@ -40,9 +46,8 @@ def fit_segments(donors: DataFrame, segments: int = SEGMENT_COUNT) -> DataFrame:
     if count:
         scale = [1 / spread if spread > 1e-12 else 0.0 for spread in deviation]
         points = donors.select(array_to_vector(F.array(*_coordinates(mean, scale))).alias("features"))
-        centres = KMeans(k=segments, seed=1, maxIter=50, tol=0.01).fit(points).clusterCenters()
-        for segment, centre in enumerate(sorted(centres, key=lambda centre: centre[-1])):
-            rows.append({"segment": segment, "centre": centre.tolist(), "mean": mean, "scale": scale})
+        for segment, centre in enumerate(sorted(_best_centres(points, segments), key=lambda centre: centre[-1])):
+            rows.append({"segment": segment, "centre": centre, "mean": mean, "scale": scale})
     return literal_table(donors.sparkSession, rows, MODEL_SCHEMA)
 
 
@@ -60,5 +65,14 @@ def nearest_segment(model: DataFrame) -> Column:
     return F.array_min(F.array(*options))["segment"]
 
 
+def _best_centres(points: DataFrame, segments: int) -> list[list[float]]:
+    """One start can spend a whole segment on a single extreme donor, so the tightest of several is kept."""
+    learners = (KMeans(k=segments, seed=seed, maxIter=50, tol=CENTRE_TOLERANCE) for seed in range(RANDOM_STARTS))
+    with cached(points):
+        models = concurrently(points.sparkSession, *(partial(learner.fit, points) for learner in learners))
+    tightest = min(models, key=lambda model: model.summary.trainingCost)
+    return [centre.tolist() for centre in tightest.clusterCenters()]
+
+
 def _coordinates(mean: list[float], scale: list[float]) -> list[Column]:
     return [(F.log1p(measure) - middle) * factor for measure, middle, factor in zip(MEASURES, mean, scale)]

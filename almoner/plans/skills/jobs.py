@@ -63,6 +63,12 @@ def mentor_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.best_mentors(skills.proficiency, skills.interest)
 
 
+def skill_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the skills whose stray case or spaces keep them apart from their usual spelling."""
+    skills = SkillSheets(spark, data_dir)
+    return matching.spelling_variants(skills.proficiency_sheet, skills.interest_sheet)
+
+
 def skill_cover_team(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pick a small team that can teach every wanted skill that anyone can teach."""
     skills = SkillSheets(spark, data_dir)

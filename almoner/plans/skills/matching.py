@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from almoner.operators.reshape import union_all
+from almoner.operators.skew import salted_join
 from almoner.plans.skills.sheets import TOP_LEVEL, held_skills, wanted_skills
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_array, literal_table
@@ -45,6 +46,21 @@ def best_mentors(proficiency: DataFrame, interest: DataFrame) -> DataFrame:
     )
 
 
+def spelling_variants(proficiency_sheet: DataFrame, interest_sheet: DataFrame) -> DataFrame:
+    """The spellings of a skill that differ from its most used one only in case and white space.
+
+    Skills are matched exactly everywhere else, so such a variant splits a chart or hides a teacher. Of equally
+    used spellings, that of the proficiency sheet is taken for the usual one.
+    """
+    rows = union_all(proficiency_sheet.selectExpr("skill", "true AS taught"), interest_sheet.select("skill"))
+    spellings = rows.groupBy("skill").agg(F.count("*").alias("row_count"), F.count("taught").alias("taught"))
+    spellings = spellings.withColumn("plain", F.lower(F.regexp_replace("skill", r"[ \t\r\n]", "")))
+    usual = F.expr("min_by(skill, (-row_count, -taught, length(skill), skill))")
+    preferred = spellings.groupBy("plain").agg(usual.alias("usual"))
+    variants = salted_join(spellings, preferred, ["plain"]).where("skill <> usual")
+    return variants.selectExpr("skill", "usual AS usual_spelling", "row_count")
+
+
 def cover_team(proficiency: DataFrame, interest: DataFrame) -> DataFrame:
     """The greedy set cover: again and again, pick whoever can teach the most wanted skills still uncovered.
 

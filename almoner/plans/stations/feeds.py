@@ -43,7 +43,8 @@ def elements(feed: DataFrame, object_name: str) -> DataFrame:
     # The outer form keeps the optimizer from adding a filter that would convert every list a second time.
     listed = documents.selectExpr("fetch_id", "last_updated", "posexplode_outer(stations) AS (position, element)")
     fields = (typed_value(F.col(f"element.{field}"), kind).alias(field) for field, kind in schema.items())
-    return listed.where("position IS NOT NULL").select("fetch_id", "last_updated", "position", *fields)
+    typed = computed_once(listed.where("position IS NOT NULL"), "fields", F.struct(*fields))
+    return typed.select("fetch_id", "last_updated", "position", "fields.*")
 
 
 def status_reports(feed: DataFrame) -> DataFrame:

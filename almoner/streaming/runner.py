@@ -79,12 +79,12 @@ def upsert_writer(warehouse: Warehouse, table: str, aggregate: DataFrame, key: S
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream, with the trigger that the writer has.
 
-    The number of shuffle partitions at a stream's first start divides its state for good. Unless the session
-    sets one, it is the number of cores.
+    The number of shuffle partitions at a stream's first start divides its state for good. Settings that the
+    session makes itself are left as they are.
     """
-    defaults = {**STATE_SETTINGS, "spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)}
-    if spark.sparkContext.master.startswith("local"):
-        defaults |= LOCAL_SETTINGS
+    context, defaults = spark.sparkContext, dict(STATE_SETTINGS)
+    if context.master.startswith("local"):
+        defaults |= {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
     with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
         return writer.start()
 

@@ -33,6 +33,11 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
         assert_rows(actual, expected.fetchall())
 
 
+def plan_of(frame: DataFrame) -> str:
+    """The physical plan as text."""
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
 def _sorted_rows(rows: DataFrame | Iterable) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [(value is not None, 0 if value is None or isinstance(value, float) else value) for value in row]

@@ -6,9 +6,8 @@ from pathlib import Path
 import pytest
 
 from almoner import Warehouse, build_session
-from almoner.operators.skew import SMALL_INPUT_SETTING
 from almoner.session import session_settings
-from tests.datasets import write_empty_tables, write_messy_tables
+from tests.datasets import AS_IF_LARGE, write_empty_tables, write_messy_tables
 
 
 @pytest.fixture(scope="session")
@@ -33,8 +32,7 @@ def warehouse(spark, tmp_path):
 
 @pytest.fixture
 def as_if_large(spark):
-    """Treat every input as too large to broadcast or to join unchecked, as on a cluster."""
-    with session_settings(spark, {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

@@ -12,11 +12,15 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from almoner.operators.skew import SMALL_INPUT_SETTING
 from almoner.sources.schemas import RAW_SCHEMAS
 from almoner.sources.tables import literal_table
 
 TABLES = (*RAW_SCHEMAS, "skill_proficiency", "skill_interest")
 
+# Settings under which every input counts as too large to broadcast or to join unchecked, as on a cluster.
+AS_IF_LARGE = {SMALL_INPUT_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 # For each table: the columns that are never null, and those in which one value takes a third of the rows.
 DAMAGE = {
     "crm_contact": ((), ("phone", "mailingpostalcode", "mailingstate", "lastname")),

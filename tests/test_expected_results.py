@@ -1,29 +1,41 @@
 """Every job with an exact result is compared with its plain SQL statement, on three sets of tables."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from almoner.expected import expected_sql
 from almoner.jobs import all_jobs
-from tests.comparison import assert_matches_sql
+from almoner.session import session_settings
+from tests.comparison import assert_matches_sql, plan_of
+from tests.datasets import AS_IF_LARGE
 
 EXACT_JOBS = {name: job for name, job in all_jobs().items() if expected_sql(job)}
-
-each_exact_job = pytest.mark.parametrize("job", EXACT_JOBS.values(), ids=EXACT_JOBS)
-
-
-@each_exact_job
-def test_sample_tables(spark, sample_dir, job):
-    assert_matches_sql(job(spark, sample_dir), expected_sql(job), sample_dir)
-
-
-@each_exact_job
-def test_messy_tables_with_salted_joins(spark, messy_dir, as_if_large, job):
-    result = job(spark, messy_dir)
-    assert_matches_sql(result, expected_sql(job), messy_dir)
-    plan = result._jdf.queryExecution().executedPlan().toString()
-    assert not [node for node in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if node in plan]
-
-
-@each_exact_job
-def test_empty_tables(spark, empty_dir, job):
-    assert_matches_sql(job(spark, empty_dir), expected_sql(job), empty_dir)
+SETTINGS = {"sample_dir": {}, "messy_dir": AS_IF_LARGE, "empty_dir": {}}
+UNSCALABLE_NODES = ("CartesianProduct", "NestedLoopJoin", "EvalPython")
+
+
+def compare(spark, job, data_dir, settings):
+    with session_settings(spark, settings):
+        result = job(spark, data_dir)
+        assert_matches_sql(result, expected_sql(job), data_dir)
+    assert not [node for node in UNSCALABLE_NODES if node in plan_of(result)]
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark):
+    """Small jobs spend most of their time waiting, so the selected cases run side by side, each in its own session."""
+    cases = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool, running = ThreadPoolExecutor(6), {}
+    for case in cases:
+        name, tables = case["name"], case["tables"]
+        data_dir = request.getfixturevalue(tables)
+        running[name, tables] = pool.submit(compare, spark.newSession(), EXACT_JOBS[name], data_dir, SETTINGS[tables])
+    yield running
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("tables", SETTINGS)
+@pytest.mark.parametrize("name", EXACT_JOBS)
+def test_the_result_is_that_of_the_statement(comparisons, name, tables):
+    comparisons[name, tables].result()

@@ -5,14 +5,11 @@ import re
 import pytest
 
 from almoner.jobs import all_jobs
+from tests.comparison import plan_of
 
 JOBS = all_jobs()
 
 
-def plan_of(frame):
-    return frame._jdf.queryExecution().executedPlan().toString()
-
-
 def test_gift_totals_read_three_columns_and_filter_in_the_scan(spark, tiny_dir):
     plan = plan_of(JOBS["average_lifetime_value"](spark, tiny_dir))
     assert "ReadSchema: struct<contactid:string,amount:decimal(18,2),iswon:boolean>" in plan

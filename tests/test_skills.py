@@ -3,7 +3,7 @@
 import pytest
 
 from almoner.plans.skills import dashboard, jobs, matching, sheets
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.datasets import table
 
 SHEET = "skill string, Ana int, `B. Lee` int, Cy bigint"
@@ -54,5 +54,5 @@ def test_one_profile_reads_one_column(spark, tiny_dir):
     person = everyone.first().person
     profile = jobs.person_skill_profiles(spark, tiny_dir, person)
     assert_rows(profile, everyone.where(everyone.person == person))
-    assert f"struct<skill:string,{person}:int>" in profile._jdf.queryExecution().executedPlan().toString()
+    assert f"struct<skill:string,{person}:int>" in plan_of(profile)
     assert jobs.person_skill_profiles(spark, tiny_dir, "nobody").isEmpty()
