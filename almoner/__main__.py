@@ -1,6 +1,8 @@
 """Lets the command line run as ``python -m almoner`` and under ``spark-submit``."""
 
+import sys
+
 from almoner.cli import main
 
 if __name__ == "__main__":
-    main()
+    sys.exit(main())

@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import typing
 from collections.abc import Sequence
 from datetime import date
@@ -19,9 +20,28 @@ _OPTION_TYPES = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job, and store or show its result."""
-    options = vars(build_parser().parse_args(arguments))
+class _ErrorCounter(logging.StreamHandler):
+    """Shows and counts the errors that a job reports without raising, such as an export that it withheld."""
+
+    count = 0
+
+    def emit(self, record: logging.LogRecord) -> None:
+        self.count += record.levelno >= logging.ERROR
+        super().emit(record)
+
+
+def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one job, and store or show its result. Return the exit status, which is 1 if it reported an error."""
+    logger, errors = logging.getLogger("almoner"), _ErrorCounter()
+    logger.addHandler(errors)
+    try:
+        _run(vars(build_parser().parse_args(arguments)))
+    finally:
+        logger.removeHandler(errors)
+    return 1 if errors.count else 0
+
+
+def _run(options: dict) -> None:
     job, output, catalog = options.pop("job"), options.pop("output"), options.pop("catalog", False)
     spark = build_session(options.pop("master"))
     if options.get("warehouse"):

@@ -12,6 +12,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.session import SHUFFLE_PARTITIONS
+
 # Inputs up to this size fit one task however they are keyed, and are not searched for hot keys.
 SMALL_INPUT_SETTING = "spark.almoner.smallInputBytes"
 SMALL_INPUT_BYTES = 8 << 20
@@ -104,7 +106,7 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     sample = frame.select(*columns).sample(fraction, seed=0).select(_key_hash(columns).alias("key"))
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     total = counts.pop(None, 0)
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     hot = [key for key, rows in counts.items() if rows >= max(MIN_SAMPLED_ROWS, total / partitions / 2)]
     if not hot:
         return NO_HOT_KEYS

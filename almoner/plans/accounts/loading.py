@@ -103,6 +103,7 @@ class AccountLoad:
         outcomes = {code: AccountOutcome(code, "no_files") for code in self._codes}
         for code, files, rows, malformed, columns in _summary_by_account(self._parsed).collect():
             if malformed:
+                logger.error("Account %s has a malformed file, so it keeps its previous table.", code)
                 outcomes[code] = AccountOutcome(code, "failed", files)
             else:
                 named = [(column.name, column.occurrence) for column in columns]

@@ -39,9 +39,12 @@ class FileSystem:
         found = self._hadoop.globStatus(self._path(pattern))
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def remove_on_exit(self, path: str) -> None:
-        """Remove a working folder of this application when the application ends."""
-        self._hadoop.deleteOnExit(self._path(path))
+    def temporary_folder(self, prefix: str) -> str:
+        """Create a new, unique folder that is removed again when the application ends."""
+        folder = f"{prefix}-{uuid.uuid4().hex}"
+        self._hadoop.mkdirs(self._path(folder))
+        self._hadoop.deleteOnExit(self._path(folder))
+        return folder
 
     def read_text(self, path: str) -> str:
         """The whole content of a small UTF-8 file."""

@@ -12,11 +12,8 @@ from almoner.sources.files import FileSystem
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
-def scratch_path(spark: SparkSession, purpose: str) -> str:
-    """Name an unused folder under the cluster's shared checkpoint folder.
-
-    Only a session that runs on one machine may leave ``spark.checkpoint.dir`` unset.
-    """
+def checkpoint_root(spark: SparkSession) -> str:
+    """The cluster's shared checkpoint folder. Only a session that runs on one machine may leave it unset."""
     context = spark.sparkContext
     root = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if not root:
@@ -24,20 +21,25 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors share.")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="almoner-"))
         root = context.getCheckpointDir()
-    return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
+    return root.rstrip("/")
+
+
+def scratch_path(spark: SparkSession, purpose: str) -> str:
+    """Name an unused folder in the checkpoint folder."""
+    return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and continue from a Parquet copy in the shared checkpoint folder.
+    """Compute a DataFrame once and continue from a Parquet copy in the checkpoint folder.
 
     This cuts the lineage, survives the loss of executors and tells the optimizer the true size. The copy
     goes to a new folder of its own, which is removed when the application ends.
     """
     spark = frame.sparkSession
-    path = scratch_path(spark, "step")
-    frame.write.parquet(path)
-    FileSystem(spark, path).remove_on_exit(path)
-    return spark.read.schema(frame.schema).parquet(path)
+    root = checkpoint_root(spark)
+    folder = FileSystem(spark, root).temporary_folder(f"{root}/step")
+    frame.write.parquet(folder, mode="append")
+    return spark.read.schema(frame.schema).parquet(folder)
 
 
 @contextmanager

@@ -7,7 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from almoner.functions.giving import money, money_sum
 from almoner.operators.incremental import stored_rows
 from almoner.plans.clients.sync import RECORD_KEY, record_updates
-from almoner.sources.scratch import cached
+from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming.runner import batch_writer
 
@@ -23,10 +23,10 @@ def totals_writer(warehouse: Warehouse, changes: DataFrame) -> DataStreamWriter:
     """
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
-        with cached(record_updates(warehouse, RECORDS_TABLE, arrived)) as updates:
-            if not warehouse.has_batch(TOTALS_TABLE, batch):
-                warehouse.replace(TOTALS_TABLE, _adjusted_totals(warehouse, updates), batch=batch)
-            warehouse.upsert(RECORDS_TABLE, updates.select(*RECORD_KEY, "after.*"), RECORD_KEY, batch)
+        updates = materialize(record_updates(warehouse, RECORDS_TABLE, arrived))
+        if not warehouse.has_batch(TOTALS_TABLE, batch):
+            warehouse.replace(TOTALS_TABLE, _adjusted_totals(warehouse, updates), batch=batch)
+        warehouse.upsert(RECORDS_TABLE, updates.select(*RECORD_KEY, "after.*"), RECORD_KEY, batch)
 
     return batch_writer(warehouse, RECORDS_TABLE, changes, write_batch)
 

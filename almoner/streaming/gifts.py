@@ -10,6 +10,7 @@ from almoner.operators.reshape import union_all
 from almoner.operators.skew import find_hot_keys, is_small, salted_join
 from almoner.plans.crm.donor_mart import first_last_gift, lifetime_gift_count, lifetime_giving
 from almoner.plans.crm.gifts import donor_gifts, responders, won_gifts
+from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming.runner import batch_writer, upsert_writer
 
@@ -78,7 +79,8 @@ def conversions_writer(warehouse: Warehouse, members: DataFrame, opportunities:
         *pair, "close_date AS day", "opportunity_id AS row_id", "true AS is_gift", "amount"
     )
 
-    def write_batch(arrived: DataFrame, batch: int) -> None:
+    def write_batch(rows: DataFrame, batch: int) -> None:
+        arrived = materialize(rows)
         waiting = _within_reach(incremental.stored_rows(warehouse, WAITING_TABLE, arrived), arrived)
         pairs = union_all(_conversions(arrived, union_all(arrived, waiting)), _conversions(waiting, arrived))
         warehouse.append(CONVERSIONS_TABLE, pairs, batch)

@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from almoner.session import session_settings
+from almoner.session import SHUFFLE_PARTITIONS, session_settings
 from almoner.sources.files import FileSystem
 from almoner.sources.schemas import RAW_SCHEMAS
 from almoner.sources.tables import source_scan, table_path
@@ -79,13 +79,15 @@ def upsert_writer(warehouse: Warehouse, table: str, aggregate: DataFrame, key: S
 def start(spark: SparkSession, writer: DataStreamWriter) -> StreamingQuery:
     """Start a stream, with the trigger that the writer has.
 
-    The number of shuffle partitions at a stream's first start divides its state for good. Settings that the
-    session makes itself are left as they are.
+    The number of shuffle partitions at a stream's first start divides its state for good. On a single machine
+    it is held to the number of cores, since every further state store only adds files.
     """
-    context, defaults = spark.sparkContext, dict(STATE_SETTINGS)
+    context = spark.sparkContext
+    settings = {name: spark.conf.get(name, default) for name, default in STATE_SETTINGS.items()}
     if context.master.startswith("local"):
-        defaults |= {**LOCAL_SETTINGS, "spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-    with session_settings(spark, {name: spark.conf.get(name, value) for name, value in defaults.items()}):
+        partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), context.defaultParallelism)
+        settings |= {**LOCAL_SETTINGS, SHUFFLE_PARTITIONS: str(partitions)}
+    with session_settings(spark, settings):
         return writer.start()
 
 

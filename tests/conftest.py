@@ -9,6 +9,9 @@ from almoner import Warehouse, build_session
 from almoner.session import session_settings
 from tests.datasets import AS_IF_LARGE, write_empty_tables, write_messy_tables
 
+# Test queries are over before the optimising compiler could pay for itself.
+QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -17,6 +20,7 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": QUICK_JVM,
         "spark.sql.session.timeZone": "Pacific/Chatham",
         "spark.checkpoint.dir": str(scratch / "checkpoints"),
         "spark.sql.warehouse.dir": str(scratch / "catalog"),

@@ -24,8 +24,13 @@ def test_a_jobs_parameters_are_its_options():
 
 def test_a_job_fills_the_warehouse_and_writes_its_result(spark, tiny_dir, tmp_path):
     kept, output = str(tmp_path / "kept"), str(tmp_path / "output")
-    main(["donor_mart", tiny_dir, "--warehouse", kept, "--as-of", "2030-01-01", "--output", output])
+    assert main(["donor_mart", tiny_dir, "--warehouse", kept, "--as-of", "2030-01-01", "--output", output]) == 0
     result = spark.read.parquet(output)
     assert_rows(result, Warehouse(spark, kept).read("contact"))
     as_of = result.selectExpr("date_add(last_gift_date, days_since_last_gift)").dropna().distinct()
     assert_rows(as_of, [(date(2030, 1, 1),)])
+
+
+def test_a_withheld_rebuild_is_a_failed_run(spark, empty_dir, capsys):
+    assert main(["golden_json_rebuild", empty_dir]) == 1
+    assert "The previous documents were kept." in capsys.readouterr().err
