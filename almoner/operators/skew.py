@@ -12,6 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.text import quoted
 from almoner.session import SHUFFLE_PARTITIONS
 
 # Inputs up to this size fit one task however they are keyed, and are not searched for hot keys.
@@ -78,7 +79,7 @@ class HotKeys:
 
     def matches(self) -> Column:
         """Whether a row has one of these keys."""
-        return _key_hash(self.columns).isin(list(self.hashes))
+        return F.expr(f"{_key_hash(self.columns)} IN ({', '.join(map(str, self.hashes))})")
 
     def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
         """Deal each hot key's rows out over its parts."""
@@ -103,7 +104,7 @@ def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     if is_small(frame):
         return NO_HOT_KEYS
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(frame), 1)))
-    sample = frame.select(*columns).sample(fraction, seed=0).select(_key_hash(columns).alias("key"))
+    sample = frame.select(*columns).sample(fraction, seed=0).selectExpr(f"{_key_hash(columns)} AS key")
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
     total = counts.pop(None, 0)
     partitions = int(frame.sparkSession.conf.get(SHUFFLE_PARTITIONS))
@@ -155,7 +156,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], group_size:
     every_band = F.explode(F.sequence(F.lit(0).cast("bigint"), side - 1))
     left = left.withColumn("_row", own_band).withColumn("_column", every_band)
     right = right.withColumn("_column", own_band).withColumn("_row", every_band)
-    return left.join(right.drop(group_size), [*on, "_row", "_column"]).drop("_row", "_column")
+    # Few rows can form many pairs. A fixed number of tasks keeps Spark from merging tiles because they look small.
+    spark, tile = left.sparkSession, [*on, "_row", "_column"]
+    tasks = spark.sparkContext.defaultParallelism if is_small(left) else int(spark.conf.get(SHUFFLE_PARTITIONS))
+    return left.repartition(tasks, *tile).join(right.drop(group_size), tile).drop("_row", "_column")
 
 
 def balanced_sort(frame: DataFrame, *order: Column | str) -> DataFrame:
@@ -163,6 +167,7 @@ def balanced_sort(frame: DataFrame, *order: Column | str) -> DataFrame:
     return frame.withColumn("_salt", row_salt()).orderBy(*order, "_salt").drop("_salt")
 
 
-def _key_hash(columns: Sequence[str]) -> Column:
+def _key_hash(columns: Sequence[str]) -> str:
     """Hashing the text of a key makes both sides agree even if their number types differ."""
-    return F.xxhash64(*(F.col(column).cast("string") for column in columns))
+    texts = (f"string({quoted(column)})" for column in columns)
+    return f"xxhash64({', '.join(texts)})"

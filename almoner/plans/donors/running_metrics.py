@@ -70,6 +70,7 @@ def _merge_batch(warehouse: Warehouse, gifts: DataFrame, batch: int) -> None:
         ),
     )
     incremental.merge(warehouse, METRICS_TABLE, changes, ["contact_id"], _add_up, batch)
+    warehouse.compact_if_scattered(SUPPORT_TABLE)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

@@ -6,14 +6,14 @@ A station has at most one reading a second, so cutting its history into days bou
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.functions.clock import epoch_date
+from almoner.functions.clock import SECONDS_PER_DAY, epoch_date
 from almoner.operators.runs import collapse_runs
 
 
 def empty_spells(readings: DataFrame) -> DataFrame:
     """The periods from a station's first reading without a bike to its next reading with one."""
     states = readings.selectExpr("station_id", "last_reported", "bikes = 0 AS is_empty")
-    day = epoch_date(F.col("last_reported"))
+    day = F.expr(f"last_reported DIV {SECONDS_PER_DAY}")
     runs = collapse_runs(states, ["station_id"], "last_reported", ["is_empty"], block=day)
     return runs.where("is_empty").selectExpr(
         "station_id",

@@ -1,10 +1,15 @@
 """Small metadata files on whichever file system Spark is configured to reach."""
 
 import re
+import threading
 import uuid
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
+# HDFS refuses to rename onto an existing file. Other stores do not, so threads must at least take turns.
+_RENAMING = threading.Lock()
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark does not take any of its characters for a wildcard."""
@@ -30,13 +35,13 @@ class FileSystem:
         """When a file was last changed, in seconds since 1970."""
         return self._hadoop.getFileStatus(self._path(path)).getModificationTime() // 1000
 
-    def matches(self, pattern: str) -> list[str]:
-        """The paths that match a glob pattern, in name order."""
-        return [status.getPath().toString() for status in self._hadoop.globStatus(self._path(pattern)) or []]
+    def matches(self, folder: str, pattern: str) -> list[str]:
+        """The paths below a folder that match a glob pattern, in name order."""
+        return [status.getPath().toString() for status in self._glob(folder, pattern)]
 
-    def last_match(self, pattern: str) -> str | None:
+    def last_match(self, folder: str, pattern: str) -> str | None:
         """The last of ``matches``, without fetching the others."""
-        found = self._hadoop.globStatus(self._path(pattern))
+        found = self._glob(folder, pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
     def temporary_folder(self, prefix: str) -> str:
@@ -62,5 +67,9 @@ class FileSystem:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._hadoop.exists(target) or not self._hadoop.rename(draft, target):
-            raise FileExistsError(path)
+        with _RENAMING:
+            if self._hadoop.exists(target) or not self._hadoop.rename(draft, target):
+                raise FileExistsError(path) if self._hadoop.exists(target) else OSError(f"Could not create {path}")
+
+    def _glob(self, folder: str, pattern: str) -> Sequence:
+        return self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []

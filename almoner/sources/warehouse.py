@@ -13,6 +13,7 @@ import dataclasses
 import json
 import uuid
 from collections.abc import Sequence
+from contextlib import suppress
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -20,13 +21,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.text import quoted
-from almoner.sources.files import FileSystem
+from almoner.sources.files import FileSystem, literal_path
 from almoner.sources.scratch import scratch_path
 
 WRITE_COLUMN = "_write"
 
-# A keyed table is rewritten once reading it would have to reconcile more upserts than this.
-MAX_UPSERT_FOLDERS = 32
+# A table counts as scattered once a read has to bring together more writes than this.
+MAX_FOLDERS = 32
 
 
 @dataclasses.dataclass(frozen=True)
@@ -47,9 +48,25 @@ class TableVersion:
     batch: int | None = None
     label: str | None = None
 
+    @property
+    def columns(self) -> StructType:
+        """The table's columns and their types."""
+        return StructType.fromJson(json.loads(self.schema))
+
+    def holds(self, batch: int | None) -> bool:
+        """Whether this batch has been merged in. Batches must arrive in rising order."""
+        return batch is not None and self.batch is not None and batch <= self.batch
+
+    def extended_by(self, added: "TableVersion") -> "TableVersion":
+        """The next version, which has the rows of this one and those of a staged write."""
+        if added.columns.simpleString() != self.columns.simpleString():
+            raise ValueError(f"The columns {added.columns.simpleString()} differ from those of {self.table}.")
+        batch = self.batch if added.batch is None else added.batch
+        return dataclasses.replace(added, number=self.number + 1, folders=[*self.folders, *added.folders], batch=batch)
+
 
 class Warehouse:
-    """The tables under one folder. Each table takes one writer at a time and any number of readers.
+    """The tables under one folder. Of two writers that replace a table at once, the later one fails.
 
     With ``catalog`` set, unpartitioned Parquet tables are also published in Spark's catalog under the same
     names, so that ``spark.table`` and SQL see their current rows.
@@ -68,7 +85,7 @@ class Warehouse:
 
     def version(self, table: str) -> TableVersion | None:
         """The table's current version, or ``None`` if it was never published."""
-        path = self._files.last_match(f"{self._home(table)}/_versions/*.json")
+        path = self._files.last_match(self._home(table), "_versions/*.json")
         return TableVersion(**json.loads(self._files.read_text(path))) if path else None
 
     def current_version(self, table: str) -> TableVersion:
@@ -88,9 +105,9 @@ class Warehouse:
         return current.batch if current else None
 
     def has_batch(self, table: str, batch: int | None) -> bool:
-        """Whether this batch is already in the table. Batches must arrive in rising order."""
-        last = self.last_batch(table)
-        return batch is not None and last is not None and batch <= last
+        """Whether this batch is already in the table."""
+        current = self.version(table)
+        return current is not None and current.holds(batch)
 
     def folders(self, table: str) -> list[str]:
         """The folders that hold the table now. A replaced table has exactly one."""
@@ -99,7 +116,7 @@ class Warehouse:
     def unused_folders(self, table: str) -> list[str]:
         """Folders left by earlier versions and by unfinished writes."""
         used = set(self.folders(table))
-        written = self._files.matches(f"{self._home(table)}/{WRITE_COLUMN}=*")
+        written = self._files.matches(self._home(table), f"{WRITE_COLUMN}=*")
         return [path for path in written if path not in used]
 
     def read(self, table: str) -> DataFrame:
@@ -108,29 +125,27 @@ class Warehouse:
 
     def read_version(self, version: TableVersion) -> DataFrame:
         """The rows of one version, published or only staged."""
-        rows = self.spark.read.load(
-            self._paths(version),
-            version.file_format,
-            StructType.fromJson(json.loads(version.schema)),
-            basePath=self._home(version.table),
-        )
+        reader = self.spark.read.format(version.file_format).schema(version.columns)
+        rows = reader.load([literal_path(path) for path in self._paths(version)], basePath=self._home(version.table))
         if version.key and len(version.folders) > 1:
             newest_first = Window.partitionBy(*version.key).orderBy(F.desc(WRITE_COLUMN))
             rows = rows.withColumn(WRITE_COLUMN, F.row_number().over(newest_first))
             rows = rows.where(f"{WRITE_COLUMN} = 1")
-        return rows.selectExpr(*_column_list(version))
+        return rows.selectExpr(*map(quoted, version.columns.names))
 
     def stage(self, table: str, frame: DataFrame, rows_per_file: int = 0, **layout) -> TableVersion:
         """Write a table's next version without showing it to readers.
 
-        ``layout`` sets the optional fields of ``TableVersion``. A ``rows_per_file`` of 0 means no limit.
+        ``layout`` sets the optional fields of ``TableVersion``.
         """
         current = self.version(table)
         number = current.number + 1 if current else 1
         folder = f"{WRITE_COLUMN}={number:08d}-{uuid.uuid4().hex[:8]}"
         staged = TableVersion(table, number, frame.schema.json(), [folder], **layout)
         writer = frame.write.format(staged.file_format).partitionBy(list(staged.partition_by))
-        writer.save(f"{self._home(table)}/{folder}", maxRecordsPerFile=rows_per_file)
+        if rows_per_file:
+            writer = writer.option("maxRecordsPerFile", rows_per_file)
+        writer.save(f"{self._home(table)}/{folder}")
         return staged
 
     def publish(self, staged: TableVersion) -> None:
@@ -147,23 +162,26 @@ class Warehouse:
         return self.read_version(staged)
 
     def append(self, table: str, frame: DataFrame, batch: int | None = None, **layout) -> None:
-        """Add rows to a table, creating it if need be. A batch that it already holds is ignored."""
+        """Add rows to a table, creating it if need be. A batch that it already holds is ignored.
+
+        If another writer publishes first, the rows are added to that writer's version without being rewritten.
+        """
         if self.has_batch(table, batch):
             return
-        current = self.version(table)
-        if current is None:
-            self.publish(self.stage(table, frame, batch=batch, **layout))
-            return
-        if StructType.fromJson(json.loads(current.schema)).simpleString() != frame.schema.simpleString():
-            raise ValueError(f"The columns {frame.schema.simpleString()} differ from those of {table}.")
-        staged = self.stage(table, frame, batch=current.batch if batch is None else batch, **layout)
-        folders = [*current.folders, *staged.folders]
-        self.publish(dataclasses.replace(staged, number=current.number + 1, folders=folders))
+        added = self.stage(table, frame, batch=batch, **layout)
+        while not ((current := self.version(table)) and current.holds(batch)):
+            with suppress(FileExistsError):
+                self.publish(current.extended_by(added) if current else added)
+                return
 
     def upsert(self, table: str, frame: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
         """Insert or replace rows by key, writing only those rows. ``frame`` has one row per key."""
         self.append(table, frame, batch, key=key)
-        if len(self.current_version(table).folders) > MAX_UPSERT_FOLDERS:
+        self.compact_if_scattered(table)
+
+    def compact_if_scattered(self, table: str) -> None:
+        """Compact a table once it has many folders. This pays for tables that are read as often as written."""
+        if len(self.current_version(table).folders) > MAX_FOLDERS:
             self.compact(table)
 
     def compact(self, table: str) -> None:
@@ -191,9 +209,5 @@ class Warehouse:
             key = ", ".join(map(quoted, version.key))
             age = f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_COLUMN} DESC)"
             rows = f"SELECT * FROM (SELECT *, {age} AS _age FROM ({rows})) WHERE _age = 1"
-        columns = ", ".join(_column_list(version))
+        columns = ", ".join(map(quoted, version.columns.names))
         self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(name)} AS SELECT {columns} FROM ({rows})")
-
-
-def _column_list(version: TableVersion) -> list[str]:
-    return [quoted(field["name"]) for field in json.loads(version.schema)["fields"]]

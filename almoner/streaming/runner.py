@@ -66,6 +66,7 @@ def batch_writer(
             rows.write.format("noop").mode("append").save()
         else:
             write_batch(rows, batch)
+            warehouse.compact_if_scattered(last_table)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{last_table}")

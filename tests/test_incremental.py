@@ -50,6 +50,12 @@ def test_stream_state_survives_the_replay_of_a_stored_batch(spark, warehouse, me
     assert_matches_sql(job(spark, messy_dir, warehouse), expected_sql(job), messy_dir)
 
 
+@pytest.mark.parametrize("job", [donor_metrics_upsert, streams.stream_response_conversions])
+def test_compacting_between_batches_changes_nothing(spark, messy_dir, monkeypatch, job):
+    monkeypatch.setattr("almoner.sources.warehouse.MAX_FOLDERS", 0)
+    assert_matches_sql(job(spark, messy_dir, batches=2), expected_sql(job), messy_dir)
+
+
 def test_a_stream_picks_up_files_that_arrive_between_runs(spark, warehouse, messy_dir, tmp_path):
     job, folder = streams.stream_campaign_revenue, tmp_path / "data" / "crm_opportunity.parquet"
     folder.mkdir(parents=True)

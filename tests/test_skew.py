@@ -75,3 +75,4 @@ def test_a_tiled_join_forms_every_pair_once_in_many_tasks(spark, monkeypatch):
     pairs = skew.tiled_join(groups, others, ["key"], "size")
     assert_rows(pairs, groups.join(others.drop("size"), "key"))
     assert largest_share(spark, pairs) <= 0.25
+    assert largest_share(spark, skew.tiled_join(groups, F.broadcast(others), ["key"], "size")) <= 0.25

@@ -1,5 +1,6 @@
 """Tables change all at once, remember their batches and never lose earlier data."""
 
+from functools import partial
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlsplit
@@ -7,6 +8,7 @@ from urllib.parse import urlsplit
 import pytest
 
 from almoner import Warehouse
+from almoner.session import concurrently
 from almoner.sources import warehouse as warehouse_module
 from almoner.sources.scratch import materialize, scratch_path
 from tests.comparison import assert_rows
@@ -50,6 +52,11 @@ def test_a_batch_is_appended_once(warehouse, rows):
     assert_rows(warehouse.read("log"), [("a", 0), ("a", 1)])
 
 
+def test_simultaneous_appends_all_arrive(spark, warehouse, rows):
+    concurrently(spark, *(partial(warehouse.append, "log", rows(("a", writer))) for writer in range(6)))
+    assert_rows(warehouse.read("log"), [("a", writer) for writer in range(6)])
+
+
 def test_appending_other_columns_is_refused(warehouse, rows):
     warehouse.append("log", rows(("a", 1)))
     with pytest.raises(ValueError, match="differ"):
@@ -57,7 +64,7 @@ def test_appending_other_columns_is_refused(warehouse, rows):
 
 
 def test_upserts_replace_by_key_and_are_compacted(warehouse, rows, monkeypatch):
-    monkeypatch.setattr(warehouse_module, "MAX_UPSERT_FOLDERS", 2)
+    monkeypatch.setattr(warehouse_module, "MAX_FOLDERS", 2)
     for batch, changes in enumerate([rows(("a", 1), ("b", 1)), rows(("a", 2)), rows(("c", 3)), rows(("b", None))]):
         warehouse.upsert("state", changes, ["code"], batch)
     assert_rows(warehouse.read("state"), [("a", 2), ("b", None), ("c", 3)])
@@ -78,6 +85,13 @@ def test_a_table_name_cannot_leave_the_warehouse(warehouse, rows):
     assert warehouse.read("prospects.account_../../*_raw").count() == 1
 
 
+def test_wildcards_in_the_warehouse_path_are_plain_text(spark, tmp_path, rows):
+    warehouse = Warehouse(spark, str(tmp_path / "kept [2024]"))
+    for value in (1, 2):
+        warehouse.append("log", rows(("a", value)))
+    assert_rows(warehouse.read("log"), [("a", 1), ("a", 2)])
+
+
 def test_the_catalog_follows_every_change(spark, tmp_path, rows):
     warehouse = Warehouse(spark, str(tmp_path), catalog=True)
     warehouse.upsert("shop.stock", rows(("a", 1), ("b", 1)), ["code"])
