@@ -44,13 +44,6 @@ class FileSystem:
         found = self._glob(folder, pattern)
         return found[len(found) - 1].getPath().toString() if found else None
 
-    def temporary_folder(self, prefix: str) -> str:
-        """Create a new, unique folder that is removed again when the application ends."""
-        folder = f"{prefix}-{uuid.uuid4().hex}"
-        self._hadoop.mkdirs(self._path(folder))
-        self._hadoop.deleteOnExit(self._path(folder))
-        return folder
-
     def read_text(self, path: str) -> str:
         """The whole content of a small UTF-8 file."""
         stream = self._hadoop.open(self._path(path))
@@ -60,11 +53,15 @@ class FileSystem:
             stream.close()
 
     def create_text(self, path: str, text: str) -> None:
+        """``create_file`` for UTF-8 text."""
+        self.create_file(path, text.encode())
+
+    def create_file(self, path: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. Raise ``FileExistsError`` if it is there."""
         draft, target = self._path(f"{path}.{uuid.uuid4().hex}.draft"), self._path(path)
         stream = self._hadoop.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         with _RENAMING:
@@ -73,3 +70,19 @@ class FileSystem:
 
     def _glob(self, folder: str, pattern: str) -> Sequence:
         return self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
+
+
+class TemporaryFolder(FileSystem):
+    """A new folder with a unique name, which lasts until ``remove`` or else until the application ends."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, prefix)
+        self.path = f"{prefix}-{uuid.uuid4().hex}"
+        self._made = self._path(self.path)
+        self._hadoop.mkdirs(self._made)
+        self._hadoop.deleteOnExit(self._made)
+
+    def remove(self) -> None:
+        """Delete the folder that this object made, with everything in it."""
+        self._hadoop.delete(self._made, True)
+        self._hadoop.cancelDeleteOnExit(self._made)

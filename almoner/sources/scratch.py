@@ -2,15 +2,19 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.sources.files import FileSystem
+from almoner.sources.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+# The folders made in the innermost ``working_copies`` block, if there is one.
+_FOLDERS: ContextVar[list[TemporaryFolder]] = ContextVar("working_folders")
+
 
 def checkpoint_root(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder. Only a session that runs on one machine may leave it unset."""
@@ -29,17 +33,39 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def working_folder(spark: SparkSession) -> str:
+    """Create a folder that lasts until the enclosing ``working_copies`` block ends, or else the application."""
+    folder = TemporaryFolder(spark, f"{checkpoint_root(spark)}/step")
+    _FOLDERS.get([]).append(folder)
+    return folder.path
+
+
+@contextmanager
+def working_copies() -> Iterator[None]:
+    """Remove the working folders that a block makes when it ends. Nothing may read them afterwards."""
+    folders: list[TemporaryFolder] = []
+    outer = _FOLDERS.set(folders)
+    try:
+        yield
+    finally:
+        _FOLDERS.reset(outer)
+        for folder in folders:
+            folder.remove()
+
+
 def materialize(frame: DataFrame) -> DataFrame:
-    """Compute a DataFrame once and continue from a Parquet copy in the checkpoint folder.
+    """Compute a DataFrame once and continue from a Parquet copy in a ``working_folder``.
 
-    This cuts the lineage, survives the loss of executors and tells the optimizer the true size. The copy
-    goes to a new folder of its own, which is removed when the application ends.
+    This cuts the lineage, survives the loss of executors and tells the optimizer the true size.
     """
-    spark = frame.sparkSession
-    root = checkpoint_root(spark)
-    folder = FileSystem(spark, root).temporary_folder(f"{root}/step")
-    frame.write.parquet(folder, mode="append")
-    return spark.read.schema(frame.schema).parquet(folder)
+    return _copied(frame, working_folder(frame.sparkSession))
+
+
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``materialize`` the result of a computation, and remove the working copies that it made on the way."""
+    folder = working_folder(spark)
+    with working_copies():
+        return _copied(compute(), folder)
 
 
 @contextmanager
@@ -50,3 +76,8 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         yield frame
     finally:
         frame.unpersist()
+
+
+def _copied(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder, mode="append")
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
