@@ -14,6 +14,7 @@ Stretch = tuple[str, int, int]
 
 MAX_ENTITY_TOKENS = 16
 FEATURE_BITS = 17
+LONG_CODE = 16
 
 # Words that announce or belong to personal data.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Monsieur", "Madame", "Señor", "Señora")
@@ -144,6 +145,8 @@ def _describe(token: str) -> tuple[int, ...]:
     word, digits = token.lower(), digits_of(token)
     if token.isdigit():
         kind, size = "<number>", min(len(token), 20)
+    elif token.isupper() and len(token) >= LONG_CODE and len(digits) < len(token) // 2:
+        kind, size = "<code>", len(token).bit_length()
     elif token.isalpha():
         case = "<lower>" if token.islower() else "<title case>" if token.istitle() else "<upper>"
         kind, size = _ROLES.get(word, "") + case, len(token).bit_length()
@@ -152,7 +155,7 @@ def _describe(token: str) -> tuple[int, ...]:
     else:
         kind, size = token, 0
     # Long codes are known by how they start.
-    spelling = token[:4] if len(token) >= 16 and not (token.isalpha() and token.islower()) else word
+    spelling = token[:4] if len(token) >= LONG_CODE and not (token.isalpha() and token.islower()) else word
     role = _ROLES.get(word, token)
     marks = 1 << 5 * _MARKS.index(role) if role in _MARKS else 0
     luhn = (sum(LUHN_DOUBLED[digit] for digit in digits[side::2]) + sum(digits[1 - side :: 2]) for side in (0, 1))

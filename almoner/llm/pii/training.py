@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from almoner.llm.pii.crf import SemiMarkovCrf
 from almoner.llm.pii.examples import ENTITY_TEMPLATES, made_up_examples
 from almoner.llm.pii.segments import MAX_ENTITY_TOKENS, Lattice, cued_stretches
-from almoner.llm.tasks import ship_library, whole_text
+from almoner.llm.tasks import prepare_workers, whole_text
 
 EXAMPLES_PER_TASK = 1000
 DEFAULT_EXAMPLES = 6000
@@ -32,7 +32,7 @@ def fit_model(examples: DataFrame, kinds: tuple[str, ...]) -> SemiMarkovCrf:
     are averaged. Repeated examples count once, and a null text or list is empty. A span is ignored if it is of
     another kind, is far from every cue, overlaps an earlier one, or is not a run of up to 16 whole tokens.
     """
-    ship_library(examples.sparkSession)
+    prepare_workers(examples.sparkSession)
     examples = examples.select(whole_text().alias("text"), "spans")
     tasks = max(1, round(examples.count() / EXAMPLES_PER_TASK))
     dealt = examples.distinct().withColumn("task", F.pmod(F.hash("text"), F.lit(tasks))).repartitionById(tasks, "task")

@@ -11,9 +11,9 @@ from almoner.llm.pii.patterns import PATTERNS
 from almoner.llm.pii.training import default_model
 from almoner.llm.repeated_passages import with_repeats_removed
 from almoner.llm.sharding import with_shards
-from almoner.llm.tasks import whole_text
+from almoner.llm.tasks import whole_text, with_fields
 from almoner.llm.token_counts import sentence_sections, with_token_counts
-from almoner.llm.tokenization import Tokenizer, with_token_ids
+from almoner.llm.tokenization import Tokenizer
 from almoner.llm.warc import WarcArchive
 from almoner.sources.scratch import working_folder
 from almoner.sources.tables import source_scan
@@ -65,12 +65,12 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def token_round_trip(spark: SparkSession, data_dir: str, rank_file: str | None = None) -> DataFrame:
     """Each document's number of tokens, a digest of their ids, and a digest of what the ids decode to."""
-    tokenizer = Tokenizer(spark, rank_file)
-    return with_token_ids(source_scan(spark, data_dir, "documents"), tokenizer).select(
+    documents = source_scan(spark, data_dir, "documents")
+    return with_fields(documents, Tokenizer(spark, rank_file).round_trip("text")).select(
         "doc_id",
-        "n_tokens",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
-        F.sha2(tokenizer.decode("token_ids"), 256).alias("decoded_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 

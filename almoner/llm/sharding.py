@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from almoner.functions.text import quoted
 from almoner.llm.arrays import GOLDEN_GAMMA, mix
 from almoner.llm.ordering import with_row_numbers
-from almoner.llm.tasks import ship_library, unused_names
+from almoner.llm.tasks import prepare_workers, unused_names
 
 FEISTEL_STEPS = 8
 
@@ -78,7 +78,7 @@ def with_shards(documents: DataFrame, shards: int = 16, seed: int = 0) -> DataFr
     [number] = unused_names(documents, "number")
     content = F.xxhash64(*(F.col(quoted(name)).cast("string") for name in documents.columns))
     numbered, total = with_row_numbers(documents, "doc_id", [content], number)
-    ship_library(documents.sparkSession)
+    prepare_workers(documents.sparkSession)
 
     @F.arrow_udf("bigint")
     def shuffled(numbers: pa.Array) -> pa.Array:

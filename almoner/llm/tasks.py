@@ -21,11 +21,17 @@ from almoner.sources.scratch import checkpoint_root
 
 SLICE_BYTES = 256 << 10
 
+# A worker holds a batch and its result several times over, and token ids are larger than their text.
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 8 << 20
+
 _CONTEXTS_WITH_LIBRARY: WeakSet[SparkContext] = WeakSet()
 
 
-def ship_library(spark: SparkSession) -> None:
-    """Make this library importable on the executors, including those that start later."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Make this library importable on all executors, and bound Arrow batches unless the session has its own bound."""
+    if spark.conf.get(BATCH_SETTING, None) is None:
+        spark.conf.set(BATCH_SETTING, str(BATCH_BYTES))
     package = Path(__file__).resolve().parents[1]
     # A library that was imported from an archive came with the application, and the executors have it too.
     if spark.sparkContext in _CONTEXTS_WITH_LIBRARY or not package.is_dir():
@@ -53,7 +59,7 @@ def batch_udf(
 
     Each call gets rows whose first argument holds at most ``slice_size`` bytes or list elements, or a single row.
     """
-    ship_library(SparkSession.active())
+    prepare_workers(SparkSession.active())
 
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = _row_slices(columns[0], slice_size)
@@ -66,7 +72,7 @@ def map_batches(
     frame: DataFrame, function: Callable[[Iterable[pa.RecordBatch]], Iterator[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """``mapInArrow`` for a function of this library."""
-    ship_library(frame.sparkSession)
+    prepare_workers(frame.sparkSession)
     return frame.mapInArrow(function, schema)
 
 

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import list_array, list_offsets
+from almoner.llm.arrays import list_array, list_offsets, struct_array
 from almoner.llm.byte_pairs import Encoder, encoder_for
 from almoner.llm.tasks import batch_udf, whole_text
 from almoner.operators.reshape import computed_once
@@ -44,6 +44,11 @@ class Tokenizer:
         """The bytes that ids stand for. Nulls stand for none, and an id beyond the vocabulary fails the job."""
         return batch_udf(lambda lists: self.encoder.decode(lists), "binary")(ids)
 
+    def round_trip(self, text: Column | str) -> Column:
+        """A struct of a text's ``token_ids`` and the bytes ``decoded`` from them, in one visit to a Python worker."""
+        both = "struct<token_ids: array<int>, decoded: binary>"
+        return batch_udf(self._encoded_and_decoded, both, ENCODING_SLICE_BYTES)(whole_text(text))
+
     def edit(self, ids: Column | str, start: Column, end: Column, replacement: Column | str) -> Column:
         """Given the ids of a text, those of the text with the code points from ``start`` to ``end`` replaced.
 
@@ -63,6 +68,10 @@ class Tokenizer:
         ids, offsets = self.encoder.encode(texts)
         return list_array(offsets, ids)
 
+    def _encoded_and_decoded(self, texts: pa.Array) -> pa.Array:
+        ids = self._encoded(texts)
+        return struct_array(token_ids=ids, decoded=self.encoder.decode(ids))
+
     def _edited(self, lists: pa.Array, *edit: pa.Array) -> pa.Array:
         rows = np.split(lists.flatten().to_numpy(), list_offsets(lists)[1:-1])
         edited = map(self.encoder.edit, rows, *(column.to_pylist() for column in edit))
