@@ -1,24 +1,30 @@
 """Merging new rows into stored tables, so that the cost of a write follows the size of the change."""
 
 from collections.abc import Callable, Sequence
-from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.clock import EPOCH, moment
 from almoner.operators.reshape import union_all
 from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
 
-MICROSECOND = timedelta(microseconds=1)
-
 
 def stored_rows(warehouse: Warehouse, table: str, like: DataFrame) -> DataFrame:
     """A table's rows, or no rows with the columns of ``like`` before the table's first write."""
     return warehouse.read(table) if warehouse.exists(table) else like.limit(0)
 
 
+def unseen_rows(rows: DataFrame, history: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The rows whose key, nulls included, is not in the history. Neither side may repeat a key.
+
+    The history is first narrowed to the keys of the rows. If those are few enough to broadcast, it is only scanned.
+    """
+    rows = materialize(rows).withColumn("_key", F.struct(*key))
+    seen = history.select(F.struct(*key).alias("_key")).join(rows, "_key", "semi")
+    return rows.join(seen, "_key", "anti").drop("_key")
+
+
 def merge(
     warehouse: Warehouse,
     table: str,
@@ -31,41 +37,12 @@ def merge(
 
     ``combine`` reduces rows with non-null keys to one table row per key. It is applied first to the changes, and
     then to its own result together with the stored rows of the same keys. That result is written out in between,
-    so that Spark can broadcast a small batch and leave the table unshuffled.
+    so that Spark can broadcast a small batch and shuffle only the stored rows that it touches.
     """
     if warehouse.has_batch(table, batch):
         return
     changes = combine(changes)
     if warehouse.exists(table):
         changes = materialize(changes)
-        changes = combine(union_all(changes, warehouse.read(table).join(changes, list(key), "semi")))
+        changes = combine(union_all(changes, warehouse.read(table, keys=changes)))
     warehouse.upsert(table, changes, key, batch)
-
-
-def batch_number(through: datetime) -> int:
-    """Number a batch by the time up to which it reaches, so that a table remembers its high-water mark."""
-    return (through - EPOCH) // MICROSECOND
-
-
-def merged_through(warehouse: Warehouse, table: str) -> datetime | None:
-    """The high-water mark of a table whose batches are numbered by ``batch_number``."""
-    batch = warehouse.last_batch(table)
-    return None if batch is None else EPOCH + batch * MICROSECOND
-
-
-def arrived_between(frame: DataFrame, column: str, after: datetime | None, through: datetime) -> DataFrame:
-    """The rows of one batch. The first batch, which starts after ``None``, also takes rows without a time."""
-    arrival = F.col(column)
-    if after is None:
-        return frame.where(arrival.isNull() | (arrival <= moment(through)))
-    return frame.where((arrival > moment(after)) & (arrival <= moment(through)))
-
-
-def batch_ends(frame: DataFrame, column: str, after: datetime | None, batches: int) -> list[datetime]:
-    """Cut the rows that arrived after a time into spans of equal length, and return where each span ends."""
-    pending = arrived_between(frame, column, after, datetime.max)
-    bounds = pending.agg(F.min(column).cast("string"), F.max(column).cast("string")).first()
-    if bounds[0] is None:
-        return []
-    first, last = map(datetime.fromisoformat, bounds)
-    return sorted({last - (last - first) * later // batches for later in range(batches)})

@@ -40,7 +40,7 @@ def client_data_sync(
 ) -> DataFrame:
     """Merge newly synced inserts, updates and deletes into the current table, and return its live records."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    sync.sync(warehouse, source_scan(spark, data_dir, "client_records"), batches)
+    sync.sync(warehouse, data_dir, batches)
     return sync.live_records(warehouse)
 
 

@@ -4,18 +4,18 @@ The change with the latest ``updated_at``, then the highest ``change_id``, wins.
 the stored table, so that an older change which arrives later cannot bring the record back.
 """
 
-from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.clock import hour_of
 from almoner.functions.giving import money, money_sum
-from almoner.operators import incremental
 from almoner.operators.reshape import latest_per_key, union_all
 from almoner.operators.runs import collapse_runs
 from almoner.session import concurrently
-from almoner.sources.scratch import materialize
+from almoner.sources.arrivals import even_cuts, pending_batches
+from almoner.sources.scratch import materialize, working_copies
 from almoner.sources.warehouse import Warehouse
 
 CURRENT_TABLE = "clients.current_records"
@@ -26,33 +26,24 @@ PRECEDENCE = ("updated_at", "change_id")
 RECORD_FIELDS = ("amount", "status", "is_deleted")
 
 
-def sync(warehouse: Warehouse, changes: DataFrame, batches: int) -> None:
-    """Merge every change synced since the last finished batch, in order of arrival."""
-    marks = [incremental.merged_through(warehouse, table) for table in (CURRENT_TABLE, QUARANTINE_TABLE)]
-    finished = None if None in marks else min(marks)
-    # Without any change, one empty batch still creates the tables.
-    for through in incremental.batch_ends(changes, "synced_at", finished, batches) or [datetime.min]:
-        merge_batch(warehouse, changes, through)
+def sync(warehouse: Warehouse, data_dir: str, batches: int) -> None:
+    """Merge every change that has landed since the last finished batch, in order of ``synced_at``."""
+    cuts, targets = partial(even_cuts, time_column="synced_at", batches=batches), [CURRENT_TABLE, QUARANTINE_TABLE]
+    for batch, changes in pending_batches(warehouse, data_dir, "client_records", targets, "synced_at", cuts):
+        with working_copies():
+            merge_batch(warehouse, changes, batch)
 
 
-def merge_batch(warehouse: Warehouse, changes: DataFrame, through: datetime) -> None:
-    """Merge the changes synced up to a time, and quarantine those without a record id.
-
-    Each table takes only what lies beyond its own high-water mark, so a replay changes nothing.
-    """
-    batch = incremental.batch_number(through)
-
-    def pending(table: str) -> DataFrame:
-        after = incremental.merged_through(warehouse, table)
-        return incremental.arrived_between(changes, "synced_at", after, through)
+def merge_batch(warehouse: Warehouse, changes: DataFrame, batch: int) -> None:
+    """Merge a numbered batch of changes, and quarantine those without a record id. A replay changes nothing."""
 
     def merge_records() -> None:
         if not warehouse.has_batch(CURRENT_TABLE, batch):
-            updates = record_updates(warehouse, CURRENT_TABLE, pending(CURRENT_TABLE))
+            updates = record_updates(warehouse, CURRENT_TABLE, changes)
             warehouse.upsert(CURRENT_TABLE, updates.select(*RECORD_KEY, "after.*"), RECORD_KEY, batch)
 
     def quarantine_keyless() -> None:
-        warehouse.append(QUARANTINE_TABLE, pending(QUARANTINE_TABLE).where("record_id IS NULL"), batch)
+        warehouse.append(QUARANTINE_TABLE, changes.where("record_id IS NULL"), batch)
 
     concurrently(warehouse.spark, merge_records, quarantine_keyless)
 
@@ -62,9 +53,9 @@ def record_updates(warehouse: Warehouse, table: str, changes: DataFrame) -> Data
     incoming = changes.where("record_id IS NOT NULL").select(*RECORD_KEY, *PRECEDENCE, *RECORD_FIELDS)
     stored = incoming.limit(0)
     if warehouse.exists(table):
-        # With its true size known, a small batch is broadcast and the stored table is not shuffled.
+        # With its true size known, a small batch is broadcast, and only its own stored records are shuffled.
         incoming = materialize(latest_per_key(incoming, RECORD_KEY, PRECEDENCE))
-        stored = warehouse.read(table).join(incoming, list(RECORD_KEY), "semi")
+        stored = warehouse.read(table, keys=incoming)
     change = F.struct(*PRECEDENCE, *RECORD_FIELDS)
     records = (
         union_all(incoming, stored.withColumn("is_stored", F.lit(True)))

@@ -5,7 +5,6 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.functions.clock import REPORTING_DATE
-from almoner.operators.incremental import MICROSECOND
 from almoner.plans.crm.staging import StagedCrm
 from almoner.plans.donors import forecasts, retention, running_metrics, segments, standing, timelines
 from almoner.sources.warehouse import Warehouse
@@ -72,9 +71,8 @@ def donor_metrics_upsert(
     batches: int = 3,
 ) -> DataFrame:
     """Bring the stored giving measures up to date, starting them from the gifts entered before this year."""
-    warehouse, opportunities = warehouse or Warehouse.scratch(spark), StagedCrm(spark, data_dir).opportunities
-    running_metrics.merge_gifts(warehouse, opportunities, through=datetime(as_of.year, 1, 1) - MICROSECOND)
-    running_metrics.catch_up(warehouse, opportunities, batches)
+    warehouse = warehouse or Warehouse.scratch(spark)
+    running_metrics.catch_up(warehouse, data_dir, datetime(as_of.year, 1, 1), batches)
     return running_metrics.current_metrics(warehouse)
 
 

@@ -9,34 +9,35 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from almoner.functions.clock import moment
 from almoner.functions.giving import count_sum, money_sum, ratio
 from almoner.operators import incremental
 from almoner.operators.reshape import union_all
 from almoner.plans.crm.gifts import donor_gifts
+from almoner.plans.crm.staging import stage_opportunities
+from almoner.sources.arrivals import even_cuts, pending_batches
+from almoner.sources.scratch import working_copies
 from almoner.sources.warehouse import Warehouse
 
 METRICS_TABLE = "donor_metrics"
 SUPPORT_TABLE = "donor_campaigns"
 
 
-def catch_up(warehouse: Warehouse, opportunities: DataFrame, batches: int) -> None:
-    """Merge every gift entered since the last merge, in order of entry and in this many batches."""
-    after = incremental.merged_through(warehouse, METRICS_TABLE)
-    for through in incremental.batch_ends(opportunities, "created_date", after, batches):
-        merge_gifts(warehouse, opportunities, through)
+def catch_up(warehouse: Warehouse, data_dir: str, since: datetime, batches: int) -> None:
+    """Merge every gift that has landed since the last run, whenever it was entered. Repeating this changes nothing.
 
+    Those entered before ``since``, or at an unknown time, come first. The others follow in order of entry, in this
+    many batches.
+    """
 
-def merge_gifts(warehouse: Warehouse, opportunities: DataFrame, through: datetime) -> None:
-    """Merge the gifts entered after the last merge and up to ``through``. Repeating this changes nothing.
+    def choose_cuts(rows: DataFrame) -> list[datetime]:
+        recent = rows.where(F.col("createddate") >= moment(since))
+        return [since - datetime.resolution, *even_cuts(recent, "createddate", batches)]
 
-    The first merge builds the table, and also takes the gifts whose time of entry is unknown. A merge that
-    stopped between its two tables is finished first.
-    """
-    for end in (incremental.merged_through(warehouse, SUPPORT_TABLE), through):
-        after = incremental.merged_through(warehouse, METRICS_TABLE)
-        if end is not None and (after is None or after < end):
-            gifts = incremental.arrived_between(donor_gifts(opportunities), "created_date", after, end)
-            _merge_batch(warehouse, gifts, incremental.batch_number(end))
+    pending = pending_batches(warehouse, data_dir, "crm_opportunity", [METRICS_TABLE], "createddate", choose_cuts)
+    for batch, rows in pending:
+        with working_copies():
+            _merge_batch(warehouse, donor_gifts(stage_opportunities(rows)), batch)
 
 
 def current_metrics(warehouse: Warehouse) -> DataFrame:
@@ -54,8 +55,9 @@ def current_metrics(warehouse: Warehouse) -> DataFrame:
 
 def _merge_batch(warehouse: Warehouse, gifts: DataFrame, batch: int) -> None:
     pairs = gifts.select("contact_id", "campaign_id").dropna().distinct()
-    unseen = pairs.join(incremental.stored_rows(warehouse, SUPPORT_TABLE, pairs), pairs.columns, "anti")
-    warehouse.append(SUPPORT_TABLE, unseen.withColumn("batch", F.lit(batch).cast("bigint")), batch)
+    if warehouse.exists(SUPPORT_TABLE):
+        pairs = incremental.unseen_rows(pairs, warehouse.read(SUPPORT_TABLE), pairs.columns)
+    warehouse.append(SUPPORT_TABLE, pairs.withColumn("batch", F.lit(batch).cast("bigint")), batch)
 
     new_support = warehouse.read(SUPPORT_TABLE).where(F.col("batch") == batch)
     changes = union_all(
@@ -70,7 +72,6 @@ def _merge_batch(warehouse: Warehouse, gifts: DataFrame, batch: int) -> None:
         ),
     )
     incremental.merge(warehouse, METRICS_TABLE, changes, ["contact_id"], _add_up, batch)
-    warehouse.compact_if_scattered(SUPPORT_TABLE)
 
 
 def _add_up(parts: DataFrame) -> DataFrame:

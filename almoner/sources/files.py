@@ -27,6 +27,15 @@ class FileSystem:
         """The path with its scheme, no longer relative to a working folder."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        """Whether there is a file or folder at the path."""
+        return self._hadoop.exists(self._path(path))
+
+    def signature(self, path: str) -> str:
+        """A file's size and time of last change, which differ once it has been rewritten."""
+        status = self._hadoop.getFileStatus(self._path(path))
+        return f"{status.getLen()}-{status.getModificationTime()}"
+
     def is_folder(self, path: str) -> bool:
         """Whether the path is a folder and not a file."""
         return self._hadoop.getFileStatus(self._path(path)).isDirectory()
@@ -72,17 +81,24 @@ class FileSystem:
         return self._hadoop.globStatus(self._path(f"{literal_path(folder)}/{pattern}")) or []
 
 
-class TemporaryFolder(FileSystem):
-    """A new folder with a unique name, which lasts until ``remove`` or else until the application ends."""
+class OwnFolder(FileSystem):
+    """A folder under a new, unique name. The library can remove no other kind, and only in the run that named it."""
 
     def __init__(self, spark: SparkSession, prefix: str):
         super().__init__(spark, prefix)
         self.path = f"{prefix}-{uuid.uuid4().hex}"
-        self._made = self._path(self.path)
-        self._hadoop.mkdirs(self._made)
-        self._hadoop.deleteOnExit(self._made)
+        self._own = self._path(self.path)
 
     def remove(self) -> None:
-        """Delete the folder that this object made, with everything in it."""
-        self._hadoop.delete(self._made, True)
-        self._hadoop.cancelDeleteOnExit(self._made)
+        """Delete the folder with everything in it."""
+        self._hadoop.delete(self._own, True)
+        self._hadoop.cancelDeleteOnExit(self._own)
+
+
+class TemporaryFolder(OwnFolder):
+    """An ``OwnFolder`` that is created at once, and removed at the latest when the application ends."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        super().__init__(spark, prefix)
+        self._hadoop.mkdirs(self._own)
+        self._hadoop.deleteOnExit(self._own)

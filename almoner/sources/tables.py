@@ -1,23 +1,40 @@
-"""Raw tables kept as Parquet, and small tables of job outcomes."""
+"""Raw tables kept as Parquet or in a catalog, and small tables of job outcomes."""
 
 import json
 from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from almoner.sources.schemas import RAW_SCHEMAS
 
+# In place of a folder, ``catalog:SCHEMA`` or ``catalog:CATALOG.SCHEMA`` names where the raw tables are registered.
+CATALOG_PREFIX = "catalog:"
 
-def table_path(data_dir: str, table: str) -> str:
+
+def catalog_name(data_dir: str, table: str) -> str | None:
+    """A raw table's name in the catalog, or ``None`` if it lies in a folder."""
+    return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{table}" if data_dir.startswith(CATALOG_PREFIX) else None
+
+
+def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     """Where a raw table lies: one Parquet file, or a folder of them."""
-    return f"{data_dir}/{table}.parquet"
+    if not (name := catalog_name(data_dir, table)):
+        return f"{data_dir}/{table}.parquet"
+    details = {row.col_name: row.data_type for row in spark.sql("DESCRIBE EXTENDED IDENTIFIER(?)", [name]).collect()}
+    if details.get("Provider", "").lower() != "parquet":
+        raise ValueError(f"{name} is not a table of Parquet files, so a merge or stream cannot follow it.")
+    return details["Location"]
 
 
 def source_scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """Read a raw table by name, with its declared schema if it has one."""
-    reader = spark.read.schema(RAW_SCHEMAS[table]) if table in RAW_SCHEMAS else spark.read
-    return reader.parquet(table_path(data_dir, table))
+    """Read a raw table by name from a folder or a catalog, with its declared schema if it has one."""
+    declared = RAW_SCHEMAS.get(table)
+    if name := catalog_name(data_dir, table):
+        rows = spark.table(name)
+        return rows.select(*(schema := StructType.fromDDL(declared)).names).to(schema) if declared else rows
+    return (spark.read.schema(declared) if declared else spark.read).parquet(table_path(spark, data_dir, table))
 
 
 def materialize_view(frame: DataFrame, name: str) -> DataFrame:

@@ -3,17 +3,17 @@
 Spark's own overwrite empties a table before it writes, so a failed job loses the old rows. Here every
 write goes to a new folder, and a small version file, created last, says which folders make up the table::
 
-    <root>/<schema>/<table>/_write=00000002-5f3a9c1e/part-*.parquet
+    <root>/<schema>/<table>/_write=00000002-<unique>/part-*.parquet
     <root>/<schema>/<table>/_versions/00000002.json
 
-Nothing is ever deleted. ``Warehouse.unused_folders`` lists what a retention job may remove.
+Earlier versions are not deleted. ``Warehouse.unused_folders`` lists what a retention job may remove.
 """
 
 import dataclasses
 import json
-import uuid
 from collections.abc import Sequence
 from contextlib import suppress
+from itertools import pairwise
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.text import quoted
-from almoner.sources.files import FileSystem, literal_path
+from almoner.sources.files import FileSystem, OwnFolder, literal_path
 from almoner.sources.scratch import scratch_path
 
 WRITE_COLUMN = "_write"
@@ -77,6 +77,8 @@ class Warehouse:
         self.catalog = catalog
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
+        self._last_seen: dict[str, TableVersion] = {}
+        self._last_written: dict[str, OwnFolder] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -85,8 +87,12 @@ class Warehouse:
 
     def version(self, table: str) -> TableVersion | None:
         """The table's current version, or ``None`` if it was never published."""
-        path = self._files.last_match(self._home(table), "_versions/*.json")
-        return TableVersion(**json.loads(self._files.read_text(path))) if path else None
+        seen = self._last_seen.get(table)
+        # Versions are numbered without gaps, so they need listing only if another writer has added one.
+        if seen is None or self._files.exists(self._version_path(table, seen.number + 1)):
+            if path := self._files.last_match(self._home(table), "_versions/*.json"):
+                seen = self._last_seen[table] = TableVersion(**json.loads(self._files.read_text(path)))
+        return seen
 
     def current_version(self, table: str) -> TableVersion:
         """The current version of a table that must exist."""
@@ -119,40 +125,43 @@ class Warehouse:
         written = self._files.matches(self._home(table), f"{WRITE_COLUMN}=*")
         return [path for path in written if path not in used]
 
-    def read(self, table: str) -> DataFrame:
-        """The table's rows as of now. Later writes do not change the returned DataFrame."""
-        return self.read_version(self.current_version(table))
+    def read(self, table: str, keys: DataFrame | None = None) -> DataFrame:
+        """The table's rows as of now. Later writes do not change the returned DataFrame.
 
-    def read_version(self, version: TableVersion) -> DataFrame:
+        ``keys`` narrows a keyed table before the newest row of each key is picked. If Spark knows them to be few, as
+        it does after ``materialize``, it broadcasts them, and the other rows are scanned but never shuffled.
+        """
+        return self.read_version(self.current_version(table), keys)
+
+    def read_version(self, version: TableVersion, keys: DataFrame | None = None) -> DataFrame:
         """The rows of one version, published or only staged."""
         reader = self.spark.read.format(version.file_format).schema(version.columns)
         rows = reader.load([literal_path(path) for path in self._paths(version)], basePath=self._home(version.table))
+        if keys is not None:
+            rows = rows.join(keys, list(version.key), "semi")
         if version.key and len(version.folders) > 1:
             newest_first = Window.partitionBy(*version.key).orderBy(F.desc(WRITE_COLUMN))
             rows = rows.withColumn(WRITE_COLUMN, F.row_number().over(newest_first))
             rows = rows.where(f"{WRITE_COLUMN} = 1")
         return rows.selectExpr(*map(quoted, version.columns.names))
 
-    def stage(self, table: str, frame: DataFrame, rows_per_file: int = 0, **layout) -> TableVersion:
+    def stage(self, table: str, frame: DataFrame, **layout) -> TableVersion:
         """Write a table's next version without showing it to readers.
 
         ``layout`` sets the optional fields of ``TableVersion``.
         """
         current = self.version(table)
         number = current.number + 1 if current else 1
-        folder = f"{WRITE_COLUMN}={number:08d}-{uuid.uuid4().hex[:8]}"
-        staged = TableVersion(table, number, frame.schema.json(), [folder], **layout)
-        writer = frame.write.format(staged.file_format).partitionBy(list(staged.partition_by))
-        if rows_per_file:
-            writer = writer.option("maxRecordsPerFile", rows_per_file)
-        writer.save(f"{self._home(table)}/{folder}")
+        folder = self._last_written[table] = OwnFolder(self.spark, f"{self._home(table)}/{WRITE_COLUMN}={number:08d}")
+        staged = TableVersion(table, number, frame.schema.json(), [folder.path.rpartition("/")[2]], **layout)
+        frame.write.format(staged.file_format).partitionBy(list(staged.partition_by)).save(folder.path)
         return staged
 
     def publish(self, staged: TableVersion) -> None:
         """Make a staged version current. Raise ``FileExistsError`` if another writer got there first."""
-        path = f"{self._home(staged.table)}/_versions/{staged.number:08d}.json"
-        self._files.create_text(path, json.dumps(dataclasses.asdict(staged)))
-        if self.catalog and staged.file_format == "parquet" and not staged.partition_by:
+        self._files.create_text(self._version_path(staged.table, staged.number), json.dumps(dataclasses.asdict(staged)))
+        self._last_seen[staged.table] = staged
+        if self.catalog and staged.folders and staged.file_format == "parquet" and not staged.partition_by:
             self._register(staged)
 
     def replace(self, table: str, frame: DataFrame, **layout) -> DataFrame:
@@ -165,6 +174,7 @@ class Warehouse:
         """Add rows to a table, creating it if need be. A batch that it already holds is ignored.
 
         If another writer publishes first, the rows are added to that writer's version without being rewritten.
+        A table that has grown past ``MAX_FOLDERS`` is then compacted.
         """
         if self.has_batch(table, batch):
             return
@@ -172,27 +182,43 @@ class Warehouse:
         while not ((current := self.version(table)) and current.holds(batch)):
             with suppress(FileExistsError):
                 self.publish(current.extended_by(added) if current else added)
-                return
+                break
+        with suppress(FileExistsError):
+            self._compact_if_scattered(table)
 
     def upsert(self, table: str, frame: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
         """Insert or replace rows by key, writing only those rows. ``frame`` has one row per key."""
         self.append(table, frame, batch, key=key)
-        self.compact_if_scattered(table)
 
-    def compact_if_scattered(self, table: str) -> None:
-        """Compact a table once it has many folders. This pays for tables that are read as often as written."""
-        if len(self.current_version(table).folders) > MAX_FOLDERS:
-            self.compact(table)
+    def compact(self, table: str, untouched: int = 0) -> None:
+        """Rewrite a table's folders, but for the oldest ``untouched`` ones, as one folder with the same rows."""
+        current = self.current_version(table)
+        older, newer = current.folders[:untouched], current.folders[untouched:]
+        layout = {name: getattr(current, name) for name in ("file_format", "partition_by")}
+        merged = self.stage(table, self.read_version(dataclasses.replace(current, folders=newer)), **layout)
+        self.publish(dataclasses.replace(current, number=current.number + 1, folders=[*older, *merged.folders]))
+
+    def release(self, table: str, label: str) -> None:
+        """Empty a working table, keeping only a label. Its folder is removed if this very object wrote it."""
+        current = self.current_version(table)
+        self.publish(dataclasses.replace(current, number=current.number + 1, folders=[], label=label))
+        if folder := self._last_written.pop(table, None):
+            folder.remove()
 
-    def compact(self, table: str) -> None:
-        """Rewrite a table that grew by many small writes into one folder with the same rows."""
+    def _compact_if_scattered(self, table: str) -> None:
+        """Leave each old folder alone that holds more writes than all later ones, so rows are seldom rewritten."""
         current = self.current_version(table)
-        kept = ("file_format", "partition_by", "key", "batch", "label")
-        self.replace(table, self.read_version(current), **{name: getattr(current, name) for name in kept})
+        if len(current.folders) > MAX_FOLDERS:
+            numbers = [0, *(int(folder.partition("=")[2].partition("-")[0]) for folder in current.folders)]
+            is_light = [number - earlier <= current.number - number for earlier, number in pairwise(numbers)]
+            self.compact(table, untouched=is_light.index(True) if any(is_light) else 0)
 
     def _home(self, table: str) -> str:
         return "/".join([self.root, *(quote(part, safe="") for part in table.split(".", 1))])
 
+    def _version_path(self, table: str, number: int) -> str:
+        return f"{self._home(table)}/_versions/{number:08d}.json"
+
     def _paths(self, version: TableVersion) -> list[str]:
         return [f"{self._home(version.table)}/{folder}" for folder in version.folders]
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.functions.csv_text import field_value
+from almoner.operators.incremental import unseen_rows
 from almoner.plans.accounts.roster import claimed_files, per_account
 from almoner.session import concurrently
 from almoner.sources.landing import numbered_records, parse_files
@@ -59,7 +60,7 @@ def _first_arrivals(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """One file of the batch for each name and content that no earlier batch has brought."""
     firsts = files.groupBy(*SAME_FILE).agg(F.min("file_id").alias("file_id"))
     if warehouse.exists(LOG_TABLE):
-        firsts = firsts.join(warehouse.read(LOG_TABLE).where("outcome <> 'skipped'"), SAME_FILE, "anti")
+        firsts = unseen_rows(firsts, warehouse.read(LOG_TABLE).where("outcome <> 'skipped'"), SAME_FILE)
     return firsts.selectExpr("file_id", "true AS is_first")
 
 

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from almoner.session import SHUFFLE_PARTITIONS, session_settings
-from almoner.sources.files import FileSystem
+from almoner.sources.arrivals import followed_folder
+from almoner.sources.files import literal_path
 from almoner.sources.schemas import RAW_SCHEMAS
-from almoner.sources.tables import source_scan, table_path
+from almoner.sources.scratch import working_copies
 from almoner.sources.warehouse import Warehouse
 
 DEFAULT_BATCHES = 3
@@ -36,17 +37,10 @@ LOCAL_SETTINGS = {
 def table_stream(warehouse: Warehouse, data_dir: str, table: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """A raw table as a stream with its declared schema, whose backlog of files is cut into ``batches``.
 
-    A table that is a folder is followed in place, so files added later are picked up. A single file cannot
-    be followed; it is split into the warehouse once, and that copy is streamed.
+    Rows that land later are picked up: at once in a folder, and at the stream's next start in a single file.
     """
-    spark, folder = warehouse.spark, table_path(data_dir, table)
-    rows = source_scan(spark, data_dir, table)
-    if not FileSystem(spark, folder).is_folder(folder):
-        copy = f"stream_input.{table}"
-        if not warehouse.exists(copy):
-            warehouse.replace(copy, rows, rows_per_file=math.ceil(rows.count() / batches))
-        rows, (folder,) = warehouse.read(copy), warehouse.folders(copy)
-    files = len(rows.inputFiles())
+    spark, folder = warehouse.spark, literal_path(followed_folder(warehouse, data_dir, table, batches))
+    files = len(spark.read.schema(RAW_SCHEMAS[table]).parquet(folder).inputFiles())
     files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH) if files >= 2 * batches else 1
     return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
 
@@ -57,7 +51,7 @@ def batch_writer(
     """A writer that hands each micro-batch's new or changed rows to ``write_batch``, with its number.
 
     ``last_table`` is the table that ``write_batch`` writes last, so a batch that it holds is finished. The
-    checkpoint lies in the warehouse, beside the tables whose progress it records.
+    checkpoint lies in the warehouse, beside the tables whose progress it records. Working copies last one batch.
     """
 
     def write_once(rows: DataFrame, batch: int) -> None:
@@ -65,8 +59,8 @@ def batch_writer(
             # Stream state is saved only as the batch is read, so even a finished one must be read through.
             rows.write.format("noop").mode("append").save()
         else:
-            write_batch(rows, batch)
-            warehouse.compact_if_scattered(last_table)
+            with working_copies():
+                write_batch(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once)
     return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{last_table}")

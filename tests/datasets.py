@@ -72,6 +72,13 @@ def raw_table(spark: SparkSession, name: str, columns: str, rows: Iterable[tuple
     return literal_table(spark, (dict(zip(columns.split(), row, strict=True)) for row in rows), RAW_SCHEMAS[name])
 
 
+def write_tables(folder: Path, **tables: DataFrame) -> str:
+    """Add rows to the raw tables in a folder, each time as one new file, and return the folder."""
+    for name, rows in tables.items():
+        rows.coalesce(1).write.parquet(str(folder / f"{name}.parquet"), mode="append")
+    return str(folder)
+
+
 def landed_files(spark: SparkSession, contents: Mapping[str, str]) -> DataFrame:
     """Landed files with ids from 1, in the order given."""
     rows = ((at, name, f"2024-01-01T00:00:{at:02d}", text) for at, (name, text) in enumerate(contents.items(), 1))

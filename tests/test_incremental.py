@@ -89,7 +89,7 @@ def test_late_changes_neither_overwrite_nor_revive_and_replays_change_nothing(sp
     columns = "change_id client_code record_id is_deleted updated_at synced_at"
     changes = raw_table(spark, "client_records", columns, rows)
     for day in (6, 9, 6, 9):
-        sync.merge_batch(warehouse, changes, datetime(2024, 1, day))
+        sync.merge_batch(warehouse, changes.where(f"day(synced_at) = {day}"), batch=day)
     assert_rows(sync.live_records(warehouse).select("record_id", "change_id"), [(10, 1), (30, 7)])
     assert_rows(warehouse.read(sync.QUARANTINE_TABLE).select("change_id"), [(4,)])
     assert spark.read.parquet(warehouse.folders(sync.CURRENT_TABLE)[-1]).count() == 1
