@@ -2,12 +2,11 @@
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.operators.reshape import union_all
-from almoner.operators.skew import is_small, salted_join
-from almoner.sources.scratch import materialize
+from almoner.operators.skew import HotKeys, find_hot_keys
 
 FILINGS = "org_filings"
 GRANTS = "org_grants"
@@ -19,41 +18,53 @@ DOCUMENT_SCHEMA = (
     "grants array<struct<grant_id string, funder_id string, amount decimal(18,2)>>"
 )
 
-# About 400 MB of text. A document is a single value, and Spark cannot hold one of over 2 GB at all.
-MAX_DOCUMENT_ENTRIES = 5_000_000
+_LISTS = {"filings": "filing", "grants": "grant"}
 
 
-def golden_json(sources: Mapping[str, DataFrame], max_entries: int = MAX_DOCUMENT_ENTRIES) -> DataFrame:
+def golden_json(sources: Mapping[str, DataFrame], hot: HotKeys | None = None) -> DataFrame:
     """Nest the distinct rows of both sources into one document per organisation, with sorted lists.
 
-    An organisation with more rows than ``max_entries`` is dealt out over several documents of about that size
-    and the same shape, numbered by ``part``, so that no task has to hold it whole. Any other has only part 0.
+    The entries of a ``hot`` organisation are cut into ordered ranges, which many tasks sort and serialise. One task
+    then only joins the finished texts, since a document is a single value. Spark cannot hold one of over 2 GB.
     """
-    row_hash = "xxhash64(*) AS row_hash"
     entries = union_all(
-        sources[FILINGS].selectExpr("org_id", "struct(filing_id, tax_year, revenue) AS filing", row_hash),
-        sources[GRANTS].selectExpr("org_id", "struct(grant_id, funder_id, amount) AS award", row_hash),
+        sources[FILINGS].selectExpr("org_id", "struct(filing_id, tax_year, revenue) AS filing"),
+        sources[GRANTS].selectExpr("org_id", "struct(grant_id, funder_id, amount) AS `grant`"),
     )
-    nested = (
-        _with_parts(entries, max_entries)
-        .groupBy("org_id", "part")
-        .agg(
-            F.sort_array(F.collect_list("filing")).alias("filings"),
-            F.sort_array(F.collect_list("award")).alias("grants"),
-        )
-    )
-    return nested.selectExpr(
-        "org_id",
-        "part",
-        "bigint(size(filings)) AS filing_count",
-        "bigint(size(grants)) AS grant_count",
-        "to_json(struct(org_id, filings, grants), map('ignoreNullFields', 'false')) AS document",
+    hot = hot_organisations(sources) if hot is None else hot
+    if hot:
+        lists = union_all(_listed(entries.where(~hot.matches())), _listed_in_ranges(entries.where(hot.matches())))
+    else:
+        lists = _listed(entries)
+    named = (F.concat(F.lit(f'"{name}":['), name, F.lit("]")) for name in _LISTS)
+    members = F.concat_ws(",", _inner_json(F.struct("org_id")), *named)
+    document = F.concat(F.lit("{"), members, F.lit("}"))
+    return lists.select("org_id", "filing_count", "grant_count", document.alias("document"))
+
+
+def hot_organisations(sources: Mapping[str, DataFrame]) -> HotKeys:
+    """The organisations with too many entries for one task to sort."""
+    return find_hot_keys(union_all(*(rows.select("org_id") for rows in sources.values())), ["org_id"])
+
+
+def _listed(entries: DataFrame, *finer_keys: str) -> DataFrame:
+    """Each group's counts, and its sorted entries as JSON lists without their brackets."""
+    return entries.groupBy("org_id", *finer_keys).agg(
+        *(F.count(entry).alias(f"{entry}_count") for entry in _LISTS.values()),
+        *(_inner_json(F.sort_array(F.collect_list(entry))).alias(name) for name, entry in _LISTS.items()),
     )
 
 
-def _with_parts(entries: DataFrame, max_entries: int) -> DataFrame:
-    if is_small(entries):
-        return entries.withColumn("part", F.lit(0))
-    parts = entries.groupBy("org_id").agg(F.ceil(F.count("*") / max_entries).alias("parts"))
-    sized = salted_join(entries, materialize(parts.where("parts > 1")), ["org_id"], "left")
-    return sized.withColumn("part", F.expr("int(pmod(row_hash, coalesce(parts, 1)))"))
+def _listed_in_ranges(entries: DataFrame) -> DataFrame:
+    def joined(name: str) -> Column:
+        fragments = F.collect_list(F.when(F.col(name) != "", F.struct("range", name)))
+        return F.array_join(F.sort_array(fragments)[name], ",").alias(name)
+
+    ranged = entries.repartitionByRange(*entries.columns).withColumn("range", F.spark_partition_id())
+    counts = (F.sum(f"{entry}_count").alias(f"{entry}_count") for entry in _LISTS.values())
+    return _listed(ranged, "range").groupBy("org_id").agg(*counts, *map(joined, _LISTS))
+
+
+def _inner_json(value: Column) -> Column:
+    text = F.array(F.to_json(value, {"ignoreNullFields": "false"}))
+    return F.transform(text, lambda whole: F.substring(whole, F.lit(2), F.length(whole) - 2))[0]

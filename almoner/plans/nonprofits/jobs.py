@@ -28,11 +28,10 @@ def golden_json_rebuild(spark: SparkSession, data_dir: str, warehouse: Warehouse
     """Refresh both sources and rebuild every organisation's document. No rows return if a refresh fails."""
     sources = _sources(spark, data_dir)
     try:
-        rebuilt = refresh.rebuild(warehouse or Warehouse.scratch(spark), sources)
+        return refresh.rebuild(warehouse or Warehouse.scratch(spark), sources)
     except refresh.RefreshFailed as problem:
         logger.error("The previous documents were kept. %s", problem)
-        rebuilt = golden_json({name: rows.limit(0) for name, rows in sources.items()})
-    return rebuilt.drop("part")
+        return golden_json({name: rows.limit(0) for name, rows in sources.items()})
 
 
 def golden_record_delivery(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:

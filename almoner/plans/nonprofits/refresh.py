@@ -7,11 +7,12 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions.clock import utc_now
+from almoner.operators.incremental import unseen_rows
 from almoner.operators.reshape import stack_tagged
 from almoner.operators.skew import salted_join
-from almoner.plans.nonprofits.documents import FILINGS, GRANTS, SOURCES, golden_json
+from almoner.plans.nonprofits.documents import FILINGS, GRANTS, SOURCES, golden_json, hot_organisations
 from almoner.session import STEP_FAILURES, concurrently
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, working_copies
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import TableVersion, Warehouse
 
@@ -19,13 +20,13 @@ DOCUMENTS_TABLE = "golden.documents"
 EXPORT_TABLE = "golden.json_lines"
 CHANGES_TABLE = "golden.changes"
 ERRORS_TABLE = "golden.refresh_errors"
-DOCUMENT_KEY = ("org_id", "part")
+DOCUMENT_KEY = ("org_id",)
 
 NO_USABLE_ROW = "The source has no row with an organisation."
 
 
 class RefreshFailed(RuntimeError):
-    """A source failed or came back empty, so the previous documents were kept."""
+    """A source failed or came back empty, or a document could not be built, so the previous documents were kept."""
 
 
 def rebuild(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
@@ -44,7 +45,11 @@ def rebuild(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame
     if errors:
         _record_errors(warehouse, errors)
         raise RefreshFailed(" ".join(f"{name}: {error}" for name, error in errors.items()))
-    documents = _replace_documents(warehouse, results)
+    try:
+        documents = _replace_documents(warehouse, results)
+    except STEP_FAILURES as failure:
+        _record_errors(warehouse, {DOCUMENTS_TABLE: str(failure)})
+        raise RefreshFailed(f"{DOCUMENTS_TABLE}: {failure}") from failure
     warehouse.replace(EXPORT_TABLE, documents.selectExpr("document AS value"), file_format="text")
     return documents
 
@@ -60,6 +65,7 @@ def start_store(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> None:
     _replace_documents(warehouse, staged)
 
 
+@working_copies()
 def merge_refresh(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> DataFrame:
     """Add the rows that the store lacks, rewrite only their organisations' documents, and list those.
 
@@ -71,7 +77,7 @@ def merge_refresh(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> Dat
 
     def add_unseen(name: str) -> DataFrame:
         table = _source_table(name)
-        unseen = _usable(sources[name]).subtract(warehouse.read(table).drop("refresh_no"))
+        unseen = unseen_rows(_usable(sources[name]), warehouse.read(table), sources[name].columns)
         warehouse.append(table, unseen.withColumn("refresh_no", F.lit(number)), number)
         return warehouse.read(table)
 
@@ -85,13 +91,11 @@ def merge_refresh(warehouse: Warehouse, sources: Mapping[str, DataFrame]) -> Dat
             F.count_if(F.col("source") == GRANTS).alias("new_grants"),
         )
     )
-    affected = {
-        name: salted_join(rows.drop("refresh_no"), touched, ["org_id"], "semi") for name, rows in stored.items()
-    }
-    warehouse.upsert(DOCUMENTS_TABLE, golden_json(affected), DOCUMENT_KEY, number)
+    hot = hot_organisations(stored)
+    affected = {name: salted_join(rows, touched, ["org_id"], "semi", hot) for name, rows in stored.items()}
+    warehouse.upsert(DOCUMENTS_TABLE, golden_json(affected, hot), DOCUMENT_KEY, number)
 
-    sizes = (F.sum(count).alias(count) for count in ("filing_count", "grant_count"))
-    changed = warehouse.read(DOCUMENTS_TABLE).join(touched, "org_id").groupBy(*touched.columns).agg(*sizes)
+    changed = touched.join(warehouse.read(DOCUMENTS_TABLE, keys=touched).drop("document"), "org_id")
     kind = "if(filing_count + grant_count = new_filings + new_grants, 'inserted', 'updated') AS change_kind"
     changes = changed.selectExpr("org_id", kind, *changed.columns[1:], f"{number} AS refresh_no")
     warehouse.append(CHANGES_TABLE, changes, number)

@@ -1,15 +1,15 @@
 """Building, merging and delivering the organisations' documents."""
 
 import json
-from collections import Counter
 
 import pytest
 
 from almoner.expected import expected_sql
 from almoner.plans.nonprofits import delivery, jobs, refresh
 from almoner.plans.nonprofits.documents import FILINGS, GRANTS, golden_json
-from tests.comparison import assert_matches_sql, assert_rows
-from tests.datasets import raw_table
+from almoner.session import session_settings
+from tests.comparison import assert_matches_sql, assert_rows, plan_of
+from tests.datasets import AS_IF_LARGE, raw_table
 from tests.faults import failing, stopped_at
 
 
@@ -54,14 +54,27 @@ def test_the_report_records_an_error_for_a_source_without_usable_rows(spark, war
     assert_rows(warehouse.read(refresh.ERRORS_TABLE).select("source_name"), [(FILINGS,)])
 
 
-def test_an_organisation_too_large_for_one_document_is_split_without_loss(spark, as_if_large):
-    grants = [("huge", f"g{number:03d}", "small", 1) for number in range(199)]
-    documents = golden_json(sources_of(spark, [("small", 1, 2020, 1), ("huge", 2, 2020, 5)], grants), max_entries=50)
-    parsed = [json.loads(row.document) for row in documents.collect()]
-    assert Counter(document["org_id"] for document in parsed) == {"huge": 4, "small": 1}
-    assert sorted(grant["grant_id"] for document in parsed for grant in document["grants"]) == [g[1] for g in grants]
+def test_a_hot_organisation_is_sorted_in_ranges_and_still_gets_one_document(spark):
+    grants = [("huge", f"g{number:04d}", "small", 1) for number in range(1999)]
+    sources = sources_of(spark, [("small", 1, 2020, 1), ("huge", 2, 2020, 5), ("huge", 2, None, 5)], grants[::-1])
+    plain = golden_json(sources).collect()
+    with session_settings(spark, {**AS_IF_LARGE, "spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        documents = golden_json(sources)
+        assert "rangepartitioning" in plan_of(documents)
+        assert_rows(documents, plain)
+    [huge] = [json.loads(row.document) for row in plain if row.org_id == "huge"]
+    assert [grant["grant_id"] for grant in huge["grants"]] == [grant[1] for grant in grants]
     profiles = delivery.org_profiles(documents.selectExpr("document AS value"))
-    assert_rows(profiles, [("huge", 1, 2020, 5, 199, 1, 199, "small"), ("small", 1, 2020, 1, 0, 0, 0, None)])
+    assert_rows(profiles, [("huge", 2, 2020, 5, 1999, 1, 1999, "small"), ("small", 1, 2020, 1, 0, 0, 0, None)])
+
+
+def test_a_document_that_cannot_be_built_is_recorded_and_keeps_the_others(warehouse, sources, monkeypatch):
+    before = refresh.rebuild(warehouse, sources)
+    monkeypatch.setattr(refresh, "golden_json", lambda rows: failing(golden_json(rows)))
+    with pytest.raises(refresh.RefreshFailed):
+        refresh.rebuild(warehouse, sources)
+    assert_rows(warehouse.read(refresh.DOCUMENTS_TABLE), before)
+    assert_rows(warehouse.read(refresh.ERRORS_TABLE).select("source_name"), [(refresh.DOCUMENTS_TABLE,)])
 
 
 def test_a_merge_rewrites_only_what_changed_and_can_be_repeated(spark, warehouse, sources):
@@ -80,7 +93,7 @@ def test_a_merge_that_stopped_still_ends_equal_to_a_full_rebuild(spark, warehous
         jobs.golden_json_upsert(spark, messy_dir, warehouse)
     changes = jobs.golden_json_upsert(spark, messy_dir, warehouse)
     assert_matches_sql(changes, expected_sql(jobs.golden_json_upsert), messy_dir)
-    store = warehouse.read(refresh.DOCUMENTS_TABLE).drop("part")
+    store = warehouse.read(refresh.DOCUMENTS_TABLE)
     assert_matches_sql(store, expected_sql(jobs.golden_json_rebuild), messy_dir)
 
 
