@@ -14,6 +14,7 @@ from almoner.sources.warehouse import Warehouse
 _OPTION_TYPES = {
     Warehouse: {"metavar": "FOLDER", "help": "where tables are kept; by default a new scratch folder"},
     date: {"type": date.fromisoformat, "metavar": "YYYY-MM-DD", "help": "default: %(default)s"},
+    bool: {"action": argparse.BooleanOptionalAction, "help": "default: %(default)s"},
     int: {"type": int, "help": "default: %(default)s"},
     str: {"help": "default: %(default)s"},
     Sequence[str]: {"nargs": "+", "help": "default: all"},
@@ -65,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder that holds the job's input")
+    command.add_argument("data_dir", help="the folder that holds the job's input, or catalog:SCHEMA")
     command.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default it is shown")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     _, _, *parameters = inspect.signature(job).parameters.values()

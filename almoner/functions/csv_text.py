@@ -13,7 +13,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # All repetition is possessive, so matching takes linear time and constant stack on texts of any length.
-_QUOTED_FIELD = r'"(?:[^"]++|"")*+"'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_QUOTED_FIELD = f'"{_QUOTED_TEXT}"'
 _PLAIN_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?:{_QUOTED_FIELD}|{_PLAIN_FIELD})"
 _RECORD = rf"{_FIELD}(?:,{_FIELD})*+(?=\r?\n|\z)"
@@ -24,17 +25,22 @@ _NEXT_RECORD = rf"\G{_GAP}(?:({_RECORD})|(?s:.++))"
 _NEXT_FIELD = rf"\G({_QUOTED_FIELD}|[^,]*+),"
 
 
+def csv_records(content: Column | str) -> Column:
+    """The text's records, header first and not yet split. One whose quote stays open is empty, and is the last."""
+    return F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1)
+
+
 def csv_rows(content: Column | str) -> Column:
     """The text's records, header first, each as an array of fields in which empty ones are ``''``.
 
     A record whose quote stays open is null and is the last one, since nothing after it can be trusted.
     """
-    return F.transform(F.regexp_extract_all(content, F.lit(_NEXT_RECORD), 1), _fields)
+    return F.transform(csv_records(content), record_fields)
 
 
 def csv_header(content: Column | str) -> Column:
     """The names in the header, or null if there is none or a quote in it stays open."""
-    return F.transform(F.array(F.regexp_extract(content, _NEXT_RECORD, 1)), _fields)[0]
+    return F.transform(F.array(F.regexp_extract(content, _NEXT_RECORD, 1)), record_fields)[0]
 
 
 def field_value(field: Column | str) -> Column:
@@ -42,7 +48,18 @@ def field_value(field: Column | str) -> Column:
     return F.nullif(field, F.lit(""))
 
 
-def _fields(record: Column) -> Column:
+def opens_quote(line: Column | str) -> Column:
+    """Whether a line that begins a record ends inside a quoted field."""
+    return F.regexp_like(line, F.lit(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'))
+
+
+def closes_quote(line: Column | str) -> Column:
+    """Whether a line that begins inside a quoted field ends the record."""
+    return F.regexp_like(line, F.lit(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'))
+
+
+def record_fields(record: Column) -> Column:
+    """The fields of one of the ``csv_records``, or null if its quote stays open."""
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)
     with_quotes = F.transform(raw_fields, _unquote)
     return F.when(record.contains('"'), with_quotes).when(record != "", F.split(record, ","))

@@ -9,17 +9,20 @@ from almoner.operators.quality import profile_columns
 from almoner.operators.reshape import stack_tagged
 from almoner.session import concurrently
 from almoner.sources.csv_files import crm_csv_scan
+from almoner.sources.scratch import working_copies
 from almoner.sources.warehouse import TableVersion, Warehouse
 
 
-def load_crm_exports(warehouse: Warehouse, export_folders: Mapping[str, str]) -> DataFrame:
+def load_crm_exports(warehouse: Warehouse, export_folders: Mapping[str, str], multi_line: bool = True) -> DataFrame:
     """Replace ``raw.<table>`` from each table's folder of CSV files, and profile the loaded columns.
 
     The entities refer to each other, so a bad record in any export leaves all tables as they were.
     """
 
     def load(table: str) -> TableVersion:
-        return warehouse.stage(f"raw.{table}", crm_csv_scan(warehouse.spark, export_folders[table], table))
+        with working_copies():
+            rows = crm_csv_scan(warehouse.spark, export_folders[table], table, multi_line)
+            return warehouse.stage(f"raw.{table}", rows)
 
     for loaded in concurrently(warehouse.spark, *(partial(load, table) for table in export_folders)):
         warehouse.publish(loaded)

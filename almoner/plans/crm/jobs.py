@@ -54,10 +54,15 @@ def campaign_performance_mart(
     return campaign_mart.sort_campaigns(warehouse.replace(build.CAMPAIGN_MART, mart))
 
 
-def crm_export_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Load the CRM's CSV exports, one subfolder per table, into typed raw tables, and profile what arrived."""
+def crm_export_load(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, multi_line: bool = True
+) -> DataFrame:
+    """Load the CRM's CSV exports, one subfolder per table, into typed raw tables, and profile what arrived.
+
+    Turn ``multi_line`` off if no field holds a line break, so that many tasks can share a large file.
+    """
     folders = {table: f"{data_dir}/{table}" for table in CRM_TABLES}
-    return load_crm_exports(warehouse or Warehouse.scratch(spark), folders)
+    return load_crm_exports(warehouse or Warehouse.scratch(spark), folders, multi_line)
 
 
 def contact_gift_history(spark: SparkSession, data_dir: str) -> DataFrame:

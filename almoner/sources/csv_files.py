@@ -1,22 +1,22 @@
-"""CSV files on storage, read strictly and bound to columns by header name.
+"""CSV files on storage, read strictly by the dialect of ``csv_text`` and bound to columns by header name.
 
-Spark's defaults would corrupt these files in silence: they escape quotes with a backslash, pad or cut bad
-records, and bind every file by the column order of the first.
+Spark's own reader corrupts such files in silence even when told to fail fast: an open quote swallows the rest of a
+file, mixed line ends leak into values, and ``12,50`` becomes 1250. So the files are read as text and split here.
 """
 
-import csv
-from collections import defaultdict
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from almoner.functions.csv_text import closes_quote, csv_records, field_value, opens_quote, record_fields
 from almoner.functions.text import distinct_names
-from almoner.operators.reshape import union_all
-from almoner.sources.files import literal_path
+from almoner.operators.reshape import computed_once
+from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.sources.landing import header_positions
 from almoner.sources.schemas import RAW_SCHEMAS
+from almoner.sources.scratch import materialize
 
 # Commas, a header, minimal quoting and doubled quotes; nothing is trimmed.
 DIALECT = {
@@ -28,7 +28,22 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
-BYTE_ORDER_MARK = "\N{BOM}"
+
+# How the values of each type must be written. A cast alone would round, complete or cut off others.
+_DATE = "[0-9]{4}-[0-9]{2}-[0-9]{2}"
+VALUE_PATTERNS = {
+    "boolean": "(?i:true|false)",
+    "int": "-?[0-9]+",
+    "bigint": "-?[0-9]+",
+    "decimal(18,2)": r"-?[0-9]+(\.[0-9]{1,2}0*)?",
+    "date": _DATE,
+    "timestamp_ntz": _DATE + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6}0*)?Z?",
+}
+
+# Files up to this size are split in memory. Larger ones are read line by line, with the same result.
+WHOLE_FILE_BYTES = 32 << 20
+
+MALFORMED = "Malformed CSV"
 
 Paths = str | Sequence[str]
 
@@ -38,47 +53,111 @@ def write_csv(frame: DataFrame, path: str) -> None:
     frame.write.options(**DIALECT, emptyValue="", timestampNTZFormat=TIMESTAMP_FORMAT).csv(path)
 
 
-def csv_reject_bad_lines(
-    spark: SparkSession, paths: Paths, schema: StructType, multi_line: bool = True
-) -> DataFrame:
-    """Read files that share a column order. A bad field count or a wrongly typed value fails the read.
+def csv_reject_bad_lines(spark: SparkSession, paths: Paths, schema: StructType, multi_line: bool = True) -> DataFrame:
+    """Read the columns of a schema, whatever their order and case in each file's header.
 
-    Fields with line breaks need ``multi_line``, under which one task reads a whole file. Without it files
-    are split among tasks, but field counts are checked only when every column is read.
+    A missing column, an open quote, a bad field count or a wrongly written value fails the read. Without
+    ``multi_line`` the caller vouches that no field of a large file holds a line break, which saves sorting its lines;
+    one that does then fails as an open quote.
     """
-    reader = spark.read.schema(schema).options(**DIALECT, mode="FAILFAST", multiLine=multi_line)
-    return reader.option("unescapedQuoteHandling", "RAISE_ERROR").csv(paths)
+    parts = _file_parts(spark, paths, multi_line)
+    parts = parts.withColumn("header", F.transform("header", lambda name: F.lower(name)))
+    names = [name.lower() for name in schema.names]
+    missing = F.array_join(F.array_except(F.lit(names), "header"), ", ")
+    parts = parts.withColumn("header", _checked("header", missing == "", F.lit("the header lacks "), missing))
+    return _bound_records(parts, [(name, 0) for name in names], schema)
 
 
 def csv_scan_strings(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
-    """Read files with any headers as text, aligned by name. Empty and absent fields are null."""
-    frames = []
-    for header, files in _files_by_header(spark, paths).items():
-        schema = StructType([StructField(name, StringType()) for name in distinct_names(header)])
-        frames.append(csv_reject_bad_lines(spark, files, schema, multi_line))
-    return union_all(*frames) if frames else spark.range(0).select()
+    """Read files with any headers as text, aligned by name. Empty and absent fields are null.
+
+    Only the distinct headers reach the driver. Malformed records fail the read, as in ``csv_reject_bad_lines``.
+    """
+    parts = _file_parts(spark, paths, multi_line)
+    headers = parts.groupBy("header").agg(F.min("path").alias("path")).select("path", "header").collect()
+    occurrences = ((name, header[:at].count(name)) for _, header in sorted(headers) for at, name in enumerate(header))
+    columns = list(dict.fromkeys(occurrences))
+    names = distinct_names(name for name, _ in columns)
+    return _bound_records(parts, columns, StructType([StructField(name, StringType()) for name in names]))
 
 
 def crm_csv_scan(spark: SparkSession, paths: Paths, table: str, multi_line: bool = True) -> DataFrame:
-    """Read an export of a CRM table with that table's types, whatever the column order of each file."""
-    declared = StructType.fromDDL(RAW_SCHEMAS[table])
-    frames = []
-    for header, files in _files_by_header(spark, paths).items():
-        names = [name.lower() for name in distinct_names(header)]
-        missing = [name for name in declared.names if name not in names]
-        if missing:
-            raise ValueError(f"{files[0]} lacks these columns of {table}: {', '.join(missing)}")
-        fields = [declared[name] if name in declared.names else StructField(name, StringType()) for name in names]
-        frames.append(csv_reject_bad_lines(spark, files, StructType(fields), multi_line).select(declared.names))
-    return union_all(*frames) if frames else spark.createDataFrame([], declared)
-
-
-def _files_by_header(spark: SparkSession, paths: Paths) -> dict[tuple[str, ...], list[str]]:
-    """Group the non-empty files by their first line. Only one line per file leaves the executors."""
-    lines = spark.read.text(paths).where("_metadata.file_block_start = 0 AND value <> ''")
-    first_lines = lines.groupBy("_metadata.file_path").agg(F.first("value"))
-    groups = defaultdict(list)
-    for path, line in sorted(first_lines.collect()):
-        header = next(csv.reader([line.removeprefix(BYTE_ORDER_MARK)]))
-        groups[tuple(header)].append(literal_path(unquote(path)))
-    return groups
+    """Read an export of a CRM table with that table's types."""
+    return csv_reject_bad_lines(spark, paths, StructType.fromDDL(RAW_SCHEMAS[table]), multi_line)
+
+
+def _file_parts(spark: SparkSession, paths: Paths, multi_line: bool) -> DataFrame:
+    """Rows of a file's ``path``, its ``header`` and some of its unsplit ``records``. Empty files have none."""
+    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
+    text = F.col("_metadata.file_path").alias("path"), F.validate_utf8("value").alias("text")
+    files = spark.read.text(paths, wholetext=True).where(~is_large).select(*text)
+    parts = computed_once(files, "records", csv_records("text")).where("size(records) > 0")
+    parts = parts.selectExpr("path", "records[0] AS header", "slice(records, 2, size(records)) AS records")
+
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+    lines = spark.read.text(paths, lineSep="\n").where(is_large).select(*text, position)
+    if not lines.isEmpty():
+        parts = parts.unionByName(_joined_lines(lines) if multi_line else _single_lines(lines))
+    header = record_fields(F.col("header"))
+    return parts.withColumn("header", _checked(header, header.isNotNull(), F.lit("a quote in the header stays open")))
+
+
+def _joined_lines(lines: DataFrame) -> DataFrame:
+    """Rejoin the lines of each record. Each file is sorted by one task, which spills and holds a record at a time.
+
+    A line that only opens or only closes a quote settles whether one is open after it. A line that could do either
+    flips the state, and any other line keeps it.
+    """
+    earlier = Window.partitionBy("path").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
+    marked = lines.withColumns({"opens": opens_quote("text"), "closes": closes_quote("text")})
+    marked = marked.withColumn("flips", F.count_if(F.expr("opens AND closes")).over(earlier))
+    settled = F.last(F.expr("IF(opens <> closes, int(opens) + flips, NULL)"), ignorenulls=True).over(earlier)
+    marked = marked.withColumn("begins", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 0)
+    numbered = marked.withColumn("number", F.count_if("begins").over(earlier) + F.col("begins").cast("int"))
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
+    records = _as_records(numbered.groupBy("path", "number").agg(whole.alias("text")))
+    in_file = Window.partitionBy("path").orderBy("number")
+    data = F.when(F.row_number().over(in_file) > 1, F.col("records"))
+    return records.select("path", F.first("records").over(in_file)[0].alias("header"), data.alias("records"))
+
+
+def _single_lines(lines: DataFrame) -> DataFrame:
+    """Take each line for a record, so that many tasks share a file."""
+    records = _as_records(materialize(lines))
+    openings = records.where("position.file_block_start = 0").groupBy("path")
+    headers = materialize(openings.agg(F.min(F.struct("position", "records")).alias("first")))
+    return salted_join(records, headers, ["path"], "left", find_hot_keys(lines, ["path"])).selectExpr(
+        "path", "first.records[0] AS header", "IF(position = first.position, NULL, records) AS records"
+    )
+
+
+def _as_records(texts: DataFrame) -> DataFrame:
+    """Check texts without their line end against the dialect, and drop the empty ones."""
+    records = csv_records(F.concat(F.lit("\n"), "text", F.lit("\n")))
+    return computed_once(texts, "records", records).where("size(records) > 0").drop("text")
+
+
+def _bound_records(parts: DataFrame, columns: Sequence[tuple[str, int]], schema: StructType) -> DataFrame:
+    """One row per record, with the field under each header name's n-th occurrence as a column of the schema."""
+    located = parts.select("path", F.size("header").alias("width"), header_positions(columns).alias("at"), "records")
+    records = located.withColumn("record", F.explode("records"))
+    fields = record_fields(F.col("record"))
+    is_whole = F.array_size("fields") == F.col("width")
+    problem = F.lit("a quote stays open or the field count is wrong in "), F.left("record", F.lit(200))
+    records = computed_once(computed_once(records, "fields", fields), "fields", _checked("fields", is_whole, *problem))
+    values = (field_value(F.get("fields", F.col("at")[number])) for number in range(len(columns)))
+    return records.select(*(_typed(value, field).alias(field.name) for value, field in zip(values, schema)))
+
+
+def _typed(text: Column, field: StructField) -> Column:
+    if field.dataType == StringType():
+        return text
+    kind, value = field.dataType.simpleString(), text.try_cast(field.dataType)
+    is_valid = text.isNull() | (text.rlike(rf"\A{VALUE_PATTERNS[kind]}\z") & value.isNotNull())
+    return _checked(value, is_valid, F.lit(f"{field.name} is not a {kind}: "), text)
+
+
+def _checked(value: Column | str, condition: Column, *problem: Column) -> Column:
+    """The value if the condition holds; otherwise the job fails, naming the file and the problem."""
+    failure = F.raise_error(F.concat(F.lit(f"{MALFORMED} in "), "path", F.lit(": "), *problem))
+    return F.when(condition, F.col(value) if isinstance(value, str) else value).otherwise(failure)

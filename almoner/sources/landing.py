@@ -1,16 +1,16 @@
 """Landed files as a table with one row per file: ``file_id``, ``file_name``, ``landed_at``, ``content``."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote, urlsplit
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.functions.clock import from_epoch_seconds
 from almoner.functions.csv_text import csv_rows, field_value
 from almoner.operators.reshape import computed_once
 from almoner.sources.files import FileSystem, literal_path
-from almoner.sources.tables import literal_table
+from almoner.sources.tables import literal_array, literal_table
 
 
 def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
@@ -69,8 +69,26 @@ def named_fields(parsed: DataFrame, names: Sequence[str], *kept: str) -> DataFra
     return records.select(*kept, *values)
 
 
+def header_positions(columns: Sequence[tuple[str, int]]) -> Column:
+    """Where the ``header`` has each name for the n-th time, both counted from 0; null where it does not."""
+    wanted = literal_array(({"name": name, "nth": nth} for name, nth in columns), "struct<name string, nth int>")
+
+    def position(sought: Column) -> Column:
+        places = F.transform("header", lambda name, place: F.when(name == sought["name"], place))
+        return F.get(F.array_compact(places), sought["nth"])
+
+    return F.transform(wanted, position)
+
+
 def _empty_files(spark: SparkSession, folder: str, found: DataFrame) -> list[tuple[str, int]]:
+    """Compare Spark's own listing with the files that gave a row. Only those that gave none return to the driver."""
+
+    def without_scheme(uri: str) -> Column:
+        return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
+
     files = FileSystem(spark, folder)
-    with_rows = {urlsplit(row.file_path).path for row in found.select("_metadata.file_path").collect()}
-    empty = [files.absolute(unquote(uri)) for uri in found.inputFiles() if urlsplit(uri).path not in with_rows]
+    listed = literal_table(spark, ({"uri": uri} for uri in found.inputFiles()), "uri string")
+    same_file = without_scheme("uri") == without_scheme("file_path")
+    unread = listed.join(found.select("_metadata.file_path"), same_file, "anti").collect()
+    empty = [files.absolute(unquote(row.uri)) for row in unread]
     return [(path, files.modified_seconds(path)) for path in empty]

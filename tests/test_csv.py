@@ -11,7 +11,9 @@ from almoner.functions.csv_text import csv_header, csv_rows
 from almoner.functions.text import distinct_names
 from almoner.plans.crm.jobs import crm_export_load
 from almoner.plans.skills.sheets import read_sheet
-from almoner.sources.csv_files import crm_csv_scan, csv_scan_strings, write_csv
+from almoner.session import session_settings
+from almoner.sources import csv_files
+from almoner.sources.csv_files import MALFORMED, crm_csv_scan, csv_scan_strings, write_csv
 from almoner.sources.landing import read_drop_folder
 from almoner.sources.schemas import CRM_TABLES
 from almoner.sources.tables import source_scan
@@ -19,6 +21,7 @@ from tests.comparison import assert_rows
 from tests.datasets import raw_table, table
 
 MEMBER_HEADER = "id,campaignid,contactid,status,hasresponded,firstrespondeddate,createddate\n"
+CAMPAIGN_HEADER = "id,name,type,status,startdate,enddate,actualcost,isactive,createddate,description\n"
 
 
 def read_by_character(text):
@@ -91,17 +94,55 @@ def test_files_are_read_as_text_and_aligned_by_header_name(spark, tmp_path):
     )
 
 
+BAD_RECORDS = (
+    "k,,,,,,,,,,extra",
+    "k,,",
+    "k,,,,,,,maybe,,",
+    "k,,,,2024-13-45,,,,,",
+    "k,,,,2024,,,,,",
+    "k,,,,2024-01-05 junk,,,,,",
+    "k,,,,,,,,2024-01-05T10:00:00.1234567,",
+    'k,,,,,,"12,50",,,',
+    "k,,,,,,1.005,,,",
+    "k,,,,,,12345678901234567,,,",
+    'k,"n"x,,,,,,,,',
+    'k,,,,,,,,,"open\nl,,,,,,,,,swallowed',
+)
+
+
+@pytest.mark.parametrize("record", BAD_RECORDS)
+def test_a_bad_record_fails_the_read(spark, tmp_path, record):
+    folder = write_files(tmp_path, {"campaigns.csv": f"{CAMPAIGN_HEADER}{record}\n"})
+    with pytest.raises(Exception, match=f"{MALFORMED} in .*campaigns.csv"):
+        crm_csv_scan(spark, folder, "crm_campaign").collect()
+
+
 @pytest.mark.parametrize("multi_line", [True, False])
-@pytest.mark.parametrize("record", ["m,,,,,,,extra", "m,,", "m,,,,maybe,,", "m,,,,,2024-13-45,", 'm,"k"x,,,,,'])
-def test_a_bad_record_fails_the_read(spark, tmp_path, record, multi_line):
-    folder = write_files(tmp_path, {"members.csv": f"{MEMBER_HEADER}{record}\n"})
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
-        crm_csv_scan(spark, folder, "crm_campaign_member", multi_line).collect()
+@pytest.mark.parametrize("record", [*BAD_RECORDS[:2], *BAD_RECORDS[-2:]])
+def test_a_bad_record_fails_a_large_file_too(spark, tmp_path, monkeypatch, record, multi_line):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    folder = write_files(tmp_path, {"campaigns.csv": f"{CAMPAIGN_HEADER}{record}\n"})
+    with pytest.raises(Exception, match=f"{MALFORMED} in .*campaigns.csv"):
+        crm_csv_scan(spark, folder, "crm_campaign", multi_line).count()
+
+
+@pytest.mark.parametrize(("whole_file_bytes", "multi_line"), [(1 << 20, True), (0, True), (0, False)])
+def test_mixed_line_ends_and_quotes_survive_at_any_size(spark, tmp_path, monkeypatch, whole_file_bytes, multi_line):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+    chance = random.Random(4)
+    fields = ["", "x", '5" nail', 'inch"', '"a,b"', '"\r"', '""""', *['"\n"', '"a\r\n\n,""\n"'] * multi_line]
+    records = (",".join(chance.choices(fields, k=2)) + chance.choice(["\n", "\r\n", "\n\n"]) for _ in range(400))
+    text = "left,right\n" + "".join(records)
+    expected = [[field or None for field in row] for row in read_by_character(text)[1:]]
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        rows = csv_scan_strings(spark, write_files(tmp_path, {"mixed.csv": f"\N{BOM}{text}"}), multi_line)
+        assert rows.columns == ["left", "right"]
+        assert_rows(rows, expected)
 
 
 def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):
-    with pytest.raises(ValueError, match="campaignid"):
-        crm_csv_scan(spark, write_files(tmp_path, {"members.csv": "Id\nm\n"}), "crm_campaign_member")
+    with pytest.raises(Exception, match="members.csv: the header lacks campaignid"):
+        crm_csv_scan(spark, write_files(tmp_path, {"members.csv": "Id\nm\n"}), "crm_campaign_member").collect()
 
 
 def test_typed_exports_survive_in_any_column_order(spark, tmp_path):
@@ -119,7 +160,7 @@ def test_one_bad_export_keeps_all_four_raw_tables(spark, warehouse, tiny_dir, tm
         write_csv(source_scan(spark, tiny_dir, name), str(tmp_path / name))
     assert crm_export_load(spark, str(tmp_path), warehouse).count() == 38
     write_files(tmp_path / "crm_campaign_member", {"late.csv": f"{MEMBER_HEADER}m,,\n"})
-    with pytest.raises(Exception, match="FAILED_READ_FILE|MALFORMED"):
+    with pytest.raises(Exception, match=MALFORMED):
         crm_export_load(spark, str(tmp_path), warehouse)
     for name in CRM_TABLES:
         assert warehouse.current_version(f"raw.{name}").number == 1
