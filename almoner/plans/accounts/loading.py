@@ -5,6 +5,9 @@ A load has three steps, and stored state alone says how far it got:
 1. All claimed files are parsed once and stored by account. This fixes the load's set of files.
 2. Each account whose files are all well-formed gets its table replaced, labelled with the load's id.
 3. The files of the accounts so labelled are appended to the log, unless it already has them.
+
+The parsed files are then released, and only the outcomes are kept. The run that stored them also removes them;
+after a restart they are left among the work table's ``unused_folders``.
 """
 
 import dataclasses
@@ -22,8 +25,8 @@ from almoner.functions.text import distinct_names
 from almoner.operators.reshape import union_all
 from almoner.plans.accounts.roster import claimed_files, per_account
 from almoner.session import STEP_FAILURES, concurrently
-from almoner.sources.landing import parse_files
-from almoner.sources.tables import literal_array, literal_table
+from almoner.sources.landing import header_positions, parse_files
+from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import WRITE_COLUMN, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -79,19 +82,25 @@ class AccountLoad:
         load, codes = cls(warehouse, load_id or uuid.uuid4().hex), sorted(set(codes))
         if not warehouse.exists(load._work_table):
             parsed = per_account(parse_files(claimed_files(files, codes))).drop("content", "rows")
-            warehouse.replace(load._work_table, parsed, partition_by=["account_code"], label=json.dumps(codes))
+            label = json.dumps({"codes": codes})
+            warehouse.replace(load._work_table, parsed, partition_by=["account_code"], label=label)
         elif load._codes != codes:
             raise ValueError(f"Load {load.load_id} was started for other accounts: {load._codes}")
         return load
 
     def finish(self) -> list[AccountOutcome]:
         """Do whatever is left to do, and return the outcome for every account of the load."""
+        if "outcomes" in self._state:
+            return list(self.validation.values())
         logged = self._logged_codes()
         pending = [code for code, outcome in self.validation.items() if outcome.loaded and code not in logged]
         written = self.write_tables(pending)
         if written or not self.warehouse.exists(LOAD_LOG_TABLE):
             self.write_log(written)
         unwritten = set(pending) - set(written)
+        if not unwritten:
+            outcomes = list(map(dataclasses.astuple, self.validation.values()))
+            self.warehouse.release(self._work_table, json.dumps({**self._state, "outcomes": outcomes}))
         return [
             AccountOutcome(code, "failed", outcome.file_count) if code in unwritten else outcome
             for code, outcome in self.validation.items()
@@ -100,13 +109,15 @@ class AccountLoad:
     @cached_property
     def validation(self) -> dict[str, AccountOutcome]:
         """The outcome that each account's files call for, by code."""
+        if (stored := self._state.get("outcomes")) is not None:
+            return {code: AccountOutcome(code, *counts, tuple(map(tuple, named))) for code, *counts, named in stored}
         outcomes = {code: AccountOutcome(code, "no_files") for code in self._codes}
         for code, files, rows, malformed, columns in _summary_by_account(self._parsed).collect():
             if malformed:
                 logger.error("Account %s has a malformed file, so it keeps its previous table.", code)
                 outcomes[code] = AccountOutcome(code, "failed", files)
             else:
-                named = [(column.name, column.occurrence) for column in columns]
+                named = tuple((column.name, column.occurrence) for column in columns)
                 outcomes[code] = AccountOutcome(code, "loaded", files, rows, named)
         return outcomes
 
@@ -145,9 +156,14 @@ class AccountLoad:
         return self.warehouse.read(self._work_table)
 
     @property
-    def _codes(self) -> list[str]:
+    def _state(self) -> dict:
+        """The load's ``codes`` and, once it has finished, its ``outcomes``."""
         return json.loads(self.warehouse.current_version(self._work_table).label)
 
+    @property
+    def _codes(self) -> list[str]:
+        return self._state["codes"]
+
     def _logged_codes(self) -> set[str]:
         if not self.warehouse.exists(LOAD_LOG_TABLE):
             return set()
@@ -224,11 +240,7 @@ def _summary_by_account(parsed_files: DataFrame) -> DataFrame:
 
 def _aligned(files: DataFrame, columns: Sequence[tuple[str, int]]) -> DataFrame:
     """The files' records as text columns, each field under its header name wherever it stood."""
-    wanted = literal_array(({"name": name, "nth": nth} for name, nth in columns), "struct<name string, nth int>")
-    positions = """transform(wanted, sought -> get(
-        array_compact(transform(header, (name, position) -> if(name = sought.name, position, NULL))),
-        sought.nth))"""
-    located = files.withColumn("wanted", wanted).selectExpr("file_id", f"{positions} AS positions", "records")
+    located = files.select("file_id", header_positions(columns).alias("positions"), "records")
     records = located.selectExpr("file_id", "positions", "explode(records) AS fields")
     values = (f"nullif(get(fields, positions[{at}]), '')" for at in range(len(columns)))
     names = distinct_names((name for name, _ in columns), reserved=[FILE_ID_COLUMN, WRITE_COLUMN])

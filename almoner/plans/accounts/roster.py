@@ -11,9 +11,6 @@ from almoner.sources.tables import literal_array, source_scan
 # An account's files have this marker, directly followed by its code, anywhere in their name.
 FILE_NAME_MARKER = "account_"
 
-# The roster is configuration: every account on it gets a table of its own.
-MAX_ACCOUNTS = 10_000
-
 
 class Account(NamedTuple):
     """An account, the client who owns it, and whether it feeds the warehouse export."""
@@ -24,10 +21,8 @@ class Account(NamedTuple):
 
 
 def listed_accounts(spark: SparkSession, data_dir: str) -> list[Account]:
-    """The roster's accounts, ordered by code."""
-    rows = source_scan(spark, data_dir, "account_roster").select(*Account._fields).take(MAX_ACCOUNTS + 1)
-    if len(rows) > MAX_ACCOUNTS:
-        raise ValueError(f"The roster lists over {MAX_ACCOUNTS} accounts; load them in several runs.")
+    """The roster's accounts, ordered by code. The roster is configuration, and does not grow with the data."""
+    rows = source_scan(spark, data_dir, "account_roster").select(*Account._fields).collect()
     return sorted(Account(*row) for row in rows)
 
 

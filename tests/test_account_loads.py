@@ -87,6 +87,12 @@ def test_a_restart_needs_only_stored_state_and_repeats_nothing(spark, warehouse,
     assert {warehouse.current_version(RAW_TABLE % code).number for code in CODES} == {1}
 
 
+def test_a_finished_load_keeps_its_outcomes_but_no_copy_of_its_records(warehouse, files):
+    outcomes = account_fanout_load(warehouse, files, CODES, "nightly")
+    assert not list(Path(urlsplit(warehouse.root).path, "ingestion_work").rglob("*.parquet"))
+    assert account_fanout_load(warehouse, failing(files), CODES, "nightly") == outcomes
+
+
 def test_a_load_cannot_be_resumed_for_other_accounts(warehouse, files):
     AccountLoad.start(warehouse, files, ["AA"], "nightly")
     with pytest.raises(ValueError, match="other accounts"):
