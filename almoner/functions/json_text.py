@@ -7,7 +7,7 @@ into a string on request. Going through ``variant`` avoids all three.
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 # The kinds of JSON value, as ``schema_of_variant`` names them, that each declared type accepts.
@@ -19,8 +19,13 @@ _ACCEPTED_KINDS = {
 }
 
 
-def whole_json(text: Column | str) -> Column:
-    """The text as a variant, or null unless it is exactly one JSON value in which no key is repeated."""
+def whole_json(spark: SparkSession, text: Column | str) -> Column:
+    """The text as a variant, or null unless it is exactly one JSON value. Of a repeated key, the last counts.
+
+    Spark's parser takes no option for repeated keys, only a setting that it reads when the query runs. This
+    therefore turns that setting on for the session.
+    """
+    spark.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def sole_value(pair: Column) -> Column:
         return F.when((F.size(pair) == 2) & F.is_variant_null(F.get(pair, 1)), F.get(pair, 0))

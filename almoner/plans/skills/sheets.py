@@ -9,8 +9,9 @@ from almoner.functions.csv_text import field_value
 from almoner.functions.text import quoted
 from almoner.operators.reshape import unpivot_matrix
 from almoner.sources.csv_files import csv_scan_strings
+from almoner.sources.files import FileSystem
 from almoner.sources.landing import file_regex_select, numbered_records, parse_files
-from almoner.sources.tables import source_scan
+from almoner.sources.tables import catalog_name, source_scan
 
 # Proficiency levels and their names.
 LEVEL_LABELS = {1: "Beginner", 2: "Intermediate", 3: "Advanced", 4: "Expert"}
@@ -37,18 +38,21 @@ def interest_cells(sheet: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class SkillSheets:
-    """The two sheets in a folder of raw tables, wide and as cells. A sheet is opened only if it is asked for."""
+    """The two sheets, wide and as cells. A sheet is opened only if it is asked for.
+
+    Each is read from its export, such as ``skill_interest.csv``, if the folder has one, and else from its raw table.
+    """
 
     spark: SparkSession
     data_dir: str
 
     @property
     def proficiency_sheet(self) -> DataFrame:
-        return source_scan(self.spark, self.data_dir, "skill_proficiency")
+        return self._sheet("skill_proficiency")
 
     @property
     def interest_sheet(self) -> DataFrame:
-        return source_scan(self.spark, self.data_dir, "skill_interest")
+        return self._sheet("skill_interest")
 
     @property
     def proficiency(self) -> DataFrame:
@@ -58,6 +62,12 @@ class SkillSheets:
     def interest(self) -> DataFrame:
         return interest_cells(self.interest_sheet)
 
+    def _sheet(self, name: str) -> DataFrame:
+        export = f"{self.data_dir}/{name}.csv"
+        if not catalog_name(self.data_dir, name) and FileSystem(self.spark, export).exists(export):
+            return read_sheet(self.spark, export)
+        return source_scan(self.spark, self.data_dir, name)
+
 
 def held_skills(cells: DataFrame) -> DataFrame:
     """The proficiency cells of beginners and above."""

@@ -1,6 +1,8 @@
 """From fetched JSON documents to rows, for tables and streams alike."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.json_text import typed_value, whole_json
@@ -29,22 +31,42 @@ ARRIVAL_ORDER = ("fetch_id", "position")
 
 def parse_documents(feed: DataFrame, element_type: str = "variant") -> DataFrame:
     """Add each document's ``last_updated`` and its list of ``stations``, which is null if it is unreadable."""
-    documents = computed_once(spread(feed, "fetch_id"), "document", whole_json("body"))
+    documents = computed_once(spread(feed, "fetch_id"), "document", whole_json(feed.sparkSession, "body"))
     last_updated = typed_value(F.try_variant_get("document", "$.last_updated", "variant"), "bigint")
     stations = F.try_variant_get("document", "$.data.stations", f"array<{element_type}>")
     return documents.select(*feed.columns, last_updated.alias("last_updated"), stations.alias("stations"))
 
 
+def parse_elements(feed: DataFrame, objects: Sequence[str]) -> DataFrame:
+    """Parse the documents of some objects once, into a row for each list element or for a document without any.
+
+    ``fields`` holds the typed element under its object's name. ``unreadable`` is the whole row of such a document.
+    """
+    names = dict.fromkeys(field for name in objects for field in ELEMENT_SCHEMAS[name])
+    untyped = ", ".join(f"{field} variant" for field in names)
+    documents = parse_documents(feed.where(F.col("object_name").isin(list(objects))), f"struct<{untyped}>")
+    documents = computed_once(documents, "stations", F.col("stations"))
+    documents = documents.withColumn("unreadable", F.when(F.col("stations").isNull(), F.struct(*feed.columns)))
+    listed = documents.selectExpr("*", "posexplode_outer(stations) AS (position, element)")
+
+    def typed_element(name: str) -> Column:
+        schema = ELEMENT_SCHEMAS[name].items()
+        fields = (typed_value(F.col(f"element.{field}"), kind).alias(field) for field, kind in schema)
+        return F.when(F.col("object_name") == name, F.struct(*fields)).alias(name)
+
+    typed = computed_once(listed, "fields", F.struct(*map(typed_element, objects)))
+    return typed.select("object_name", "fetch_id", "last_updated", "position", "fields", "unreadable")
+
+
+def elements_of(parsed: DataFrame, object_name: str) -> DataFrame:
+    """One typed row per list element of an object in ``parse_elements``, with its ``position`` in the list."""
+    own = parsed.where(F.col("object_name") == object_name).where("position IS NOT NULL")
+    return own.select("fetch_id", "last_updated", "position", f"fields.{object_name}.*")
+
+
 def elements(feed: DataFrame, object_name: str) -> DataFrame:
-    """One typed row per list element of an object's readable documents, with its ``position`` in the list."""
-    schema = ELEMENT_SCHEMAS[object_name]
-    untyped = ", ".join(f"{field} variant" for field in schema)
-    documents = parse_documents(feed.where(F.col("object_name") == object_name), f"struct<{untyped}>")
-    # The outer form keeps the optimizer from adding a filter that would convert every list a second time.
-    listed = documents.selectExpr("fetch_id", "last_updated", "posexplode_outer(stations) AS (position, element)")
-    fields = (typed_value(F.col(f"element.{field}"), kind).alias(field) for field, kind in schema.items())
-    typed = computed_once(listed.where("position IS NOT NULL"), "fields", F.struct(*fields))
-    return typed.select("fetch_id", "last_updated", "position", "fields.*")
+    """``elements_of`` one object's readable documents, for a job that needs no other."""
+    return elements_of(parse_elements(feed, [object_name]), object_name)
 
 
 def status_reports(feed: DataFrame) -> DataFrame:

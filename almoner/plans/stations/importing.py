@@ -10,8 +10,16 @@ from almoner.functions.clock import epoch_seconds
 from almoner.functions.giving import count_sum
 from almoner.operators.reshape import latest_per_key
 from almoner.operators.skew import salted_join
-from almoner.plans.stations.feeds import ARRIVAL_ORDER, INFORMATION, STATUS, elements, parse_documents
+from almoner.plans.stations.feeds import (
+    ARRIVAL_ORDER,
+    INFORMATION,
+    STATUS,
+    elements_of,
+    parse_documents,
+    parse_elements,
+)
 from almoner.session import concurrently
+from almoner.sources.scratch import materialize, working_copies
 from almoner.sources.warehouse import Warehouse
 
 # The schema that the feeds are imported into.
@@ -22,13 +30,14 @@ QUARANTINE_TABLE = "quarantine.station_documents"
 NEWEST_INFORMATION = ("last_updated", *ARRIVAL_ORDER)
 
 
+@working_copies()
 def feed_import(
     warehouse: Warehouse, feed: DataFrame, objects: Sequence[str] = (STATUS, INFORMATION)
 ) -> dict[str, DataFrame]:
     """Replace the table of each object, and the quarantine of unreadable documents, once all are written."""
-    tables = {f"{FEED_SCHEMA}.{name}": elements(feed, name) for name in objects}
-    documents = parse_documents(feed.where(F.col("object_name").isin(list(objects))))
-    tables[QUARANTINE_TABLE] = documents.where("stations IS NULL").select(*feed.columns)
+    parsed = materialize(parse_elements(feed, objects))
+    tables = {f"{FEED_SCHEMA}.{name}": elements_of(parsed, name) for name in objects}
+    tables[QUARANTINE_TABLE] = parsed.where("unreadable IS NOT NULL").select("unreadable.*")
     writes = (partial(warehouse.stage, table, rows) for table, rows in tables.items())
     for staged in concurrently(warehouse.spark, *writes):
         warehouse.publish(staged)
