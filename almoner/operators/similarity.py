@@ -91,7 +91,8 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
 
     items = shareable.select("owner", "item")
     to_look_up = salted_join(items, materialize(candidates), ["owner"])
-    found = salted_join(to_look_up, items.withColumnRenamed("owner", "other"), ["other", "item"], "semi")
+    common_items = find_hot_keys(items, ["item"])
+    found = salted_join(to_look_up, items.withColumnRenamed("owner", "other"), ["other", "item"], "semi", common_items)
     return (
         found.groupBy("owner", "other", "both_sizes")
         .agg(F.count("*").alias("shared"))

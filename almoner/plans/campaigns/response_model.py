@@ -1,6 +1,6 @@
 """Predicting who responds to a campaign.
 
-An ask is described only by what was known when its year began. The model learns from the asks of the years
+An ask is described only by what was known when its year began. The model learns from the asks of all years
 before the one that it scores, so no example ever sees its own outcome.
 """
 
@@ -17,7 +17,6 @@ from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
 
 MODEL_TABLE = "models.campaign_response"
-TRAINING_YEARS = 3
 
 # Past response rates are drawn towards one response in seven asks, so that short histories say little.
 PRIOR_RESPONSES = 0.5
@@ -36,11 +35,10 @@ def score_asks(
 
 
 def describe_asks(campaigns: DataFrame, members: DataFrame, opportunities: DataFrame, year: int) -> DataFrame:
-    """The asks of ``year`` and of the training years, each with its outcome and the history before its year.
+    """The asks of ``year`` and of all earlier years, each with its outcome and the history before its year.
 
     Asks made after ``year`` count as made in it.
     """
-    years = list(range(year - TRAINING_YEARS, year + 1))
     dated = members.dropna(subset=["campaign_id", "contact_id", "created_date"])
     busy_campaigns, busy_contacts = (find_hot_keys(dated, [key]) for key in ("campaign_id", "contact_id"))
     asks = materialize(
@@ -48,6 +46,7 @@ def describe_asks(campaigns: DataFrame, members: DataFrame, opportunities: DataF
             F.expr("bool_or(has_responded IS TRUE) AS responded")
         )
     )
+    years = sorted({year, *(row.year for row in asks.select("year").distinct().collect())})
     outcomes = asks.selectExpr("*", "1L AS asks", "bigint(responded) AS responses")
     gifts = donor_gifts(opportunities).selectExpr("contact_id", "year(close_date) AS year", "1L AS gifts")
     contact_events = outcomes.unionByName(gifts, allowMissingColumns=True)
@@ -67,8 +66,7 @@ def describe_asks(campaigns: DataFrame, members: DataFrame, opportunities: DataF
         campaign_years.select("campaign_id", "year", "type_id"), type_history, ["type_id", "year"], "left"
     ).join(own_history, ["campaign_id", "year"], "left")
 
-    described = asks.where(f"year >= {years[0]}")
-    described = salted_join(described, campaign_history, ["campaign_id", "year"], "left", busy_campaigns)
+    described = salted_join(asks, campaign_history, ["campaign_id", "year"], "left", busy_campaigns)
     described = salted_join(described, contact_history, ["contact_id", "year"], "left", busy_contacts)
     return described.drop("type_id").fillna(0)
 

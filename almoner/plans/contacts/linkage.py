@@ -3,21 +3,24 @@
 Records are compared field by field. How often each kind of agreement happens by chance is measured on
 arbitrary pairs; how often it happens for one and the same person is learned by expectation maximisation.
 
-Prospects are not paired with all contacts who share a value. Contacts are grouped by every combination of
-values in ``BLOCKING_KEYS``, and each group is represented by one of its members and its size. A contact who
-agrees with the prospect on more than the rest of a group does is found through the narrower combination, so
-a crowded name, email or postal code costs no more than a rare one.
+Prospects are not paired with all contacts who share a value. Typos are resolved first, between distinct names and
+by deletion variants. Each spelling of a prospect then looks up the contacts by every combination of exact values in
+``BLOCKING_KEYS``. The contacts in such a block who lack the same fields all score alike, unless they agree on more
+and so lie in a narrower block too. One of them can therefore stand for all, and a crowded name, email or postal
+code costs no more than a rare one.
 """
 
 import math
 from collections.abc import Mapping
+from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions.text import folded_name, postal_area, usable_email
-from almoner.operators.reshape import computed_once
-from almoner.operators.skew import salted_join, spread
+from almoner.operators.reshape import computed_once, union_all
+from almoner.operators.similarity import one_edit_apart
+from almoner.operators.skew import find_hot_keys, salted_join, spread
 from almoner.plans.accounts.roster import account_files
 from almoner.sources.landing import named_fields, parse_files
 from almoner.sources.scratch import materialize
@@ -29,26 +32,20 @@ MODEL_SCHEMA = "field string, agreement string, log_odds double"
 PRIOR = "(prior)"
 
 PROSPECT_FIELDS = ("full_name", "email", "zip")
-COMPARED_FIELDS = ("given", "family", "email", "area")
+NAME_FIELDS = ("given", "family")
+COMPARED_FIELDS = (*NAME_FIELDS, "email", "area")
 
 # How often a field of the same person is first assumed to agree in each way. A missing field says nothing.
 STARTING_RATES = {"equal": 0.85, "typo": 0.06, "initial": 0.06, "different": 0.03}
 LEARNING_STEPS = 50
 MIN_LINK_PROBABILITY = 0.5
 
-# One typo leaves either the start or the end of a name intact.
-BLOCKING_KEYS = (
-    "email",
-    "email, area",
-    "email, left(given, 1), family",
-    "email, given, family",
-    "email, given, family, area",
-    "given, family",
-    "given, family, area",
-    "left(given, 1), family, area",
-    "right(given, 2), family, area",
-    "given, left(family, 2), area",
-    "given, right(family, 2), area",
+# A candidate shares the email, or both parts of the name with at most one of them misspelled.
+BLOCKING_KEYS = tuple(
+    fields
+    for size in range(1, len(COMPARED_FIELDS) + 1)
+    for fields in combinations(COMPARED_FIELDS, size)
+    if "email" in fields or set(NAME_FIELDS) <= set(fields)
 )
 
 PatternCounts = Mapping[tuple[str | None, ...], float]
@@ -150,18 +147,20 @@ def _compared_pairs(prospects: DataFrame, people: DataFrame, contact_count: int)
     """Each prospect with their candidates, and in one row marked ``by_chance`` with an arbitrary contact."""
 
     def in_blocks(frame: DataFrame, side: str) -> DataFrame:
-        keys = (f"if(concat({key}) IS NULL, NULL, xxhash64({at}, {key}))" for at, key in enumerate(BLOCKING_KEYS))
-        lot = f"pmod(xxhash64('{side}', profile), {contact_count // 4 + 1})"
-        fields = frame.selectExpr("struct(*) AS record", "profile", "profile.*")
-        blocks = fields.selectExpr("record.*", f"posexplode(array({lot}, {', '.join(keys)})) AS (key_no, block)")
-        return blocks.where("block IS NOT NULL")
+        lot = F.pmod(F.xxhash64(F.lit(side), "profile"), F.lit(contact_count // 4 + 1))
+        blocks = F.array_distinct(F.array_compact(F.flatten(F.transform("spellings", _blocks))))
+        return frame.select("*", F.posexplode(F.array_prepend(blocks, lot)).alias("key_no", "block")).drop("spellings")
 
+    profile = F.col("profile")
+    abbreviated = profile.withField("given", _abbreviated(profile["given"]))
+    gaps = F.concat(*(profile[field].isNull().cast("int").cast("string") for field in COMPARED_FIELDS))
     groups = (
-        in_blocks(people, "contact")
-        .groupBy("block")
+        in_blocks(people.withColumn("spellings", F.array(profile, abbreviated)), "contact")
+        .groupBy("block", F.when(F.col("key_no") > 0, gaps).alias("gaps"))
         .agg(F.min(F.struct("contact_id", "profile")).alias("contact"), F.count("*").alias("alike"))
     )
-    sought = in_blocks(materialize(computed_once(prospects, "profile", _prospect_profile())), "prospect")
+    profiled = materialize(computed_once(prospects, "profile", _prospect_profile()))
+    sought = in_blocks(materialize(_with_spellings(profiled, people)), "prospect")
     pairs = (
         salted_join(sought, groups, ["block"], "left")
         .where("key_no = 0 OR contact IS NOT NULL")
@@ -172,10 +171,48 @@ def _compared_pairs(prospects: DataFrame, people: DataFrame, contact_count: int)
     return pairs.select(*prospects.columns, "contact.contact_id", "alike", "by_chance", agreement)
 
 
+def _with_spellings(prospects: DataFrame, people: DataFrame) -> DataFrame:
+    """Add each profile's ``spellings``: itself, and itself with one name as an initial or as contacts misspell it."""
+
+    def names(frame: DataFrame, of_contact: bool) -> DataFrame:
+        parts = "stack(2, 'given', profile.given, 'family', profile.family) AS (block, text)"
+        return frame.selectExpr(parts, f"{of_contact} AS of_contact").where("text IS NOT NULL")
+
+    spelled = union_all(names(prospects, False), names(people, True)).groupBy("block", "text")
+    spelled = materialize(spelled.agg(F.bool_or("of_contact").alias("of_contact")))
+    near = one_edit_apart(spelled).selectExpr("block", "stack(2, text_a, text_b, text_b, text_a) AS (name, text)")
+    near = near.join(spelled.where("of_contact"), ["block", "text"], "semi")
+    typos = materialize(near.groupBy("block", "name").agg(F.collect_list("text").alias("typos")))
+
+    profile, sought = F.col("profile"), prospects.select("*", "profile.given", "profile.family")
+    for field in NAME_FIELDS:
+        own = typos.where(F.col("block") == field).selectExpr(f"name AS {field}", f"typos AS {field}_typos")
+        sought = salted_join(sought, own, [field], "left", find_hot_keys(prospects.select("profile.*"), [field]))
+
+    def respelled(base: Column, field: str) -> Column:
+        others = F.array_append(F.coalesce(f"{field}_typos", F.array()), F.left(field, F.lit(1)))
+        return F.transform(others, lambda name: base.withField(field, name))
+
+    # A single letter stands for every given name that starts with it.
+    base = F.when(F.length("given") == 1, profile.withField("given", _abbreviated("given"))).otherwise(profile)
+    spellings = F.concat(F.array(base), *(respelled(base, field) for field in NAME_FIELDS))
+    return sought.select(*prospects.columns, spellings.alias("spellings"))
+
+
+def _abbreviated(name: Column | str) -> Column:
+    return F.concat(F.left(name, F.lit(1)), F.lit("."))
+
+
+def _blocks(spelling: Column) -> Column:
+    """A hash for each blocking key, or null where the spelling lacks one of its fields."""
+    keys = ([spelling[field] for field in fields] for fields in BLOCKING_KEYS)
+    return F.array(*(F.when(F.concat(*key).isNotNull(), F.xxhash64(F.lit(at), *key)) for at, key in enumerate(keys)))
+
+
 def _agreement(field: str) -> Column:
     ours, theirs = F.col(f"profile.{field}"), F.col(f"contact.profile.{field}")
     kind = F.when(ours == theirs, "equal")
-    if field in ("given", "family"):
+    if field in NAME_FIELDS:
         kind = kind.when((ours == theirs.substr(1, 1)) | (theirs == ours.substr(1, 1)), "initial")
         kind = kind.when(F.levenshtein(ours, theirs, 1) == 1, "typo")
     return kind.when(ours != theirs, "different")

@@ -1,6 +1,6 @@
 """Predicting whether and how much each donor gives in a year.
 
-A donor is described as they stood when a year began. The models learn from such snapshots of earlier years,
+A donor is described as they stood when a year began. The models learn from such snapshots of all earlier years,
 whose outcomes are known, and are then applied to the snapshot of the year in question.
 """
 
@@ -15,7 +15,6 @@ from almoner.sources.warehouse import Warehouse
 
 LAPSE_MODEL_TABLE = "models.donor_lapse"
 VALUE_MODEL_TABLE = "models.donor_value"
-TRAINING_YEARS = 4
 
 # In learning, a year counts for at most this many usual years, so that one windfall cannot sway the model.
 MAX_GROWTH = 20
@@ -23,18 +22,22 @@ MAX_GROWTH = 20
 # Giving more often than weekly says nothing further about a donor; it marks a pooled or anonymous contact.
 MAX_YEARLY_GIFTS = 52
 
-# Such a contact is best predicted by its own last year. At this many gifts that weighs as much as the model.
+# A donor who has been silent for longer than this is no less likely to give than at this point.
+MAX_SILENT_YEARS = 10
+
+# A pooled contact is best predicted by its own last year. At this many gifts that weighs as much as the model.
 HALF_CREDIBLE_GIFTS = 200
 
 
 def donor_snapshots(opportunities: DataFrame, year: int) -> DataFrame:
-    """Each donor's history before ``year`` and before each training year, with what they gave in that year."""
-    by_year = (
+    """Each donor's history before ``year`` and before every earlier year with gifts, and what they gave in it."""
+    by_year = materialize(
         donor_gifts(opportunities)
         .groupBy("contact_id", F.year("close_date").alias("gift_year"))
         .agg(F.count("*").alias("gifts"), money_sum("amount").alias("amount"), F.max("close_date").alias("last"))
     )
-    seen_from = by_year.selectExpr("*", f"explode(sequence({year - TRAINING_YEARS}, {year})) AS year")
+    earlier = by_year.where(F.col("gift_year") < year).select("gift_year").distinct().collect()
+    seen_from = by_year.withColumn("year", F.explode(F.lit([*(row.gift_year for row in earlier), year])))
     before, last_year = "FILTER (WHERE gift_year < year)", "FILTER (WHERE gift_year = year - 1)"
     snapshots = (
         seen_from.where("gift_year <= year")
@@ -82,7 +85,7 @@ def value_forecast(warehouse: Warehouse, opportunities: DataFrame, year: int) ->
 def _features() -> dict[str, Column]:
     return {
         "log_silent_days": F.log1p("silent_days"),
-        "silent_years": F.expr(f"least(silent_days / {DAYS_PER_YEAR}D, 10)"),
+        "silent_years": F.expr(f"least(silent_days / {DAYS_PER_YEAR}D, {MAX_SILENT_YEARS})"),
         "gave_last_month": F.expr("silent_days <= 31"),
         "gave_last_year": F.expr("recent_gifts > 0"),
         "recent_gifts": F.expr(f"log1p(least(recent_gifts, {MAX_YEARLY_GIFTS}))"),

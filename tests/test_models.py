@@ -166,6 +166,21 @@ def test_linkage_finds_disguised_contacts_and_leaves_strangers_alone(spark, ware
     assert np.mean([links[prospect] is None for prospect, email in truth.items() if not email]) >= 0.99
 
 
+@pytest.mark.parametrize("true_id", ["a", "z"])
+def test_linkage_finds_a_typo_in_a_crowded_block_whatever_the_ids(spark, warehouse, sample_dir, true_id):
+    # These neighbours are made up: all are called Ann and share a postal code, and their names start and end alike.
+    crowd = [(f"m{one}{other}", "Ann", f"Ma{one}{other}san", "99999") for one in "bcdfg" for other in "aeiou"]
+    schema = "contact_id string, first_name string, last_name string, mailing_postal_code string"
+    neighbours = table(spark, schema, [*crowd, (true_id, "Ann", "Martinson", "99999")])
+    contacts = StagedCrm(spark, sample_dir).contacts.unionByName(neighbours, allowMissingColumns=True)
+    misspelled = [(name, None, "99999") for name in ("Ann Martinsan", "Anne Martinson", "A. Matinson")]
+    prospects = table(spark, "full_name string, email string, zip string", misspelled)
+    known = contacts.where("email IS NOT NULL").orderBy("email").limit(1000)
+    prospects = prospects.union(known.selectExpr("first_name || ' ' || last_name", "email", "mailing_postal_code"))
+    linked = linkage.link_prospects(warehouse, prospects, contacts).where("email IS NULL")
+    assert [row.contact_id for row in linked.collect()] == [true_id] * 3
+
+
 @pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
 def test_linkage_keeps_every_prospect(spark, request, as_if_large, tables):
     data_dir = request.getfixturevalue(tables)
