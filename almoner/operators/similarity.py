@@ -10,7 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import salted_join, tiled_join
+from almoner.operators.skew import find_hot_keys, salted_join, tiled_join
 from almoner.sources.scratch import materialize
 
 # Equally rare items are ordered by hash into this many steps, which bounds the window over one set.
