@@ -19,6 +19,8 @@ EPOCHS = 2
 BATCH_EXAMPLES = 16
 LEARNING_RATE = 0.4
 
+PARAMETER_BLOCKS = 128
+
 
 def default_model(spark: SparkSession) -> SemiMarkovCrf:
     """A model fitted to ``made_up_examples``, which takes a few seconds and is the same every time."""
@@ -40,20 +42,18 @@ def fit_model(examples: DataFrame, kinds: tuple[str, ...]) -> SemiMarkovCrf:
     def fit(table: pa.Table) -> pa.Table:
         return _fitted_parameters(table, kinds)
 
-    fitted = dealt.groupBy("task").applyInArrow(fit, "parameter bigint, value double")
-    # Decimal sums do not depend on the order of their terms.
-    mean = (F.sum(F.col("value").cast("decimal(18, 9)")) / tasks).cast("double")
-    averaged = fitted.groupBy("parameter").agg(mean.alias("value")).toArrow()
+    fitted = dealt.groupBy("task").applyInArrow(fit, "block int, task int, values array<float>")
+    averaged = fitted.groupBy("block").applyInArrow(_mean_block, "block int, values array<float>").toArrow()
 
     model = SemiMarkovCrf.untrained(kinds)
-    parameters = np.zeros(model.weights.size + model.transitions.size)
-    parameters[averaged["parameter"].to_numpy()] = averaged["value"].to_numpy()
-    model.weights.flat, model.transitions.flat = np.split(parameters, [model.weights.size])
+    if len(averaged):
+        parameters = averaged.sort_by("block")["values"].combine_chunks().flatten().to_numpy()
+        model.weights.flat, model.transitions.flat = np.split(parameters, [model.weights.size])
     return model
 
 
 def _fitted_parameters(table: pa.Table, kinds: tuple[str, ...]) -> pa.Table:
-    """One task's non-zero weights, followed by its transitions, numbered through."""
+    """One task's weights, followed by its transitions, cut into numbered blocks."""
     examples, random = sorted(table.to_pylist(), key=repr), Random(0)
     model, squares = SemiMarkovCrf.untrained(kinds), SemiMarkovCrf.untrained(kinds)
     for _ in range(EPOCHS):
@@ -64,9 +64,15 @@ def _fitted_parameters(table: pa.Table, kinds: tuple[str, ...]) -> pa.Table:
                 rows, weights, transitions = model.gradient(lattice, entities)
                 _ascend(model.weights, squares.weights, rows, weights)
                 _ascend(model.transitions, squares.transitions, slice(None), transitions)
-    parameters = np.append(model.weights, model.transitions)
-    used = np.flatnonzero(parameters)
-    return pa.table({"parameter": used, "value": parameters[used]})
+    blocks = np.array_split(np.append(model.weights, model.transitions).astype(np.float32), PARAMETER_BLOCKS)
+    tasks = pa.repeat(table["task"][0], len(blocks))
+    return pa.table({"block": np.arange(len(blocks), dtype=np.int32), "task": tasks, "values": blocks})
+
+
+def _mean_block(table: pa.Table) -> pa.Table:
+    """Average one block over the tasks, in a fixed order so that the rounding is always the same."""
+    values = np.stack(table.sort_by("task")["values"].to_numpy())
+    return pa.table({"block": table["block"][:1], "values": [values.mean(axis=0)]})
 
 
 def _ascend(parameters: np.ndarray, squares: np.ndarray, rows: np.ndarray | slice, gradient: np.ndarray) -> None:
