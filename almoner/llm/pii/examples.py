@@ -19,6 +19,14 @@ EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, e
 
 # In a template # is a digit, % one from 1, ^ a capital, ~ a hexadecimal digit, * a letter or digit, ! a capital or
 # digit, ¤ a word and § a capitalised word. The part between « and » is the entity.
+CARD_TEMPLATES = (
+    "4###############",
+    "%###############",
+    "5### #### #### ####",
+    "4###-####-####-####",
+    "37## ###### #####",
+    "34#############",
+)
 ENTITY_TEMPLATES = {
     "mailbox": (
         "«¤ [at] ¤ [dot] com»",
@@ -32,11 +40,7 @@ ENTITY_TEMPLATES = {
     ),
     "host": ("«~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~:~~~~»", "«2001:db8::~~~~:~~~»", "«fe80::~~~~:~~~~:~~~~:~~~~»"),
     "account": (
-        "«4###############»",
-        "«5### #### #### ####»",
-        "«4###-####-####-####»",
-        "«37## ###### #####»",
-        "«34#############»",
+        *(f"«{card}»" for card in CARD_TEMPLATES),
         "«^^## #### #### #### #### ##»",
         "IBAN «^^####################»",
     ),
@@ -113,13 +117,16 @@ def made_up_example(random: Random) -> dict:
     """A ``text`` of filler words around a few entities and harmless look-alikes, with the entities' ``spans``."""
     text, spans = _filler(random), []
     for _ in range(random.randint(1, 3)):
-        if random.random() < 0.4:
+        chance = random.random()
+        if chance < 0.06:
+            text += _with_check_digit(_filled(random.choice(CARD_TEMPLATES), random), valid=False)
+        elif chance < 0.4:
             text += _filled(random.choice(HARMLESS_TEMPLATES), random)
         else:
             kind = random.choice(list(ENTITY_TEMPLATES))
             before, value, after = _filled(random.choice(ENTITY_TEMPLATES[kind]), random).replace("»", "«").split("«")
             if kind == "account" and value[0].isdigit():
-                value = next(value[:-1] + last for last in string.digits if passes_luhn(digits_of(value[:-1] + last)))
+                value = _with_check_digit(value, valid=True)
             spans.append({"kind": kind, "start": len(text + before), "end": len(text + before + value)})
             text += before + value + after
         text += random.choice((" ", " ", " ", ", ", ". ", ".\n")) + _filler(random)
@@ -135,6 +142,12 @@ def _filled(template: str, random: Random) -> str:
     return "".join(map(drawn, template))
 
 
+def _with_check_digit(number: str, valid: bool) -> str:
+    """Only its last digit tells a card number from a harmless one of the same shape."""
+    candidates = (number[:-1] + last for last in string.digits)
+    return next(candidate for candidate in candidates if passes_luhn(digits_of(candidate)) == valid)
+
+
 def _word(random: Random) -> str:
     syllables = (random.choice("bcdfghklmnprstvwz") + random.choice("aaeeiioouéü") for _ in range(random.randint(1, 5)))
     return "".join(syllables) + random.choice(("", "n", "r", "s", "th"))

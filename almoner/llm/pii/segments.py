@@ -99,20 +99,22 @@ class Lattice:
             sums[after] - sums[first] for sums in (self._spaces, self._words, self._marks, self._digits)
         )
         doubled = self._digits[after] % 2
-        passes_luhn = (self._luhn[doubled, after] - self._luhn[doubled, first]) % 10 == 0
+        luhn_sum = self._luhn[doubled, after] - self._luhn[doubled, first]
+        # 0 without as many digits as a card has, 1 with a wrong check digit, 2 with the right one.
+        check = ((digits >= 13) & (digits <= 19)) * (1 + (luhn_sum % 10 == 0))
         size = np.log2(self.ends[last] - self.starts[first]).astype(np.int64)
         shapes, classes = self._spelled(self._shape, first, tokens), self._spelled(self._class, first, tokens)
         joined_left, joined_right = self._is_joined[first], self._is_joined[after]
         templates = (
             (np.zeros_like(first),),
-            (shapes,),
-            (classes,),
-            (classes, joined_left, joined_right),
-            (tokens, spaces, words),
-            (np.minimum(digits, 40), words > 0, passes_luhn & (digits > 12)),
+            (shapes, check),
+            (classes, check),
+            (classes, joined_left, joined_right, check),
+            (tokens, spaces, words, check),
+            (np.minimum(digits, 40), words > 0, check),
             (size, spaces > 0, np.minimum(digits, 3)),
             (marks, spaces > 0),
-            (self._shape[first], joined_left, self._class[before]),
+            (self._shape[first], joined_left, self._class[before], check),
             (self._shape[last], joined_right, self._class[after], self._is_joined.take(after + 1, mode="clip")),
             (self._class[first], self._class[last], spaces > 0),
             (self._word[first],),

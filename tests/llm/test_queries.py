@@ -1,8 +1,8 @@
 """Every query and the pipeline on the sample tables."""
 
 import hashlib
+import re
 import zlib
-from collections import Counter
 
 import pytest
 
@@ -35,15 +35,26 @@ def sha256(content):
     return hashlib.sha256(content if isinstance(content, bytes) else content.encode()).hexdigest()
 
 
+def beyond_the_patterns(text, fixed):
+    """The sample's secrets, and its valid card numbers that run into other digits. Invalid ones are harmless."""
+    for secret in re.finditer(r'(?i)(?<=password=)\w+|(?<=token = ")\w+|AKIA\w{16}', text):
+        yield f"secret:{secret.start()}:{secret.end()}"
+    for number in re.finditer(r"\b[0-9]{16}\b", text):
+        if brute_force.pattern_spans(number[0]) and ("card", *number.span()) not in fixed:
+            yield f"account:{number.start()}:{number.end()}"
+
+
 def test_personal_data(result, texts):
-    learned = Counter()
+    kinds = set()
     for row in result(queries.personal_data):
         fixed = brute_force.pattern_spans(texts[row.doc_id])
         listed = [":".join(map(str, span)) for span in fixed]
         assert row[1:5] == tuple(sum(span[0] == kind for span in fixed) for kind in ("email", "ip", "card", "phone"))
         assert row.base_sha256 == sha256(",".join(listed)) and row.spans.startswith(",".join(listed))
-        learned.update(span.partition(":")[0] for span in row.spans.split(",")[len(listed) :] if span)
-    assert learned["secret"] > 0.9 * learned.total() > 0
+        learned = set(filter(None, row.spans.split(",")[len(listed) :]))
+        assert learned == set(beyond_the_patterns(texts[row.doc_id], fixed))
+        kinds.update(span.partition(":")[0] for span in learned)
+    assert "secret" in kinds
 
 
 def test_near_duplicates(result, texts):
