@@ -71,7 +71,7 @@ def csv_reject_bad_lines(spark: SparkSession, paths: Paths, schema: StructType,
 def csv_scan_strings(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
     """Read files with any headers as text, aligned by name. Empty and absent fields are null.
 
-    Only the distinct headers reach the driver. Malformed records fail the read, as in ``csv_reject_bad_lines``.
+    Only the distinct headers are collected. Malformed records fail the read, as in ``csv_reject_bad_lines``.
     """
     parts = _file_parts(spark, paths, multi_line)
     headers = parts.groupBy("header").agg(F.min("path").alias("path")).select("path", "header").collect()

@@ -81,7 +81,7 @@ def header_positions(columns: Sequence[tuple[str, int]]) -> Column:
 
 
 def _empty_files(spark: SparkSession, folder: str, found: DataFrame) -> list[tuple[str, int]]:
-    """Compare Spark's own listing with the files that gave a row. Only those that gave none return to the driver."""
+    """Compare Spark's own listing with the files that gave a row. Only those that gave none are collected."""
 
     def without_scheme(uri: str) -> Column:
         return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
