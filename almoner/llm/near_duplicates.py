@@ -5,11 +5,14 @@
 3. A bucket in which some node does not match the pivot may hide further links. Its nodes are dealt into finer
    cells by an exact filter, under which texts that share only boilerplate no longer meet, and get a pivot there.
 4. What still does not match is aligned with the members of its cell that lie in another class and could match it.
+   A class that crowds the cell is first sorted into rings by the distance from its centre. One alignment with that
+   centre then rules out whole rings by the triangle inequality, so two large classes are not paired up.
 
 Two nodes that share a bucket thus end in one class if they are similar, and no bucket is ever capped.
 """
 
 import math
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +22,7 @@ from almoner.llm.order_minhash import TOLERANCE, OrderMinHash
 from almoner.llm.tasks import batch_udf, short_lived_shuffles, with_fields
 from almoner.operators.graph import connected_components
 from almoner.operators.reshape import computed_once, union_all
-from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
 from almoner.sources.scratch import materialize, materialize_result
 
 SKETCH = "struct<content: binary, signatures: array<bigint>>"
@@ -28,6 +31,10 @@ SKETCH = "struct<content: binary, signatures: array<bigint>>"
 CELL = ["shingle", "length_class"]
 LENGTH_CLASS_RATIO = 1.02
 
+# The members of one class in one cell are a crowd if there are more than this many.
+CROWD = [*CELL, "component"]
+CROWD_MEMBERS = 16
+
 
 def near_duplicate_classes(documents: DataFrame, measure: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Each row's ``doc_id`` and ``class_id``, the smallest id among the documents that similar pairs connect it to.
@@ -85,7 +92,7 @@ def _components(texts: DataFrame, nodes: DataFrame, measure: OrderMinHash) -> Da
     cell_links = _verified(cells.selectExpr("pivot AS source", "node AS target"), candidates, measure)
     components = materialize(connected_components(union_all(links, cell_links)))
 
-    last_links = _verified(_open_pairs(cells, components, measure), candidates, measure)
+    last_links = _verified(_open_pairs(cells, components, candidates, measure), candidates, measure)
     if last_links.isEmpty():
         return components
     for end in ("source", "target"):
@@ -96,12 +103,17 @@ def _components(texts: DataFrame, nodes: DataFrame, measure: OrderMinHash) -> Da
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, measure: OrderMinHash) -> DataFrame:
-    """The distinct pairs that align. The last shuffle is by target, which spreads a pivot's work over all tasks."""
-    pairs = joined = materialize(pairs.where("source <> target").distinct())
+    """The distinct pairs of different nodes that are similar."""
+    aligned = _aligned(pairs.where("source <> target"), candidates, batch_udf(measure.are_similar, "boolean"))
+    return materialize(aligned.where("outcome").drop("outcome"))
+
+
+def _aligned(pairs: DataFrame, candidates: DataFrame, align: Callable[[str, str], Column]) -> DataFrame:
+    """The ``outcome`` of each distinct pair. The last shuffle is by target, which spreads a pivot's work."""
+    pairs = joined = materialize(pairs.distinct())
     for end in ("source", "target"):
         joined = salted_join(joined, candidates.toDF(end, f"{end}_text"), [end], hot=find_hot_keys(pairs, [end]))
-    similar = batch_udf(measure.are_similar, "boolean")("source_text", "target_text")
-    return materialize(computed_once(joined, "similar", similar).where("similar").select("source", "target"))
+    return computed_once(joined, "outcome", align("source_text", "target_text")).select("source", "target", "outcome")
 
 
 def _cells(texts: DataFrame, measure: OrderMinHash) -> DataFrame:
@@ -126,27 +138,58 @@ def _cells(texts: DataFrame, measure: OrderMinHash) -> DataFrame:
     entries = materialize(ranked.where(shortest <= longest).select("node", "size", "rest", "shingle", classes))
     entries = entries.withColumn("is_home", (longest == size) & (F.col("length_class") == _length_class(size)))
 
-    # The node with the fewest rarer shingles is the most typical of its cell, and the likeliest to match the others.
-    homes = entries.where("is_home").groupBy(*CELL)
-    pivots = homes.agg(F.expr("min(struct(size - rest, size, node)).node AS pivot"), F.min("size").alias("least_size"))
+    pivots = entries.where("is_home").groupBy(*CELL).agg(_most_typical("pivot"), F.min("size").alias("least_size"))
     placed = salted_join(entries, pivots, CELL).where(rest >= measure.matched_share * (size + F.col("least_size")))
     return materialize(placed.drop("least_size"))
 
 
-def _open_pairs(cells: DataFrame, components: DataFrame, measure: OrderMinHash) -> DataFrame:
-    """Pair the nodes outside their pivot's component with the cell's members that could still add a link."""
+def _open_pairs(cells: DataFrame, components: DataFrame, candidates: DataFrame, measure: OrderMinHash) -> DataFrame:
+    """Pair the strays, nodes outside their pivot's component, with the cell's members that could still add a link."""
     members = materialize(_with_component(cells, components))
     hot = find_hot_keys(members, CELL)
     of_pivot = members.where("node = pivot").select(*CELL, F.col("component").alias("pivot_component"))
     strays = salted_join(members, of_pivot, CELL, hot=hot).where("component <> pivot_component")
-    strays = strays.select(*CELL, F.struct("node", "size", "rest", "is_home", "component").alias("stray"))
-    pairs = salted_join(members, strays, CELL, hot=hot).where(
-        F.expr("component <> stray.component AND IF(size < stray.size, is_home, stray.is_home)")
-        & (F.least("rest", "stray.rest") >= measure.matched_share * F.expr("size + stray.size"))
+    strays = materialize(strays.select(*CELL, F.struct("node", "size", "rest", "is_home", "component").alias("stray")))
+    could_link = (F.col("component") != F.col("stray.component")) & (
+        F.least("rest", "stray.rest") >= measure.matched_share * F.expr("size + stray.size")
+    )
+
+    # A crowd has the smallest size and the largest rest of its members, so it could link wherever one of them could.
+    crowds = members.groupBy(*CROWD).agg(
+        _most_typical("centre"), F.min("size").alias("size"), F.max("rest").alias("rest"), F.count("*").alias("count")
     )
+    crowds = materialize(crowds.where(F.col("count") > CROWD_MEMBERS))
+    pairs = salted_join(strays, salted_join(members, crowds.select(*CROWD), CROWD, "anti", hot), CELL, hot=hot)
+    visits = materialize(salted_join(strays, crowds, CELL, hot=hot).where(could_link).select(*CROWD, "centre", "stray"))
+    if not visits.isEmpty():
+        pairs = union_all(pairs, _members_in_reach(visits, members, hot, candidates, measure))
+    pairs = pairs.where(could_link & F.expr("IF(size < stray.size, is_home, stray.is_home)"))
     return pairs.selectExpr("least(node, stray.node) AS source", "greatest(node, stray.node) AS target")
 
 
+def _members_in_reach(
+    visits: DataFrame, members: DataFrame, hot: HotKeys, candidates: DataFrame, measure: OrderMinHash
+) -> DataFrame:
+    """For each stray that visits a crowd, the members whose distance from the centre is close enough to its own."""
+    visited = salted_join(members, visits.select(*CROWD, "centre").distinct(), CROWD, hot=hot)
+    visits = visits.withColumn("node", F.col("stray.node"))
+    spokes = union_all(*(side.selectExpr("centre AS source", "node AS target") for side in (visited, visits)))
+    radii = _aligned(spokes, candidates, batch_udf(measure.distances, "bigint"))
+    radii = materialize(radii.toDF("centre", "node", "radius"))
+
+    ringed = materialize(visited.join(radii, ["centre", "node"]))
+    rings = ringed.groupBy(*CROWD, "radius").agg(F.max("size").alias("size"))
+    visits = visits.join(radii.withColumnRenamed("radius", "distance"), ["centre", "node"])
+    in_reach = F.expr("abs(distance - radius)") <= measure.unmatched_share * F.expr("size + stray.size")
+    reached = salted_join(visits, rings, CROWD, hot=hot).where(in_reach).select(*CROWD, "radius", "stray")
+    return salted_join(ringed, reached, [*CROWD, "radius"], hot=hot)
+
+
+def _most_typical(name: str) -> Column:
+    """Of some nodes in a cell, the one with the fewest rarer shingles. It is the likeliest to match the others."""
+    return F.expr("min(struct(size - rest, size, node)).node").alias(name)
+
+
 def _with_component(frame: DataFrame, components: DataFrame, node: str = "node") -> DataFrame:
     """Add the ``component`` of a column of nodes. A node without links is its own."""
     joined = salted_join(frame, components.withColumnRenamed("node", node), [node], "left")

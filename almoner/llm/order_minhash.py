@@ -40,6 +40,11 @@ class OrderMinHash:
         """Similar sequences match at least this share of the sum of their lengths."""
         return self.threshold / (1 + self.threshold) - TOLERANCE
 
+    @property
+    def unmatched_share(self) -> float:
+        """Similar sequences leave at most this share of the sum of their lengths unmatched."""
+        return 1 - 2 * self.matched_share
+
     def shingles(self, texts: pa.Array) -> list[np.ndarray]:
         """The hashes of each text's shingles, in text order."""
         words, padding = Words(texts), self.shingle_words - 1
@@ -77,34 +82,52 @@ class OrderMinHash:
         """Whether each pair of texts reaches the threshold."""
         return pa.array(list(map(self._aligns, self.shingles(texts), self.shingles(others))), pa.bool_())
 
+    def distances(self, centres: pa.Array, texts: pa.Array) -> pa.Array:
+        """How many shingles each pair leaves unmatched, counted up to twice what a near copy of the centre may.
+
+        That limit depends on the centre alone, so two texts are at least as far apart as their distances from one
+        centre differ.
+        """
+
+        def distance(centre: np.ndarray, text: np.ndarray) -> int:
+            return _unmatched(centre, text, int(4 * self.unmatched_share * len(centre)))
+
+        return pa.array(list(map(distance, self.shingles(centres), self.shingles(texts))), pa.int64())
+
     def _aligns(self, left: np.ndarray, right: np.ndarray) -> bool:
-        needed = math.ceil(self.matched_share * (len(left) + len(right)))
-        if needed > min(len(left), len(right)):
-            return False
-        # A shingle that the other side lacks is never matched. Leaving those out narrows the band.
-        left, right = left[_among(left, right)], right[_among(right, left)]
-        return aligns_within(left, right, len(left) + len(right) - 2 * needed)
+        total = len(left) + len(right)
+        band = total - 2 * math.ceil(self.matched_share * total)
+        return _unmatched(left, right, band) <= band
 
 
-def aligns_within(left: np.ndarray, right: np.ndarray, band: int) -> bool:
-    """Whether at most ``band`` insertions and deletions turn one sequence into the other.
+def banded_distance(left: np.ndarray, right: np.ndarray, band: int) -> int:
+    """How many insertions and deletions turn one sequence into the other, or ``band + 1`` if more than ``band``.
 
     After each edit this keeps the furthest point on every diagonal (Ukkonen, 1985) from which the final diagonal is
     still in reach. Work and memory depend on the band, not on the product of the lengths.
     """
     final = len(left) - len(right)
     diagonals, reach = np.zeros(1, np.int64), np.zeros(1, np.int64)
-    for edits_left in range(band, -1, -1):
-        in_band = np.abs(diagonals - final) <= edits_left
+    for edits in range(band + 1):
+        in_band = np.abs(diagonals - final) <= band - edits
         diagonals, reach = diagonals[in_band], reach[in_band]
         if not len(diagonals):
             break
         _slide(left, right, diagonals, reach)
         if np.any((reach >= len(left)) & (reach - diagonals >= len(right))):
-            return True
+            return edits
         diagonals = np.append(diagonals - 1, diagonals[-1] + 1)
         reach = np.maximum(np.append(reach, 0), np.append(0, reach + 1))
-    return False
+    return band + 1
+
+
+def _unmatched(left: np.ndarray, right: np.ndarray, band: int) -> int:
+    """``banded_distance``, in a band narrowed by the shingles that the other side lacks and so can never match."""
+    if abs(len(left) - len(right)) > band:
+        return band + 1
+    shared_left, shared_right = left[_among(left, right)], right[_among(right, left)]
+    lacking = len(left) + len(right) - len(shared_left) - len(shared_right)
+    return lacking + banded_distance(shared_left, shared_right, band - lacking)
 
 
 def _slide(left: np.ndarray, right: np.ndarray, diagonals: np.ndarray, reach: np.ndarray) -> None:

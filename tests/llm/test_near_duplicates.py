@@ -4,12 +4,13 @@ from random import Random
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from almoner.llm import near_duplicates
 from almoner.llm.near_duplicates import drop_near_duplicates, near_duplicate_classes
-from almoner.llm.order_minhash import OrderMinHash, aligns_within
+from almoner.llm.order_minhash import OrderMinHash, banded_distance
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, random_words, with_clashing_columns
 
@@ -24,12 +25,39 @@ def edited(random, text, edits):
     return " ".join(words)
 
 
+def moved(random, parts):
+    parts = list(parts)
+    parts.insert(random.randrange(len(parts)), parts.pop(random.randrange(len(parts))))
+    return parts
+
+
+@pytest.fixture
+def aligned(monkeypatch):
+    """How many pairs each step has aligned."""
+    counts, unwatched = [], near_duplicates._aligned
+
+    def watched(pairs, *arguments):
+        counts.append(pairs.distinct().count())
+        return unwatched(pairs, *arguments)
+
+    monkeypatch.setattr(near_duplicates, "_aligned", watched)
+    return counts
+
+
 @settings(max_examples=200)
 @given(sequences, sequences)
 def test_the_band_admits_exactly_the_true_distance(left, right):
     distance = len(left) + len(right) - 2 * brute_force.longest_common_subsequence(left, right)
-    verdicts = [aligns_within(np.array(left), np.array(right), distance + slack) for slack in (-2, -1, 0, 1, 9)]
-    assert verdicts == [False, False, True, True, True]
+    found = [banded_distance(np.array(left), np.array(right), distance + slack) for slack in (-2, -1, 0, 1, 9)]
+    assert found == [distance - 1, distance, distance, distance, distance]
+
+
+@settings(max_examples=200)
+@given(*[st.lists(st.sampled_from("abcd"), min_size=1, max_size=30)] * 3)
+def test_distances_from_a_centre_differ_by_no_more_than_the_texts_do(centre, left, right):
+    texts = pa.array([" ".join(words) for words in (centre, centre, left, right)])
+    to_left, to_right = OrderMinHash(shingle_words=1).distances(texts[:2], texts[2:]).to_pylist()
+    assert abs(to_left - to_right) <= len(left) + len(right) - 2 * brute_force.longest_common_subsequence(left, right)
 
 
 def test_signatures_and_alignment_see_the_order_of_the_parts():
@@ -37,8 +65,8 @@ def test_signatures_and_alignment_see_the_order_of_the_parts():
     parts = [prose(random, 200) for _ in range(8)]
     text, reordered = " ".join(parts), " ".join(parts[::-1])
     texts = pa.array([text, edited(random, text, 8), reordered])
-    own, near, moved = (set(sketch["signatures"]) for sketch in measure.sketch(texts).to_pylist())
-    assert len(own & near) > 280 and len(own & moved) < 20
+    own, near, far = (set(sketch["signatures"]) for sketch in measure.sketch(texts).to_pylist())
+    assert len(own & near) > 280 and len(own & far) < 20
     assert measure.are_similar(pa.array([text] * 3), texts).to_pylist() == [True, True, False]
 
 
@@ -63,23 +91,41 @@ def test_families_chains_and_odd_texts(spark):
     assert sorted(near_duplicate_classes(documents(spark, corpus)).collect()) == sorted(expected.items())
 
 
-def test_crowded_buckets_cost_few_alignments_and_lose_no_link(spark, as_if_large, monkeypatch):
-    random, aligned, unwatched = Random(10), [], near_duplicates._verified
+def test_crowded_buckets_cost_few_alignments_and_lose_no_link(spark, as_if_large, aligned):
+    random = Random(10)
     original, boilerplate = prose(random, 150), prose(random, 100)
     corpus = [original] * 200 + [edited(random, original, 1) for _ in range(200)]
     corpus += [f"{boilerplate} {prose(random, 16)}" for _ in range(200)]
     corpus.append(edited(random, corpus[-1], 1))
-
-    def watched(pairs, *arguments):
-        aligned.append(pairs.distinct().count())
-        return unwatched(pairs, *arguments)
-
-    monkeypatch.setattr(near_duplicates, "_verified", watched)
     classes = dict(near_duplicate_classes(documents(spark, corpus)).collect())
     assert [classes[doc_id] for doc_id in range(len(corpus))] == [0] * 400 + [*range(400, 600), 599]
     assert sum(aligned) < 8 * len(corpus)
 
 
+def test_large_classes_of_the_same_passages_in_another_order_are_not_paired_up(spark, aligned):
+    random = Random(12)
+    first, second = prose(random, 150), prose(random, 150)
+    corpus = [edited(random, text, 1) for text in (f"{first} {second}", f"{second} {first}") for _ in range(200)]
+    classes = dict(near_duplicate_classes(documents(spark, corpus)).collect())
+    assert [classes[doc_id] for doc_id in range(len(corpus))] == [0] * 200 + [200] * 200
+    assert sum(aligned) < 20 * len(corpus)
+
+
+def test_rings_lose_no_link(spark, as_if_large, monkeypatch):
+    # The refrain gives every order of the verses the same shingles, so all texts share one bucket and every cell.
+    random = Random(13)
+    refrain, orders = f" {prose(random, 4)} ", [[prose(random, 6) for _ in range(12)]]
+    for number in range(60):
+        orders.append(moved(random, random.choice(orders)) if number % 10 else random.sample(orders[0], 12))
+    corpus = [refrain.join(["", *verses, ""]) for verses in orders]
+    expected = brute_force.near_duplicate_classes(enumerate(corpus))
+    assert 3 < len(set(expected.values())) < 10
+
+    monkeypatch.setattr(near_duplicates, "CROWD_MEMBERS", 0)
+    classes = near_duplicate_classes(documents(spark, corpus), OrderMinHash(sampled=1, signatures=1))
+    assert dict(classes.collect()) == expected
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     text = prose(Random(11), 100)
     rows = [(5, text), (5, text), (None, text), (7, f"{text} more"), (5, "other"), (None, "alone"), (8, None), (9, "")]
