@@ -94,21 +94,24 @@ def classify_rows(frame: DataFrame, key: str) -> DataFrame:
 
 
 def profile_columns(frame: DataFrame) -> DataFrame:
-    """Count, in one scan, each column's rows, nulls and distinct values, and the characters of string columns."""
+    """Count each column's rows, nulls and distinct values, and the characters of string columns.
 
-    def profile(name: str, kind: str) -> Column:
-        values = F.col(quoted(name))
-        length = count_sum(F.length(values)) if kind == "string" else F.lit(None).cast("bigint")
-        return F.struct(
+    Every column is read and grouped alone, so no row is copied once per column. The table should be stored by columns.
+    """
+
+    def profile(name: str, kind: str) -> DataFrame:
+        value, rows = F.col("value"), F.col("count")
+        length = count_sum(F.length(value) * rows) if kind == "string" else F.lit(None).cast("bigint")
+        counts = frame.groupBy(F.col(quoted(name)).alias("value")).count()
+        return counts.agg(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(values.isNull()).alias("null_count"),
-            F.count_distinct(values).alias("distinct_count"),
+            count_sum(rows).alias("row_count"),
+            count_sum(F.when(value.isNull(), rows)).alias("null_count"),
+            F.count(value).alias("distinct_count"),
             length.alias("total_length"),
         )
 
-    profiles = F.array(*(profile(name, kind) for name, kind in frame.dtypes))
-    return frame.agg(profiles.alias("profiles")).select(F.inline("profiles"))
+    return union_all(*(profile(name, kind) for name, kind in frame.dtypes))
 
 
 def _versions(frame: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from almoner.operators import graph, similarity, skew
+from almoner.operators import graph, quality, similarity, skew
 from almoner.operators.ranking import with_quantile_scores
 from almoner.operators.runs import collapse_runs, with_previous
 from almoner.session import session_settings
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.datasets import table
 
 EDGES = "source string, target string"
@@ -163,3 +163,12 @@ def test_nearest_roots_on_a_deep_graph_with_ties_and_cycles(spark, chance):
     assert depth > 200
     expected = [(node, *found.get(node, (None, None))) for node in nodes]
     assert_rows(graph.nearest_roots(table(spark, EDGES, edges)), expected)
+
+
+def test_columns_are_profiled_without_copying_rows(spark):
+    rows = [("é", 1, None), ("é", 1, None), ("abc", None, None), ("", 2, None), (None, 2, None)]
+    frame = spark.createDataFrame(rows, "value string, count int, `opt.in` string")
+    profiles = quality.profile_columns(frame)
+    assert "Expand" not in plan_of(profiles)
+    assert_rows(profiles, [("value", 5, 1, 3, 5), ("count", 5, 1, 2, None), ("opt.in", 5, 5, 0, 0)])
+    assert_rows(quality.profile_columns(frame.select("value").limit(0)), [("value", 0, 0, 0, 0)])
