@@ -26,11 +26,14 @@ def connected_components(edges: DataFrame) -> DataFrame:
     Uses randomised contraction (Boegeholz, Brand and Todor, 2020): every node merges into the neighbour
     with the lowest hash, until no edge is left. The graph shrinks by a constant factor each time, so even
     one long chain takes a logarithmic number of passes.
+
+    Each hash function serves two passes. After the first, the hub of a star bears the lowest hash of all
+    its nodes, so in the second every leaf merges into it, however many there are.
     """
     merges = []
     edges = materialize(edges.where("source <> target"))
     while not edges.isEmpty():
-        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges))))
+        merges.append(materialize(_lowest_neighbours(edges, seed=len(merges) // 2)))
         renamed = _rename_nodes(edges, ["source", "target"], merges[-1])
         ordered = renamed.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
         edges = materialize(ordered.where("source <> target").distinct())

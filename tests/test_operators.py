@@ -5,6 +5,7 @@ import random
 from collections import defaultdict
 from decimal import Decimal
 from fractions import Fraction
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -132,6 +133,15 @@ def test_components_of_a_long_chain_a_star_and_a_ring(spark):
     assert sorted(members.values()) == [["chain"] * 201, ["ring"] * 5, ["star"] * 101]
 
 
+def test_stars_of_any_size_contract_in_two_passes(spark, monkeypatch):
+    contract = Mock(wraps=graph._lowest_neighbours)
+    monkeypatch.setattr(graph, "_lowest_neighbours", contract)
+    labels = graph.connected_components(spark.range(20_000).selectExpr("id % 10 AS source", "id AS target"))
+    assert_rows(labels.groupBy("component", F.col("node") % 10).count().select("count"), [(2000,)] * 10)
+    assert labels.select("component").distinct().count() == 10
+    assert contract.call_count == 2
+
+
 @pytest.mark.parametrize("iterations", [1, 7])
 def test_page_rank_equals_plain_iteration(spark, chance, iterations):
     weights = {(f"n{chance.randrange(15)}", f"n{chance.randrange(5, 30)}"): chance.randrange(1, 9) for _ in range(70)}
