@@ -57,6 +57,12 @@ def build_warehouse(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: d
     return _key_tests(warehouse, views, marts)
 
 
+def rebuild_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date | None) -> None:
+    """Replace both marts once both are written, without testing any key."""
+    for mart in _stage_marts(warehouse, _publish_views(raw), as_of):
+        warehouse.publish(mart)
+
+
 def publish_if_sound(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date | None) -> None:
     """Build both marts, but leave the previous ones in place unless all twelve key tests pass."""
     views = _publish_views(raw)

@@ -8,11 +8,13 @@ from almoner.functions.clock import REPORTING_DATE
 from almoner.operators.quality import broken_keys, check_foreign_key
 from almoner.operators.reshape import stack_tagged
 from almoner.plans.crm import build, campaign_mart, gifts, value_checks
+from almoner.plans.crm.catalog import register_crm_folder
 from almoner.plans.crm.csv_load import load_crm_exports
 from almoner.plans.crm.donor_mart import contact_mart, contact_opportunities, sort_contacts
+from almoner.plans.crm.reconciliation import reconcile_schema
 from almoner.plans.crm.staging import StagedCrm
 from almoner.sources.schemas import CRM_TABLES
-from almoner.sources.tables import source_scan
+from almoner.sources.tables import CATALOG_PREFIX, source_scan
 from almoner.sources.warehouse import Warehouse
 
 # Gifts and memberships both carry these columns, each pointing at the id of another table.
@@ -54,6 +56,19 @@ def campaign_performance_mart(
     return campaign_mart.sort_campaigns(warehouse.replace(build.CAMPAIGN_MART, mart))
 
 
+def catalog_mart_reconciliation(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORTING_DATE
+) -> DataFrame:
+    """Rebuild both marts from a catalog schema, and account for the gifts that they miss or count repeatedly.
+
+    The schema holds ``contact``, ``opportunity``, ``campaign`` and ``campaign_member``. Given a folder instead of
+    ``catalog:SCHEMA``, the job first registers that folder's tables under those names.
+    """
+    in_catalog = data_dir.startswith(CATALOG_PREFIX)
+    schema = data_dir.removeprefix(CATALOG_PREFIX) if in_catalog else register_crm_folder(spark, data_dir)
+    return reconcile_schema(warehouse or Warehouse.scratch(spark), schema, as_of)
+
+
 def crm_export_load(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, multi_line: bool = True
 ) -> DataFrame:

@@ -30,13 +30,20 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
 
 def source_scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table by name from a folder or a catalog, with its declared schema if it has one."""
-    declared = RAW_SCHEMAS.get(table)
     if name := catalog_name(data_dir, table):
-        rows = spark.table(name)
-        return rows.select(*(schema := StructType.fromDDL(declared)).names).to(schema) if declared else rows
+        return as_declared(spark.table(name), table)
+    declared = RAW_SCHEMAS.get(table)
     return (spark.read.schema(declared) if declared else spark.read).parquet(table_path(spark, data_dir, table))
 
 
+def as_declared(rows: DataFrame, table: str) -> DataFrame:
+    """Rows from a catalog with the declared columns and types of a raw table, if it has any."""
+    if table not in RAW_SCHEMAS:
+        return rows
+    schema = StructType.fromDDL(RAW_SCHEMAS[table])
+    return rows.select(*schema.names).to(schema)
+
+
 def materialize_view(frame: DataFrame, name: str) -> DataFrame:
     """Publish a model as a session view, and return it as later models will read it: by name."""
     frame.createOrReplaceTempView(name)
