@@ -8,6 +8,7 @@ from almoner.functions.text import quoted
 from almoner.operators.reshape import stack_tagged, union_all
 from almoner.plans.skills import sheets
 from almoner.session import concurrently
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import Warehouse
 
@@ -34,6 +35,23 @@ def refresh(warehouse: Warehouse, proficiency: DataFrame, interest: DataFrame) -
     )
 
 
+def charts(proficiency: DataFrame, interest: DataFrame, person: str | None, skill: str | None) -> DataFrame:
+    """The ``value`` of each skill and person in all seven charts. Those of supply and demand name no person.
+
+    Like the dashboard's selectors, ``person`` narrows the profile and ``skill`` the four rosters. The cells are
+    read once and counted by level, and every chart is drawn from those counts.
+    """
+    one_holder = ("skill", "person")
+    levels = materialize(sheets.held_skills(proficiency).groupBy(*one_holder, "proficiency").count())
+    profile = filter_person(levels, person).groupBy(*one_holder).agg(F.max("proficiency").cast("bigint").alias("value"))
+    teach = teaching_capacity(levels.selectExpr("skill", "proficiency * count AS proficiency"))
+    reached = sheets.expand_levels(_on_scale(filter_skill_level(levels, skill, None)))
+    chart = sheets.level_label(F.col("proficiency")).alias("chart")
+    rosters = reached.groupBy(chart, *one_holder).agg(F.sum("count").alias("value"))
+    others = {"profile": profile, "teach": teach, "learn": learning_demand(interest)}
+    return union_all(rosters, stack_tagged(others, "chart"))
+
+
 def teaching_capacity(cells: DataFrame) -> DataFrame:
     """The levels held in each skill. That is the sum of its proficiencies, not a head count."""
     return sheets.held_skills(cells).groupBy("skill").agg(F.sum("proficiency").alias("value"))
@@ -71,8 +89,7 @@ def unit_weight(frame: DataFrame) -> DataFrame:
 def skill_roster(cells: DataFrame, skill: str | None = None, level: int | None = None) -> DataFrame:
     """One row for each cell and each of the four levels that it reaches."""
     named = sheets.held_skills(cells).where("skill IS NOT NULL")
-    on_scale = named.withColumn("proficiency", F.least("proficiency", F.lit(sheets.TOP_LEVEL)))
-    chosen = filter_skill_level(sheets.expand_levels(on_scale), skill, level)
+    chosen = filter_skill_level(sheets.expand_levels(_on_scale(named)), skill, level)
     reached = F.col("proficiency")
     label = sheets.level_label(reached)
     return unit_weight(chosen.select("skill", reached.alias("level"), label.alias("level_label"), "person"))
@@ -110,3 +127,8 @@ def list_skills(sheet: DataFrame) -> DataFrame:
 def choice_lists(sheet: DataFrame) -> DataFrame:
     """The entries of the dashboard's two selectors."""
     return stack_tagged({"person": list_people(sheet), "skill": list_skills(sheet)}, "kind")
+
+
+def _on_scale(held: DataFrame) -> DataFrame:
+    """Count a level above the top of the scale as the top."""
+    return held.withColumn("proficiency", F.least("proficiency", F.lit(sheets.TOP_LEVEL)))

@@ -28,6 +28,30 @@ def wide_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return sheets.exported_sheet_cells(source_scan(spark, data_dir, "landed_files"))
 
 
+def sheet_export_charts(
+    spark: SparkSession,
+    data_dir: str,
+    person: str | None = None,
+    skill: str | None = None,
+    proficiency_csv: str | None = None,
+    interest_csv: str | None = None,
+) -> DataFrame:
+    """Go from the teams' exported sheets to the data of all seven dashboard charts.
+
+    A person narrows the profile, and a skill the four rosters. CSV files may be named in place of the landed sheets
+    and of the interest table. A malformed landed sheet is skipped; a malformed named file fails the job.
+    """
+    if proficiency_csv:
+        proficiency = sheets.read_sheet_cells(spark, proficiency_csv, "proficiency")
+    else:
+        proficiency = wide_sheet_scan(spark, data_dir)
+    if interest_csv:
+        interest = sheets.read_sheet_cells(spark, interest_csv, "flag")
+    else:
+        interest = SkillSheets(spark, data_dir).interest
+    return dashboard.charts(proficiency, interest, person, skill)
+
+
 def person_skill_profiles(spark: SparkSession, data_dir: str, person: str | None = None) -> DataFrame:
     """Give everyone's skills, or one person's, with a row for each level reached."""
     sheet = SkillSheets(spark, data_dir).proficiency_sheet

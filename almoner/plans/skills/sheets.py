@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from almoner.functions.csv_text import field_value
 from almoner.functions.text import quoted
 from almoner.operators.reshape import unpivot_matrix
-from almoner.sources.csv_files import csv_scan_strings
+from almoner.sources.csv_files import csv_scan_records, csv_scan_strings
 from almoner.sources.files import FileSystem
 from almoner.sources.landing import file_regex_select, numbered_records, parse_files
 from almoner.sources.tables import catalog_name, source_scan
@@ -93,22 +93,29 @@ def read_sheet(spark: SparkSession, path: str) -> DataFrame:
     return texts.select(F.col(quoted(skill)).alias("skill"), *cells)
 
 
+def read_sheet_cells(spark: SparkSession, path: str, value_column: str) -> DataFrame:
+    """The cells of CSV exports, each under its person's name as written, even if that repeats in a header."""
+    return _record_cells(csv_scan_records(spark, path), value_column).drop("column_no")
+
+
 def exported_sheet_cells(files: DataFrame) -> DataFrame:
     """The cells of the well-formed sheets among landed files, each sheet with its own people."""
     parsed = parse_files(file_regex_select(files, SHEET_FILE_NAME))
-    cells = numbered_records(parsed, "file_id", "header").select(
-        "file_id",
-        "record_no",
+    return _record_cells(numbered_records(parsed, "file_id", "header"), "proficiency", "file_id", "record_no")
+
+
+def _record_cells(records: DataFrame, value_column: str, *kept: str) -> DataFrame:
+    cells = records.select(
+        *kept,
         field_value(F.col("fields")[0]).alias("skill"),
         F.posexplode(F.arrays_zip("header", "fields")).alias("position", "cell"),
     )
     return cells.where("position > 0").select(
-        "file_id",
-        "record_no",
+        *kept,
         (F.col("position") + 1).alias("column_no"),
         "skill",
         F.col("cell.header").alias("person"),
-        _whole_number(F.col("cell.fields")).alias("proficiency"),
+        _whole_number(F.col("cell.fields")).alias(value_column),
     )
 
 

@@ -81,6 +81,12 @@ def csv_scan_strings(spark: SparkSession, paths: Paths, multi_line: bool = True)
     return _bound_records(parts, columns, StructType([StructField(name, StringType()) for name in names]))
 
 
+def csv_scan_records(spark: SparkSession, paths: Paths) -> DataFrame:
+    """Each record's still quoted ``fields`` beside its file's ``header``. Malformed records fail the read."""
+    parts = _file_parts(spark, paths, multi_line=True)
+    return _checked_records(parts.withColumn("width", F.size("header"))).select("header", "fields")
+
+
 def crm_csv_scan(spark: SparkSession, paths: Paths, table: str, multi_line: bool = True) -> DataFrame:
     """Read an export of a CRM table with that table's types."""
     return csv_reject_bad_lines(spark, paths, StructType.fromDDL(RAW_SCHEMAS[table]), multi_line)
@@ -140,13 +146,18 @@ def _as_records(texts: DataFrame) -> DataFrame:
 def _bound_records(parts: DataFrame, columns: Sequence[tuple[str, int]], schema: StructType) -> DataFrame:
     """One row per record, with the field under each header name's n-th occurrence as a column of the schema."""
     located = parts.select("path", F.size("header").alias("width"), header_positions(columns).alias("at"), "records")
-    records = located.withColumn("record", F.explode("records"))
+    values = (field_value(F.get("fields", F.col("at")[number])) for number in range(len(columns)))
+    typed = (_typed(value, field).alias(field.name) for value, field in zip(values, schema))
+    return _checked_records(located).select(*typed)
+
+
+def _checked_records(parts: DataFrame) -> DataFrame:
+    """One row per record with its ``fields``, which must be as many as the ``width`` of its file."""
+    records = parts.withColumn("record", F.explode("records"))
     fields = record_fields(F.col("record"))
     is_whole = F.array_size("fields") == F.col("width")
     problem = F.lit("a quote stays open or the field count is wrong in "), F.left("record", F.lit(200))
-    records = computed_once(computed_once(records, "fields", fields), "fields", _checked("fields", is_whole, *problem))
-    values = (field_value(F.get("fields", F.col("at")[number])) for number in range(len(columns)))
-    return records.select(*(_typed(value, field).alias(field.name) for value, field in zip(values, schema)))
+    return computed_once(computed_once(records, "fields", fields), "fields", _checked("fields", is_whole, *problem))
 
 
 def _typed(text: Column, field: StructField) -> Column:
