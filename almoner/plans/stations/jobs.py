@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.plans.stations import feeds, forecast, importing, usage
+from almoner.plans.stations import alternatives, feeds, forecast, importing, usage
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
@@ -41,6 +41,12 @@ def station_daily_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     return usage.daily_flow(feeds.readings(_feed(spark, data_dir)))
 
 
+def station_nearest_bikes(spark: SparkSession, data_dir: str, metres: int = alternatives.WALKING_METRES) -> DataFrame:
+    """For every hour that a station ends empty, find the nearest one within walking distance that has a bike."""
+    feed = _feed(spark, data_dir)
+    return alternatives.nearest_bikes(feeds.status_reports(feed), feeds.elements(feed, feeds.INFORMATION), metres)
+
+
 def station_availability_forecast(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, since: date = FORECAST_DAY
 ) -> DataFrame:
