@@ -1,13 +1,29 @@
 """Exact positions in a global order, found without sorting all rows in one task."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.sources.scratch import materialize
+from almoner.sources.tables import literal_array
+
 # Values are ranked within bands of this width, which hold at most 100,000 different amounts of money.
 BAND_WIDTH = 1000
 
+# ``monotonically_increasing_id`` counts a partition's rows in this many low bits, below the partition's number.
+ROW_BITS = 33
+
+
+def with_position(frame: DataFrame, name: str, *order: Column | str) -> DataFrame:
+    """Number the rows from 1 in the given order. They are sorted in ranges, of which only the sizes are collected."""
+    ranges = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    part = F.shiftright(name, ROW_BITS).cast("int")
+    sizes = dict(ranges.groupBy(part).count().collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=1)
+    return ranges.withColumn(name, literal_array(starts, "bigint")[part] + F.col(name) % (1 << ROW_BITS))
+
 
 def with_quantile_scores(frame: DataFrame, measures: Mapping[str, Column], levels: int) -> DataFrame:
     """Add a score from 1 to ``levels`` for each named measure, which is a count or an amount of money.

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from almoner.functions.clock import day
 from almoner.plans.nonprofits import delivery, funding, refresh
 from almoner.plans.nonprofits.documents import FILINGS, GRANTS, SOURCES, golden_json
+from almoner.plans.nonprofits.leads import recommend_funders
 from almoner.sources.tables import literal_table, source_scan
 from almoner.sources.warehouse import Warehouse
 
@@ -18,6 +19,9 @@ logger = logging.getLogger(__name__)
 DATE_COLUMNS = {FILINGS: "filed_on", GRANTS: "awarded_on"}
 REFRESH_START = date(2024, 7, 1)
 
+# Recommendations are learned from the grants before this day, for runs that name no other.
+LEADS_DAY = date(2024, 1, 1)
+
 
 def source_refresh_report(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Validate the filings and grants, and decide whether the golden documents may be rebuilt."""
@@ -82,5 +86,12 @@ def similar_funders(spark: SparkSession, data_dir: str) -> DataFrame:
     return funding.similar_portfolios(source_scan(spark, data_dir, GRANTS))
 
 
+def funder_recommendations(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, before: date = LEADS_DAY, leads: int = 10
+) -> DataFrame:
+    """Learn from past grants which new funders each organisation should approach."""
+    return recommend_funders(warehouse or Warehouse.scratch(spark), source_scan(spark, data_dir, GRANTS), before, leads)
+
+
 def _sources(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
     return {name: source_scan(spark, data_dir, name) for name in SOURCES}
