@@ -97,12 +97,15 @@ NO_HOT_KEYS = HotKeys(columns=(), hashes=(), parts=1)
 
 
 def find_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """``sample_hot_keys``, unless the table is too small for any key to overload a task."""
+    return NO_HOT_KEYS if is_small(frame) else sample_hot_keys(frame, columns)
+
+
+def sample_hot_keys(frame: DataFrame, columns: Sequence[str]) -> HotKeys:
     """Find the keys that would each fill over half a shuffle partition. Null is a key like any other.
 
     They are estimated from a sample, which decides only how work is divided and never what it returns.
     """
-    if is_small(frame):
-        return NO_HOT_KEYS
     fraction = min(1.0, max(MIN_SAMPLE_FRACTION, SAMPLE_BYTES / max(input_bytes(frame), 1)))
     sample = frame.select(*columns).sample(fraction, seed=0).selectExpr(f"{_key_hash(columns)} AS key")
     counts = dict(sample.rollup("key").count().orderBy(F.desc("count")).limit(MAX_HOT_KEYS + 1).collect())
