@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from almoner.llm.identity import IDENTITY, NULL_ID, identified_rows, identified_texts, join_by_identity
 from almoner.llm.order_minhash import TOLERANCE, OrderMinHash
 from almoner.llm.tasks import batch_udf, short_lived_shuffles, with_fields
+from almoner.operators.bloom import split_by_keys
 from almoner.operators.graph import connected_components
 from almoner.operators.reshape import computed_once, union_all
 from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
@@ -81,8 +82,7 @@ def _components(texts: DataFrame, nodes: DataFrame, measure: OrderMinHash) -> Da
     entries = nodes.select("node", F.explode("signatures").alias("bucket"))
     buckets = entries.groupBy("bucket").agg(F.min("node").alias("pivot"), F.count("*").alias("members"))
     members = materialize(salted_join(entries, buckets.where("members > 1"), ["bucket"]))
-    wanted = nodes.select("node", *IDENTITY).join(members.select("node"), "node", "semi")
-    candidates = materialize(join_by_identity(texts, wanted).dropDuplicates(IDENTITY).select("node", "text"))
+    candidates = _texts_of(nodes.join(members.select("node"), "node", "semi"), texts)
 
     links = _verified(members.selectExpr("pivot AS source", "node AS target"), candidates, measure)
     followers = members.where("members > 2 AND node <> pivot")
@@ -102,6 +102,13 @@ def _components(texts: DataFrame, nodes: DataFrame, measure: OrderMinHash) -> Da
     return union_all(merged, merges.join(components, "node", "anti"))
 
 
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    """The ``text`` of each ``node``. Hardly any other text is shuffled."""
+    wanted = materialize(nodes.select("node", *IDENTITY))
+    likely, _ = split_by_keys(texts, wanted, "id")
+    return materialize(join_by_identity(likely, wanted).dropDuplicates(IDENTITY).select("node", "text"))
+
+
 def _verified(pairs: DataFrame, candidates: DataFrame, measure: OrderMinHash) -> DataFrame:
     """The distinct pairs of different nodes that are similar."""
     aligned = _aligned(pairs.where("source <> target"), candidates, batch_udf(measure.are_similar, "boolean"))
