@@ -141,12 +141,17 @@ def _cells(texts: DataFrame, measure: OrderMinHash) -> DataFrame:
     size, rest = F.col("size"), F.col("rest")
     shortest = F.ceil(size * (measure.threshold - TOLERANCE))
     longest = F.least(size, F.floor(rest / measure.matched_share) - size)
-    classes = F.explode(F.sequence(_length_class(shortest), _length_class(longest))).alias("length_class")
-    entries = materialize(ranked.where(shortest <= longest).select("node", "size", "rest", "shingle", classes))
-    entries = entries.withColumn("is_home", (longest == size) & (F.col("length_class") == _length_class(size)))
-
-    pivots = entries.where("is_home").groupBy(*CELL).agg(_most_typical("pivot"), F.min("size").alias("least_size"))
-    placed = salted_join(entries, pivots, CELL).where(rest >= measure.matched_share * (size + F.col("least_size")))
+    entries = materialize(ranked.where(shortest <= longest).select("node", "size", "rest", "shingle"))
+
+    # A shingle has one cell for each class of lengths, so at most a few hundred, of which an entry picks its own.
+    homes = entries.where(longest == size).withColumn("length_class", _length_class(size))
+    pivots = homes.groupBy(*CELL).agg(_most_typical("pivot"), F.min("size").alias("least_size"))
+    placed = (
+        salted_join(entries, pivots, ["shingle"])
+        .where(F.col("length_class").between(_length_class(shortest), _length_class(longest)))
+        .where(rest >= measure.matched_share * (size + F.col("least_size")))
+        .withColumn("is_home", (longest == size) & (F.col("length_class") == _length_class(size)))
+    )
     return materialize(placed.drop("least_size"))
 
 
