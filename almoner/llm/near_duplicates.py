@@ -23,7 +23,7 @@ from almoner.llm.tasks import batch_udf, short_lived_shuffles, with_fields
 from almoner.operators.bloom import split_by_keys
 from almoner.operators.graph import connected_components
 from almoner.operators.reshape import computed_once, union_all
-from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
+from almoner.operators.skew import HotKeys, find_hot_keys, salted_join, sample_hot_keys
 from almoner.sources.scratch import materialize, materialize_result
 
 SKETCH = "struct<content: binary, signatures: array<bigint>>"
@@ -86,8 +86,9 @@ def _components(texts: DataFrame, nodes: DataFrame, measure: OrderMinHash) -> Da
 
     links = _verified(members.selectExpr("pivot AS source", "node AS target"), candidates, measure)
     followers = members.where("members > 2 AND node <> pivot")
-    unmatched = followers.join(links.toDF("pivot", "node"), ["pivot", "node"], "anti")
-    unsettled = salted_join(members, unmatched.select("bucket").distinct(), ["bucket"], "semi").select("node")
+    unmatched = followers.join(links.toDF("pivot", "node"), ["pivot", "node"], "anti").select("bucket").distinct()
+    # Tables of buckets and cells take so few bytes a row that even a small one can hold a flood of near copies.
+    unsettled = salted_join(members, unmatched, ["bucket"], "semi", sample_hot_keys(members, ["bucket"])).select("node")
     cells = _cells(candidates.join(unsettled, "node", "semi"), measure)
     cell_links = _verified(cells.selectExpr("pivot AS source", "node AS target"), candidates, measure)
     components = materialize(connected_components(union_all(links, cell_links)))
@@ -147,7 +148,7 @@ def _cells(texts: DataFrame, measure: OrderMinHash) -> DataFrame:
     homes = entries.where(longest == size).withColumn("length_class", _length_class(size))
     pivots = homes.groupBy(*CELL).agg(_most_typical("pivot"), F.min("size").alias("least_size"))
     placed = (
-        salted_join(entries, pivots, ["shingle"])
+        salted_join(entries, pivots, ["shingle"], hot=sample_hot_keys(entries, ["shingle"]))
         .where(F.col("length_class").between(_length_class(shortest), _length_class(longest)))
         .where(rest >= measure.matched_share * (size + F.col("least_size")))
         .withColumn("is_home", (longest == size) & (F.col("length_class") == _length_class(size)))
@@ -158,7 +159,7 @@ def _cells(texts: DataFrame, measure: OrderMinHash) -> DataFrame:
 def _open_pairs(cells: DataFrame, components: DataFrame, candidates: DataFrame, measure: OrderMinHash) -> DataFrame:
     """Pair the strays, nodes outside their pivot's component, with the cell's members that could still add a link."""
     members = materialize(_with_component(cells, components))
-    hot = find_hot_keys(members, CELL)
+    hot = sample_hot_keys(members, CELL)
     of_pivot = members.where("node = pivot").select(*CELL, F.col("component").alias("pivot_component"))
     strays = salted_join(members, of_pivot, CELL, hot=hot).where("component <> pivot_component")
     strays = materialize(strays.select(*CELL, F.struct("node", "size", "rest", "is_home", "component").alias("stray")))
