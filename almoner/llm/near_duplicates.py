@@ -50,12 +50,16 @@ def near_duplicate_classes(documents: DataFrame, measure: OrderMinHash = OrderMi
 def drop_near_duplicates(documents: DataFrame, measure: OrderMinHash = OrderMinHash()) -> DataFrame:
     """Exactly one row, unchanged, of each of the ``near_duplicate_classes``: that with the smallest ``doc_id``.
 
-    Ties go to the lower hash of the text, then of the whole row.
+    Ties go to the lower hash of the text, then of the whole row. Hardly any row is shuffled but the copies.
     """
-    keepers = _keepers(documents, measure).select("keeper.*").distinct()
-    rows = join_by_identity(identified_rows(documents), keepers, "semi")
+    stays = F.bool_and(F.struct(*IDENTITY) == F.col("keeper")).alias("stays")
+    verdicts = _keepers(documents, measure).groupBy(*IDENTITY).agg(stays, F.count("*").alias("repeats"))
+    copies = materialize(verdicts.where("repeats > 1 OR NOT stays"))
+    suspects, originals = split_by_keys(identified_rows(documents), copies, "id")
+    staying = join_by_identity(suspects, copies.where("NOT stays"), "anti")
     copy = F.row_number().over(Window.partitionBy(*IDENTITY).orderBy(F.xxhash64(F.col("row").cast("string"))))
-    return rows.withColumn("copy", copy).where("copy = 1").select("row.*")
+    firsts = staying.withColumn("copy", copy).where("copy = 1")
+    return originals.select("row.*").union(firsts.select("row.*"))
 
 
 def _keepers(documents: DataFrame, measure: OrderMinHash) -> DataFrame:
