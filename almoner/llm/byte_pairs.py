@@ -33,7 +33,7 @@ CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 # A worker remembers the tables of this many short pieces, about 80 MB, and extends them for longer ones.
 REMEMBERED_PIECES = 400_000
 REMEMBERED_BYTES = 40
-REMEMBERED_PAIRS = 1 << 18
+REMEMBERED_PAIRS = 1 << 16
 
 _LETTER, _NUMBER, _WHITE_SPACE = 1, 2, 3
 _ID_BYTES = array("i").itemsize

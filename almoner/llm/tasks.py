@@ -63,7 +63,11 @@ def batch_udf(
 
     def by_slices(*columns: pa.Array) -> pa.Array:
         parts = _row_slices(columns[0], slice_size)
-        return pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
+        result = pa.concat_arrays([function(*(column[rows] for column in columns)) for rows in parts])
+        # A worker outlives its task, and the allocators would keep all that its largest batch ever needed.
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+        return result
 
     return F.arrow_udf(by_slices, return_type)
 

@@ -17,7 +17,7 @@ DEFAULT_RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 MAX_RANK_FILE_BYTES = 64 << 20
 
 # Longer slices repeat more of their pieces, each of which is looked up once.
-ENCODING_SLICE_BYTES = 2 << 20
+ENCODING_SLICE_BYTES = 1 << 20
 
 
 class Tokenizer:
