@@ -7,10 +7,11 @@ tokens and the transition between two of them score 0, and a stretch begins and
 
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 
-from almoner.llm.pii.segments import FEATURE_BITS, MAX_ENTITY_TOKENS, Lattice
+from almoner.llm.pii.segments import FEATURE_BITS, MAX_ENTITY_TOKENS, Lattice, picked
 
 TOKENS_PER_BLOCK = 2048
 
@@ -91,14 +92,23 @@ class SemiMarkovCrf:
         return rows, np.transpose(sums), steps
 
     def _viable_segments(self, lattice: Lattice) -> Iterator[tuple[int, int, int, float]]:
-        """Leave out each labelled segment that loses, between any neighbours, to calling its tokens outside."""
+        """Leave out each labelled segment that loses, between any neighbours, to calling its tokens outside.
+
+        Most lose even with each feature's best weight for any kind, which saves scoring them kind by kind.
+        """
         entering = (self.transitions - self.transitions[:, :1]).max(axis=0)
         leaving = (self.transitions - self.transitions[:1]).max(axis=1)
+        gains, best_weights = (entering + leaving)[1:], reduce(np.maximum, self.weights.T)
         for start in range(0, len(lattice.position), TOKENS_PER_BLOCK):
-            first, last = lattice.segments(start, start + TOKENS_PER_BLOCK)
-            scores = self.scores(lattice.features(first, last))
-            at, kind = np.nonzero(scores + (entering + leaving)[1:] > 0)
-            yield from zip(first[at].tolist(), last[at].tolist(), (kind + 1).tolist(), scores[at, kind].tolist())
+            grids = lattice.feature_grids(start, min(start + TOKENS_PER_BLOCK, len(lattice.position)))
+            ceilings = sum(best_weights.take(grid) for grid in grids)
+            further, first = np.divmod(np.flatnonzero(ceilings > -gains.max()), ceilings.shape[1])
+            is_segment = lattice.position.take(start + first + further, mode="clip") > further
+            first, last = first[is_segment], (first + further)[is_segment]
+            scores = self.scores(picked(grids, first, last))
+            at, kind = np.nonzero(scores + gains > 0)
+            found = start + first[at], start + last[at], kind + 1, scores[at, kind]
+            yield from zip(*(column.tolist() for column in found))
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -3,15 +3,13 @@
 from collections.abc import Iterator
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.pii.crf import SemiMarkovCrf
 from almoner.llm.pii.patterns import Span, pattern_spans
-from almoner.llm.pii.segments import CUE, Lattice, cued_stretches
+from almoner.llm.pii.segments import Lattice
 from almoner.llm.tasks import batch_udf, whole_text
 
 SPANS = "array<struct<kind: string, start: int, end: int, is_learned: boolean>>"
@@ -58,21 +56,19 @@ def redact_personal_data(documents: DataFrame, model: SemiMarkovCrf) -> DataFram
 
 
 def _findings(texts: pa.Array, model: SemiMarkovCrf) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
-    """The row, text, pattern spans and learned spans of each text with a cue. Every pattern's match holds one."""
-    rows = np.flatnonzero(pc.match_substring_regex(texts, CUE))
-    cued = texts.take(rows).to_pylist()
-    fixed, learned = list(map(pattern_spans, cued)), [[] for _ in cued]
+    """The row, text, pattern spans and learned spans of each text."""
+    strings = texts.to_pylist()
+    fixed, learned = list(map(pattern_spans, strings)), [[] for _ in strings]
     stretches = [
-        (found, stretch)
-        for text, spans, found in zip(cued, fixed, learned)
+        (found, (text, start, end))
+        for text, spans, found in zip(strings, fixed, learned)
         for start, end, _ in _gaps(spans, len(text))
-        for stretch in cued_stretches(text, start, end)
     ]
     lattice = Lattice(map(itemgetter(1), stretches))
     for first, last, label in sorted(model.decode(lattice), key=itemgetter(2)):
         found, _ = stretches[lattice.stretch[first]]
         found.append((model.kinds[label - 1], int(lattice.starts[first]), int(lattice.ends[last])))
-    return zip(rows.tolist(), cued, fixed, learned)
+    return zip(range(len(strings)), strings, fixed, learned)
 
 
 def _gaps(spans: list[Span], length: int) -> Iterator[tuple[int, int, str]]:

@@ -1,13 +1,14 @@
 """The candidate segments of a text, and the features that describe each one as a whole."""
 
 from collections.abc import Iterable, Sequence
-from functools import lru_cache
+from functools import cache, lru_cache
+from struct import Struct
 
 import numpy as np
-import regex
+from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
-from almoner.llm.arrays import GOLDEN_GAMMA, MIX_FIRST, mix, offsets_of, ranges
+from almoner.llm.arrays import GOLDEN_GAMMA, MIX_FIRST, binary_array, character_table, mix, offsets_of, ranges
 from almoner.llm.pii.patterns import LUHN_DOUBLED, digits_of
 
 Stretch = tuple[str, int, int]
@@ -21,18 +22,9 @@ TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Monsieur", "M
 SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "key")
 STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard", "Way", "Place", "Court")
 
-# Every entity holds or closely follows one of these cues, so the text that is far from all of them is outside.
-CUE = (
-    r"[0-9]+|@|[A-Z]{20}|(?i:[\[({] ?at ?[\])}]| dot |name(?: is|:))"
-    rf"|(?:{'|'.join(TITLES)})\.? |(?i:{'|'.join(SECRET_NAMES)})(?: is |[\"' ]{{0,2}}[=:])"
-)
-CUE_MARGIN = 48
-
-_WORD_CHARACTER = r"[\p{L}\p{M}\p{N}]"
-_CUE = regex.compile(CUE)
-_TOKEN = regex.compile(rf"{_WORD_CHARACTER}+|\S")
-_WORD_HEAD = regex.compile(rf"(?r){_WORD_CHARACTER}*")
-_WORD_TAIL = regex.compile(rf"{_WORD_CHARACTER}*")
+# Most entities hold a cue, such as a digit or a title, or follow one within this many tokens. The model weighs that
+# like any other feature.
+CUE_TOKENS = 3
 
 # Words whose role says more than their spelling.
 _ROLES = {
@@ -43,107 +35,162 @@ _ROLES = {
     "dot": "<dot>",
 }
 _MARKS = ("@", "<at>", "<dot>", ":", "<street>")
+_CUE_WORDS = frozenset((*map(str.lower, TITLES), *SECRET_NAMES, "@", "at", "dot", "name"))
 
-
-def cued_stretches(text: str, start: int, end: int) -> list[Stretch]:
-    """The parts of a range of the text that lie near a cue, widened to whole tokens."""
-    found: list[Stretch] = []
-    for cue in _CUE.finditer(text, start, end):
-        covered = found[-1][2] if found else start
-        low, high = max(covered, cue.start() - CUE_MARGIN), min(end, cue.end() + CUE_MARGIN)
-        if high > covered:
-            low = _WORD_HEAD.match(text, covered, low).start()
-            if found and low == covered:
-                low = found.pop()[1]
-            found.append((text, low, _WORD_TAIL.match(text, high, end).end()))
-    return found
+_HASH, _TRAITS = Struct("Q"), Struct("9Q")
+_POWERS = np.cumprod(np.full(8, GOLDEN_GAMMA))
+_ZERO = np.zeros(1, np.int64)
 
 
 class Lattice:
     """The tokens of some stretches on one axis, with an empty token before and after each stretch.
 
-    A segment is a run of up to ``MAX_ENTITY_TOKENS`` tokens of one stretch, named by its first and last token.
+    A token is a run of letters, marks and digits, or any other character but white space. A segment is a run of up
+    to ``MAX_ENTITY_TOKENS`` tokens of one stretch, named by its first and last token.
     """
 
     def __init__(self, stretches: Iterable[Stretch]):
-        tokens, places = [_describe("")], [(0, 0)]
-        for text, start, end in stretches:
-            for token in _TOKEN.finditer(text, start, end):
-                tokens.append(_describe(token[0][:256]))
-                places.append(token.span())
-            tokens.append(tokens[0])
-            places.append((-1, -1))
-        self.starts, self.ends = np.array(places).T
-        is_border = self.starts == self.ends
+        stretches = list(stretches)
+        parts = [text[start:end] for text, start, end in stretches]
+        joined, borders = " ".join(["", *parts, ""]), offsets_of([len(part) + 1 for part in parts])
+        starts, ends, self._entry = _tokens(joined, borders)
+        sample = np.zeros(self._entry.max() + 1, np.int64)
+        sample[self._entry] = np.arange(len(starts))
+        places = zip(starts[sample].tolist(), np.minimum(ends[sample], starts[sample] + 256).tolist())
+        described = b"".join([_describe(joined[start:end]) for start, end in places])
+        self._traits = np.frombuffer(described, np.uint64).reshape(len(sample), -1)
+
+        is_border, is_word = starts == ends, (self._traits[:, 3] > 0)[self._entry]
         self.stretch = np.cumsum(is_border) - 1
-        self.position = np.arange(len(tokens)) - np.flatnonzero(is_border)[self.stretch]
-
-        self._word, self._shape, self._class, is_word, marks, digits, *luhn = np.array(tokens, np.uint64).T
-        self._is_joined = np.append(False, (self.starts[1:] == self.ends[:-1]) & ~is_border[:-1])
-        self._word_before = self._word[np.maximum.accumulate(np.arange(len(tokens)) * ((is_word > 0) | is_border))]
-        self._spaces = offsets_of(~self._is_joined)
-        self._words, self._marks, self._digits = map(offsets_of, (is_word, marks, digits))
-        odd_start = self._digits[:-1] % 2 == 1
-        self._luhn = np.array([offsets_of(np.where(odd_start, luhn[1 - side], luhn[side])) for side in (0, 1)])
-
-    def segments(self, start: int = 0, stop: int | None = None) -> tuple[np.ndarray, np.ndarray]:
-        """The first and last tokens of all segments whose last token lies in a range."""
-        counts = np.minimum(self.position[start:stop], MAX_ENTITY_TOKENS)
-        last = np.repeat(np.arange(start, start + len(counts)), counts)
+        self.position = np.arange(len(starts)) - np.flatnonzero(is_border)[self.stretch]
+        self._is_joined = np.append(False, (starts[1:] == ends[:-1]) & ~is_border[:-1] & ~is_border[1:])
+        self._latest_word = self._entry[np.maximum.accumulate(np.arange(len(starts)) * (is_word | is_border))]
+        shift = (np.array([*(start for _, start, _ in stretches), 0]) - borders - 1)[self.stretch]
+        self.starts, self.ends = starts + shift, ends + shift
+
+    def segments(self) -> tuple[np.ndarray, np.ndarray]:
+        """The first and last tokens of all segments."""
+        counts = np.minimum(self.position, MAX_ENTITY_TOKENS)
+        last = np.repeat(np.arange(len(counts)), counts)
         return last - ranges(0, counts), last
 
     def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The hashed features of ``segments``, one row per template and one column per segment."""
-        before, after, tokens = first - 1, last + 1, last - first + 1
-        spaces, words, marks, digits = (
-            sums[after] - sums[first] for sums in (self._spaces, self._words, self._marks, self._digits)
-        )
-        doubled = self._digits[after] % 2
-        luhn_sum = self._luhn[doubled, after] - self._luhn[doubled, first]
+        return picked(self.feature_grids(0, len(self.position)), first, last)
+
+    def feature_grids(self, start: int, stop: int) -> list[np.ndarray]:
+        """For each template, the hashed features of the runs that begin in a range, by length less one and first token.
+
+        A grid lacks the axes along which it does not vary. Runs that touch an empty token are not segments.
+        """
+        lead = max(CUE_TOKENS, 2)
+        around = np.arange(start - lead, stop + MAX_ENTITY_TOKENS + 1).clip(0, len(self.position) - 1)
+        word, shape, kind, is_word, is_cue, mark, digit_count, *luhn = self._traits[self._entry[around]].T.copy()
+        is_joined, latest_word = self._is_joined[around], self._traits[self._latest_word[around], 0]
+
+        def first(values: np.ndarray, step: int = 0) -> np.ndarray:
+            return values[lead + step :][: stop - start]
+
+        def last(values: np.ndarray, step: int = 0) -> np.ndarray:
+            return sliding_window_view(values[lead + step :], stop - start)[:MAX_ENTITY_TOKENS]
+
+        def total(values: np.ndarray) -> np.ndarray:
+            sums = offsets_of(values)
+            return last(sums, 1) - first(sums) if sums[-1] else _ZERO
+
+        def spelled(symbols: np.ndarray) -> np.ndarray:
+            """Hash a symbol for each token of a run, with the spacing. Each run extends a shorter one leftwards."""
+            rows, joins = [symbols], is_joined.astype(np.uint64)
+            for length in range(1, MAX_ENTITY_TOKENS):
+                rows.append(symbols[:-length] + mix(rows[-1][1:] + joins[1 : len(rows[-1])]))
+            return np.array([first(row) for row in rows])
+
+        spaces, words, marks, digits, cues = map(total, (~is_joined, is_word, mark, digit_count, is_cue))
         # 0 without as many digits as a card has, 1 with a wrong check digit, 2 with the right one.
-        check = ((digits >= 13) & (digits <= 19)) * (1 + (luhn_sum % 10 == 0))
-        size = np.log2(self.ends[last] - self.starts[first]).astype(np.int64)
-        shapes, classes = self._spelled(self._shape, first, tokens), self._spelled(self._class, first, tokens)
-        joined_left, joined_right = self._is_joined[first], self._is_joined[after]
-        templates = (
-            (np.zeros_like(first),),
-            (shapes, check),
-            (classes, check),
-            (classes, joined_left, joined_right, check),
-            (tokens, spaces, words, check),
-            (np.minimum(digits, 40), words > 0, check),
-            (size, spaces > 0, np.minimum(digits, 3)),
-            (marks, spaces > 0),
-            (self._shape[first], joined_left, self._class[before], check),
-            (self._shape[last], joined_right, self._class[after], self._is_joined.take(after + 1, mode="clip")),
-            (self._class[first], self._class[last], spaces > 0),
-            (self._word[first],),
-            (self._word[last],),
-            (self._word[before], spaces > 0),
-            (self._word_before[before], self._class[before], np.minimum(spaces, 3)),
-            (self._class[before], self._class[np.maximum(before - 1, 0)], classes),
-        )
-        return np.array([_hashed(number, parts) for number, parts in enumerate(templates, 1)])
-
-    def _spelled(self, symbols: np.ndarray, first: np.ndarray, tokens: np.ndarray) -> np.ndarray:
-        """Hash a symbol for each token of a segment, with the spacing. Each extends the segment listed before it."""
-        spelled = symbols[first]
-        for length in range(2, MAX_ENTITY_TOKENS + 1):
-            at = np.flatnonzero(tokens == length)
-            spelled[at] += mix(spelled[at - 1] + self._is_joined[first[at] + 1])
-        return spelled
-
-
-def _hashed(template: int, parts: Sequence[np.ndarray]) -> np.ndarray:
-    combined = np.full(len(parts[0]), template, np.uint64) * MIX_FIRST
-    for part in parts:
-        combined = (combined + part.astype(np.uint64)) * GOLDEN_GAMMA
-    return (combined >> (64 - FEATURE_BITS)).astype(np.int32)
+        check, is_card_sized = _ZERO, (digits >= 13) & (digits <= 19)
+        if is_card_sized.any():
+            is_odd = offsets_of(digit_count) % 2 == 1
+            even, odd = (total(np.where(is_odd[:-1], luhn[1 - side], luhn[side])) for side in (0, 1))
+            check = is_card_sized.astype(np.uint64)
+            check[is_card_sized] += np.where(last(is_odd, 1), odd, even)[is_card_sized] % 10 == 0
+        tokens, has_space = np.arange(1, MAX_ENTITY_TOKENS + 1)[:, None], spaces > 0
+        size = np.frexp(last(self.ends[around].astype(float)) - first(self.starts[around].astype(float)))[1] - 1
+        shapes, classes = spelled(shape), spelled(kind)
+        joined_left, joined_right = first(is_joined), last(is_joined, 1)
+        follows_cue = sum(first(is_cue, -step) for step in range(1, CUE_TOKENS + 1)) > 0
+        return [
+            _hashed(1, _ZERO),
+            _hashed(2, shapes, check),
+            _hashed(3, classes, check),
+            _hashed(4, classes, joined_left, joined_right, check),
+            _hashed(5, tokens, spaces, words, check),
+            _hashed(6, np.minimum(digits, 40), words > 0, check),
+            _hashed(7, size, has_space, np.minimum(digits, 3)),
+            _hashed(8, marks, has_space),
+            _hashed(9, first(shape), joined_left, first(kind, -1), check),
+            last(_hashed(10, shape[:-2], is_joined[1:-1], kind[1:-1], is_joined[2:])),
+            _hashed(11, first(kind), last(kind), has_space),
+            _hashed(12, first(word)),
+            last(_hashed(13, word)),
+            _hashed(14, first(word, -1), has_space),
+            _hashed(15, first(latest_word, -1), first(kind, -1), np.minimum(spaces, 3)),
+            _hashed(16, first(kind, -1), first(kind, -2), classes),
+            _hashed(17, follows_cue, cues > 0),
+            _hashed(18, first(word * is_cue), follows_cue),
+        ]
+
+
+def picked(grids: Sequence[np.ndarray], first: np.ndarray, last: np.ndarray) -> np.ndarray:
+    """The features of some segments in ``feature_grids``, with tokens counted from the start of their range."""
+    return np.array([grid[last - first, first] for grid in np.broadcast_arrays(*grids)])
+
+
+def _hashed(template: int, *parts: np.ndarray) -> np.ndarray:
+    """A polynomial hash of the parts. The smallest are added first, while the sum is still small too."""
+    combined = np.full(1, template, np.uint64) * MIX_FIRST * _POWERS[len(parts) - 1]
+    for part, power in sorted(zip(reversed(parts), _POWERS), key=lambda term: term[0].size):
+        term = np.multiply(part, power, dtype=np.uint64, casting="unsafe", order="C")
+        combined = np.add(term, combined, out=term)
+    combined >>= 64 - FEATURE_BITS
+    return combined.view(np.int64)
+
+
+def _tokens(text: str, borders: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each token's start, end and number among the distinct tokens. The spaces at ``borders`` are empty tokens."""
+    points = np.frombuffer(text.encode("utf-32-le"), "<u4")
+    in_word, is_visible = (table.take(points) for table in _character_tables())
+    continues = in_word[1:] & in_word[:-1]
+    in_token = is_visible.copy()
+    in_token[borders] = True
+    starts = np.flatnonzero(in_token & np.append(True, ~continues))
+    ends = np.flatnonzero(in_token & np.append(~continues, True)) + is_visible[starts]
+    spellings = binary_array(points[is_visible], offsets_of(ends - starts) * points.itemsize)
+    return starts, ends, spellings.dictionary_encode().indices.to_numpy()
+
+
+@cache
+def _character_tables() -> tuple[np.ndarray, np.ndarray]:
+    return character_table(r"[\p{L}\p{M}\p{N}]"), character_table(r"\S")
+
+
+def _describe(token: str) -> bytes:
+    """Hashes of a token's word, shape and class; whether it is a word, and a cue; its marks, digits and Luhn sums."""
+    word = token.lower()
+    if token.isalpha() and len(token) < LONG_CODE and word not in _ROLES and word not in _CUE_WORDS:
+        shared = _plain_traits(len(token), token.islower(), token.istitle())
+        return _HASH.pack(xxh3_64_intdigest(word.encode())) + shared
+    return _traits(token)
+
+
+@cache
+def _plain_traits(length: int, is_lower: bool, is_title: bool) -> bytes:
+    """Ordinary words of one length and case differ only in their first hash."""
+    word = "x" * length
+    return _traits(word if is_lower else word.title() if is_title else word.upper())[_HASH.size :]
 
 
 @lru_cache(maxsize=1 << 16)
-def _describe(token: str) -> tuple[int, ...]:
-    """Hashes of a token's word, shape and class; whether it is a word; its marks; its digits and their Luhn sums."""
+def _traits(token: str) -> bytes:
     word, digits = token.lower(), digits_of(token)
     if token.isdigit():
         kind, size = "<number>", min(len(token), 20)
@@ -160,9 +207,12 @@ def _describe(token: str) -> tuple[int, ...]:
     spelling = token[:4] if len(token) >= LONG_CODE and not (token.isalpha() and token.islower()) else word
     role = _ROLES.get(word, token)
     marks = 1 << 5 * _MARKS.index(role) if role in _MARKS else 0
-    luhn = (sum(LUHN_DOUBLED[digit] for digit in digits[side::2]) + sum(digits[1 - side :: 2]) for side in (0, 1))
-    hashes = (xxh3_64_intdigest(name.encode()) for name in (spelling, f"{kind}{size}", kind))
-    return *hashes, token.isalpha(), marks, len(digits), *luhn
+    is_cue = bool(digits) or kind == "<code>" or word in _CUE_WORDS
+    luhn = [0, 0]
+    for side in (0, 1) if digits else ():
+        luhn[side] = sum(LUHN_DOUBLED[digit] for digit in digits[side::2]) + sum(digits[1 - side :: 2])
+    hashes = [xxh3_64_intdigest(name.encode()) for name in (spelling, f"{kind}{size}", kind)]
+    return _TRAITS.pack(*hashes, token.isalpha(), is_cue, marks, len(digits), *luhn)
 
 
 def _mixed_class(word: str, digits: int) -> str:

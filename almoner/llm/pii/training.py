@@ -1,5 +1,6 @@
 """Fitting the conditional random field to labelled texts."""
 
+from collections.abc import Iterator
 from random import Random
 
 import numpy as np
@@ -7,9 +8,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from almoner.llm.arrays import offsets_of, slices
 from almoner.llm.pii.crf import SemiMarkovCrf
 from almoner.llm.pii.examples import ENTITY_TEMPLATES, made_up_examples
-from almoner.llm.pii.segments import MAX_ENTITY_TOKENS, Lattice, cued_stretches
+from almoner.llm.pii.segments import MAX_ENTITY_TOKENS, Lattice
 from almoner.llm.tasks import prepare_workers, whole_text
 
 EXAMPLES_PER_TASK = 1000
@@ -17,6 +19,7 @@ DEFAULT_EXAMPLES = 6000
 
 EPOCHS = 2
 BATCH_EXAMPLES = 16
+BATCH_CHARACTERS = 1 << 13
 LEARNING_RATE = 0.4
 
 PARAMETER_BLOCKS = 128
@@ -32,7 +35,7 @@ def fit_model(examples: DataFrame, kinds: tuple[str, ...]) -> SemiMarkovCrf:
 
     Each task maximises the likelihood of about ``EXAMPLES_PER_TASK`` examples with AdaGrad, and the tasks' parameters
     are averaged. Repeated examples count once, and a null text or list is empty. A span is ignored if it is of
-    another kind, is far from every cue, overlaps an earlier one, or is not a run of up to 16 whole tokens.
+    another kind, overlaps an earlier one, or is not a run of up to 16 whole tokens.
     """
     prepare_workers(examples.sparkSession)
     examples = examples.select(whole_text().alias("text"), "spans")
@@ -58,8 +61,8 @@ def _fitted_parameters(table: pa.Table, kinds: tuple[str, ...]) -> pa.Table:
     model, squares = SemiMarkovCrf.untrained(kinds), SemiMarkovCrf.untrained(kinds)
     for _ in range(EPOCHS):
         random.shuffle(examples)
-        for start in range(0, len(examples), BATCH_EXAMPLES):
-            lattice, entities = _labelled_lattice(examples[start : start + BATCH_EXAMPLES], kinds)
+        for batch in _batches(examples):
+            lattice, entities = _labelled_lattice(batch, kinds)
             if lattice.position.any():
                 rows, weights, transitions = model.gradient(lattice, entities)
                 _ascend(model.weights, squares.weights, rows, weights)
@@ -69,6 +72,14 @@ def _fitted_parameters(table: pa.Table, kinds: tuple[str, ...]) -> pa.Table:
     return pa.table({"block": np.arange(len(blocks), dtype=np.int32), "task": tasks, "values": blocks})
 
 
+def _batches(examples: list[dict]) -> Iterator[list[dict]]:
+    """All examples, whole and in order. Long ones form smaller batches, since a batch is padded to its longest."""
+    for start in range(0, len(examples), BATCH_EXAMPLES):
+        batch = examples[start : start + BATCH_EXAMPLES]
+        for rows in slices(offsets_of([len(example["text"]) for example in batch]), BATCH_CHARACTERS):
+            yield batch[rows]
+
+
 def _mean_block(table: pa.Table) -> pa.Table:
     """Average one block over the tasks, in a fixed order so that the rounding is always the same."""
     values = np.stack(table.sort_by("task")["values"].to_numpy())
@@ -82,10 +93,9 @@ def _ascend(parameters: np.ndarray, squares: np.ndarray, rows: np.ndarray | slic
 
 def _labelled_lattice(examples: list[dict], kinds: tuple[str, ...]) -> tuple[Lattice, list[tuple[int, int, int]]]:
     """The lattice of some examples, and the first token, last token and label of each entity in it."""
-    stretches = [cued_stretches(example["text"], 0, len(example["text"])) for example in examples]
-    lattice = Lattice(stretch for found in stretches for stretch in found)
+    lattice = Lattice((example["text"], 0, len(example["text"])) for example in examples)
     tokens = np.flatnonzero(lattice.position)
-    owners = np.repeat(np.arange(len(examples)), list(map(len, stretches)))[lattice.stretch[tokens]].tolist()
+    owners = lattice.stretch[tokens].tolist()
     starting = dict(zip(zip(owners, lattice.starts[tokens].tolist()), tokens.tolist()))
     ending = dict(zip(zip(owners, lattice.ends[tokens].tolist()), tokens.tolist()))
     located = sorted(

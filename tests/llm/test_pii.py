@@ -7,14 +7,15 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from almoner.llm.pii import crf
 from almoner.llm.pii.crf import SemiMarkovCrf
 from almoner.llm.pii.detection import redact_personal_data, with_personal_data
 from almoner.llm.pii.examples import EXAMPLE_SCHEMA, made_up_example
 from almoner.llm.pii.patterns import pattern_spans
-from almoner.llm.pii.segments import Lattice, cued_stretches
+from almoner.llm.pii.segments import Lattice
 from almoner.llm.pii.training import default_model, fit_model
 from tests.llm import brute_force
-from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 
 PARTS = [*"a@.1 -+(", "b.c", "255", "256", "007.", "1.2.", "+49 30 ", "41111111", "11111111", "é٣"]
 
@@ -62,6 +63,15 @@ def test_decoding_finds_the_best_of_all_labellings(seed):
     assert tuple(model.decode(lattice)) == max(labellings, key=labellings.get)
 
 
+@pytest.mark.parametrize("block_tokens", [1, 7, 16])
+def test_blocks_change_no_labelling(monkeypatch, block_tokens):
+    text = " ".join(made_up_example(Random(number))["text"] for number in range(12))
+    model, lattice = random_model(1), Lattice([(text, 0, 200), ("", 0, 0), (text, 210, len(text))])
+    whole = model.decode(lattice)
+    monkeypatch.setattr(crf, "TOKENS_PER_BLOCK", block_tokens)
+    assert model.decode(lattice) == whole != []
+
+
 def test_the_gradient_is_the_slope_of_the_likelihood():
     model, lattice = random_model(0), Lattice([("Ab 12-x", 0, 7), ("k 9", 0, 3)])
     truth = ((1, 1, 2), (2, 4, 1), (7, 7, 1))
@@ -83,7 +93,7 @@ def test_the_gradient_is_the_slope_of_the_likelihood():
 def test_held_out_examples_are_labelled_with_exact_boundaries(model):
     random, truth, found = Random("held out"), set(), set()
     for number, example in enumerate(made_up_example(random) for _ in range(500)):
-        lattice = Lattice(cued_stretches(example["text"], 0, len(example["text"])))
+        lattice = Lattice([(example["text"], 0, len(example["text"]))])
         truth |= {(number, *span.values()) for span in example["spans"]}
         for first, last, label in model.decode(lattice):
             found.add((number, model.kinds[label - 1], lattice.starts[first], lattice.ends[last]))
@@ -105,6 +115,30 @@ def test_handwritten_sentences(spark, model):
     assert [row.text for row in sorted(redacted.collect())] == [*expected.values(), *harmless, *ODD_TEXTS]
 
 
+def test_any_white_space_is_redacted_alike(spark, model):
+    # The name and the address are made up for the test.
+    forms = {
+        "We met Dr.{}Imogen Quarry": "We met Dr.{}[PERSON]",
+        "my name{}is Imogen Quarry": "my name{}is [PERSON]",
+        "imogen at mail{}dot com": "[MAILBOX]",
+    }
+    spaces = (" ", "\n", "\t", "\N{NO-BREAK SPACE}", "\r\n")
+    expected = {text.format(space): clean.format(space) for text, clean in forms.items() for space in spaces}
+    redacted = redact_personal_data(documents(spark, list(expected)), model)
+    assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
+
+
+def test_entities_without_any_cue_are_learned_and_found(spark):
+    # The project and its name are made up for the test.
+    random = Random(5)
+    openings = [prose(random, 4) + " project " for _ in range(200)]
+    rows = [(f"{text}Heron {prose(random, 4)}", [("project", len(text), len(text) + 5)]) for text in openings]
+    model = fit_model(spark.createDataFrame(rows, EXAMPLE_SCHEMA), ("project",))
+    opening = prose(random, 5000) + " project "
+    [row] = with_personal_data(documents(spark, [f"{opening}Heron is late"]), model).collect()
+    assert row.pii_spans == [("project", len(opening), len(opening) + 5, True)]
+
+
 def test_long_hostile_and_repeated_rows(spark, model):
     long_texts = ["a" * 1_200_000 + "@", "7" * 300_000, "9" * 5000 + ".1.1.1", "12, " * 6000]
     rows = [*enumerate([*ODD_TEXTS, *(f"{text} then x@mail.example" for text in long_texts)]), *[(None, "1.2.3.4")] * 2]
