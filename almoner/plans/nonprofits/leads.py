@@ -4,8 +4,8 @@ The model is a random walk: from an organisation to one of its funders, on to an
 to a funder whom that recipient won shortly before or after. A funder's score is the chance that the walk ends there,
 plus a share of the funder's popularity, which also serves organisations whose funders have no other recipient.
 
-Every past link takes part, and each makes a fixed number of rows. Neither the funders of one organisation nor
-organisations and funders are ever all paired up.
+Every past link and every walk takes part. A link makes one row for each funder related to its own, so the work grows
+with a funder's recipients times its related funders. A busy funder's share of it is spread over many tasks.
 """
 
 from datetime import date
@@ -22,9 +22,8 @@ from almoner.sources.warehouse import Warehouse
 
 MODEL_TABLE = "models.related_funders"
 
-# How many later funders of an organisation each funder is set beside, and how many related funders the model keeps.
+# How many later funders of an organisation each funder is set beside.
 CONTEXT_FUNDERS = 8
-RELATED_FUNDERS = 30
 POPULARITY_WEIGHT = 0.3
 
 # An organisation with more funders than this is handled in parts of about this size.
@@ -65,19 +64,29 @@ def recommend_funders(warehouse: Warehouse, grants: DataFrame, before: date, lea
 
 
 def related_funders(links: DataFrame, funders: DataFrame, busy_funders: HotKeys) -> DataFrame:
-    """For each funder, the likeliest funders to reach through a shared recipient: ``related_id`` and ``chance``."""
-    part = F.pmod(F.xxhash64("funder_id"), F.ceil(F.col("funders") / FUNDERS_PER_PART))
-    following = Window.partitionBy("org_id", part).orderBy("since", "funder_id").rowsBetween(1, CONTEXT_FUNDERS)
-    contexts = links.withColumn("later", F.collect_list("funder_id").over(following))
+    """For each funder, all funders that can be reached through a shared recipient: ``related_id`` and ``chance``."""
+    following = Window.partitionBy("org_id", "part").orderBy("since", "funder_id").rowsBetween(1, CONTEXT_FUNDERS)
+    contexts = _history_parts(links).withColumn("later", F.collect_list("funder_id").over(following)).where("is_own")
     steps = contexts.withColumn("later", F.explode("later")).selectExpr(
         "stack(2, funder_id, later, later, funder_id) AS (funder_id, related_id)",
         f"CAST(1 / funders AS {CHANCE}) AS share",
     )
     shares = steps.groupBy("funder_id", "related_id").agg(F.sum("share").alias("share"))
-    chances = salted_join(shares, funders, ["funder_id"], hot=busy_funders).selectExpr(
+    return salted_join(shares, funders, ["funder_id"], hot=busy_funders).selectExpr(
         "funder_id", "related_id", "double(share) / recipients AS chance"
     )
-    return _best(chances, "funder_id", "chance", "related_id", RELATED_FUNDERS).drop("rank")
+
+
+def _history_parts(links: DataFrame) -> DataFrame:
+    """Cut long histories into ranges of time. Each ``part`` has its own links, and copies of the next few."""
+    is_long = F.col("funders") > FUNDERS_PER_PART
+    numbered = with_position(links.where(is_long), "position", "org_id", "since", "funder_id")
+    own, earliest = f"position DIV {FUNDERS_PER_PART}", f"(position - {CONTEXT_FUNDERS}) DIV {FUNDERS_PER_PART}"
+    copies = numbered.selectExpr("*", f"explode(sequence({earliest}, {own})) AS part")
+    return union_all(
+        links.where(~is_long).selectExpr("*", "0L AS part", "true AS is_own"),
+        copies.selectExpr("*", f"part = {own} AS is_own").drop("position"),
+    )
 
 
 def _popular_funders(organisations: DataFrame, funders: DataFrame, leads: int) -> DataFrame:

@@ -1,6 +1,8 @@
 """Recommending funders: who is eligible, what may be learned from, and how many later grants are foreseen."""
 
-from collections import defaultdict
+from collections import Counter, defaultdict
+from datetime import date, timedelta
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -68,6 +70,36 @@ def test_a_recipient_of_nearly_every_funder_gets_the_few_that_are_left(spark, tm
     assert sorted((row.lead_rank, row.funder_id) for row in rows if row.org_id == "f00") == [(1, "f98"), (2, "f99")]
 
 
+def all_scores(histories):
+    """Each organisation's score for every candidate, by following every walk."""
+    recipients, shares = Counter(funder for own in histories.values() for funder in own), Counter()
+    for own in histories.values():
+        for at, funder in enumerate(own):
+            for later in own[at + 1 : at + 1 + leads.CONTEXT_FUNDERS]:
+                shares.update({(funder, later): 1 / len(own), (later, funder): 1 / len(own)})
+
+    def score(own, new):
+        walks = sum(shares[funder, new] / recipients[funder] for funder in own) / len(own)
+        return walks + leads.POPULARITY_WEIGHT * recipients[new] / recipients.total()
+
+    return {org: {new: score(own, new) for new in recipients if new not in own} for org, own in histories.items()}
+
+
+@pytest.mark.parametrize(("funders", "part_size"), [(70, 10_000), (30, 5)], ids=["dense", "split histories"])
+def test_leads_are_the_best_by_all_walks(spark, tmp_path, monkeypatch, funders, part_size):
+    monkeypatch.setattr(leads, "FUNDERS_PER_PART", part_size)
+    random, names = Random(1), [f"f{at:02d}" for at in range(funders)]
+    histories = {f"o{at}": random.sample(names, random.randint(2, 20)) for at in range(40)}
+    days = [str(date(2020, 1, 1) + timedelta(at)) for at in range(20)]
+    links = [(org, funder, day) for org, own in histories.items() for funder, day in zip(own, days)]
+    grants = raw_table(spark, "org_grants", "org_id funder_id awarded_on", links)
+    rows = funder_recommendations(spark, write_tables(tmp_path, org_grants=grants)).collect()
+    for org, scores in all_scores(histories).items():
+        found = {row.funder_id: row.score for row in rows if row.org_id == org}
+        assert found == pytest.approx({funder: scores[funder] for funder in found})
+        assert sorted(found.values()) == pytest.approx(sorted(scores.values())[-10:])
+
+
 def test_without_grants_there_are_no_leads(spark, empty_dir):
     result = funder_recommendations(spark, empty_dir)
     assert result.dtypes == [("org_id", "string"), ("funder_id", "string"), ("lead_rank", "int"), ("score", "double")]
