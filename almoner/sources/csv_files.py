@@ -6,14 +6,14 @@ file, mixed line ends leak into values, and ``12,50`` becomes 1250. So the files
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from almoner.functions.csv_text import closes_quote, csv_records, field_value, opens_quote, record_fields
 from almoner.functions.text import distinct_names
 from almoner.operators.reshape import computed_once
-from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
 from almoner.sources.landing import header_positions
 from almoner.sources.schemas import RAW_SCHEMAS
 from almoner.sources.scratch import materialize
@@ -45,6 +45,11 @@ WHOLE_FILE_BYTES = 32 << 20
 
 MALFORMED = "Malformed CSV"
 
+# A line that only opens or only closes a quote settles whether one is open after it. A line that could do either flips
+# the state, and any other line keeps it.
+_SETTLES = "IF(opens <> closes, int(opens) + flips, NULL)"
+_FLIPS = "opens AND closes"
+
 Paths = str | Sequence[str]
 
 
@@ -100,7 +105,7 @@ def _file_parts(spark: SparkSession, paths: Paths, multi_line: bool) -> DataFram
     parts = computed_once(files, "records", csv_records("text")).where("size(records) > 0")
     parts = parts.selectExpr("path", "records[0] AS header", "slice(records, 2, size(records)) AS records")
 
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id()).alias("position")
+    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("position")
     lines = spark.read.text(paths, lineSep="\n").where(is_large).select(*text, position)
     if not lines.isEmpty():
         parts = parts.unionByName(_joined_lines(lines) if multi_line else _single_lines(lines))
@@ -109,30 +114,59 @@ def _file_parts(spark: SparkSession, paths: Paths, multi_line: bool) -> DataFram
 
 
 def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of each record. Each file is sorted by one task, which spills and holds a record at a time.
+    """Rejoin the lines of each record, also where it spans several blocks of its file."""
+    whole = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
+    texts = _numbered_lines(lines).groupBy("path", "number").agg(whole.alias("text"))
+    records = materialize(_as_records(texts).withColumnRenamed("number", "position"))
+    return _with_headers(records, records, find_hot_keys(records, ["path"]))
+
 
-    A line that only opens or only closes a quote settles whether one is open after it. A line that could do either
-    flips the state, and any other line keeps it.
+def _numbered_lines(lines: DataFrame) -> DataFrame:
+    """Add the ``number`` of each line's record in its file.
+
+    Each block counts its records twice: as if it began outside a quoted field, and inside one. A table with one row
+    per block then settles which holds, since a block acts on the quotes just as a single line does.
     """
-    earlier = Window.partitionBy("path").orderBy("position").rowsBetween(Window.unboundedPreceding, -1)
-    marked = lines.withColumns({"opens": opens_quote("text"), "closes": closes_quote("text")})
-    marked = marked.withColumn("flips", F.count_if(F.expr("opens AND closes")).over(earlier))
-    settled = F.last(F.expr("IF(opens <> closes, int(opens) + flips, NULL)"), ignorenulls=True).over(earlier)
-    marked = marked.withColumn("begins", (F.coalesce(settled, F.lit(0)) + F.col("flips")) % 2 == 0)
-    numbered = marked.withColumn("number", F.count_if("begins").over(earlier) + F.col("begins").cast("int"))
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
-    records = _as_records(numbered.groupBy("path", "number").agg(whole.alias("text")))
-    in_file = Window.partitionBy("path").orderBy("number")
-    data = F.when(F.row_number().over(in_file) > 1, F.col("records"))
-    return records.select("path", F.first("records").over(in_file)[0].alias("header"), data.alias("records"))
+    in_block = Window.partitionBy("path", "block").orderBy("position")
+    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
+    marks = {"block": F.col("position.file_block_start"), "opens": opens_quote("text"), "closes": closes_quote("text")}
+    begun = {name: F.count_if(~_is_open(state)).over(so_far) for state, name in enumerate(("outside", "inside"))}
+    marked = materialize(_with_quote_state(lines.withColumns(marks), in_block).withColumns(begun))
+
+    blocks = marked.groupBy("path", "block").agg(
+        F.count_if(F.expr(_FLIPS)).alias("flips"),
+        F.max_by(F.expr(_SETTLES), F.expr("IF(opens <> closes, position.line, NULL)")).alias("settled"),
+        *(F.max(name).alias(name) for name in begun),
+    )
+    in_file = Window.partitionBy("path").orderBy("block")
+    blocks = _with_quote_state(blocks.withColumns({"opens": _is_open(0), "closes": ~_is_open(1)}), in_file)
+    count = F.expr("IF(is_open, inside, outside)")
+    blocks = blocks.withColumn("is_open", _is_open(0)).withColumn("earlier", F.sum(count).over(in_file) - count)
+    carried = marked.join(materialize(blocks.select("path", "block", "is_open", "earlier")), ["path", "block"])
+    return carried.select("path", "position", "text", (F.col("earlier") + count).alias("number"))
+
+
+def _with_quote_state(marked: DataFrame, order: WindowSpec) -> DataFrame:
+    """Add the number of ``flips`` before each row, and what the latest row before it ``settled``, if any."""
+    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
+    marked = marked.withColumn("flips", F.count_if(F.expr(_FLIPS)).over(earlier))
+    return marked.withColumn("settled", F.last(F.expr(_SETTLES), ignorenulls=True).over(earlier))
+
+
+def _is_open(open_at_start: int) -> Column:
+    return (F.coalesce("settled", F.lit(open_at_start)) + F.col("flips")) % 2 == 1
 
 
 def _single_lines(lines: DataFrame) -> DataFrame:
-    """Take each line for a record, so that many tasks share a file."""
+    """Take each line for a record, so that no lines need sorting."""
     records = _as_records(materialize(lines))
-    openings = records.where("position.file_block_start = 0").groupBy("path")
-    headers = materialize(openings.agg(F.min(F.struct("position", "records")).alias("first")))
-    return salted_join(records, headers, ["path"], "left", find_hot_keys(lines, ["path"])).selectExpr(
+    return _with_headers(records, records.where("position.file_block_start = 0"), find_hot_keys(lines, ["path"]))
+
+
+def _with_headers(records: DataFrame, openings: DataFrame, large_files: HotKeys) -> DataFrame:
+    """Take each file's first record, which is among the ``openings``, for the ``header`` of its others."""
+    headers = materialize(openings.groupBy("path").agg(F.min(F.struct("position", "records")).alias("first")))
+    return salted_join(records, headers, ["path"], "left", large_files).selectExpr(
         "path", "first.records[0] AS header", "IF(position = first.position, NULL, records) AS records"
     )
 

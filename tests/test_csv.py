@@ -4,8 +4,10 @@ import csv
 import io
 import itertools
 import random
+from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from almoner.functions.csv_text import csv_header, csv_rows
 from almoner.functions.text import distinct_names
@@ -140,6 +142,20 @@ def test_mixed_line_ends_and_quotes_survive_at_any_size(spark, tmp_path, monkeyp
         assert_rows(rows, expected)
 
 
+def test_many_tasks_share_a_large_file_whose_records_span_blocks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    notes = {100: "plain line\n" * 500, 200: 'a "quoted" line\n' * 300}
+    rows = [(str(number), notes.get(number, "\n" if number % 3 else "two\nlines")) for number in range(600)]
+    text = io.StringIO()
+    csv.writer(text).writerows([("id", "note"), *rows])
+    folder = write_files(tmp_path, {"notes.csv": "\n" * 1500 + text.getvalue()})
+    settings = {"spark.sql.files.maxPartitionBytes": "1000", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with session_settings(spark, settings):
+        found = csv_scan_strings(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    assert sorted((row.id, row.note) for row in found) == sorted(rows)
+    assert max(Counter(row.task for row in found).values()) < len(rows) / 2
+
+
 def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="members.csv: the header lacks campaignid"):
         crm_csv_scan(spark, write_files(tmp_path, {"members.csv": "Id\nm\n"}), "crm_campaign_member").collect()
