@@ -1,9 +1,13 @@
 """The plainest ways to compute what the operators must return."""
 
+import hashlib
+import math
 import re
+import zlib
 from collections import Counter, defaultdict
 from fractions import Fraction
-from itertools import combinations
+from functools import cache
+from itertools import combinations, pairwise
 
 from tests.llm.corpus import words_of
 
@@ -91,3 +95,84 @@ def pattern_spans(text):
         for match in re.finditer(pattern, text or "")
         if is_valid(match[0])
     ]
+
+
+def maximal_segments(scores, offset=0):
+    """The (start, end, score) of the best and shortest segment, and of those in what is left on either side."""
+    spans = combinations(range(len(scores) + 1), 2)
+    total, _, start, end = max(((sum(scores[a:b]), a - b, a, b) for a, b in spans), default=(0,) * 4)
+    if total <= 0:
+        return []
+    before, after = maximal_segments(scores[:start], offset), maximal_segments(scores[end:], offset + end)
+    return [*before, (offset + start, offset + end, total), *after]
+
+
+def importance_draw(rows, targets, lengths=(1,), buckets=10_000, percent=10, seed=2024, min_words=20):
+    """The (doc_id, n_features, weight, score, rank) of each (doc_id, text)."""
+
+    def features(text):
+        words = words_of(text)
+        ngrams = (" ".join(words[at : at + size]) for size in lengths for at in range(len(words) - size + 1))
+        return [zlib.crc32(ngram.encode()) % buckets for ngram in ngrams]
+
+    source = Counter(bucket for _, text in rows for bucket in features(text))
+    target = Counter(bucket for text in targets for bucket in features(text))
+    in_source, in_target = source.total() + buckets, target.total() + buckets
+    gains = [1000 * math.log((target[at] + 1) * in_source / ((source[at] + 1) * in_target)) for at in range(buckets)]
+    results = []
+    for doc_id, text in rows:
+        noise = int(hashlib.sha256(f"{seed}:{'' if doc_id is None else doc_id}".encode()).hexdigest()[:8], 16)
+        weight = sum(math.floor(gains[bucket]) for bucket in features(text))
+        score = weight + math.floor(-1000 * math.log(-math.log((noise + 0.5) / 2**32)))
+        results.append([doc_id, len(features(text)), weight, score, None])
+    eligible = [result for result, (_, text) in zip(results, rows) if len(words_of(text)) >= min_words]
+    eligible.sort(key=lambda result: (-result[3], result[0] is None, result[0] or 0))
+    for rank, result in enumerate(eligible[: percent * len(eligible) // 100], 1):
+        result[4] = rank
+    return results
+
+
+def repaired_conversation(turns):
+    """The six counts, the audit and the repaired (role, text) of (turn, role, text) rows, from whole-string audits."""
+    filled = [(turn, " " if role is None else role, " " if text is None else text) for turn, role, text in turns]
+    rows = [row[1:] for row in sorted(filled, key=lambda row: (row[0] is not None, row[0] or 0, *row[1:]))]
+    faults, seen = [], set()
+    for role, text in rows:
+        last = re.findall(r"[^\x20\x09-\x0D]", text)[-1:]
+        is_whole = last in (["."], ["!"], ["?"])
+        faults.append("blank" if not last else "duplicate" if (role, text) in seen else "" if is_whole else "truncated")
+        seen.add((role, text))
+
+    @cache
+    def best(at, last, inserted):
+        """The (cost, audit, turns) for the rows from ``at`` on, after a turn whose role begins with ``last``."""
+        options = [(0, "", ())] if at == len(rows) and last in "^a" else [(math.inf, "", ())]
+        speeches = [(2, "I", role, "") for role in ("user", "assistant") if inserted < 3]
+        if at < len(rows):
+            cost, audit, rest = best(at + 1, last, 0)
+            options.append((cost + 3, f"D{audit}", rest))
+            if faults[at] in ("", "truncated"):
+                edits = [(0, "K", rows[at][0]), (2, "R", "user"), (2, "R", "assistant")]
+                speeches += [(price + bool(faults[at]), edit, role, rows[at][1]) for price, edit, role in edits]
+        for price, edit, role, text in speeches:
+            if last + role[:1] in ("^s", "^u", "su", "ua", "au"):
+                cost, audit, rest = best(at, role[0], inserted + 1) if edit == "I" else best(at + 1, role[0], 0)
+                options.append((cost + price, edit + audit, ((role, text), *rest)))
+        return min(options)
+
+    for at in reversed(range(len(rows))):
+        best(at, "^", 0)
+    numbers = {turn for turn, _, _ in turns} - {None}
+    gaps = max(numbers) - min(numbers) + 1 - len(numbers) if numbers else 0
+    illegal = sum(first[0][:1] + second[0][:1] not in ("su", "ua", "au") for first, second in pairwise(rows))
+    return gaps, *map(faults.count, ("blank", "duplicate", "truncated")), illegal, *best(0, "^", 0)
+
+
+def conversation_summaries(rows):
+    """One (conv_id, counts..., audit, digest) for each conversation of (conv_id, turn, role, text) rows."""
+    conversations = defaultdict(list)
+    for conv_id, *turn in rows:
+        conversations[conv_id].append(turn)
+    for conv_id, turns in conversations.items():
+        *findings, repaired = repaired_conversation(turns)
+        yield conv_id, *findings, hashlib.sha256("\n".join(map(":".join, repaired)).encode()).hexdigest()
