@@ -10,10 +10,12 @@ from almoner.llm.pii.detection import with_personal_data
 from almoner.llm.pii.patterns import PATTERNS
 from almoner.llm.pii.training import default_model
 from almoner.llm.repeated_passages import with_repeats_removed
+from almoner.llm.resampling import HashedNgrams, fit_importance_model, with_draw_ranks, with_weights
 from almoner.llm.sharding import with_shards
 from almoner.llm.tasks import whole_text, with_fields
 from almoner.llm.token_counts import sentence_sections, with_token_counts
 from almoner.llm.tokenization import Tokenizer
+from almoner.llm.toxicity.scoring import fit_toxicity_model, with_toxicity
 from almoner.llm.warc import WarcArchive
 from almoner.sources.scratch import working_folder
 from almoner.sources.tables import source_scan
@@ -115,3 +117,25 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size("removed_spans").cast("bigint").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
     )
+
+
+def toxic_passages(spark: SparkSession, data_dir: str, threshold: float = 0.3) -> DataFrame:
+    """Each document's toxicity and its passages, from a model that has not seen the quarter that is ``held_out``."""
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    documents = source_scan(spark, data_dir, "documents")
+    model = fit_toxicity_model(documents, source_scan(spark, data_dir, "labels").where(~held_out))
+    return with_toxicity(documents, model).select(
+        "doc_id",
+        held_out.alias("held_out"),
+        "score",
+        (F.col("score") >= threshold).cast("int").alias("predicted"),
+        F.expr("array_join(transform(toxic_passages, span -> concat_ws(':', span.start, span.end)), ',') AS passages"),
+    )
+
+
+def importance_sample(spark: SparkSession, data_dir: str, percent: float = 10, seed: int = 2024) -> DataFrame:
+    """How like the benchmark each document's words are, and the rank of those that are drawn for it."""
+    documents, target = source_scan(spark, data_dir, "documents"), source_scan(spark, data_dir, "benchmark")
+    model = fit_importance_model(documents, target, HashedNgrams(shortest=1, longest=1))
+    weighted = with_weights(documents, model).select("doc_id", "n_words", "n_features", "weight")
+    return with_draw_ranks(weighted, percent, seed).drop("n_words")

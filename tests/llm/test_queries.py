@@ -11,7 +11,7 @@ from almoner.expected import expected_sql
 from almoner.llm import queries
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import source_scan
-from tests.comparison import assert_matches_sql
+from tests.comparison import assert_matches_sql, assert_rows
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, with_clashing_columns, words_of
 
@@ -99,6 +99,21 @@ def test_repeated_passages(result, texts):
         assert row[1:] == (size, size - len(kept), len(spans), sha256(kept))
 
 
+def test_toxicity_of_held_out_documents(spark, sample_dir, result):
+    labels = dict(source_scan(spark, sample_dir, "labels").select("doc_id", "toxic").collect())
+    rows = result(queries.toxic_passages)
+    assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
+    assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.3) for row in rows)
+    held_out = [row for row in rows if row.held_out]
+    clean, toxic = ([row.predicted for row in held_out if labels.get(row.doc_id) == label] for label in (0, 1))
+    assert sum(toxic) >= 0.8 * len(toxic) > 0 and sum(clean) <= 0.05 * len(clean)
+
+
+def test_importance_sample(spark, sample_dir, result, texts):
+    targets = [row.text for row in source_scan(spark, sample_dir, "benchmark").collect()]
+    assert_rows(result(queries.importance_sample), brute_force.importance_draw(texts.items(), targets))
+
+
 def test_the_pipeline_keeps_one_clean_redacted_copy_of_everything(spark, tiny_dir, library_encoding):
     texts = dict(source_scan(spark, tiny_dir, "documents").select("doc_id", "text").collect())
     hits = brute_force.benchmark_hits(texts.values(), source_scan(spark, tiny_dir, "benchmark").collect())
