@@ -33,6 +33,13 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def scratch_schema(spark: SparkSession, purpose: str) -> str:
+    """Create a catalog schema under an unused name, with its home in the checkpoint folder."""
+    schema = f"{purpose}_{uuid.uuid4().hex}"
+    spark.sql(f"CREATE DATABASE {schema} LOCATION {{home}}", home=scratch_path(spark, purpose))
+    return schema
+
+
 def working_folder(spark: SparkSession) -> str:
     """Create a folder that lasts until the enclosing ``working_copies`` block ends, or else the application."""
     folder = TemporaryFolder(spark, f"{checkpoint_root(spark)}/step")

@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from almoner.functions.text import quoted
+from almoner.sources.catalog import CatalogEntry
 from almoner.sources.files import FileSystem, OwnFolder, literal_path
 from almoner.sources.scratch import scratch_path
 
@@ -35,7 +36,8 @@ class TableVersion:
     """One state of a table.
 
     ``batch`` is the highest numbered batch merged in, and ``label`` names the run that wrote the table.
-    Both are stored together with the rows, so a restarted job can tell what is already done.
+    Both are stored together with the rows, so a restarted job can tell what is already done. A table that
+    ``is_private`` to a job never enters the catalog.
     """
 
     table: str
@@ -47,6 +49,7 @@ class TableVersion:
     key: Sequence[str] = ()
     batch: int | None = None
     label: str | None = None
+    is_private: bool = False
 
     @property
     def columns(self) -> StructType:
@@ -68,13 +71,15 @@ class TableVersion:
 class Warehouse:
     """The tables under one folder. Of two writers that replace a table at once, the later one fails.
 
-    With ``catalog`` set, unpartitioned Parquet tables are also published in Spark's catalog under the same
-    names, so that ``spark.table`` and SQL see their current rows.
+    With ``catalog`` set, tables are also published in Spark's catalog, so that any session can read them by name. A
+    name without a schema goes into ``schema``, or else the session's current one. A table that is one folder becomes a
+    catalog table, and one that has grown by further writes becomes a view.
     """
 
-    def __init__(self, spark: SparkSession, root: str, catalog: bool = False):
+    def __init__(self, spark: SparkSession, root: str, catalog: bool = False, schema: str | None = None):
         self.spark = spark
         self.catalog = catalog
+        self.schema = schema
         self._files = FileSystem(spark, root)
         self.root = self._files.absolute(root)
         self._last_seen: dict[str, TableVersion] = {}
@@ -85,6 +90,15 @@ class Warehouse:
         """An empty warehouse in the shared checkpoint folder, for runs that need not be kept."""
         return cls(spark, scratch_path(spark, "warehouse"))
 
+    def in_catalog(self, schema: str | None = None) -> "Warehouse":
+        """The same tables, but published in the catalog from their next write on."""
+        return Warehouse(self.spark, self.root, catalog=True, schema=schema or self.schema)
+
+    def entry(self, table: str) -> CatalogEntry:
+        """The place in the catalog at which a table is published."""
+        *schema, name = table.split(".", 1)
+        return CatalogEntry(self.spark, schema[0] if schema else self.schema or self._current_schema(), name)
+
     def version(self, table: str) -> TableVersion | None:
         """The table's current version, or ``None`` if it was never published."""
         seen = self._last_seen.get(table)
@@ -161,7 +175,7 @@ class Warehouse:
         """Make a staged version current. Raise ``FileExistsError`` if another writer got there first."""
         self._files.create_text(self._version_path(staged.table, staged.number), json.dumps(dataclasses.asdict(staged)))
         self._last_seen[staged.table] = staged
-        if self.catalog and staged.folders and staged.file_format == "parquet" and not staged.partition_by:
+        if self.catalog and not staged.is_private:
             self._register(staged)
 
     def replace(self, table: str, frame: DataFrame, **layout) -> DataFrame:
@@ -213,6 +227,9 @@ class Warehouse:
             is_light = [number - earlier <= current.number - number for earlier, number in pairwise(numbers)]
             self.compact(table, untouched=is_light.index(True) if any(is_light) else 0)
 
+    def _current_schema(self) -> str:
+        return self.spark.catalog.currentDatabase()
+
     def _home(self, table: str) -> str:
         return "/".join([self.root, *(quote(part, safe="") for part in table.split(".", 1))])
 
@@ -223,17 +240,17 @@ class Warehouse:
         return [f"{self._home(version.table)}/{folder}" for folder in version.folders]
 
     def _register(self, version: TableVersion) -> None:
-        """Point a catalog view at the version. Replacing a view is atomic and touches no data."""
-        name = [quoted(part) for part in version.table.split(".", 1)]
-        if len(name) == 2:
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {name[0]}")
+        """Point the catalog at the version's files. No row is copied."""
+        entry, paths = self.entry(version.table), self._paths(version)
+        if len(paths) == 1:
+            entry.publish_table(paths[0], version.columns, version.file_format, version.partition_by)
+            return
         rows = " UNION ALL ".join(
-            f"SELECT *, {order} AS {WRITE_COLUMN} FROM parquet.{quoted(path)}"
-            for order, path in enumerate(self._paths(version))
+            f"SELECT *, {order} AS {WRITE_COLUMN} FROM {version.file_format}.{quoted(literal_path(path))}"
+            for order, path in enumerate(paths)
         )
         if version.key:
             key = ", ".join(map(quoted, version.key))
             age = f"row_number() OVER (PARTITION BY {key} ORDER BY {WRITE_COLUMN} DESC)"
             rows = f"SELECT * FROM (SELECT *, {age} AS _age FROM ({rows})) WHERE _age = 1"
-        columns = ", ".join(map(quoted, version.columns.names))
-        self.spark.sql(f"CREATE OR REPLACE VIEW {'.'.join(name)} AS SELECT {columns} FROM ({rows})")
+        entry.publish_view(f"SELECT {', '.join(map(quoted, version.columns.names))} FROM ({rows})")
