@@ -51,7 +51,7 @@ def build_warehouse(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: d
     A failed test is only reported. ``publish_if_sound`` is the stricter alternative.
     """
     views = _publish_views(raw)
-    marts = _stage_marts(warehouse, views, as_of)
+    marts = stage_marts(warehouse, views, as_of)
     for mart in marts:
         warehouse.publish(mart)
     return _key_tests(warehouse, views, marts)
@@ -59,14 +59,14 @@ def build_warehouse(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: d
 
 def rebuild_marts(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date | None) -> None:
     """Replace both marts once both are written, without testing any key."""
-    for mart in _stage_marts(warehouse, _publish_views(raw), as_of):
+    for mart in stage_marts(warehouse, _publish_views(raw), as_of):
         warehouse.publish(mart)
 
 
 def publish_if_sound(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of: date | None) -> None:
     """Build both marts, but leave the previous ones in place unless all twelve key tests pass."""
     views = _publish_views(raw)
-    marts = _stage_marts(warehouse, views, as_of)
+    marts = stage_marts(warehouse, views, as_of)
     failed = _key_tests(warehouse, views, marts).where("NOT passed").collect()
     if failed:
         raise KeyTestFailure(", ".join(f"{test.model} {test.test_name}: {test.failures}" for test in failed))
@@ -74,6 +74,17 @@ def publish_if_sound(warehouse: Warehouse, raw: Mapping[str, DataFrame], as_of:
         warehouse.publish(mart)
 
 
+def stage_marts(warehouse: Warehouse, views: Mapping[str, DataFrame], as_of: date | None) -> list[TableVersion]:
+    """Write both marts from the staging views. Neither is visible yet, so a failure changes nothing."""
+    contacts, opportunities = views["stg_contacts"], views["stg_opportunities"]
+    campaigns, members = views["stg_campaigns"], views["stg_campaign_members"]
+    return concurrently(
+        warehouse.spark,
+        lambda: warehouse.stage(DONOR_MART, contact_mart(contacts, opportunities, as_of)),
+        lambda: warehouse.stage(CAMPAIGN_MART, campaign_performance(campaigns, members, opportunities)),
+    )
+
+
 def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     """Store every raw table split by the class of its rows, and return the clean rows of each.
 
@@ -113,17 +124,6 @@ def _publish_views(raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:
     return {view: materialize_view(stage(raw[table]), view) for table, (view, stage) in STAGING_VIEWS.items()}
 
 
-def _stage_marts(warehouse: Warehouse, views: Mapping[str, DataFrame], as_of: date | None) -> list[TableVersion]:
-    """Write both marts from the staging views. Neither is visible yet, so a failure changes nothing."""
-    contacts, opportunities = views["stg_contacts"], views["stg_opportunities"]
-    campaigns, members = views["stg_campaigns"], views["stg_campaign_members"]
-    return concurrently(
-        warehouse.spark,
-        lambda: warehouse.stage(DONOR_MART, contact_mart(contacts, opportunities, as_of)),
-        lambda: warehouse.stage(CAMPAIGN_MART, campaign_performance(campaigns, members, opportunities)),
-    )
-
-
 def _key_tests(warehouse: Warehouse, views: Mapping[str, DataFrame], marts: list[TableVersion]) -> DataFrame:
     models = {**views, **{mart.table: warehouse.read_version(mart) for mart in marts}}
     return check_keys({model: (models[model], key) for model, key in MODEL_KEYS.items()})

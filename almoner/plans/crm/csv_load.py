@@ -13,7 +13,7 @@ from almoner.sources.scratch import working_copies
 from almoner.sources.warehouse import TableVersion, Warehouse
 
 
-def load_crm_exports(warehouse: Warehouse, export_folders: Mapping[str, str], multi_line: bool = True) -> DataFrame:
+def load_crm_exports(warehouse: Warehouse, export_folders: Mapping[str, str]) -> DataFrame:
     """Replace ``raw.<table>`` from each table's folder of CSV files, and profile the loaded columns.
 
     The entities refer to each other, so a bad record in any export leaves all tables as they were.
@@ -21,7 +21,7 @@ def load_crm_exports(warehouse: Warehouse, export_folders: Mapping[str, str], mu
 
     def load(table: str) -> TableVersion:
         with working_copies():
-            rows = crm_csv_scan(warehouse.spark, export_folders[table], table, multi_line)
+            rows = crm_csv_scan(warehouse.spark, export_folders[table], table)
             return warehouse.stage(f"raw.{table}", rows)
 
     for loaded in concurrently(warehouse.spark, *(partial(load, table) for table in export_folders)):

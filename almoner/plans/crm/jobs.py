@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from almoner.functions.clock import REPORTING_DATE
 from almoner.operators.quality import broken_keys, check_foreign_key
 from almoner.operators.reshape import stack_tagged
-from almoner.plans.crm import build, campaign_mart, gifts, value_checks
+from almoner.plans.crm import build, campaign_mart, gifts, refresh, value_checks
 from almoner.plans.crm.catalog import register_crm_folder
 from almoner.plans.crm.csv_load import load_crm_exports
 from almoner.plans.crm.donor_mart import contact_mart, contact_opportunities, sort_contacts
@@ -22,10 +22,30 @@ FOREIGN_KEYS = {"contactid": "crm_contact", "campaignid": "crm_campaign"}
 
 
 def crm_warehouse_build(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    as_of: date = REPORTING_DATE,
+    schema: str | None = None,
+) -> DataFrame:
+    """Build the four staging views and both marts, and report the twelve tests on their keys.
+
+    Given a catalog schema, or a warehouse that publishes in the catalog, the views and marts outlive the session.
+    """
+    warehouse = warehouse or Warehouse.scratch(spark)
+    if schema or warehouse.catalog:
+        warehouse = warehouse.in_catalog(schema)
+        refresh.publish_staging_views(warehouse, data_dir)
+    return build.build_warehouse(warehouse, _raw_tables(spark, data_dir), as_of)
+
+
+def mart_refresh(
     spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, as_of: date = REPORTING_DATE
 ) -> DataFrame:
-    """Build the four staging views and both marts, and report the twelve tests on their keys."""
-    return build.build_warehouse(warehouse or Warehouse.scratch(spark), _raw_tables(spark, data_dir), as_of)
+    """Rebuild both marts from the staging views in ``catalog:SCHEMA``, and list whose revenue has changed."""
+    if not data_dir.startswith(CATALOG_PREFIX):
+        raise ValueError(f"Name the schema of the staging views as {CATALOG_PREFIX}SCHEMA.")
+    return refresh.refresh_marts(warehouse or Warehouse.scratch(spark), data_dir.removeprefix(CATALOG_PREFIX), as_of)
 
 
 def crm_quarantine_publish(
@@ -69,15 +89,10 @@ def catalog_mart_reconciliation(
     return reconcile_schema(warehouse or Warehouse.scratch(spark), schema, as_of)
 
 
-def crm_export_load(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, multi_line: bool = True
-) -> DataFrame:
-    """Load the CRM's CSV exports, one subfolder per table, into typed raw tables, and profile what arrived.
-
-    Turn ``multi_line`` off if no field holds a line break, so that many tasks can share a large file.
-    """
+def crm_export_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the CRM's CSV exports, one subfolder per table, into typed raw tables, and profile what arrived."""
     folders = {table: f"{data_dir}/{table}" for table in CRM_TABLES}
-    return load_crm_exports(warehouse or Warehouse.scratch(spark), folders, multi_line)
+    return load_crm_exports(warehouse or Warehouse.scratch(spark), folders)
 
 
 def contact_gift_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,12 @@ MEMBER_COLUMNS = {
     "firstrespondeddate": "first_responded_date",
     "createddate": "created_date",
 }
+STAGED_COLUMNS = {
+    "crm_contact": CONTACT_COLUMNS,
+    "crm_opportunity": OPPORTUNITY_COLUMNS,
+    "crm_campaign": CAMPAIGN_COLUMNS,
+    "crm_campaign_member": MEMBER_COLUMNS,
+}
 
 
 def stage_contacts(raw: DataFrame) -> DataFrame:

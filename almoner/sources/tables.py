@@ -7,6 +7,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from almoner.functions.text import quoted
+from almoner.sources.files import FileSystem
 from almoner.sources.schemas import RAW_SCHEMAS
 
 # In place of a folder, ``catalog:SCHEMA`` or ``catalog:CATALOG.SCHEMA`` names where the raw tables are registered.
@@ -28,6 +30,13 @@ def table_path(spark: SparkSession, data_dir: str, table: str) -> str:
     return details["Location"]
 
 
+def table_reference(spark: SparkSession, data_dir: str, table: str) -> str:
+    """How SQL names a raw table in any session, whatever its working folder."""
+    if name := catalog_name(data_dir, table):
+        return name
+    return f"parquet.{quoted(FileSystem(spark, data_dir).absolute(table_path(spark, data_dir, table)))}"
+
+
 def source_scan(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """Read a raw table by name from a folder or a catalog, with its declared schema if it has one."""
     if name := catalog_name(data_dir, table):

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame
@@ -33,3 +34,21 @@ def stopped_at(table: str, occurrence: int = 1, once_published: bool = False) ->
 def failing(frame: DataFrame) -> DataFrame:
     """The DataFrame, but every task that reads one of its rows fails."""
     return frame.where(F.assert_true(F.spark_partition_id() < 0, STOP_MESSAGE).isNull())
+
+
+def make_unreadable(file: Path) -> None:
+    """Give a short file a wrong checksum in Hadoop's format, so that any task that reads it fails."""
+    file.with_name(f".{file.name}.crc").write_bytes(b"crc\0" + (512).to_bytes(4) + bytes(4))
+
+
+@contextmanager
+def failing_write(table: str) -> Iterator[None]:
+    """Expect the block to fail while Spark is writing the table's rows."""
+    stage = Warehouse.stage
+
+    def sabotaged(warehouse, name, rows, **layout):
+        return stage(warehouse, name, failing(rows) if name == table else rows, **layout)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=STOP_MESSAGE):
+        patch.setattr(Warehouse, "stage", sabotaged)
+        yield
