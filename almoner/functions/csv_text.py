@@ -48,14 +48,14 @@ def field_value(field: Column | str) -> Column:
     return F.nullif(field, F.lit(""))
 
 
-def opens_quote(line: Column | str) -> Column:
+def opens_quote(line: Column) -> Column:
     """Whether a line that begins a record ends inside a quoted field."""
-    return F.regexp_like(line, F.lit(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z'))
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{_QUOTED_TEXT}\z')
 
 
-def closes_quote(line: Column | str) -> Column:
-    """Whether a line that begins inside a quoted field ends the record."""
-    return F.regexp_like(line, F.lit(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z'))
+def closes_quote(line: Column) -> Column:
+    """Whether a line that begins inside a quoted field is the last of its record, or shows the record to be broken."""
+    return line.contains('"') & ~opens_quote(F.concat(F.lit('"'), line))
 
 
 def record_fields(record: Column) -> Column:

@@ -4,15 +4,19 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.plans.accounts import inspection, loading, roster
-from almoner.sources.landing import read_drop_folder
+from almoner.plans.accounts import inspection, ledger, loading, roster
+from almoner.sources.drop_folder import read_drop_folder
+from almoner.sources.scratch import scratch_schema
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
 
-def drop_folder_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn a folder of real files into the ``landed_files`` table that the other jobs read."""
-    return read_drop_folder(spark, data_dir)
+def drop_folder_scan(spark: SparkSession, data_dir: str, pattern: str = "") -> DataFrame:
+    """Turn a folder of real files into the ``landed_files`` table that the other jobs read.
+
+    Only the files in whose name the pattern occurs are opened. The loads can read such a folder directly.
+    """
+    return read_drop_folder(spark, data_dir, pattern)
 
 
 def account_file_import(
@@ -21,24 +25,45 @@ def account_file_import(
     warehouse: Warehouse | None = None,
     accounts: Sequence[str] | None = None,
     load_id: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Load the files of every account, or of some, into raw tables, and report each account's outcome."""
-    warehouse = warehouse or Warehouse.scratch(spark)
+    warehouse, files = warehouse or Warehouse.scratch(spark), loading.files_to_load(spark, data_dir, drop_folder)
     codes = roster.listed_codes(spark, data_dir) if accounts is None else accounts
-    outcomes = loading.account_fanout_load(warehouse, _files(spark, data_dir), codes, load_id)
-    return loading.outcome_report(spark, outcomes)
+    return loading.outcome_report(spark, loading.account_fanout_load(warehouse, files, codes, load_id))
 
 
 def account_load_log(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, load_id: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    load_id: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Load every account, and return the audit rows that this run appended to the log."""
-    warehouse, codes = warehouse or Warehouse.scratch(spark), roster.listed_codes(spark, data_dir)
-    load = loading.AccountLoad.start(warehouse, _files(spark, data_dir), codes, load_id)
+    warehouse, files = warehouse or Warehouse.scratch(spark), loading.files_to_load(spark, data_dir, drop_folder)
+    load = loading.AccountLoad.start(warehouse, files, roster.listed_codes(spark, data_dir), load_id)
     load.finish()
     return load.log_rows()
 
 
+def gift_ledger_load(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    drop_folder: str | None = None,
+    schema: str | None = None,
+) -> DataFrame:
+    """Load every account, and publish the newest version of each gift record as a typed catalog table.
+
+    The table is ``gift_ledger`` in the schema ``giving``, unless another is named. A scratch warehouse gets a scratch
+    schema, so that a trial run replaces no real ledger.
+    """
+    schema = schema or (ledger.LEDGER_SCHEMA if warehouse else scratch_schema(spark, ledger.LEDGER_SCHEMA))
+    files, accounts = loading.files_to_load(spark, data_dir, drop_folder), roster.listed_accounts(spark, data_dir)
+    return ledger.publish_ledger(warehouse or Warehouse.scratch(spark), files, accounts, schema)
+
+
 def account_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which accounts claim each landed file, exposing files that none or several claim."""
     return roster.claims_report(_files(spark, data_dir), roster.listed_codes(spark, data_dir))

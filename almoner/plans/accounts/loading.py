@@ -2,7 +2,7 @@
 
 A load has three steps, and stored state alone says how far it got:
 
-1. All claimed files are parsed once and stored by account. This fixes the load's set of files.
+1. All claimed files are parsed once and stored by account, large ones in pieces. This fixes the load's set of files.
 2. Each account whose files are all well-formed gets its table replaced, labelled with the load's id.
 3. The files of the accounts so labelled are appended to the log, unless it already has them.
 
@@ -23,10 +23,12 @@ from pyspark.sql import functions as F
 from almoner.functions.clock import utc_now
 from almoner.functions.text import distinct_names
 from almoner.operators.reshape import union_all
-from almoner.plans.accounts.roster import claimed_files, per_account
+from almoner.plans.accounts.roster import claimed_files, claimed_names, claiming_accounts, per_account
 from almoner.session import STEP_FAILURES, concurrently
+from almoner.sources.drop_folder import DropFolder
 from almoner.sources.landing import header_positions, parse_files
-from almoner.sources.tables import literal_table
+from almoner.sources.scratch import working_copies
+from almoner.sources.tables import literal_table, source_scan
 from almoner.sources.warehouse import WRITE_COLUMN, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -35,8 +37,12 @@ logger = logging.getLogger(__name__)
 RAW_TABLE = "prospects.account_%s_raw_stg"
 LOAD_LOG_TABLE = "ingestion_logs.account_file_loads"
 
-# The first column of every raw table, naming the file that a row came from.
+# The first two columns of every raw table: the file that a row came from, and its place among that file's records.
 FILE_ID_COLUMN = "_file_id"
+RECORD_NO_COLUMN = "_record_no"
+
+# A table of landed files, or a folder of real ones.
+AccountFiles = DataFrame | DropFolder
 
 OUTCOME_SCHEMA = (
     "account_code string, target_table string, status string, file_count bigint, row_count bigint, "
@@ -76,14 +82,14 @@ class AccountLoad:
 
     @classmethod
     def start(
-        cls, warehouse: Warehouse, files: DataFrame, codes: Sequence[str], load_id: str | None = None
+        cls, warehouse: Warehouse, files: AccountFiles, codes: Sequence[str], load_id: str | None = None
     ) -> "AccountLoad":
         """Parse and store the accounts' files, unless this load has done so before."""
         load, codes = cls(warehouse, load_id or uuid.uuid4().hex), sorted(set(codes))
         if not warehouse.exists(load._work_table):
-            parsed = per_account(parse_files(claimed_files(files, codes))).drop("content", "rows")
-            label = json.dumps({"codes": codes})
-            warehouse.replace(load._work_table, parsed, partition_by=["account_code"], label=label)
+            layout = {"partition_by": ["account_code"], "label": json.dumps({"codes": codes}), "is_private": True}
+            with working_copies():
+                warehouse.replace(load._work_table, per_account(_parsed_claims(files, codes)), **layout)
         elif load._codes != codes:
             raise ValueError(f"Load {load.load_id} was started for other accounts: {load._codes}")
         return load
@@ -181,8 +187,13 @@ class AccountLoad:
         return True
 
 
+def files_to_load(spark: SparkSession, data_dir: str, drop_folder: str | None) -> AccountFiles:
+    """The real files of a drop folder if one is named, and otherwise the table ``landed_files``."""
+    return DropFolder(spark, drop_folder) if drop_folder else source_scan(spark, data_dir, "landed_files")
+
+
 def account_fanout_load(
-    warehouse: Warehouse, files: DataFrame, codes: Sequence[str], load_id: str | None = None
+    warehouse: Warehouse, files: AccountFiles, codes: Sequence[str], load_id: str | None = None
 ) -> list[AccountOutcome]:
     """Load and log the listed accounts. An account that fails or has no files keeps its previous table.
 
@@ -205,8 +216,8 @@ def outcome_report(spark: SparkSession, outcomes: Sequence[AccountOutcome]) -> D
 
 
 def load_audit(parsed_files: DataFrame, load_id: str, loaded_at: Column) -> DataFrame:
-    """One log row per account and file. It starts from the files, so those without records appear too."""
-    return parsed_files.select(
+    """One log row per account and file, from the one piece that counts its rows. Files without records have one too."""
+    return parsed_files.where("row_count IS NOT NULL").select(
         "account_code",
         "file_id",
         "file_name",
@@ -217,10 +228,17 @@ def load_audit(parsed_files: DataFrame, load_id: str, loaded_at: Column) -> Data
     )
 
 
+def _parsed_claims(files: AccountFiles, codes: Sequence[str]) -> DataFrame:
+    """The pieces of the files that any of the accounts claims, with the list of those ``accounts``."""
+    if isinstance(files, DropFolder):
+        return files.csv_pieces(claimed_names(codes)).withColumn("accounts", claiming_accounts(codes))
+    return parse_files(claimed_files(files, codes)).drop("content", "rows")
+
+
 def _summary_by_account(parsed_files: DataFrame) -> DataFrame:
     """Each account's files, rows, whether any file is malformed, and its columns in their usual order."""
     headers = parsed_files.groupBy("account_code", "header").agg(
-        F.expr("count(*) AS files"), F.expr("sum(row_count) AS rows"), F.expr("bool_or(malformed) AS malformed")
+        F.expr("count(row_count) AS files"), F.expr("sum(row_count) AS rows"), F.expr("bool_or(malformed) AS malformed")
     )
     names = headers.selectExpr("*", "posexplode_outer(header) AS (position, name)")
     occurrence = F.expr("array_size(filter(slice(header, 1, position), earlier -> earlier = name))")
@@ -240,8 +258,9 @@ def _summary_by_account(parsed_files: DataFrame) -> DataFrame:
 
 def _aligned(files: DataFrame, columns: Sequence[tuple[str, int]]) -> DataFrame:
     """The files' records as text columns, each field under its header name wherever it stood."""
-    located = files.select("file_id", header_positions(columns).alias("positions"), "records")
-    records = located.selectExpr("file_id", "positions", "explode(records) AS fields")
+    located = files.select("file_id", "records_before", header_positions(columns).alias("positions"), "records")
+    records = located.selectExpr("file_id", "records_before", "positions", "posexplode(records) AS (place, fields)")
+    origin = {FILE_ID_COLUMN: "string(file_id)", RECORD_NO_COLUMN: "string(records_before + place + 1)"}
     values = (f"nullif(get(fields, positions[{at}]), '')" for at in range(len(columns)))
-    names = distinct_names((name for name, _ in columns), reserved=[FILE_ID_COLUMN, WRITE_COLUMN])
-    return records.selectExpr("string(file_id)", *values).toDF(FILE_ID_COLUMN, *names)
+    names = distinct_names((name for name, _ in columns), reserved=[*origin, WRITE_COLUMN])
+    return records.selectExpr(*origin.values(), *values).toDF(*origin, *names)

@@ -1,5 +1,6 @@
 """The accounts to load, and which landed files belong to each."""
 
+import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
@@ -36,6 +37,11 @@ def account_files(files: DataFrame) -> DataFrame:
     return files.where(F.col("file_name").contains(FILE_NAME_MARKER))
 
 
+def claimed_names(codes: Sequence[str]) -> str:
+    """A regular expression that occurs in the name of every file that one of the accounts claims, and in no other."""
+    return "|".join(re.escape(FILE_NAME_MARKER + code) for code in codes) or "(?!)"
+
+
 def claiming_accounts(codes: Sequence[str]) -> Column:
     """The codes that claim a file. One code can be the start of another, so there may be several."""
     name, marker = F.col("file_name"), F.lit(FILE_NAME_MARKER)

@@ -8,7 +8,13 @@ from pyspark.sql import functions as F
 
 from almoner.functions.text import distinct_names
 from almoner.operators.reshape import union_all
-from almoner.plans.accounts.loading import FILE_ID_COLUMN, AccountOutcome, account_fanout_load
+from almoner.plans.accounts.loading import (
+    FILE_ID_COLUMN,
+    RECORD_NO_COLUMN,
+    AccountFiles,
+    AccountOutcome,
+    account_fanout_load,
+)
 from almoner.plans.accounts.roster import Account
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import WRITE_COLUMN, Warehouse
@@ -30,7 +36,7 @@ class ImportsIncomplete(RuntimeError):
     """Nothing was staged or exported, because not every import succeeded."""
 
 
-def run_imports(warehouse: Warehouse, files: DataFrame, accounts: Sequence[Account]) -> DataFrame:
+def run_imports(warehouse: Warehouse, files: AccountFiles, accounts: Sequence[Account]) -> DataFrame:
     """Load the accounts, sharing one pass over the files, and report how each client fared."""
     by_client = defaultdict(list)
     for account, outcome in _load(warehouse, files, accounts).items():
@@ -49,7 +55,7 @@ def run_imports(warehouse: Warehouse, files: DataFrame, accounts: Sequence[Accou
     return literal_table(warehouse.spark, report, REPORT_SCHEMA)
 
 
-def import_and_export(warehouse: Warehouse, files: DataFrame, accounts: Sequence[Account]) -> DataFrame:
+def import_and_export(warehouse: Warehouse, files: AccountFiles, accounts: Sequence[Account]) -> DataFrame:
     """Load the accounts, stage them as one table if all succeed, and return the new export."""
     outcomes = _load(warehouse, files, accounts)
     unloaded = [f"{each.account_code} ({each.status})" for each in outcomes.values() if not each.loaded]
@@ -73,7 +79,7 @@ def consolidate_clients(tables: Mapping[Account, DataFrame]) -> DataFrame:
         )
         for account, table in tables.items()
     )
-    return union_all(*tagged).drop(FILE_ID_COLUMN)
+    return union_all(*tagged).drop(FILE_ID_COLUMN, RECORD_NO_COLUMN)
 
 
 def export_table(warehouse: Warehouse, staged: DataFrame) -> DataFrame:
@@ -87,7 +93,7 @@ def delivered_fields(export: DataFrame) -> DataFrame:
     return export.selectExpr("client_code", "account_code", "file_id", *fields)
 
 
-def _load(warehouse: Warehouse, files: DataFrame, accounts: Sequence[Account]) -> dict[Account, AccountOutcome]:
+def _load(warehouse: Warehouse, files: AccountFiles, accounts: Sequence[Account]) -> dict[Account, AccountOutcome]:
     by_code = {account.account_code: account for account in accounts}
     outcomes = account_fanout_load(warehouse, files, list(by_code))
     return {by_code[outcome.account_code]: outcome for outcome in outcomes}

@@ -4,6 +4,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.plans.accounts.loading import files_to_load
 from almoner.plans.accounts.roster import listed_accounts
 from almoner.plans.clients import imports, sync
 from almoner.sources.tables import literal_table, source_scan
@@ -13,19 +14,25 @@ logger = logging.getLogger(__name__)
 
 
 def client_imports_run(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, client: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    client: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Run the imports of all clients, or of one, and report which succeeded."""
     accounts = [each for each in listed_accounts(spark, data_dir) if client in (None, each.client_code)]
     if client is not None and not accounts:
         raise ValueError(f"The roster has no client {client!r}.")
-    files = source_scan(spark, data_dir, "landed_files")
+    files = files_to_load(spark, data_dir, drop_folder)
     return imports.run_imports(warehouse or Warehouse.scratch(spark), files, accounts)
 
 
-def client_warehouse_export(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def client_warehouse_export(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Import the exported clients, stack their data and export it. No rows return if an import fails."""
-    warehouse, files = warehouse or Warehouse.scratch(spark), source_scan(spark, data_dir, "landed_files")
+    warehouse, files = warehouse or Warehouse.scratch(spark), files_to_load(spark, data_dir, drop_folder)
     accounts = [account for account in listed_accounts(spark, data_dir) if account.exported]
     try:
         export = imports.import_and_export(warehouse, files, accounts)

@@ -6,17 +6,17 @@ file, mixed line ends leak into values, and ``12,50`` becomes 1250. So the files
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from almoner.functions.csv_text import closes_quote, csv_records, field_value, opens_quote, record_fields
+from almoner.functions.csv_text import field_value, record_fields
 from almoner.functions.text import distinct_names
 from almoner.operators.reshape import computed_once
-from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
+from almoner.sources.csv_pieces import csv_pieces
+from almoner.sources.file_scans import FileScan, Paths
 from almoner.sources.landing import header_positions
 from almoner.sources.schemas import RAW_SCHEMAS
-from almoner.sources.scratch import materialize
 
 # Commas, a header, minimal quoting and doubled quotes; nothing is trimmed.
 DIALECT = {
@@ -40,32 +40,20 @@ VALUE_PATTERNS = {
     "timestamp_ntz": _DATE + r"[T ][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6}0*)?Z?",
 }
 
-# Files up to this size are split in memory. Larger ones are read line by line, with the same result.
-WHOLE_FILE_BYTES = 32 << 20
-
 MALFORMED = "Malformed CSV"
 
-# A line that only opens or only closes a quote settles whether one is open after it. A line that could do either flips
-# the state, and any other line keeps it.
-_SETTLES = "IF(opens <> closes, int(opens) + flips, NULL)"
-_FLIPS = "opens AND closes"
-
-Paths = str | Sequence[str]
-
 
 def write_csv(frame: DataFrame, path: str) -> None:
     """Export a table to a new folder so that every value but the empty string reads back unchanged."""
     frame.write.options(**DIALECT, emptyValue="", timestampNTZFormat=TIMESTAMP_FORMAT).csv(path)
 
 
-def csv_reject_bad_lines(spark: SparkSession, paths: Paths, schema: StructType, multi_line: bool = True) -> DataFrame:
+def csv_reject_bad_lines(spark: SparkSession, paths: Paths, schema: StructType) -> DataFrame:
     """Read the columns of a schema, whatever their order and case in each file's header.
 
-    A missing column, an open quote, a bad field count or a wrongly written value fails the read. Without
-    ``multi_line`` the caller vouches that no field of a large file holds a line break, which saves sorting its lines;
-    one that does then fails as an open quote.
+    A missing column, an open quote, a bad field count or a wrongly written value fails the read.
     """
-    parts = _file_parts(spark, paths, multi_line)
+    parts = _file_parts(spark, paths)
     parts = parts.withColumn("header", F.transform("header", lambda name: F.lower(name)))
     names = [name.lower() for name in schema.names]
     missing = F.array_join(F.array_except(F.lit(names), "header"), ", ")
@@ -73,12 +61,12 @@ def csv_reject_bad_lines(spark: SparkSession, paths: Paths, schema: StructType,
     return _bound_records(parts, [(name, 0) for name in names], schema)
 
 
-def csv_scan_strings(spark: SparkSession, paths: Paths, multi_line: bool = True) -> DataFrame:
+def csv_scan_strings(spark: SparkSession, paths: Paths) -> DataFrame:
     """Read files with any headers as text, aligned by name. Empty and absent fields are null.
 
     Only the distinct headers are collected. Malformed records fail the read, as in ``csv_reject_bad_lines``.
     """
-    parts = _file_parts(spark, paths, multi_line)
+    parts = _file_parts(spark, paths)
     headers = parts.groupBy("header").agg(F.min("path").alias("path")).select("path", "header").collect()
     occurrences = ((name, header[:at].count(name)) for _, header in sorted(headers) for at, name in enumerate(header))
     columns = list(dict.fromkeys(occurrences))
@@ -88,93 +76,21 @@ def csv_scan_strings(spark: SparkSession, paths: Paths, multi_line: bool = True)
 
 def csv_scan_records(spark: SparkSession, paths: Paths) -> DataFrame:
     """Each record's still quoted ``fields`` beside its file's ``header``. Malformed records fail the read."""
-    parts = _file_parts(spark, paths, multi_line=True)
+    parts = _file_parts(spark, paths)
     return _checked_records(parts.withColumn("width", F.size("header"))).select("header", "fields")
 
 
-def crm_csv_scan(spark: SparkSession, paths: Paths, table: str, multi_line: bool = True) -> DataFrame:
+def crm_csv_scan(spark: SparkSession, paths: Paths, table: str) -> DataFrame:
     """Read an export of a CRM table with that table's types."""
-    return csv_reject_bad_lines(spark, paths, StructType.fromDDL(RAW_SCHEMAS[table]), multi_line)
+    return csv_reject_bad_lines(spark, paths, StructType.fromDDL(RAW_SCHEMAS[table]))
 
 
-def _file_parts(spark: SparkSession, paths: Paths, multi_line: bool) -> DataFrame:
+def _file_parts(spark: SparkSession, paths: Paths) -> DataFrame:
     """Rows of a file's ``path``, its ``header`` and some of its unsplit ``records``. Empty files have none."""
-    is_large = F.col("_metadata.file_size") > WHOLE_FILE_BYTES
-    text = F.col("_metadata.file_path").alias("path"), F.validate_utf8("value").alias("text")
-    files = spark.read.text(paths, wholetext=True).where(~is_large).select(*text)
-    parts = computed_once(files, "records", csv_records("text")).where("size(records) > 0")
-    parts = parts.selectExpr("path", "records[0] AS header", "slice(records, 2, size(records)) AS records")
-
-    position = F.struct("_metadata.file_block_start", F.monotonically_increasing_id().alias("line")).alias("position")
-    lines = spark.read.text(paths, lineSep="\n").where(is_large).select(*text, position)
-    if not lines.isEmpty():
-        parts = parts.unionByName(_joined_lines(lines) if multi_line else _single_lines(lines))
-    header = record_fields(F.col("header"))
-    return parts.withColumn("header", _checked(header, header.isNotNull(), F.lit("a quote in the header stays open")))
-
-
-def _joined_lines(lines: DataFrame) -> DataFrame:
-    """Rejoin the lines of each record, also where it spans several blocks of its file."""
-    whole = F.array_join(F.sort_array(F.collect_list(F.struct("position", "text")))["text"], "\n")
-    texts = _numbered_lines(lines).groupBy("path", "number").agg(whole.alias("text"))
-    records = materialize(_as_records(texts).withColumnRenamed("number", "position"))
-    return _with_headers(records, records, find_hot_keys(records, ["path"]))
-
-
-def _numbered_lines(lines: DataFrame) -> DataFrame:
-    """Add the ``number`` of each line's record in its file.
-
-    Each block counts its records twice: as if it began outside a quoted field, and inside one. A table with one row
-    per block then settles which holds, since a block acts on the quotes just as a single line does.
-    """
-    in_block = Window.partitionBy("path", "block").orderBy("position")
-    so_far = in_block.rowsBetween(Window.unboundedPreceding, 0)
-    marks = {"block": F.col("position.file_block_start"), "opens": opens_quote("text"), "closes": closes_quote("text")}
-    begun = {name: F.count_if(~_is_open(state)).over(so_far) for state, name in enumerate(("outside", "inside"))}
-    marked = materialize(_with_quote_state(lines.withColumns(marks), in_block).withColumns(begun))
-
-    blocks = marked.groupBy("path", "block").agg(
-        F.count_if(F.expr(_FLIPS)).alias("flips"),
-        F.max_by(F.expr(_SETTLES), F.expr("IF(opens <> closes, position.line, NULL)")).alias("settled"),
-        *(F.max(name).alias(name) for name in begun),
-    )
-    in_file = Window.partitionBy("path").orderBy("block")
-    blocks = _with_quote_state(blocks.withColumns({"opens": _is_open(0), "closes": ~_is_open(1)}), in_file)
-    count = F.expr("IF(is_open, inside, outside)")
-    blocks = blocks.withColumn("is_open", _is_open(0)).withColumn("earlier", F.sum(count).over(in_file) - count)
-    carried = marked.join(materialize(blocks.select("path", "block", "is_open", "earlier")), ["path", "block"])
-    return carried.select("path", "position", "text", (F.col("earlier") + count).alias("number"))
-
-
-def _with_quote_state(marked: DataFrame, order: WindowSpec) -> DataFrame:
-    """Add the number of ``flips`` before each row, and what the latest row before it ``settled``, if any."""
-    earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    marked = marked.withColumn("flips", F.count_if(F.expr(_FLIPS)).over(earlier))
-    return marked.withColumn("settled", F.last(F.expr(_SETTLES), ignorenulls=True).over(earlier))
-
-
-def _is_open(open_at_start: int) -> Column:
-    return (F.coalesce("settled", F.lit(open_at_start)) + F.col("flips")) % 2 == 1
-
-
-def _single_lines(lines: DataFrame) -> DataFrame:
-    """Take each line for a record, so that no lines need sorting."""
-    records = _as_records(materialize(lines))
-    return _with_headers(records, records.where("position.file_block_start = 0"), find_hot_keys(lines, ["path"]))
-
-
-def _with_headers(records: DataFrame, openings: DataFrame, large_files: HotKeys) -> DataFrame:
-    """Take each file's first record, which is among the ``openings``, for the ``header`` of its others."""
-    headers = materialize(openings.groupBy("path").agg(F.min(F.struct("position", "records")).alias("first")))
-    return salted_join(records, headers, ["path"], "left", large_files).selectExpr(
-        "path", "first.records[0] AS header", "IF(position = first.position, NULL, records) AS records"
-    )
-
-
-def _as_records(texts: DataFrame) -> DataFrame:
-    """Check texts without their line end against the dialect, and drop the empty ones."""
-    records = csv_records(F.concat(F.lit("\n"), "text", F.lit("\n")))
-    return computed_once(texts, "records", records).where("size(records) > 0").drop("text")
+    pieces, _ = csv_pieces(FileScan(spark, paths))
+    header = record_fields(_checked("header", F.col("is_utf8"), F.lit("the text is not UTF-8")))
+    checked = _checked(header, header.isNotNull(), F.lit("a quote in the header stays open"))
+    return pieces.where("header IS NOT NULL").select("path", checked.alias("header"), "records")
 
 
 def _bound_records(parts: DataFrame, columns: Sequence[tuple[str, int]], schema: StructType) -> DataFrame:

@@ -1,32 +1,13 @@
 """Landed files as a table with one row per file: ``file_id``, ``file_name``, ``landed_at``, ``content``."""
 
 from collections.abc import Sequence
-from urllib.parse import unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.clock import from_epoch_seconds
 from almoner.functions.csv_text import csv_rows, field_value
 from almoner.operators.reshape import computed_once
-from almoner.sources.files import FileSystem, literal_path
-from almoner.sources.tables import literal_array, literal_table
-
-
-def read_drop_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The UTF-8 files in and below a folder as a table of landed files. A file's id is a hash of its path."""
-    found = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(literal_path(folder))
-    rows = found.selectExpr(
-        "path", "unix_seconds(modificationTime) AS modified", "decode(content, 'UTF-8') AS content"
-    )
-    # Spark lists files of zero bytes but gives them no row, and an audit must show them all the same.
-    empty = ({"path": path, "modified": time, "content": ""} for path, time in _empty_files(spark, folder, found))
-    return rows.unionByName(literal_table(spark, empty, "path string, modified bigint, content string")).select(
-        F.xxhash64("path").alias("file_id"),
-        F.substring_index("path", "/", -1).alias("file_name"),
-        from_epoch_seconds(F.col("modified")).alias("landed_at"),
-        "content",
-    )
+from almoner.sources.tables import literal_array
 
 
 def file_regex_select(files: DataFrame, pattern: str) -> DataFrame:
@@ -38,6 +19,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     """Split each file's CSV content, and add:
 
     * ``rows``: all records, and the same again as ``header`` and the ``records`` after it;
+    * ``records_before``: 0, since these are all of the file's records;
     * ``row_count``: the number of records after the header;
     * ``malformed``: whether a quote stays open or a record's field count differs from the header's.
 
@@ -47,6 +29,7 @@ def parse_files(files: DataFrame) -> DataFrame:
         "*",
         "get(rows, 0) AS header",
         "slice(rows, 2, size(rows)) AS records",
+        "0L AS records_before",
         "bigint(greatest(size(rows) - 1, 0)) AS row_count",
         "exists(rows, fields -> fields IS NULL OR size(fields) <> size(rows[0])) AS malformed",
     )
@@ -78,17 +61,3 @@ def header_positions(columns: Sequence[tuple[str, int]]) -> Column:
         return F.get(F.array_compact(places), sought["nth"])
 
     return F.transform(wanted, position)
-
-
-def _empty_files(spark: SparkSession, folder: str, found: DataFrame) -> list[tuple[str, int]]:
-    """Compare Spark's own listing with the files that gave a row. Only those that gave none are collected."""
-
-    def without_scheme(uri: str) -> Column:
-        return F.regexp_replace(uri, "^[^/]*(//[^/]*)?", "")
-
-    files = FileSystem(spark, folder)
-    listed = literal_table(spark, ({"uri": uri} for uri in found.inputFiles()), "uri string")
-    same_file = without_scheme("uri") == without_scheme("file_path")
-    unread = listed.join(found.select("_metadata.file_path"), same_file, "anti").collect()
-    empty = [files.absolute(unquote(row.uri)) for row in unread]
-    return [(path, files.modified_seconds(path)) for path in empty]

@@ -79,6 +79,15 @@ def write_tables(folder: Path, **tables: DataFrame) -> str:
     return str(folder)
 
 
+def write_folder(folder: Path, contents: Mapping[str, str | bytes]) -> str:
+    """Write files at paths below a folder, and return the folder."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for path, content in contents.items():
+        (folder / path).parent.mkdir(parents=True, exist_ok=True)
+        (folder / path).write_bytes(content if isinstance(content, bytes) else content.encode())
+    return str(folder)
+
+
 def landed_files(spark: SparkSession, contents: Mapping[str, str]) -> DataFrame:
     """Landed files with ids from 1, in the order given."""
     rows = ((at, name, f"2024-01-01T00:00:{at:02d}", text) for at, (name, text) in enumerate(contents.items(), 1))

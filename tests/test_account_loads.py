@@ -40,12 +40,17 @@ def statuses(outcomes):
 def test_each_account_gets_one_text_table_aligned_by_name(warehouse, files):
     account_fanout_load(warehouse, files, CODES)
     first = warehouse.read("prospects.account_AA_raw_stg")
-    assert first.dtypes == [(name, "string") for name in ("_file_id", "id", "zip", "name", "opt.in")]
+    assert first.dtypes == [(name, "string") for name in ("_file_id", "_record_no", "id", "zip", "name", "opt.in")]
     assert_rows(
         first,
-        [("1", "001", "02134", "Doe, Jo", None), ("1", "002", None, "NA", None), ("2", "003", "00501", None, "Y")],
+        [
+            ("1", "1", "001", "02134", "Doe, Jo", None),
+            ("1", "2", "002", None, "NA", None),
+            ("2", "1", "003", "00501", None, "Y"),
+        ],
     )
-    assert warehouse.read(RAW_TABLE % "BB").first().asDict() == {"_file_id": "4", "ID": "9", "zip": "1", "zip__2": "2"}
+    second = warehouse.read(RAW_TABLE % "BB").first()
+    assert second.asDict() == {"_file_id": "4", "_record_no": "1", "ID": "9", "zip": "1", "zip__2": "2"}
     assert warehouse.read(RAW_TABLE % "CC").isEmpty()
     assert_rows(
         warehouse.read("ingestion_logs.account_file_loads").select("account_code", "file_id", "row_count"),
@@ -59,7 +64,7 @@ def test_failed_and_fileless_accounts_keep_their_tables_and_the_log_grows(spark,
     outcomes = account_fanout_load(warehouse, later, CODES, "second")
     assert statuses(outcomes) == {"AA": "failed", "BB": "no_files", "CC": "loaded"}
     assert [warehouse.read(RAW_TABLE % code).count() for code in CODES] == [3, 1, 1]
-    assert warehouse.read(RAW_TABLE % "CC").columns == ["_file_id", "other"]
+    assert warehouse.read(RAW_TABLE % "CC").columns == ["_file_id", "_record_no", "other"]
     assert_rows(warehouse.read(LOAD_LOG_TABLE).groupBy("load_id").count(), [("first", 5), ("second", 1)])
 
 

@@ -1,6 +1,7 @@
 """CSV in a column and in files: values read back exactly, and bad records are noticed. All text is made up."""
 
 import csv
+import gzip
 import io
 import itertools
 import random
@@ -14,9 +15,9 @@ from almoner.functions.text import distinct_names
 from almoner.plans.crm.jobs import crm_export_load
 from almoner.plans.skills.sheets import read_sheet
 from almoner.session import session_settings
-from almoner.sources import csv_files
+from almoner.sources import csv_pieces
 from almoner.sources.csv_files import MALFORMED, crm_csv_scan, csv_scan_strings, write_csv
-from almoner.sources.landing import read_drop_folder
+from almoner.sources.drop_folder import read_drop_folder
 from almoner.sources.schemas import CRM_TABLES
 from almoner.sources.tables import source_scan
 from tests.comparison import assert_rows
@@ -119,31 +120,30 @@ def test_a_bad_record_fails_the_read(spark, tmp_path, record):
         crm_csv_scan(spark, folder, "crm_campaign").collect()
 
 
-@pytest.mark.parametrize("multi_line", [True, False])
 @pytest.mark.parametrize("record", [*BAD_RECORDS[:2], *BAD_RECORDS[-2:]])
-def test_a_bad_record_fails_a_large_file_too(spark, tmp_path, monkeypatch, record, multi_line):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+def test_a_bad_record_fails_a_large_file_too(spark, tmp_path, monkeypatch, record):
+    monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 0)
     folder = write_files(tmp_path, {"campaigns.csv": f"{CAMPAIGN_HEADER}{record}\n"})
     with pytest.raises(Exception, match=f"{MALFORMED} in .*campaigns.csv"):
-        crm_csv_scan(spark, folder, "crm_campaign", multi_line).count()
+        crm_csv_scan(spark, folder, "crm_campaign").count()
 
 
-@pytest.mark.parametrize(("whole_file_bytes", "multi_line"), [(1 << 20, True), (0, True), (0, False)])
-def test_mixed_line_ends_and_quotes_survive_at_any_size(spark, tmp_path, monkeypatch, whole_file_bytes, multi_line):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", whole_file_bytes)
+@pytest.mark.parametrize("whole_file_bytes", [1 << 20, 0])
+def test_mixed_line_ends_and_quotes_survive_at_any_size(spark, tmp_path, monkeypatch, whole_file_bytes):
+    monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", whole_file_bytes)
     chance = random.Random(4)
-    fields = ["", "x", '5" nail', 'inch"', '"a,b"', '"\r"', '""""', *['"\n"', '"a\r\n\n,""\n"'] * multi_line]
+    fields = ["", "x", '5" nail', 'inch"', '"a,b"', '"\r"', '""""', '"\n"', '"a\r\n\n,""\n"']
     records = (",".join(chance.choices(fields, k=2)) + chance.choice(["\n", "\r\n", "\n\n"]) for _ in range(400))
-    text = "left,right\n" + "".join(records)
+    text = "left,right\n" + "".join(records) + "no line end,x\r"
     expected = [[field or None for field in row] for row in read_by_character(text)[1:]]
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
-        rows = csv_scan_strings(spark, write_files(tmp_path, {"mixed.csv": f"\N{BOM}{text}"}), multi_line)
+        rows = csv_scan_strings(spark, write_files(tmp_path, {"mixed.csv": f"\N{BOM}{text}"}))
         assert rows.columns == ["left", "right"]
         assert_rows(rows, expected)
 
 
 def test_many_tasks_share_a_large_file_whose_records_span_blocks(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(csv_files, "WHOLE_FILE_BYTES", 0)
+    monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 0)
     notes = {100: "plain line\n" * 500, 200: 'a "quoted" line\n' * 300}
     rows = [(str(number), notes.get(number, "\n" if number % 3 else "two\nlines")) for number in range(600)]
     text = io.StringIO()
@@ -156,6 +156,14 @@ def test_many_tasks_share_a_large_file_whose_records_span_blocks(spark, tmp_path
     assert max(Counter(row.task for row in found).values()) < len(rows) / 2
 
 
+def test_compressed_exports_are_unpacked_and_other_encodings_refused(spark, tmp_path):
+    (tmp_path / "packed.csv.gz").write_bytes(gzip.compress(b'id,note\r\n1,"two\nlines"\r\n'))
+    assert_rows(csv_scan_strings(spark, str(tmp_path)), [("1", "two\nlines")])
+    (tmp_path / "latin.csv").write_bytes("id,note\n2,é\n".encode("latin-1"))
+    with pytest.raises(Exception, match="latin.csv: the text is not UTF-8"):
+        csv_scan_strings(spark, str(tmp_path)).collect()
+
+
 def test_an_export_that_lacks_a_column_is_refused(spark, tmp_path):
     with pytest.raises(Exception, match="members.csv: the header lacks campaignid"):
         crm_csv_scan(spark, write_files(tmp_path, {"members.csv": "Id\nm\n"}), "crm_campaign_member").collect()
