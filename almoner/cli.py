@@ -66,7 +66,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 def _add_options(command: argparse.ArgumentParser, job: Job) -> None:
     command.set_defaults(job=job)
-    command.add_argument("data_dir", help="the folder that holds the job's input, or catalog:SCHEMA")
+    command.add_argument("data_dir", help="a folder of tables, catalog:SCHEMA or, for stations, documents:FOLDER")
     command.add_argument("--output", metavar="FOLDER", help="a new folder for the result; by default it is shown")
     command.add_argument("--master", help="the Spark master, unless spark-submit sets it")
     _, _, *parameters = inspect.signature(job).parameters.values()

@@ -28,6 +28,8 @@ ELEMENT_SCHEMAS = {
 READING_KEY = ("station_id", "last_reported")
 ARRIVAL_ORDER = ("fetch_id", "position")
 
+USABLE_REPORT = "station_id IS NOT NULL AND last_reported > 0 AND num_bikes_available >= 0"
+
 
 def parse_documents(feed: DataFrame, element_type: str = "variant") -> DataFrame:
     """Add each document's ``last_updated`` and its list of ``stations``, which is null if it is unreadable."""
@@ -71,8 +73,7 @@ def elements(feed: DataFrame, object_name: str) -> DataFrame:
 
 def status_reports(feed: DataFrame) -> DataFrame:
     """The status elements that name a station, a time and a number of bikes. Reports may repeat."""
-    usable = "station_id IS NOT NULL AND last_reported > 0 AND num_bikes_available >= 0"
-    return elements(feed, STATUS).where(usable).drop("last_updated")
+    return elements(feed, STATUS).where(USABLE_REPORT).drop("last_updated")
 
 
 def readings(feed: DataFrame) -> DataFrame:

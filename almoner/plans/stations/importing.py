@@ -44,10 +44,15 @@ def feed_import(
     return {name: warehouse.read(f"{FEED_SCHEMA}.{name}") for name in objects}
 
 
+def newest_attributes(information: DataFrame, *names: str) -> DataFrame:
+    """These attributes of each station, all from its newest information element."""
+    attributes = information.select("station_id", *NEWEST_INFORMATION, *names)
+    return latest_per_key(attributes, ["station_id"], NEWEST_INFORMATION).drop(*NEWEST_INFORMATION)
+
+
 def station_status_enriched(status: DataFrame, information: DataFrame) -> DataFrame:
     """Every status row with its station's newest name and capacity, and how full the station was."""
-    attributes = information.select("station_id", *NEWEST_INFORMATION, "name", "capacity")
-    newest = latest_per_key(attributes, ["station_id"], NEWEST_INFORMATION).drop(*NEWEST_INFORMATION)
+    newest = newest_attributes(information, "name", "capacity")
     status = status.drop("position", "is_renting")
     fill_ratio = "if(capacity > 0, num_bikes_available / capacity, NULL) AS fill_ratio"
     enriched = salted_join(status, newest, ["station_id"], "left")

@@ -4,10 +4,14 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from almoner.plans.stations import alternatives, feeds, forecast, importing, usage
+from almoner.plans.stations import alternatives, feeds, forecast, importing, service_levels, usage
+from almoner.plans.stations.saved_documents import read_feed_folder
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
+# In place of a folder of tables, ``documents:FOLDER`` names a folder of saved JSON documents.
+DOCUMENTS_PREFIX = "documents:"
+
 # The first day that is forecast, for runs that name no other.
 FORECAST_DAY = date(2024, 12, 6)
 
@@ -20,6 +24,19 @@ def station_feed_import(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return warehouse.replace(importing.ENRICHED_TABLE, enriched)
 
 
+def station_service_levels(
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    hold_seconds: int = service_levels.HOLD_SECONDS,
+) -> DataFrame:
+    """Import both feeds, then store how long each station was closed, empty, full or in service on each day."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    tables = importing.feed_import(warehouse, _feed(spark, data_dir))
+    report = service_levels.service_levels(tables[feeds.STATUS], tables[feeds.INFORMATION], hold_seconds)
+    return warehouse.replace(service_levels.SERVICE_LEVELS_TABLE, report)
+
+
 def station_directory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one current row per station, and reveal the stations that only one feed knows."""
     feed = _feed(spark, data_dir)
@@ -56,4 +73,6 @@ def station_availability_forecast(
 
 
 def _feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    if data_dir.startswith(DOCUMENTS_PREFIX):
+        return read_feed_folder(spark, data_dir.removeprefix(DOCUMENTS_PREFIX))
     return source_scan(spark, data_dir, "station_feed")
