@@ -4,8 +4,6 @@ The change with the latest ``updated_at``, then the highest ``change_id``, wins.
 the stored table, so that an older change which arrives later cannot bring the record back.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,9 +12,9 @@ from almoner.functions.giving import money, money_sum
 from almoner.operators.reshape import latest_per_key, union_all
 from almoner.operators.runs import collapse_runs
 from almoner.session import concurrently
-from almoner.sources.arrivals import even_cuts, pending_batches
-from almoner.sources.scratch import materialize, working_copies
+from almoner.sources.scratch import materialize
 from almoner.sources.warehouse import Warehouse
+from almoner.streaming.merges import TimedMerge
 
 CURRENT_TABLE = "clients.current_records"
 QUARANTINE_TABLE = "quarantine.client_changes"
@@ -28,10 +26,8 @@ RECORD_FIELDS = ("amount", "status", "is_deleted")
 
 def sync(warehouse: Warehouse, data_dir: str, batches: int) -> None:
     """Merge every change that has landed since the last finished batch, in order of ``synced_at``."""
-    cuts, targets = partial(even_cuts, time_column="synced_at", batches=batches), [CURRENT_TABLE, QUARANTINE_TABLE]
-    for batch, changes in pending_batches(warehouse, data_dir, "client_records", targets, "synced_at", cuts):
-        with working_copies():
-            merge_batch(warehouse, changes, batch)
+    merge = TimedMerge(warehouse, [CURRENT_TABLE, QUARANTINE_TABLE], merge_batch, "synced_at", batches)
+    merge.catch_up(data_dir, "client_records")
 
 
 def merge_batch(warehouse: Warehouse, changes: DataFrame, batch: int) -> None:

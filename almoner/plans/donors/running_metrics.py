@@ -9,15 +9,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.clock import moment
 from almoner.functions.giving import count_sum, money_sum, ratio
 from almoner.operators import incremental
 from almoner.operators.reshape import union_all
 from almoner.plans.crm.gifts import donor_gifts
 from almoner.plans.crm.staging import stage_opportunities
-from almoner.sources.arrivals import even_cuts, pending_batches
-from almoner.sources.scratch import working_copies
 from almoner.sources.warehouse import Warehouse
+from almoner.streaming.merges import TimedMerge
 
 METRICS_TABLE = "donor_metrics"
 SUPPORT_TABLE = "donor_campaigns"
@@ -30,14 +28,12 @@ def catch_up(warehouse: Warehouse, data_dir: str, since: datetime, batches: int)
     many batches.
     """
 
-    def choose_cuts(rows: DataFrame) -> list[datetime]:
-        recent = rows.where(F.col("createddate") >= moment(since))
-        return [since - datetime.resolution, *even_cuts(recent, "createddate", batches)]
+    def gifts(rows: DataFrame) -> DataFrame:
+        columns = "opportunity_id", "contact_id", "campaign_id", "amount", "close_date", "created_date"
+        return donor_gifts(stage_opportunities(rows)).select(*columns)
 
-    pending = pending_batches(warehouse, data_dir, "crm_opportunity", [METRICS_TABLE], "createddate", choose_cuts)
-    for batch, rows in pending:
-        with working_copies():
-            _merge_batch(warehouse, donor_gifts(stage_opportunities(rows)), batch)
+    merge = TimedMerge(warehouse, [METRICS_TABLE, SUPPORT_TABLE], _merge_batch, "created_date", batches, since, gifts)
+    merge.catch_up(data_dir, "crm_opportunity")
 
 
 def current_metrics(warehouse: Warehouse) -> DataFrame:

@@ -1,17 +1,8 @@
 """Following a raw table from run to run by its files, so that a row is taken once however late it lands."""
 
-import json
 import math
-from collections.abc import Callable, Iterator
-from datetime import datetime
-from urllib.parse import unquote
 
-from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
-
-from almoner.functions.clock import moment
 from almoner.sources.files import FileSystem, literal_path
-from almoner.sources.schemas import RAW_SCHEMAS
 from almoner.sources.tables import source_scan, table_path
 from almoner.sources.warehouse import Warehouse
 
@@ -46,57 +37,3 @@ def followed_folder(warehouse: Warehouse, data_dir: str, table: str, parts: int
         rows.write.option("maxRecordsPerFile", rows_per_file).parquet(mirror, mode="append")
         store.create_text(receipt, "")
     return mirror
-
-
-def pending_batches(
-    warehouse: Warehouse,
-    data_dir: str,
-    table: str,
-    targets: list[str],
-    time_column: str,
-    choose_cuts: Callable[[DataFrame], list[datetime]],
-) -> Iterator[tuple[int, DataFrame]]:
-    """The numbered batches of a raw table that some of the ``targets`` does not hold yet, in order.
-
-    The files that have landed since the last run form a delivery. ``choose_cuts`` names the rising times after which
-    its next batch starts, and rows without a time are in its first. Files and cuts are recorded before any batch is
-    handed out, so a number always stands for the same rows.
-    """
-    spark, log = warehouse.spark, f"{warehouse.root}/_deliveries/{targets[0]}"
-    folder, store = followed_folder(warehouse, data_dir, table), FileSystem(spark, log)
-    source, reader = FileSystem(spark, folder), spark.read.schema(RAW_SCHEMAS[table]).option("basePath", folder)
-    landed = {path: source.signature(path) for path in map(unquote, reader.parquet(literal_path(folder)).inputFiles())}
-    deliveries = [json.loads(store.read_text(path)) for path in store.matches(log, "*.json")]
-    for path, signature in (file for delivery in deliveries for file in delivery["files"].items()):
-        if landed.pop(path, None) != signature:
-            raise SourceRewritten(path)
-    if landed or not deliveries:
-        cuts = choose_cuts(reader.parquet(*map(literal_path, landed)))
-        deliveries.append({"files": landed, "cuts": [cut.isoformat() for cut in cuts]})
-        store.create_text(f"{log}/{len(deliveries):08d}.json", json.dumps(deliveries[-1]))
-
-    number, finished = 0, min(warehouse.last_batch(target) or 0 for target in targets)
-    for delivery in deliveries:
-        for after, through in zip([None, *delivery["cuts"]], [*delivery["cuts"], None]):
-            number += 1
-            if number > finished:
-                rows = reader.parquet(*map(literal_path, delivery["files"]))
-                yield number, _timed_between(rows, time_column, after, through)
-
-
-def even_cuts(rows: DataFrame, time_column: str, batches: int) -> list[datetime]:
-    """The times that cut rows into this many spans of equal length; fewer if they all have one time, or none."""
-    bounds = rows.agg(F.min(time_column).cast("string"), F.max(time_column).cast("string")).first()
-    if bounds[0] == bounds[1]:
-        return []
-    first, last = map(datetime.fromisoformat, bounds)
-    return sorted({first + (last - first) * done // batches for done in range(1, batches)})
-
-
-def _timed_between(rows: DataFrame, time_column: str, after: str | None, through: str | None) -> DataFrame:
-    time = F.col(time_column)
-    if after:
-        rows = rows.where(time > moment(datetime.fromisoformat(after)))
-    if through:
-        rows = rows.where(time.isNull() | (time <= moment(datetime.fromisoformat(through))))
-    return rows

@@ -13,7 +13,6 @@ import dataclasses
 import json
 from collections.abc import Sequence
 from contextlib import suppress
-from itertools import pairwise
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -197,20 +196,20 @@ class Warehouse:
             with suppress(FileExistsError):
                 self.publish(current.extended_by(added) if current else added)
                 break
-        with suppress(FileExistsError):
-            self._compact_if_scattered(table)
+        if len(self.folders(table)) > MAX_FOLDERS:
+            with suppress(FileExistsError):
+                self.compact(table)
 
     def upsert(self, table: str, frame: DataFrame, key: Sequence[str], batch: int | None = None) -> None:
         """Insert or replace rows by key, writing only those rows. ``frame`` has one row per key."""
         self.append(table, frame, batch, key=key)
 
-    def compact(self, table: str, untouched: int = 0) -> None:
-        """Rewrite a table's folders, but for the oldest ``untouched`` ones, as one folder with the same rows."""
+    def compact(self, table: str) -> None:
+        """Rewrite a table as one folder with the same rows."""
         current = self.current_version(table)
-        older, newer = current.folders[:untouched], current.folders[untouched:]
         layout = {name: getattr(current, name) for name in ("file_format", "partition_by")}
-        merged = self.stage(table, self.read_version(dataclasses.replace(current, folders=newer)), **layout)
-        self.publish(dataclasses.replace(current, number=current.number + 1, folders=[*older, *merged.folders]))
+        merged = self.stage(table, self.read_version(current), **layout)
+        self.publish(dataclasses.replace(current, number=current.number + 1, folders=merged.folders))
 
     def release(self, table: str, label: str) -> None:
         """Empty a working table, keeping only a label. Its folder is removed if this very object wrote it."""
@@ -219,14 +218,6 @@ class Warehouse:
         if folder := self._last_written.pop(table, None):
             folder.remove()
 
-    def _compact_if_scattered(self, table: str) -> None:
-        """Leave each old folder alone that holds more writes than all later ones, so rows are seldom rewritten."""
-        current = self.current_version(table)
-        if len(current.folders) > MAX_FOLDERS:
-            numbers = [0, *(int(folder.partition("=")[2].partition("-")[0]) for folder in current.folders)]
-            is_light = [number - earlier <= current.number - number for earlier, number in pairwise(numbers)]
-            self.compact(table, untouched=is_light.index(True) if any(is_light) else 0)
-
     def _current_schema(self) -> str:
         return self.spark.catalog.currentDatabase()
 

@@ -18,6 +18,9 @@ DEFAULT_BATCHES = 3
 # A longer backlog takes more batches, so that a stop never costs more than this much work.
 MAX_FILES_PER_BATCH = 20_000
 
+# By default Spark skips a file whose time of last change is a week older than that of the newest one.
+MAX_FILE_AGE = "36500d"
+
 # State that is never evicted belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,10 +42,21 @@ def table_stream(warehouse: Warehouse, data_dir: str, table: str, batches: int =
 
     Rows that land later are picked up: at once in a folder, and at the stream's next start in a single file.
     """
-    spark, folder = warehouse.spark, literal_path(followed_folder(warehouse, data_dir, table, batches))
-    files = len(spark.read.schema(RAW_SCHEMAS[table]).parquet(folder).inputFiles())
+    spark, folder = warehouse.spark, followed_folder(warehouse, data_dir, table, batches)
+    files = len(spark.read.schema(RAW_SCHEMAS[table]).parquet(literal_path(folder)).inputFiles())
     files_per_batch = min(math.ceil(files / batches), MAX_FILES_PER_BATCH) if files >= 2 * batches else 1
-    return spark.readStream.schema(RAW_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch).parquet(folder)
+    return folder_stream(spark, folder, table, files_per_batch)
+
+
+def folder_stream(spark: SparkSession, folder: str, table: str, max_files: int = MAX_FILES_PER_BATCH) -> DataFrame:
+    """The files of a raw table's folder as a stream, each once and at most ``max_files`` in a micro-batch."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[table]).options(maxFilesPerTrigger=max_files, maxFileAge=MAX_FILE_AGE)
+    return reader.parquet(literal_path(folder))
+
+
+def checkpoint_folder(warehouse: Warehouse, table: str) -> str:
+    """Where the stream into a table records its progress."""
+    return f"{warehouse.root}/_streams/{table}"
 
 
 def batch_writer(
@@ -63,7 +77,7 @@ def batch_writer(
                 write_batch(rows, batch)
 
     writer = stream.writeStream.outputMode("update").foreachBatch(write_once)
-    return writer.option("checkpointLocation", f"{warehouse.root}/_streams/{last_table}")
+    return writer.option("checkpointLocation", checkpoint_folder(warehouse, last_table))
 
 
 def upsert_writer(warehouse: Warehouse, table: str, aggregate: DataFrame, key: Sequence[str]) -> DataStreamWriter:

@@ -1,7 +1,8 @@
 """Jobs that keep state take in every row once, whenever it lands, and their work stays bounded as they go on."""
 
+import os
 import re
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -15,6 +16,7 @@ from almoner.sources.arrivals import SourceRewritten
 from almoner.sources.scratch import checkpoint_root
 from almoner.streaming import accounts
 from almoner.streaming.jobs import stream_account_file_ingest, stream_donor_tiers
+from almoner.streaming.merges import TimedMerge
 from tests.comparison import assert_rows, plan_of
 from tests.datasets import raw_table, write_tables
 
@@ -96,11 +98,38 @@ def test_a_long_stream_releases_working_copies_and_compacts_every_table(spark, w
     assert warehouse.read(accounts.RECORDS_TABLE).count() == sum(row.rows_loaded for row in summary.collect())
 
 
-def test_compaction_leaves_large_old_folders_alone(spark, warehouse, monkeypatch):
+def test_compaction_keeps_the_newest_row_of_each_key_in_few_folders(spark, warehouse, monkeypatch):
     monkeypatch.setattr("almoner.sources.warehouse.MAX_FOLDERS", 3)
-    oldest = []
+    folders = []
     for batch in range(7):
         warehouse.upsert("totals", spark.range(batch, 7, numPartitions=1).selectExpr("id", f"{batch} AS batch"), ["id"])
-        oldest.append(warehouse.folders("totals")[0])
-    assert len(set(oldest)) == len(warehouse.folders("totals")) == 2
+        folders.append(len(warehouse.folders("totals")))
+    assert folders == [1, 2, 3, 1, 2, 3, 1]
     assert_rows(warehouse.read("totals"), [(number, number) for number in range(7)])
+
+
+def test_batches_follow_the_time_of_the_rows_and_not_that_of_their_files(spark, warehouse, tmp_path):
+    folder, merged = tmp_path / "client_records.parquet", []
+
+    def record(target, rows, batch):
+        merged.append(sorted(row.change_id for row in rows.collect()))
+        target.append("seen", rows, batch)
+
+    merge = TimedMerge(warehouse, ["seen"], record, "synced_at", batches=3)
+    folder.mkdir()
+    merge.catch_up(str(tmp_path), "client_records")
+    for days in ([9, 2], [1, 5, 8]):
+        write_tables(tmp_path, client_records=changes(spark, [(day, "n", 1, datetime(2024, 1, day)) for day in days]))
+    merge.catch_up(str(tmp_path), "client_records")
+    known = set(folder.iterdir())
+    write_tables(tmp_path, client_records=changes(spark, [(0, "n", 1, None)]))
+    for restored in set(folder.iterdir()) - known:
+        os.utime(restored, (1, 1))
+    merge.catch_up(str(tmp_path), "client_records")
+    assert merged == [[], [1, 2], [5], [8, 9], [0]]
+
+
+def test_a_merged_table_without_its_checkpoint_is_not_merged_into_again(spark, warehouse, tiny_dir):
+    sync.merge_batch(warehouse, changes(spark, [(1, "n", 10, None)]), batch=0)
+    with pytest.raises(RuntimeError, match="is missing"):
+        client_data_sync(spark, tiny_dir, warehouse)
