@@ -1,11 +1,11 @@
 """Which new funders an organisation should approach, learned from who has funded whom.
 
-The model is a random walk: from an organisation to one of its funders, on to another of that funder's recipients, and
-to a funder whom that recipient won shortly before or after. A funder's score is the chance that the walk ends there,
-plus a share of the funder's popularity, which also serves organisations whose funders have no other recipient.
+Funders are grouped into ``circles``. The model expects an organisation's next funder to come either from the circle of
+one of its present funders or from anywhere, and in both cases in proportion to the funder's number of recipients. A
+funder's score is that chance.
 
-Every past link and every walk takes part. A link makes one row for each funder related to its own, so the work grows
-with a funder's recipients times its related funders. A busy funder's share of it is spread over many tasks.
+Within a circle, and among all funders, every organisation thus prefers the same ones. Only the heads of those lists can
+be among its best, so the leads are exact although each link makes no more than a dozen or two candidates.
 """
 
 from datetime import date
@@ -16,22 +16,19 @@ from pyspark.sql import functions as F
 from almoner.functions.clock import day
 from almoner.operators.ranking import with_position
 from almoner.operators.reshape import union_all
-from almoner.operators.skew import HotKeys, find_hot_keys, salted_join
-from almoner.sources.scratch import materialize
+from almoner.operators.skew import salted_join
+from almoner.plans.nonprofits.circles import FundingNetwork
+from almoner.sources.scratch import materialize, working_copies
 from almoner.sources.warehouse import Warehouse
 
-MODEL_TABLE = "models.related_funders"
+MODEL_TABLE = "models.funder_circles"
 
-# How many later funders of an organisation each funder is set beside.
-CONTEXT_FUNDERS = 8
-POPULARITY_WEIGHT = 0.3
+# The chance that the next funder comes from the circle of a present one.
+LOYALTY = 0.5
 
-# An organisation with more funders than this is handled in parts of about this size.
+# The candidates of an organisation with very many funders are listed in parts of this size.
 FUNDERS_PER_PART = 10_000
 
-# Chances are added up as decimals, so that no score or rank depends on the order of the rows.
-CHANCE = "decimal(19,18)"
-
 
 def recommend_funders(warehouse: Warehouse, grants: DataFrame, before: date, leads: int) -> DataFrame:
     """Store the model, and give each recipient its ``leads`` best funders other than itself and those it has had.
@@ -39,68 +36,45 @@ def recommend_funders(warehouse: Warehouse, grants: DataFrame, before: date, lea
     Only grants between two different organisations that were awarded ``before`` the day play a part.
     """
     past = grants.where((F.col("awarded_on") < day(before)) & (F.col("org_id") != F.col("funder_id")))
-    links = materialize(past.groupBy("org_id", "funder_id").agg(F.min("awarded_on").alias("since")))
-    busy_funders = find_hot_keys(links, ["funder_id"])
-    organisations = links.groupBy("org_id").agg(F.count("*").alias("funders"))
-    funders = links.groupBy("funder_id").agg(F.count("*").alias("recipients"))
-    funders = with_position(funders, "popularity_rank", F.desc("recipients"), "funder_id")
-    links = materialize(salted_join(links, organisations, ["org_id"]))
-
-    related = warehouse.replace(MODEL_TABLE, related_funders(links, funders, busy_funders))
-    walks = salted_join(links, related, ["funder_id"], hot=busy_funders).selectExpr(
-        "org_id", "related_id AS funder_id", f"CAST(chance / funders AS {CHANCE}) AS chance"
-    )
-    taken = links.selectExpr("org_id", "funder_id", "true AS taken")
-    candidates = (
-        union_all(walks, _popular_funders(organisations, funders, leads), taken)
+    network = FundingNetwork(materialize(past.select("org_id", "funder_id").distinct()))
+    with working_copies():
+        funders = warehouse.replace(MODEL_TABLE, network.funder_circles())
+    scored = (
+        union_all(candidates(network, funders, leads), network.links.withColumn("taken", F.lit(True)))
         .groupBy("org_id", "funder_id")
-        .agg(F.sum("chance").cast("double").alias("chance"), F.count("taken").alias("taken"))
+        .agg(F.max("score").alias("score"), F.count("taken").alias("taken"))
         .where("taken = 0 AND org_id <> funder_id")
     )
-    score = F.coalesce("chance", F.lit(0.0)) + POPULARITY_WEIGHT * F.col("recipients") / max(links.count(), 1)
-    scored = salted_join(candidates, funders, ["funder_id"], hot=busy_funders).withColumn("score", score)
-    ranked = _best(scored, "org_id", "score", "funder_id", leads)
-    return ranked.selectExpr("org_id", "funder_id", "rank AS lead_rank", "score")
-
-
-def related_funders(links: DataFrame, funders: DataFrame, busy_funders: HotKeys) -> DataFrame:
-    """For each funder, all funders that can be reached through a shared recipient: ``related_id`` and ``chance``."""
-    following = Window.partitionBy("org_id", "part").orderBy("since", "funder_id").rowsBetween(1, CONTEXT_FUNDERS)
-    contexts = _history_parts(links).withColumn("later", F.collect_list("funder_id").over(following)).where("is_own")
-    steps = contexts.withColumn("later", F.explode("later")).selectExpr(
-        "stack(2, funder_id, later, later, funder_id) AS (funder_id, related_id)",
-        f"CAST(1 / funders AS {CHANCE}) AS share",
-    )
-    shares = steps.groupBy("funder_id", "related_id").agg(F.sum("share").alias("share"))
-    return salted_join(shares, funders, ["funder_id"], hot=busy_funders).selectExpr(
-        "funder_id", "related_id", "double(share) / recipients AS chance"
-    )
+    # Every task drops its own also-rans before the shuffle.
+    rank = F.row_number().over(Window.partitionBy("org_id").orderBy(F.desc("score"), "funder_id"))
+    return scored.select("org_id", "funder_id", rank.alias("lead_rank"), "score").where(F.col("lead_rank") <= leads)
 
 
-def _history_parts(links: DataFrame) -> DataFrame:
-    """Cut long histories into ranges of time. Each ``part`` has its own links, and copies of the next few."""
-    is_long = F.col("funders") > FUNDERS_PER_PART
-    numbered = with_position(links.where(is_long), "position", "org_id", "since", "funder_id")
-    own, earliest = f"position DIV {FUNDERS_PER_PART}", f"(position - {CONTEXT_FUNDERS}) DIV {FUNDERS_PER_PART}"
-    copies = numbered.selectExpr("*", f"explode(sequence({earliest}, {own})) AS part")
-    return union_all(
-        links.where(~is_long).selectExpr("*", "0L AS part", "true AS is_own"),
-        copies.selectExpr("*", f"part = {own} AS is_own").drop("position"),
-    )
+def candidates(network: FundingNetwork, funders: DataFrame, leads: int) -> DataFrame:
+    """For each organisation, so many funders from the head of each of its lists that ``leads`` must be new to it.
 
+    On the list of all funders a ``score`` leaves out the circle's share. Where that share matters, the funder is at
+    the head of the circle's list too.
+    """
+
+    def on_both_lists(rows: DataFrame) -> DataFrame:
+        return rows.withColumn("list", F.expr("explode(array(struct(circle), struct(string(NULL) AS circle)))"))
 
-def _popular_funders(organisations: DataFrame, funders: DataFrame, leads: int) -> DataFrame:
-    """For each organisation, so many of the most popular funders that ``leads`` of them must be new to it."""
-    parts = organisations.selectExpr("org_id", f"funders + 1 + {leads} AS last").selectExpr(
-        "*", f"explode(sequence(1L, last, {FUNDERS_PER_PART})) AS first"
+    listed = with_position(on_both_lists(funders), "position", "list", F.desc("degree"), "funder_id")
+    lists = listed.groupBy("list").agg(
+        F.min("position").alias("first"), F.max("position").alias("last"), F.sum("degree").alias("volume")
     )
-    ranks = parts.repartition("org_id", "first").selectExpr(
-        "org_id", f"explode(sequence(first, least(last, first + {FUNDERS_PER_PART - 1}))) AS popularity_rank"
+    ties = materialize(on_both_lists(network.labelled(funders)).groupBy("org_id", "list").count())
+    totals = ties.where("list.circle IS NULL").selectExpr("org_id", "count AS total")
+    heads = network.labelled(totals, salted_join(ties, lists, ["list"])).selectExpr(
+        "org_id",
+        f"IF(list.circle IS NULL, 0, {LOYALTY}D * count / total / volume) + {1 - LOYALTY}D / {network.size} AS rate",
+        "first",
+        f"least(last, first + count + {leads}) AS last",
     )
-    return salted_join(materialize(ranks), funders, ["popularity_rank"]).select("org_id", "funder_id")
-
-
-def _best(frame: DataFrame, key: str, measure: str, tie_break: str, count: int) -> DataFrame:
-    """Each key's highest rows with their ``rank``. Every task drops its own also-rans before the shuffle."""
-    rank = F.row_number().over(Window.partitionBy(key).orderBy(F.desc(measure), tie_break))
-    return frame.withColumn("rank", rank).where(F.col("rank") <= count)
+    parts = heads.withColumn("first", F.expr(f"explode(sequence(first, last, {FUNDERS_PER_PART}))"))
+    positions = parts.repartition("org_id", "first").selectExpr(
+        "org_id", "rate", f"explode(sequence(first, least(last, first + {FUNDERS_PER_PART - 1}))) AS position"
+    )
+    chosen = salted_join(materialize(positions), listed.select("position", "funder_id", "degree"), ["position"])
+    return chosen.selectExpr("org_id", "funder_id", "rate * degree AS score")

@@ -1,7 +1,6 @@
 """Recommending funders: who is eligible, what may be learned from, and how many later grants are foreseen."""
 
 from collections import Counter, defaultdict
-from datetime import date, timedelta
 from random import Random
 
 import pytest
@@ -9,11 +8,13 @@ from pyspark.sql import functions as F
 
 from almoner.operators.ranking import with_position
 from almoner.plans.nonprofits import leads
+from almoner.plans.nonprofits.circles import FundingNetwork
 from almoner.plans.nonprofits.jobs import LEADS_DAY, funder_recommendations
 from almoner.session import session_settings
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import source_scan
 from tests.comparison import assert_rows, plan_of
-from tests.datasets import raw_table, write_tables
+from tests.datasets import raw_table, table, write_tables
 
 
 def links_in(spark, data_dir):
@@ -70,36 +71,50 @@ def test_a_recipient_of_nearly_every_funder_gets_the_few_that_are_left(spark, tm
     assert sorted((row.lead_rank, row.funder_id) for row in rows if row.org_id == "f00") == [(1, "f98"), (2, "f99")]
 
 
-def all_scores(histories):
-    """Each organisation's score for every candidate, by following every walk."""
-    recipients, shares = Counter(funder for own in histories.values() for funder in own), Counter()
-    for own in histories.values():
-        for at, funder in enumerate(own):
-            for later in own[at + 1 : at + 1 + leads.CONTEXT_FUNDERS]:
-                shares.update({(funder, later): 1 / len(own), (later, funder): 1 / len(own)})
+def grants_of(spark, links):
+    return raw_table(spark, "org_grants", "org_id funder_id awarded_on", [(*link, "2020-01-01") for link in links])
+
+
+def all_scores(histories, circles):
+    """Each organisation's score for every candidate."""
+    recipients = Counter(funder for own in histories.values() for funder in own)
+    volumes = Counter(circles[funder] for funder in recipients.elements())
 
     def score(own, new):
-        walks = sum(shares[funder, new] / recipients[funder] for funder in own) / len(own)
-        return walks + leads.POPULARITY_WEIGHT * recipients[new] / recipients.total()
+        near = sum(circles[funder] == circles[new] for funder in own) / len(own) / volumes[circles[new]]
+        return recipients[new] * (leads.LOYALTY * near + (1 - leads.LOYALTY) / recipients.total())
 
     return {org: {new: score(own, new) for new in recipients if new not in own} for org, own in histories.items()}
 
 
-@pytest.mark.parametrize(("funders", "part_size"), [(70, 10_000), (30, 5)], ids=["dense", "split histories"])
-def test_leads_are_the_best_by_all_walks(spark, tmp_path, monkeypatch, funders, part_size):
+@pytest.mark.parametrize(("funders", "part_size"), [(300, 10_000), (70, 5)], ids=["sparse", "dense and in parts"])
+def test_leads_are_the_best_of_all_candidates(spark, warehouse, monkeypatch, funders, part_size):
     monkeypatch.setattr(leads, "FUNDERS_PER_PART", part_size)
-    random, names = Random(1), [f"f{at:02d}" for at in range(funders)]
+    random, names = Random(1), [f"f{at:03d}" for at in range(funders)]
     histories = {f"o{at}": random.sample(names, random.randint(2, 20)) for at in range(40)}
-    days = [str(date(2020, 1, 1) + timedelta(at)) for at in range(20)]
-    links = [(org, funder, day) for org, own in histories.items() for funder, day in zip(own, days)]
-    grants = raw_table(spark, "org_grants", "org_id funder_id awarded_on", links)
-    rows = funder_recommendations(spark, write_tables(tmp_path, org_grants=grants)).collect()
-    for org, scores in all_scores(histories).items():
+    grants = grants_of(spark, [(org, funder) for org, own in histories.items() for funder in own])
+    rows = leads.recommend_funders(warehouse, grants, LEADS_DAY, 10).collect()
+    circles = dict(warehouse.read(leads.MODEL_TABLE).select("funder_id", "circle").collect())
+    for org, scores in all_scores(histories, circles).items():
         found = {row.funder_id: row.score for row in rows if row.org_id == org}
         assert found == pytest.approx({funder: scores[funder] for funder in found})
         assert sorted(found.values()) == pytest.approx(sorted(scores.values())[-10:])
 
 
+def test_circles_are_found_around_a_hub_and_the_work_grows_as_the_links_do(spark):
+    random, rows = Random(2), []
+    for causes in (20, 80):
+        orgs = [(cause, f"o{cause}-{at}") for cause in range(causes) for at in range(15)]
+        links = [(org, f"{cause}/{at}") for cause, org in orgs for at in random.sample(range(6), 3)]
+        links += [(org, "hub/") for _, org in orgs]
+        network = FundingNetwork(materialize(table(spark, "org_id string, funder_id string", links)))
+        funders = network.funder_circles()
+        pairs = {(row.funder_id.partition("/")[0], row.circle) for row in funders.collect() if row.funder_id != "hub/"}
+        assert len(pairs) == len({circle for _, circle in pairs}) == causes
+        rows.append(leads.candidates(network, funders, 10).count())
+    assert rows[1] < 4.2 * rows[0]
+
+
 def test_without_grants_there_are_no_leads(spark, empty_dir):
     result = funder_recommendations(spark, empty_dir)
     assert result.dtypes == [("org_id", "string"), ("funder_id", "string"), ("lead_rank", "int"), ("score", "double")]
