@@ -25,7 +25,7 @@ from almoner.llm.conversations.audit_paths import Move, cheapest_paths
 from almoner.llm.conversations.turn_taking import DELETE, END, FAULTS, LEGAL_NEIGHBOURS, START, TRANSITIONS
 from almoner.llm.tasks import map_batches
 from almoner.operators.ranking import with_position
-from almoner.operators.skew import row_salt, salted_join, sample_hot_keys
+from almoner.operators.skew import salted_join, sample_hot_keys
 from almoner.sources.scratch import materialize
 
 # A task holds at most this many turns of a conversation at a time.
@@ -101,8 +101,9 @@ def _repaired(rows: DataFrame, is_whole: bool) -> DataFrame:
 def _in_parts(rows: DataFrame, part_turns: int) -> DataFrame:
     """Add each turn's ``part``, and whether it ``is_repeat`` of a turn in any part."""
     speech = F.sha2(F.concat(F.sha2("role", 256), "text"), 256)
-    salted = materialize(rows.withColumn("salt", row_salt()))
-    numbered = with_position(salted, "number", _CONVERSATION, *_TURN_ORDER, "salt").withColumn("speech", speech)
+    # A stored serial number lets a range of the order end among equal rows.
+    stored = materialize(rows.withColumn("serial", F.monotonically_increasing_id()))
+    numbered = with_position(stored, "number", _CONVERSATION, *_TURN_ORDER, "serial").withColumn("speech", speech)
     firsts = numbered.groupBy(_CONVERSATION, "speech").agg(F.min("number").alias("first"))
     return salted_join(numbered, firsts, [_CONVERSATION, "speech"]).selectExpr(
         *rows.columns, f"number DIV {part_turns} AS part", "number > first AS is_repeat"
