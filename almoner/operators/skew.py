@@ -57,13 +57,13 @@ def spread(frame: DataFrame, unique_column: str) -> DataFrame:
     return frame.repartition(tasks, unique_column)
 
 
-def row_salt() -> Column:
+def row_salt(frame: DataFrame) -> Column:
     """An arbitrary number by which the rows of one key can be told apart.
 
     It depends on a row's content and input partition, never on row order or chance, so a task that is retried
     sends its rows the same way again. Exact copies from different partitions get different numbers.
     """
-    return F.hash("*").cast("bigint") + F.spark_partition_id()
+    return F.hash(*_hashable_columns(frame)).cast("bigint") + F.spark_partition_id()
 
 
 @dataclass(frozen=True)
@@ -83,7 +83,7 @@ class HotKeys:
 
     def scatter(self, frame: DataFrame, salt: str) -> DataFrame:
         """Deal each hot key's rows out over its parts."""
-        part = F.pmod(row_salt(), F.lit(self.parts)).cast("int")
+        part = F.pmod(row_salt(frame), F.lit(self.parts)).cast("int")
         return frame.withColumn(salt, F.when(self.matches(), part).otherwise(0))
 
     def replicate(self, frame: DataFrame, salt: str) -> DataFrame:
@@ -155,10 +155,10 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], group_size:
     into a square of tiles that hold about ``TILE_ROWS`` rows a side, and every pair meets in one tile.
     """
     side = F.ceil(F.col(group_size) / TILE_ROWS)
-    own_band = F.pmod(F.xxhash64("*"), side)
+    left_band, right_band = (F.pmod(F.xxhash64(*_hashable_columns(rows)), side) for rows in (left, right))
     every_band = F.explode(F.sequence(F.lit(0).cast("bigint"), side - 1))
-    left = left.withColumn("_row", own_band).withColumn("_column", every_band)
-    right = right.withColumn("_column", own_band).withColumn("_row", every_band)
+    left = left.withColumn("_row", left_band).withColumn("_column", every_band)
+    right = right.withColumn("_column", right_band).withColumn("_row", every_band)
     # Few rows can form many pairs. A fixed number of tasks keeps Spark from merging tiles because they look small.
     spark, tile = left.sparkSession, [*on, "_row", "_column"]
     tasks = spark.sparkContext.defaultParallelism if is_small(left) else int(spark.conf.get(SHUFFLE_PARTITIONS))
@@ -167,7 +167,15 @@ def tiled_join(left: DataFrame, right: DataFrame, on: Sequence[str], group_size:
 
 def balanced_sort(frame: DataFrame, *order: Column | str) -> DataFrame:
     """Sort a table, letting a long run of equal sort keys span several tasks."""
-    return frame.withColumn("_salt", row_salt()).orderBy(*order, "_salt").drop("_salt")
+    return frame.withColumn("_salt", row_salt(frame)).orderBy(*order, "_salt").drop("_salt")
+
+
+def _hashable_columns(frame: DataFrame) -> list[Column]:
+    """All columns. Spark refuses to hash maps and variants, so a column that holds any stands as its text."""
+    unhashable = {name for name, kind in frame.dtypes if "map<" in kind or "variant" in kind}
+    if not unhashable:
+        return [F.col("*")]
+    return [F.expr(f"string({quoted(name)})" if name in unhashable else quoted(name)) for name in frame.columns]
 
 
 def _key_hash(columns: Sequence[str]) -> str:

@@ -76,3 +76,9 @@ def test_a_tiled_join_forms_every_pair_once_in_many_tasks(spark, monkeypatch):
     assert_rows(pairs, groups.join(others.drop("size"), "key"))
     assert largest_share(spark, pairs) <= 0.25
     assert largest_share(spark, skew.tiled_join(groups, F.broadcast(others), ["key"], "size")) <= 0.25
+
+
+def test_rows_with_maps_and_variants_are_salted_like_any_others(spark, as_if_large):
+    extras = "map('a', id) AS tags", "struct(array(map(id, 1))) AS `nested.map`", "parse_json(string(id)) AS document"
+    rows, names = spark.range(3000).selectExpr("id % 2 AS key", *extras), spark.range(2).selectExpr("id AS key")
+    assert skew.find_hot_keys(rows, ["key"]) and skew.salted_join(rows, names, ["key"]).count() == 3000
