@@ -4,11 +4,12 @@ A window is the string of ``length`` bytes from some position on. Equal windows
 must stay small however often a passage is repeated:
 
 1. A window's anchor is the part of it with the lowest hash, so equal windows have equal anchors and neighbouring
-   windows mostly share one. Only anchors are shuffled at first. A window whose anchor occurs once is new.
+   windows mostly share one. Only anchors are shuffled at first. A window whose anchor occurs once is new. Where a text
+   repeats a short pattern, only the first few periods are anchored; the others are compared with those on the spot.
 2. The other windows are suspects. Those of a rare anchor go to a shard named after one of its occurrences, so a
    long shared passage travels in one piece. A frequent anchor is a shard of its own.
-3. Equal passages are reduced to their earliest before the shuffle. A shard that is still too large is split by ever
-   longer parts of its windows, at last by the whole window.
+3. Equal passages are reduced to their earliest before the shuffle. A shard that is still too large for its
+   share of the work is split by ever longer parts of its windows, at last by the whole window.
 4. In each shard's suffix array, equal windows are neighbours with a long common prefix. The earliest of them is
    cleared, and all other suspects are removed.
 
@@ -23,12 +24,25 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import GOLDEN_GAMMA, MIX_FIRST, eight_byte_words, ranges, run_starts, slices, utf8_bytes
+from almoner.llm.arrays import (
+    GOLDEN_GAMMA,
+    MIX_FIRST,
+    binary_array,
+    eight_byte_words,
+    list_offsets,
+    offsets_of,
+    owners,
+    ranges,
+    run_starts,
+    slices,
+    utf8_bytes,
+)
 from almoner.llm.identity import IDENTITY, IDENTITY_SCHEMA, identified_texts, join_by_identity, with_findings
 from almoner.llm.suffix_arrays import permuted_common_prefixes, suffix_array
-from almoner.llm.tasks import map_batches, short_lived_shuffles, text_slices, whole_text
+from almoner.llm.tasks import batch_udf, map_batches, short_lived_shuffles, text_slices, whole_text
 from almoner.operators.reshape import computed_once, union_all
 from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.session import SHUFFLE_PARTITIONS
 from almoner.sources.scratch import materialize, materialize_result
 
 WINDOW_BYTES = 100
@@ -42,8 +56,14 @@ HOME_BLOCK_BITS = 12
 # One suffix array covers about this much text, and needs some 60 times as much memory.
 SHARD_BYTES = 1 << 20
 
+# A shard is also split if it holds over half a task's share of all passages, unless it is smaller than this.
+TINY_SHARD_BYTES = 16 << 10
+
 SPLIT_WAYS = 4
 
+# A stretch of text is tried for periodic once an anchor has recurred this often at one distance.
+PERIODIC_RUNS = 8
+
 _SCAN_BITS = 15
 
 
@@ -55,7 +75,8 @@ def with_repeats_removed(documents: DataFrame, length: int = WINDOW_BYTES, shard
     bytes, counted from 0 and end exclusive, and the ``kept_bytes``. These are binary, as a cut may split a character.
 
     A null text is empty. Repeated rows are one document and get the same result; rows that share only their id are
-    ordered by a hash of the text, and a null id comes last.
+    ordered by a hash of the text, and a null id comes last. The work is linear in a text's length, also if the text
+    repeats one character or pattern throughout.
     """
     if length < 16:
         raise ValueError("Strings of fewer than 16 bytes are too short to anchor.")
@@ -63,8 +84,9 @@ def with_repeats_removed(documents: DataFrame, length: int = WINDOW_BYTES, shard
     with short_lived_shuffles(spark):
         found = materialize_result(spark, lambda: _removed_spans(identified_texts(documents), length, shard_bytes))
     marked = with_findings(documents, found).withColumn("removed_spans", F.coalesce("removed_spans", F.array()))
-    marked = computed_once(marked, "kept_bytes", whole_text().cast("binary"))
-    return marked.withColumn("kept_bytes", _without(F.col("kept_bytes"), F.col("removed_spans")))
+    content, spans = whole_text().cast("binary"), F.col("removed_spans")
+    cut = batch_udf(_without, "binary")(F.when(F.size(spans) > 0, content), spans["start"], spans["end"])
+    return marked.withColumn("kept_bytes", F.when(F.size(spans) > 0, cut).otherwise(content))
 
 
 def _removed_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame:
@@ -82,13 +104,14 @@ def _removed_spans(texts: DataFrame, length: int, shard_bytes: int) -> DataFrame
 
 
 def _suspects(texts: DataFrame, length: int) -> DataFrame:
-    """For each document that has any, the ``runs`` of suspect windows that go to the same shard."""
+    """For each document that has any, the ``runs`` of suspect windows that go to the same shard, or to none."""
     schema = f"anchor bigint, {IDENTITY_SCHEMA}, start int, windows int, lead int"
     anchored = materialize(map_batches(texts, partial(_anchored_windows, length), schema))
     home = F.shiftleft(F.xxhash64(*IDENTITY), 31 - HOME_BLOCK_BITS) + F.shiftright("start", HOME_BLOCK_BITS)
+    periodic, anchored = anchored.where("anchor IS NULL"), anchored.where("anchor IS NOT NULL")
     counts = anchored.groupBy("anchor").agg(F.count("*").alias("count"), F.min(home).alias("home"))
     repeated = counts.where("count > 1").selectExpr("anchor", f"IF(count <= {RARE_OCCURRENCES}, home, NULL) AS home")
-    suspects = salted_join(anchored, repeated, ["anchor"]).repartition(*IDENTITY).distinct()
+    suspects = union_all(salted_join(anchored, repeated, ["anchor"]), periodic).repartition(*IDENTITY).distinct()
 
     in_order = Window.partitionBy(*IDENTITY).orderBy("start")
     end = F.col("start") + F.col("windows")
@@ -106,23 +129,24 @@ def _suspects(texts: DataFrame, length: int) -> DataFrame:
 def _passages(texts: DataFrame, suspects: DataFrame, length: int) -> DataFrame:
     """The bytes of each run. ``lead`` is the place of a frequent anchor in them, and null for rare anchors."""
     joined = join_by_identity(texts.withColumn("text", F.col("text").cast("binary")), suspects)
-
-    def with_content(run: Column) -> Column:
-        return run.withField("content", F.substring("text", run.start + 1, run.windows + length - 1))
-
-    return joined.select(*IDENTITY, F.inline(F.transform("runs", with_content)))
+    schema = f"{IDENTITY_SCHEMA}, start int, windows int, shard bigint, lead int, content binary"
+    return map_batches(joined, partial(_cut_passages, length), schema)
 
 
 def _in_small_shards(passages: DataFrame, length: int, shard_bytes: int) -> DataFrame:
     """The earliest of all equal passages, with every overlarge shard of a frequent anchor split until it fits."""
-    fitting, width = [], _anchor_places(length)
+    fitting, width, limit = [], _anchor_places(length), None
     while True:
         earliest = passages.groupBy("shard", "content", "windows", "lead").agg(
             F.min(F.struct(*IDENTITY, "start")).alias("first")
         )
         passages = materialize(earliest.select("*", "first.*").drop("first"))
-        sizes = passages.where("lead IS NOT NULL").groupBy("shard").agg(F.expr(f"sum(windows + {length - 1}) AS size"))
-        crowded = sizes.where(F.col("size") > shard_bytes).select("shard")
+        size = F.expr(f"coalesce(sum(windows + {length - 1}), 0) AS size")
+        if limit is None:
+            task_share = passages.agg(size).first()[0] / int(passages.sparkSession.conf.get(SHUFFLE_PARTITIONS))
+            limit = min(shard_bytes, max(TINY_SHARD_BYTES, task_share / 2))
+        sizes = passages.where("lead IS NOT NULL").groupBy("shard").agg(size)
+        crowded = materialize(sizes.where(F.col("size") > limit).select("shard"))
         if width == 1 or crowded.isEmpty():
             return union_all(*fitting, passages)
         hot, width = find_hot_keys(passages, ["shard"]), -(-width // SPLIT_WAYS)
@@ -163,11 +187,12 @@ def _as_byte_spans(repeats: DataFrame, length: int) -> DataFrame:
     return merged.select(*IDENTITY, spans.alias("removed_spans"))
 
 
-def _without(content: Column, spans: Column) -> Column:
-    starts = F.array_prepend(spans["end"], 0)
-    ends = F.array_append(spans["start"], F.length(content))
-    parts = F.zip_with(starts, ends, lambda start, end: F.substring(content, start + 1, end - start).cast("string"))
-    return F.array_join(parts, "").cast("binary")
+def _without(contents: pa.Array, span_starts: pa.Array, span_ends: pa.Array) -> pa.Array:
+    kept = (
+        content and b"".join(content[start:end] for start, end in zip([0, *ends], [*starts, len(content)]))
+        for content, starts, ends in zip(contents.to_pylist(), span_starts.to_pylist(), span_ends.to_pylist())
+    )
+    return pa.array(kept, pa.binary())
 
 
 def _anchor_places(length: int) -> int:
@@ -176,7 +201,7 @@ def _anchor_places(length: int) -> int:
 
 
 def _anchored_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """A row for each run of consecutive windows of a text that share their anchor."""
+    """A row for each run of a text's consecutive windows that share their anchor. Periodic repeats have none."""
     for batch in text_slices(batches, 1 << 20):
         data, offsets = utf8_bytes(batch["text"])
         total, step = len(data) - length + 1, 1 << _SCAN_BITS
@@ -190,12 +215,58 @@ def _anchored_windows(length: int, batches: Iterable[pa.RecordBatch]) -> Iterato
         rows = np.searchsorted(offsets, positions, "right") - 1
         starts = np.maximum(firsts, offsets[rows])
         windows = np.minimum(np.append(firsts[1:], total), offsets[rows + 1] - length + 1) - starts
-        numbers = {"start": starts - offsets[rows], "windows": windows, "lead": positions - starts}
+        rows, starts, windows, positions, anchors = (
+            values[windows > 0] for values in (rows, starts, windows, positions, anchors)
+        )
+        is_repeat = _periodic_repeats(data, length, offsets[rows], starts, windows, positions, anchors)
+        opening = np.flatnonzero(~(is_repeat & np.roll(is_repeat, 1)))
+        numbers = {
+            "start": (starts - offsets[rows])[opening],
+            "windows": np.add.reduceat(windows, opening),
+            "lead": (positions - starts)[opening],
+        }
         yield pa.record_batch(
-            {"anchor": anchors.view(np.int64)}
-            | {name: batch[name].take(rows) for name in IDENTITY}
+            {"anchor": pa.array(anchors[opening].view(np.int64), mask=is_repeat[opening])}
+            | {name: batch[name].take(rows[opening]) for name in IDENTITY}
             | {name: values.astype(np.int32) for name, values in numbers.items()}
-        ).filter(windows > 0)
+        )
+
+
+def _periodic_repeats(
+    data: np.ndarray,
+    length: int,
+    text_starts: np.ndarray,
+    starts: np.ndarray,
+    windows: np.ndarray,
+    positions: np.ndarray,
+    anchors: np.ndarray,
+) -> np.ndarray:
+    """Which runs, where one anchor keeps recurring, equal byte for byte what their text has one period earlier."""
+    recurs = (anchors == np.roll(anchors, 1)) & (text_starts == np.roll(text_starts, 1))
+    periods = np.where(recurs, np.diff(positions, prepend=positions[:1]), 0)
+    periods[starts - periods < text_starts] = 0
+    bounds = np.append(run_starts(periods), len(periods))
+    is_repeat, ends = np.zeros(len(periods), bool), starts + windows + length - 1
+    for stretch in np.flatnonzero((np.diff(bounds) >= PERIODIC_RUNS) & (periods[bounds[:-1]] > 0)):
+        runs, period = slice(*bounds[stretch : stretch + 2]), periods[bounds[stretch]]
+        first, last = starts[runs][0], ends[runs][-1]
+        mismatches = offsets_of(data[first:last] != data[first - period : last - period])
+        is_repeat[runs] = mismatches[ends[runs] - first] == mismatches[starts[runs] - first]
+    return is_repeat
+
+
+def _cut_passages(length: int, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each run that has a shard, with its ``content``. Spark would copy the whole text for each cut."""
+    for batch in text_slices(batches):
+        data, offsets = utf8_bytes(batch["text"])
+        runs = pa.RecordBatch.from_struct_array(batch["runs"].flatten())
+        has_shard = runs["shard"].is_valid().to_numpy(zero_copy_only=False)
+        runs, rows = runs.filter(has_shard), owners(np.diff(list_offsets(batch["runs"])))[has_shard]
+        starts, sizes = offsets[rows] + runs["start"].to_numpy(), runs["windows"].to_numpy() + length - 1
+        for some in slices(offsets_of(sizes), SHARD_BYTES):
+            content = binary_array(data[ranges(starts[some], sizes[some])], offsets_of(sizes[some]))
+            columns = [*batch.select(IDENTITY).take(rows[some]).columns, *runs[some].columns, content.cast(pa.binary())]
+            yield pa.record_batch(columns, [*IDENTITY, *runs.schema.names, "content"])
 
 
 def _scan_anchors(data: np.ndarray, length: int, origin: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -4,6 +4,7 @@ from os.path import commonprefix
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import example, given, settings
 from hypothesis import strategies as st
@@ -71,6 +72,26 @@ def test_a_passage_in_every_document_is_split_into_small_shards(spark, as_if_lar
     assert largest[0] < 6000
 
 
+def test_huge_repetitive_texts_and_texts_with_very_many_repeats(spark):
+    random = Random(7)
+    line, patterns = prose(random, 20), ["=", "ab", "é🙂", "-" * 50 + "+", random.randbytes(20).hex()]
+    corpus = ["=" * 5_000_000, "abc" * 1_700_000, "".join(f"{random.random()}{line}" for _ in range(20_000))]
+    corpus += ["".join(random.choice(patterns) * random.randint(1, 150) for _ in range(8)) for _ in range(60)]
+    assert_matches_brute_force(with_repeats_removed(documents(spark, corpus)).drop("text").collect(), corpus)
+
+
+@pytest.mark.parametrize("pattern", ["=", "abc", "0123456789" * 6 + "|"])
+def test_a_periodic_text_has_a_few_anchors_however_long_it_is(pattern):
+    batch = pa.record_batch({"id": [1], "text_hash": [1], "text": [pattern * (1_000_000 // len(pattern))]})
+    assert sum(map(len, repeated_passages._anchored_windows(100, [batch]))) < 10
+
+
+def test_a_much_repeated_id_with_a_map_column_is_one_document(spark, as_if_large):
+    rows = spark.range(201).selectExpr("sign(id) AS doc_id", "repeat('ab', 60) AS text", "map('a', 'b') AS tags")
+    found = with_repeats_removed(rows).selectExpr("length(kept_bytes)", "tags.a").collect()
+    assert sorted(found) == [(0, "b")] * 200 + [(2, "b")]
+
+
 def test_repeated_rows_shared_and_null_ids_and_no_rows(spark):
     text = Random(6).randbytes(60).hex()
     rows = [(None, text), (1, f"{text}."), (1, f"{text}."), (2, f"-{text[::-1]}"), (2, f"+{text[::-1]}")]
