@@ -1,23 +1,23 @@
 """Finding the documents that quote a benchmark, so that a model is not trained on its own test."""
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import list_array, offsets_of, owners, ranges, struct_array
+from almoner.llm.arrays import list_array, offsets_of, ranges, struct_array
+from almoner.llm.large_benchmarks import item_windows, joined_hits
 from almoner.llm.tasks import batch_udf, unused_names, whole_text, with_fields
 from almoner.llm.words import Words
 from almoner.llm.wu_manber import PatternTable
+from almoner.operators.bloom import split_by_keys
 from almoner.operators.reshape import computed_once, union_all
 from almoner.operators.skew import salted_join
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_result
 
 WINDOW_WORDS = 10
 
-# The benchmark text whose search tables are broadcast together. They take up to about 30 times as much.
+# The largest benchmark whose search tables are broadcast. They take up to about 30 times as much.
 BLOCK_BYTES = 2 << 20
 
 HITS = "struct<n_words: bigint, hit_spans: array<struct<start: int, end: int>>, item_ids: array<string>>"
@@ -29,16 +29,11 @@ class BenchmarkIndex:
     def __init__(self, items: list[tuple[str, str]], window: int):
         self._item_ids = pa.array([item_id for item_id, _ in items], pa.string())
         words = Words(pa.array([text for _, text in items], pa.string()))
-        sizes = np.diff(words.offsets)
-        lengths = np.minimum(sizes, window)
         self._tables = []
-        for length in np.unique(lengths[lengths > 0]).tolist():
-            chosen = np.flatnonzero(lengths == length)
-            counts = sizes[chosen] - length + 1
-            starts = ranges(words.offsets[chosen], counts)
+        for length, starts in item_windows(words, window):
             spelled = words.hashes[starts[:, None] + np.arange(length)].view(f"V{8 * length}").ravel()
             _, first, pattern, copies = np.unique(spelled, return_index=True, return_inverse=True, return_counts=True)
-            items_by_pattern = chosen[owners(counts)][np.argsort(pattern)]
+            items_by_pattern = np.searchsorted(words.offsets, starts[np.argsort(pattern)], "right") - 1
             self._tables.append((PatternTable(words, starts[first], length), offsets_of(copies), items_by_pattern))
 
     def hits(self, texts: pa.Array) -> pa.Array:
@@ -79,25 +74,21 @@ def with_benchmark_hits(
     ``contaminated``. A null or empty text on either side has no words, items that share an id count as one, and a
     null ``item_id`` is listed as the empty string.
 
-    The benchmark is broadcast in blocks of about ``block_bytes``, with one pass over the documents for each. With a
-    single block nothing is shuffled. Further blocks store only their hits, which are then joined back.
+    A benchmark of up to ``block_bytes`` is broadcast, and nothing is shuffled. A larger one stays on the executors, as
+    ``large_benchmarks`` describes. Either way the documents are searched once.
     """
     if window < 1:
         raise ValueError("A window needs at least one word.")
-    context = documents.sparkSession.sparkContext
-    indexes = (context.broadcast(BenchmarkIndex(items, window)) for items in _blocks(benchmark, window, block_bytes))
-
-    def hits_of(index) -> Column:
-        return batch_udf(lambda texts: index.value.hits(texts), HITS, 1 << 20)(whole_text())
-
+    item_id = F.coalesce(F.col("item_id").cast("string"), F.lit("")).alias("item_id")
+    items = benchmark.select(item_id, whole_text().alias("text"))
+    item_bytes = items.agg(F.expr("sum(octet_length(item_id) + octet_length(text) + 1L)")).first()[0] or 0
     [name] = unused_names(documents, "hits")
-    searched, further = computed_once(documents, name, hits_of(next(indexes))), []
-    for index in indexes:
-        hits = computed_once(documents.select("text"), "hits", hits_of(index)).where("size(hits.item_ids) > 0")
-        further.append(materialize(hits.select(_text_digest(), "hits.hit_spans", "hits.item_ids").distinct()))
-        index.unpersist()
-    if further:
-        searched = _with_further_hits(searched, name, union_all(*further))
+    if item_bytes <= block_bytes:
+        index = documents.sparkSession.sparkContext.broadcast(BenchmarkIndex(items.collect(), window))
+        search = batch_udf(lambda texts: index.value.hits(texts), HITS, 1 << 20)
+        searched = computed_once(documents, name, search(whole_text()))
+    else:
+        searched = _with_joined_hits(documents, name, items, window, item_bytes)
 
     hits = F.col(name)
     n_hit = F.aggregate(hits["hit_spans"], F.lit(0).cast("bigint"), lambda total, span: total + span.end - span.start)
@@ -111,57 +102,14 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, window: int =
     return searched.where("NOT contaminated").select("row.*")
 
 
-def _blocks(benchmark: DataFrame, window: int, block_bytes: int) -> Iterator[list[tuple[str, str]]]:
-    """The items in one or more blocks. The partitions are fetched one at a time."""
-    items = benchmark.select(F.coalesce(F.col("item_id").cast("string"), F.lit("")), whole_text())
-    block, size = [], 0
-    for item_id, text in items.distinct().toLocalIterator():
-        for part in _overlapping_parts(text, window, block_bytes):
-            part_size = len(item_id) + len(part.encode())
-            if block and size + part_size > block_bytes:
-                yield block
-                block, size = [], 0
-            block.append((item_id, part))
-            size += part_size
-    yield block
-
-
-def _overlapping_parts(text: str, window: int, block_bytes: int) -> Iterator[str]:
-    """Cut an item that is larger than a block into parts that have the same windows between them."""
-    if len(text.encode()) <= block_bytes:
-        yield text
-        return
-    words = Words(pa.array([text]))
-    ends, first, last = words.starts + words.lengths, 0, -1
-    while last < len(ends) - 1:
-        fitting = int(np.searchsorted(ends, words.starts[first] + block_bytes, "right"))
-        last = min(max(fitting, first + window), len(ends)) - 1
-        yield words.data[words.starts[first] : ends[last]].tobytes().decode()
-        first = last - window + 2
-
-
-def _text_digest() -> Column:
-    return F.sha2(whole_text(), 256).alias("digest")
-
-
-def _with_further_hits(searched: DataFrame, name: str, further: DataFrame) -> DataFrame:
-    """Merge the hits of the further blocks, at most one row per text and block, into the column ``name``."""
-    lists = (F.flatten(F.collect_list(field)).alias(field) for field in ("hit_spans", "item_ids"))
-    rows = searched.select(F.struct("*").alias("row"), _text_digest())
-    joined = salted_join(rows, further.groupBy("digest").agg(*lists), ["digest"], "left")
-    hits = F.col("row")[name]
-    spans, item_ids = (F.concat(hits[field], F.coalesce(field, F.array())) for field in ("hit_spans", "item_ids"))
-    merged = hits.withField("hit_spans", _merged(spans)).withField("item_ids", item_ids)
-    return joined.select(F.col("row").withField(name, merged).alias("row")).select("row.*")
-
-
-def _merged(spans: Column) -> Column:
-    """Join the spans that overlap or touch."""
-
-    def add(done: Column, span: Column) -> Column:
-        last = F.try_element_at(done, F.lit(-1))
-        longer = last.withField("end", F.greatest(last.end, span.end))
-        joined = F.array_append(F.slice(done, 1, F.size(done) - 1), longer)
-        return F.when(span.start <= last.end, joined).otherwise(F.array_append(done, span))
-
-    return F.aggregate(F.array_sort(spans), F.slice(spans, 1, 0), add)
+def _with_joined_hits(documents: DataFrame, name: str, items: DataFrame, window: int, item_bytes: int) -> DataFrame:
+    """Add the ``HITS`` of a large benchmark. Hardly any document is shuffled but those that have some."""
+    digest = F.sha2(whole_text(), 256).alias("digest")
+    texts = documents.select(digest, whole_text().alias("text"))
+    found = materialize_result(documents.sparkSession, lambda: joined_hits(texts, items, window, item_bytes))
+    rows = computed_once(documents.select(F.struct("*").alias("row"), "text"), "digest", digest).drop("text")
+    suspects, clean = split_by_keys(rows, found, "digest")
+    rows = union_all(salted_join(materialize(suspects), found, ["digest"], "left"), clean)
+    n_words = batch_udf(lambda batch: pa.array(np.diff(Words(batch).offsets)), "bigint")(whole_text("row.text"))
+    lists = (F.coalesce(field, F.array()).alias(field) for field in ("hit_spans", "item_ids"))
+    return computed_once(rows, name, F.struct(n_words.alias("n_words"), *lists)).select("row.*", name)

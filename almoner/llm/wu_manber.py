@@ -1,6 +1,6 @@
 """Multi-pattern search by the method of Wu and Manber (1994), with words as the symbols."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 
@@ -15,14 +15,16 @@ LANES_PER_SWEEP = 2048
 
 _CHECK_BITS = 32
 
+# The lowest bit that is set in each byte, or 8 if none is.
+_LOWEST_BIT = np.array([((byte | 256) & -(byte | 256)).bit_length() - 1 for byte in range(256)], np.uint8)
+
 
 class PatternTable:
     """The shift table and suffix buckets of patterns of equal ``length``, which begin at ``starts`` in ``words``."""
 
     def __init__(self, words: Words, starts: np.ndarray, length: int):
         self.words, self.starts, self.length = words, starts, length
-        self._block = min(BLOCK_WORDS, (length + 1) // 2)
-        longest_shift = length - self._block + 1
+        longest_shift = _longest_shift(length)
         self._bits = min(24, max(12, (4 * len(starts) * longest_shift).bit_length()))
         self._shifts = np.full(1 << self._bits, longest_shift, np.min_scalar_type(longest_shift))
         for shift in reversed(range(longest_shift)):
@@ -33,29 +35,14 @@ class PatternTable:
 
     def search(self, text: Words) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """Every occurrence, overlapping ones too, as arrays of first words and of pattern numbers."""
-        places, sweep = len(text.hashes) - self.length + 1, LANE_WORDS * LANES_PER_SWEEP
-        for first in range(0, places, sweep):
-            positions = self._unskippable(text, first, min(first + sweep, places))
+        for positions in _unskippable(text, self.length, lambda cursors: self._shifts[self._slots(text, cursors)]):
             keys = self._bucket_keys(text, positions)
             low = np.searchsorted(self._keys, keys)
             counts = np.searchsorted(self._keys, keys, "right") - low
             yield self._confirmed(text, positions[owners(counts)], self._patterns[ranges(low, counts)])
 
-    def _unskippable(self, text: Words, first: int, end: int) -> np.ndarray:
-        """The positions at which the window's last block ends some pattern. Most others are never looked at."""
-        cursors = np.arange(first, end, LANE_WORDS)
-        limits, found = np.minimum(cursors + LANE_WORDS, end), []
-        while len(cursors):
-            shifts = self._shifts[self._slots(text, cursors)]
-            found.append(cursors[shifts == 0])
-            cursors = cursors + np.maximum(shifts, 1)
-            running = cursors < limits
-            cursors, limits = cursors[running], limits[running]
-        return np.concatenate(found)
-
     def _slots(self, words: Words, starts: np.ndarray) -> np.ndarray:
-        """The table slot of the last block of the window from each start on."""
-        return phrase_hashes(words.hashes, starts + self.length - self._block, self._block) >> (64 - self._bits)
+        return _suffix_hashes(words, starts, self.length) >> (64 - self._bits)
 
     def _bucket_keys(self, words: Words, starts: np.ndarray) -> np.ndarray:
         """The suffix bucket, then a check value that orders it, so that a common ending costs no long scan."""
@@ -71,3 +58,61 @@ class PatternTable:
             equal = equal_spans(text.data, text.starts[found], self.words.data, self.words.starts[wanted], lengths)
             positions, patterns = positions[equal], patterns[equal]
         return positions, patterns
+
+
+class PatternSieve:
+    """The search without its buckets, for patterns of any number and length. It misses none, and has a fixed size.
+
+    The first half of its ``cells`` is the shift table, with a byte per slot and a bit for each shift that the slot's
+    blocks allow. The second is a Bloom filter of whole patterns. The sieves of two sets of patterns merge by OR.
+    """
+
+    def __init__(self, size_bits: int):
+        self._bits = size_bits
+        self.cells = np.zeros(2 << size_bits, np.uint64)
+
+    def add(self, words: Words, starts: np.ndarray, length: int) -> None:
+        """Take in the patterns of one length that begin at ``starts``."""
+        for shift in range(min(8, _longest_shift(length))):
+            self.cells.view(np.uint8)[self._slots(words, starts - shift, length)] |= 1 << shift
+        np.bitwise_or.at(self.cells, *self._filter_bits(words, starts, length))
+
+    def candidates(self, text: Words, length: int) -> Iterator[np.ndarray]:
+        """The first words of all windows of this length that may be a pattern."""
+        masks, shifts = self.cells.view(np.uint8), np.minimum(_LOWEST_BIT, min(8, _longest_shift(length)))
+        for positions in _unskippable(text, length, lambda cursors: shifts[masks[self._slots(text, cursors, length)]]):
+            cells, bits = self._filter_bits(text, positions, length)
+            yield positions[self.cells[cells] & bits == bits]
+
+    def _slots(self, words: Words, starts: np.ndarray, length: int) -> np.ndarray:
+        return _suffix_hashes(words, starts, length) >> (64 - 3 - self._bits)
+
+    def _filter_bits(self, words: Words, starts: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+        hashes = phrase_hashes(words.hashes, starts, length)
+        bits = np.bitwise_or.reduce([1 << ((hashes >> used) & 63) for used in (0, 6, 12, 18)])
+        return (1 << self._bits) + (hashes >> (64 - self._bits)), bits
+
+
+def _unskippable(text: Words, length: int, shifts_at: Callable[[np.ndarray], np.ndarray]) -> Iterator[np.ndarray]:
+    """Sweep by sweep, the positions at which the window's last block ends a pattern. Most others are never seen."""
+    places, sweep = len(text.hashes) - length + 1, LANE_WORDS * LANES_PER_SWEEP
+    for first in range(0, places, sweep):
+        cursors = np.arange(first, min(first + sweep, places), LANE_WORDS)
+        limits, found = np.minimum(cursors + LANE_WORDS, places), []
+        while len(cursors):
+            shifts = shifts_at(cursors)
+            found.append(cursors[shifts == 0])
+            cursors = cursors + np.maximum(shifts, 1)
+            running = cursors < limits
+            cursors, limits = cursors[running], limits[running]
+        yield np.concatenate(found)
+
+
+def _suffix_hashes(words: Words, starts: np.ndarray, length: int) -> np.ndarray:
+    """The hash of the last block of the window from each start on."""
+    block = length - _longest_shift(length) + 1
+    return phrase_hashes(words.hashes, starts + length - block, block)
+
+
+def _longest_shift(length: int) -> int:
+    return length - min(BLOCK_WORDS, (length + 1) // 2) + 1

@@ -57,3 +57,23 @@ def test_only_contaminated_rows_are_dropped(spark):
     assert sorted(drop_contaminated(corpus, benchmark).collect()) == [(1, "no"), (2, None)]
     assert drop_contaminated(corpus, benchmark.limit(0)).count() == 3
     assert drop_contaminated(corpus.limit(0), benchmark).collect() == []
+
+
+@pytest.mark.parametrize(("sieve_bits", "window"), [(22, 10), (22, 14), (3, 10)], ids=["roomy", "long", "saturated"])
+def test_a_benchmark_of_many_blocks_takes_one_search_and_stays_off_the_driver(spark, monkeypatch, sieve_bits, window):
+    random = Random(3)
+    items = [(number, prose(random, random.choice([2, 5, 9, 40]))) for number in range(400)]
+    corpus = [prose(random, 50) + f" {random.choice(items)[1][: random.randint(0, 300)]} " * 2 for _ in range(200)]
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    monkeypatch.setattr("almoner.llm.large_benchmarks.MAX_SIEVE_BITS", sieve_bits)
+    monkeypatch.delattr("almoner.llm.decontamination.BenchmarkIndex")
+    table, benchmark = documents(spark, corpus), spark.createDataFrame(items, BENCHMARK_SCHEMA).coalesce(2)
+    found = sorted(with_benchmark_hits(table.mapInArrow(counted, table.schema), benchmark, window, 100).collect())
+    assert [(hit_words(row.hit_spans), row.item_ids) for row in found] == benchmark_hits(corpus, items, window)
+    assert reads.value <= 3 * len(corpus)
