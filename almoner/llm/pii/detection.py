@@ -23,7 +23,8 @@ def with_personal_data(documents: DataFrame, model: SemiMarkovCrf) -> DataFrame:
 
     The spans of the fixed patterns come first and always stay; those of different kinds may overlap. The model
     labels the text between them, and its spans, marked ``is_learned``, overlap nothing. Both are ordered by kind,
-    as ``PATTERNS`` and the model list them, then by start. A null or empty text has no spans.
+    as ``PATTERNS`` and the model list them, then by start. A null or empty text has no spans. An entity that scores
+    no better than leaving its tokens unlabelled is left out, and of kinds that score alike the first counts.
     """
     shared = documents.sparkSession.sparkContext.broadcast(model)
 

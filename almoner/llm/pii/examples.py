@@ -12,13 +12,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.llm.pii.patterns import digits_of, passes_luhn
-from almoner.llm.pii.segments import SECRET_NAMES, STREET_WORDS, TITLES
+from almoner.llm.pii.segments import NAME_PARTICLES, SECRET_NAMES, STREET_WORDS, TITLES
 from almoner.llm.tasks import map_batches
 
 EXAMPLE_SCHEMA = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
 
 # In a template # is a digit, % one from 1, ^ a capital, ~ a hexadecimal digit, * a letter or digit, ! a capital or
-# digit, ¤ a word and § a capitalised word. The part between « and » is the entity.
+# digit, ¶ a mark, ¤ a word, § a capitalised word and ¬ a particle of a name. The part between « and » is the entity.
+FAMILY_NAMES = (*["§"] * 8, "^. §", "§-§", "^'§", "^’§", "^'§-§", "Mc§", "¬ §", "¬ ¬ §")
+NAMES = (*(f"§ {name}" for name in FAMILY_NAMES), *FAMILY_NAMES)
+NAME_CUES = (*(title + "." * (len(title) < 4) for title in TITLES), "Mr", "Prof.", "Name:", "my name is", "My name is")
+PASSWORDS = ("****¶***¶*", "§#¶#¶¤", "*¶****¶*¶**", "¶¤¶§##", "¤-¤-¤-¤", "¤-¤-¤", "¤_¤_##", "§.§.§#")
 CARD_TEMPLATES = (
     "4###############",
     "%###############",
@@ -58,20 +62,14 @@ ENTITY_TEMPLATES = {
         *(f"{name}=«{'~' * size}»" for name in SECRET_NAMES for size in (12, 20)),
         *(f'{name} = "«{value}»"' for name in SECRET_NAMES for value in ("~" * 40, "*" * 20)),
         *(f"{name}: «{value}»" for name in SECRET_NAMES[:3] for value in ("*" * 10, "¤##")),
+        *(f"{name}{sign}«{value}»" for name in SECRET_NAMES[:3] for sign in ("=", ": ") for value in PASSWORDS),
         f"API_KEY=«{'*' * 32}»",
         f"Bearer «{'*' * 40}»",
         f"«ghp_{'*' * 36}»",
         *(f"«{prefix}{'!' * 16}»" for prefix in ("AKIA", "AKIA", "ASIA")),
         f"«AKIA{'^' * 16}»",
     ),
-    "person": (
-        *(f"{title}{'.' * (len(title) < 4)} «{name}»" for title in TITLES for name in ("§", "§ §")),
-        "Prof. «§ ^. §»",
-        "Mr «§ §»",
-        "my name is «§ §»",
-        "My name is «§»",
-        "Name: «§ §»",
-    ),
+    "person": tuple(f"{cue} «{name}»" for cue in NAME_CUES for name in NAMES),
     "address": (
         *(f"«{number} § {street}»" for number, street in zip(("%", "%#", "%##", "%###") * 3, STREET_WORDS)),
         *(f"«%## § § {street}»" for street in STREET_WORDS[:3]),
@@ -95,6 +93,8 @@ _SYMBOLS = {
     "~": string.hexdigits[:16],
     "*": string.ascii_letters + string.digits,
     "!": string.ascii_uppercase + string.digits[2:8],
+    "¶": "!#$%&*+-./?@^_~",
+    "¬": NAME_PARTICLES,
 }
 _COMMON_WORDS = "the of and to in is at on for st way der die und le la les et de des el que en".split()
 _ARROW_SCHEMA = pa.schema(

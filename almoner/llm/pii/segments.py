@@ -17,9 +17,13 @@ MAX_ENTITY_TOKENS = 16
 FEATURE_BITS = 17
 LONG_CODE = 16
 
+# Longer tokens are described anew each time, so that the cache of descriptions stays small.
+CACHED_TOKEN_LENGTH = 256
+
 # Words that announce or belong to personal data.
 TITLES = ("Mr", "Mrs", "Ms", "Dr", "Prof", "Herr", "Frau", "Mme", "Monsieur", "Madame", "Señor", "Señora")
 SECRET_NAMES = ("password", "passwd", "pwd", "secret", "token", "key")
+NAME_PARTICLES = ("al", "bin", "da", "de", "del", "den", "der", "di", "du", "la", "le", "ten", "van", "von", "zu")
 STREET_WORDS = ("Street", "St", "Avenue", "Ave", "Road", "Rd", "Lane", "Drive", "Boulevard", "Way", "Place", "Court")
 
 # Most entities hold a cue, such as a digit or a title, or follow one within this many tokens. The model weighs that
@@ -31,6 +35,7 @@ _ROLES = {
     **dict.fromkeys(map(str.lower, TITLES), "<title>"),
     **dict.fromkeys(SECRET_NAMES, "<secret>"),
     **dict.fromkeys(map(str.lower, STREET_WORDS), "<street>"),
+    **dict.fromkeys(NAME_PARTICLES, "<particle>"),
     "at": "<at>",
     "dot": "<dot>",
 }
@@ -56,7 +61,7 @@ class Lattice:
         starts, ends, self._entry = _tokens(joined, borders)
         sample = np.zeros(self._entry.max() + 1, np.int64)
         sample[self._entry] = np.arange(len(starts))
-        places = zip(starts[sample].tolist(), np.minimum(ends[sample], starts[sample] + 256).tolist())
+        places = zip(starts[sample].tolist(), ends[sample].tolist())
         described = b"".join([_describe(joined[start:end]) for start, end in places])
         self._traits = np.frombuffer(described, np.uint64).reshape(len(sample), -1)
 
@@ -86,7 +91,8 @@ class Lattice:
         lead = max(CUE_TOKENS, 2)
         around = np.arange(start - lead, stop + MAX_ENTITY_TOKENS + 1).clip(0, len(self.position) - 1)
         word, shape, kind, is_word, is_cue, mark, digit_count, *luhn = self._traits[self._entry[around]].T.copy()
-        is_joined, latest_word = self._is_joined[around], self._traits[self._latest_word[around], 0]
+        is_joined = self._is_joined[around]
+        latest_word, _, latest_kind = self._traits[self._latest_word[around], :3].T
 
         def first(values: np.ndarray, step: int = 0) -> np.ndarray:
             return values[lead + step :][: stop - start]
@@ -117,6 +123,8 @@ class Lattice:
         size = np.frexp(last(self.ends[around].astype(float)) - first(self.starts[around].astype(float)))[1] - 1
         shapes, classes = spelled(shape), spelled(kind)
         joined_left, joined_right = first(is_joined), last(is_joined, 1)
+        # More than a closing mark follows without a space, so the run stops in the middle of a value.
+        runs_on = joined_right & (last(is_joined, 2) | (last(is_word + digit_count, 1) > 0))
         follows_cue = sum(first(is_cue, -step) for step in range(1, CUE_TOKENS + 1)) > 0
         return [
             _hashed(1, _ZERO),
@@ -137,6 +145,8 @@ class Lattice:
             _hashed(16, first(kind, -1), first(kind, -2), classes),
             _hashed(17, follows_cue, cues > 0),
             _hashed(18, first(word * is_cue), follows_cue),
+            _hashed(19, first(latest_kind, -1), first(kind, -1), has_space, runs_on),
+            last(_hashed(20, kind[1:-1], kind[2:], is_joined[1:-1], is_joined[2:])),
         ]
 
 
@@ -179,7 +189,7 @@ def _describe(token: str) -> bytes:
     if token.isalpha() and len(token) < LONG_CODE and word not in _ROLES and word not in _CUE_WORDS:
         shared = _plain_traits(len(token), token.islower(), token.istitle())
         return _HASH.pack(xxh3_64_intdigest(word.encode())) + shared
-    return _traits(token)
+    return _traits(token) if len(token) <= CACHED_TOKEN_LENGTH else _traits.__wrapped__(token)
 
 
 @cache

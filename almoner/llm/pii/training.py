@@ -14,8 +14,8 @@ from almoner.llm.pii.examples import ENTITY_TEMPLATES, made_up_examples
 from almoner.llm.pii.segments import MAX_ENTITY_TOKENS, Lattice
 from almoner.llm.tasks import prepare_workers, whole_text
 
-EXAMPLES_PER_TASK = 1000
-DEFAULT_EXAMPLES = 6000
+EXAMPLES_PER_TASK = 1500
+DEFAULT_EXAMPLES = 9000
 
 EPOCHS = 2
 BATCH_EXAMPLES = 16

@@ -1,5 +1,6 @@
 """Patterns, the random field and redaction. Every name, number and credential here is made up for the test."""
 
+import re
 from random import Random
 
 import numpy as np
@@ -16,6 +17,7 @@ from almoner.llm.pii.segments import Lattice
 from almoner.llm.pii.training import default_model, fit_model
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
+from tests.llm.marked_sentences import MARKED_SENTENCES
 
 PARTS = [*"a@.1 -+(", "b.c", "255", "256", "007.", "1.2.", "+49 30 ", "41111111", "11111111", "é٣"]
 
@@ -115,6 +117,33 @@ def test_handwritten_sentences(spark, model):
     assert [row.text for row in sorted(redacted.collect())] == [*expected.values(), *harmless, *ODD_TEXTS]
 
 
+def test_secrets_and_names_are_redacted_to_their_very_end(spark, model):
+    expected = {
+        "password=Tr0ub4dor&3!x": "password=[SECRET]",
+        "password: correct-horse-battery-staple": "password: [SECRET]",
+        "Dr. Mary O'Brien-Smith": "Dr. [PERSON]",
+        "Mr. Jan van der Berg": "Mr. [PERSON]",
+        **{f"key={'7' * digits}{'9f8e' * 12}": "key=[SECRET]" for digits in (200, 256, 5000)},
+    }
+    redacted = redact_personal_data(documents(spark, list(expected)), model)
+    assert [row.text for row in sorted(redacted.collect())] == list(expected.values())
+
+
+def test_sentences_that_no_template_wrote_get_exact_spans(spark, model):
+    texts = [re.sub("[«»]", "", sentence) for sentence in MARKED_SENTENCES]
+    truth = {(at, value) for at, sentence in enumerate(MARKED_SENTENCES) for value in re.findall("«(.*?)»", sentence)}
+    rows = with_personal_data(documents(spark, texts), model).collect()
+    found = {(row.doc_id, row.text[span.start : span.end]) for row in rows for span in row.pii_spans}
+    assert len(found & truth) >= 0.8 * max(len(found), len(truth))
+
+
+def test_ties_go_to_no_entity_and_then_to_the_first_kind():
+    model, lattice = SemiMarkovCrf.untrained(("one", "two")), Lattice([("word", 0, 4)])
+    assert model.decode(lattice) == []
+    model.weights[:] = 1
+    assert model.decode(lattice) == [(1, 1, 1)]
+
+
 def test_any_white_space_is_redacted_alike(spark, model):
     # The name and the address are made up for the test.
     forms = {
