@@ -19,8 +19,8 @@ LONGEST_NGRAM = 4
 BUCKET_BITS = 18
 SMOOTHING = 0.1
 
-# The broadcast matrix never exceeds 64 MiB: with many languages, each gets fewer buckets.
-MAX_MODEL_CELLS = 1 << 24
+# The broadcast matrix never exceeds 256 MiB, which is room for 256 languages with the usual buckets.
+MAX_MODEL_CELLS = 1 << 26
 MAX_LANGUAGES = 1 << 14
 
 _SPACE = ord(" ")
@@ -58,23 +58,26 @@ def fit_language_model(documents: DataFrame, bucket_bits: int = BUCKET_BITS) ->
     """Count the n-grams of every whole text that has a ``lang``. Repeated rows count as often as they occur.
 
     Each task sums its own counts first, so the shuffle is bounded by the model's size however common a language
-    is. Buckets that no text fills carry no evidence. Without labelled rows the model knows no language.
+    is. Buckets that no text fills carry no evidence. Without labelled rows the model knows no language. If the
+    languages and buckets make over ``MAX_MODEL_CELLS``, this raises ``ValueError`` and names the bits that would fit.
     """
     labelled = documents.where("lang IS NOT NULL").select(F.col("lang").cast("string"), whole_text().alias("text"))
     languages = tuple(sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"The column lang holds over {MAX_LANGUAGES} values, so it cannot be naming languages.")
-    bits = min(bucket_bits, (MAX_MODEL_CELLS // max(1, len(languages))).bit_length() - 1)
-    partial_counts = map_batches(labelled, partial(_count_ngrams, languages, bits), "cell bigint, count bigint")
+    if len(languages) << bucket_bits > MAX_MODEL_CELLS:
+        fitting = (MAX_MODEL_CELLS // len(languages)).bit_length() - 1
+        raise ValueError(f"A model of {len(languages)} languages is too large to broadcast. Use bucket_bits={fitting}.")
+    partial_counts = map_batches(labelled, partial(_count_ngrams, languages, bucket_bits), "cell bigint, count bigint")
     cells = partial_counts.groupBy("cell").agg(F.sum("count").alias("count")).toArrow()
 
-    table = np.zeros((len(languages), (1 << bits) + 1))
+    table = np.zeros((len(languages), (1 << bucket_bits) + 1))
     table.flat[cells["cell"].to_numpy()] = cells["count"].to_numpy()
     texts, seen = table[:, -1], np.flatnonzero(table[:, :-1].any(axis=0))
     smoothed = table[:, seen] + SMOOTHING
     weights = np.zeros(table.shape, np.float32)
     weights[:, seen] = np.log(smoothed / smoothed.sum(axis=1, keepdims=True))
-    return LanguageModel(languages, bits, np.log(texts / texts.sum()), weights)
+    return LanguageModel(languages, bucket_bits, np.log(texts / texts.sum()), weights)
 
 
 def with_languages(documents: DataFrame, model: LanguageModel) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.llm.decontamination import drop_contaminated
-from almoner.llm.language_id import fit_language_model, keep_identified
+from almoner.llm.language_id import UNDETERMINED, fit_language_model, keep_identified
 from almoner.llm.near_duplicates import drop_near_duplicates
 from almoner.llm.pii.detection import redact_personal_data
 from almoner.llm.pii.training import default_model
@@ -21,9 +21,11 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 def identify_language(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those that have no letter or no likely language.
 
-    A document without a label is judged like any other. If none has a label, only those without a letter go.
+    A document whose ``lang`` is null or ``und`` teaches nothing, and is judged like any other. If none has a label, or
+    there is no such column, only those without a letter go.
     """
-    model = fit_language_model(docs)
+    labelled = docs if "lang" in docs.columns else docs.withColumn("lang", F.lit(UNDETERMINED))
+    model = fit_language_model(labelled.where(F.col("lang") != UNDETERMINED))
     return keep_identified(docs, model) if model.languages else docs.where(F.col("text").rlike(r"\p{L}"))
 
 

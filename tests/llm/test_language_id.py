@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm import language_id
 from almoner.llm.language_id import LONGEST_NGRAM, SMOOTHING, fit_language_model, keep_identified, with_languages
+from almoner.llm.stages import identify_language
 from tests.llm.corpus import documents, keeps_clashing_columns, with_clashing_columns
 
 LABELLED = [
@@ -66,6 +67,15 @@ def test_a_tie_goes_to_the_first_language_and_no_labels_give_none(spark):
     assert with_languages(corpus, fit(spark, [])).first()[2:] == ("und", 0)
 
 
-def test_many_languages_share_a_matrix_of_bounded_size(spark, monkeypatch):
+def test_a_matrix_beyond_the_bound_is_refused_and_never_shrunk(spark, monkeypatch):
     monkeypatch.setattr(language_id, "MAX_MODEL_CELLS", 1 << 12)
-    assert fit(spark, LABELLED).log_probabilities.size <= 1 << 12
+    with pytest.raises(ValueError, match="bucket_bits=10"):
+        fit(spark, LABELLED)
+    assert fit(spark, LABELLED, bucket_bits=10).log_probabilities.shape == (3, (1 << 10) + 1)
+
+
+def test_the_stage_takes_und_for_no_label_and_needs_no_labels(spark):
+    rows = [*LABELLED, ("und", "The children are nice."), ("en", "123")]
+    docs = spark.createDataFrame(rows, "lang string, text string").coalesce(2)
+    for table in (docs, docs.drop("lang")):
+        assert {row.text for row in identify_language(spark, table, "").collect()} == {text for _, text in rows[:-1]}
