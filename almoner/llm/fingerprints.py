@@ -13,13 +13,16 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.llm.arrays import code_points, struct_array
+from almoner.llm.arrays import code_points, owners, ranges, struct_array
 from almoner.llm.tasks import batch_udf, whole_text
 
 # The three largest primes below 2**32, and an arbitrary base for each. Together they give 96 bits.
 MODULI = np.array([[4294967291], [4294967279], [4294967231]], np.uint64)
 BASES = np.array([[2718281828], [3141592653], [1618033988]], np.uint64)
 
+# Between their common prefix and suffix, two texts are compared in blocks of this many code points.
+BLOCK_LENGTH = 32
+
 COMPARISON = (
     "struct<fingerprint: string, other_fingerprint: string, common_prefix: bigint, common_suffix: bigint, "
     "likeness: double>"
@@ -42,9 +45,9 @@ class PrefixHashes:
         inverses = [[pow(int(base), -self._size, int(modulus))] for base, modulus in zip(BASES.flat, MODULI.flat)]
         self._inverse_power = np.array(inverses, np.uint64)
 
-    def spans(self, starts: np.ndarray | int, lengths: np.ndarray) -> np.ndarray:
-        """The hashes of spans that lie inside their texts, one row per modulus, whatever their position."""
-        first = self._starts + starts
+    def spans(self, starts: np.ndarray | int, lengths: np.ndarray | int, rows: np.ndarray | None = None) -> np.ndarray:
+        """The hashes of spans that lie inside all texts or those of ``rows``, by modulus, whatever their position."""
+        first = (self._starts if rows is None else self._starts[rows]) + starts
         shifted = (self._sums[:, first + lengths] - self._sums[:, first]) % MODULI
         return shifted * self._powers[:, self._size - first] % MODULI * self._inverse_power % MODULI
 
@@ -66,6 +69,17 @@ class PrefixHashes:
 
         return _longest(limits, agree)
 
+    def common_blocks(self, other: "PrefixHashes", prefixes: np.ndarray, suffixes: np.ndarray) -> np.ndarray:
+        """How many whole blocks between prefix and suffix the others have as far from their start, or their end."""
+        counts = (np.minimum(self.lengths, other.lengths) - prefixes - suffixes) // BLOCK_LENGTH
+        rows = owners(counts)
+        starts = prefixes[rows] + BLOCK_LENGTH * ranges(0, counts)
+        surplus = (other.lengths - self.lengths)[rows]
+        # The blocks are those of the shorter text, so the count is the same whichever text comes first.
+        places = (starts, starts), (starts - np.minimum(surplus, 0), starts + np.maximum(surplus, 0))
+        equal = [self.spans(own, BLOCK_LENGTH, rows) == other.spans(its, BLOCK_LENGTH, rows) for own, its in places]
+        return np.bincount(rows[np.all(equal, axis=1).any(axis=0)], minlength=len(counts))
+
 
 def with_fingerprints(documents: DataFrame) -> DataFrame:
     """Add a ``fingerprint`` of each whole text. Equal texts, null and empty among them, have equal fingerprints."""
@@ -77,7 +91,8 @@ def compare_texts(text: Column | str, *others: Column | str) -> Column:
     """Compare a text with each of the others through their prefix arrays, giving an array of ``COMPARISON``.
 
     The common suffix is sought in what the common prefix leaves. ``likeness`` is the share of the longer text that
-    the two cover: 1 exactly for equal texts, empty or null ones too.
+    the two cover together with the ``common_blocks`` between them, so it recovers after a mismatch. It is 1 exactly for
+    equal texts, empty or null ones too.
     """
     return batch_udf(_comparisons, f"array<{COMPARISON}>")(*map(whole_text, (text, *others)))
 
@@ -99,6 +114,7 @@ def _comparisons(texts: pa.Array, *other_texts: pa.Array) -> pa.Array:
     for other in map(PrefixHashes, other_texts):
         prefix = own.common_extensions(0, other, 0)
         suffix = own.common_suffixes(other, np.minimum(own.lengths, other.lengths) - prefix)
+        shared = prefix + suffix + BLOCK_LENGTH * own.common_blocks(other, prefix, suffix)
         longer = np.maximum(own.lengths, other.lengths)
         results.append(
             struct_array(
@@ -106,7 +122,7 @@ def _comparisons(texts: pa.Array, *other_texts: pa.Array) -> pa.Array:
                 other_fingerprint=other.fingerprints(),
                 common_prefix=prefix,
                 common_suffix=suffix,
-                likeness=np.divide(prefix + suffix, longer, out=np.ones(len(texts)), where=longer > 0),
+                likeness=np.divide(shared, longer, out=np.ones(len(texts)), where=longer > 0),
             )
         )
     by_row = np.arange(len(results) * len(texts)).reshape(len(results), -1).T.ravel()

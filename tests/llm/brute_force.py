@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 from fractions import Fraction
 from functools import cache
 from itertools import combinations, pairwise
+from os.path import commonprefix
 
 from tests.llm.corpus import words_of
 
@@ -76,6 +77,42 @@ def near_duplicate_classes(rows):
     return classes
 
 
+def likeness(left, right, block=32):
+    """The share of the longer text under the common prefix, the common suffix and equal blocks between them."""
+    short, long = sorted((left, right), key=len)
+    prefix = len(commonprefix([short, long]))
+    suffix = len(commonprefix([short[prefix:][::-1], long[prefix:][::-1]]))
+    starts, from_end = range(prefix, len(short) - suffix - block + 1, block), long[len(long) - len(short) :]
+    blocks = sum(short[at : at + block] in (long[at : at + block], from_end[at : at + block]) for at in starts)
+    return (prefix + suffix + block * blocks) / len(long) if long else 1.0
+
+
+def shuffled_position(number, size, seed):
+    """Eight Feistel steps with SplitMix64 as their function, repeated until the result is below the size."""
+
+    def mix(value):
+        for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+            value = (value ^ value >> shift) * factor % 2**64
+        return value ^ value >> 31
+
+    half = next(2**bits for bits in range(1, 33) if 4**bits >= size)
+    while True:
+        left, right = divmod(number, half)
+        for step in range(1, 9):
+            left, right = right, left ^ mix(right ^ mix((step * 0x9E3779B97F4A7C15 + seed) % 2**64)) % half
+        if (number := left * half + right) < size:
+            return number
+
+
+def archive_records(pages):
+    """The (page_id, payload bytes, digest, record type, refers_to) of each (page_id, html)."""
+    payloads = {page_id: (html or "").encode() for page_id, html in pages}
+    for page_id, payload in payloads.items():
+        last = max(other for other in payloads if payloads[other] == payload)
+        record = ("revisit", last) if len(payload) >= 1000 and page_id != last else ("response", None)
+        yield page_id, len(payload), hashlib.sha1(payload).hexdigest(), *record
+
+
 def pattern_spans(text):
     def digits(match):
         return [int(digit) for digit in re.findall("[0-9]", match)]

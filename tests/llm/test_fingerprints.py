@@ -1,6 +1,7 @@
 """Prefix hashes against comparing the characters themselves."""
 
 from os.path import commonprefix
+from random import Random
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from almoner.llm.fingerprints import PrefixHashes, common_extension, compare_texts, spans_equal, with_fingerprints
-from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
+from tests.llm import brute_force
+from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, prose, with_clashing_columns
 
 texts = st.text("a\x00🙂", max_size=12)
 
@@ -42,6 +44,17 @@ def test_comparisons_locate_an_edit(spark):
     assert all(own.likeness == 1 and own.fingerprint == own.other_fingerprint for _, own in found)
 
 
+def test_likeness_recovers_after_mismatches_and_is_symmetric(spark):
+    random = Random(1)
+    text = prose(random, 500)
+    others = [f"<{text[1:-1]}>", f"<{text[1:900]}inserted 🙂{text[900:-1]}>", prose(random, 500), text[:70], ""]
+    others += [text[:at] + prose(random, 3) + text[at + 30 :].replace("ab", "ba") for at in range(0, 3000, 250)]
+    frame = spark.createDataFrame([(text, other) for other in others], "text string, other string").coalesce(1)
+    found = frame.select(compare_texts("text", "other")[0].likeness, compare_texts("other", "text")[0].likeness)
+    assert found.collect() == [(brute_force.likeness(text, other),) * 2 for other in others]
+    assert [round(brute_force.likeness(text, other), 1) for other in others[:3]] == [1, 1, 0]
+
+
 def test_spans_are_compared_at_any_positions(spark):
     frame = spark.sql("SELECT 'bandana' AS text, 'banana' AS other, explode(array(4, 1, 7, 99, -1, NULL)) AS start")
     spans = "text", F.col("start"), "other", F.lit(1)
