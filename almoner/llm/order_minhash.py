@@ -24,6 +24,10 @@ class OrderMinHash:
 
     Each of the ``signatures`` hashes the ``sampled`` lowest shingles in the order in which they occur. At the default
     threshold a pair shares any one with a probability of about 0.4, and none with less than one in a million.
+
+    A changed word spoils every shingle that holds it. The defaults thus allow about 2% of scattered words to differ,
+    and ``shingle_words=2`` allows 5%. An alignment costs a pass over both texts, plus the square of the number of
+    shingles that both have but in another order: seconds, if ten thousand words of a book were moved.
     """
 
     threshold: float = 0.8

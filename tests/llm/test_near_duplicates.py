@@ -76,6 +76,24 @@ def test_the_threshold_itself_is_similar():
     assert OrderMinHash().are_similar(pa.array([" ".join(words)] * 2), shortened).to_pylist() == [True, False]
 
 
+def test_a_very_long_text_is_similar_only_if_little_of_it_was_moved():
+    words = random_words(Random(14), 30_000)
+    others = pa.array([" ".join(words[count:] + words[:count]) for count in (3000, 3500)])
+    assert OrderMinHash().are_similar(pa.array([" ".join(words)] * 2), others).to_pylist() == [True, False]
+
+
+@pytest.mark.parametrize(("shingle_words", "percent"), [(5, 2), (2, 5)])
+def test_copies_with_scattered_changes_are_found_and_shared_boilerplate_is_not(spark, shingle_words, percent):
+    random, corpus = Random(15), []
+    boilerplate = random_words(random, 100)
+    for _ in range(60):
+        words = boilerplate + random_words(random, 200)
+        changed = random.sample(range(300), 3 * percent)
+        corpus += [" ".join(words), " ".join("changed" if at in changed else word for at, word in enumerate(words))]
+    classes = near_duplicate_classes(documents(spark, corpus), OrderMinHash(shingle_words=shingle_words))
+    assert dict(classes.collect()) == {doc_id: doc_id // 2 * 2 for doc_id in range(120)}
+
+
 def test_families_chains_and_odd_texts(spark):
     random = Random(9)
     long_text = prose(random, 45_000)
@@ -134,5 +152,10 @@ def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     assert len(kept) == 4 and keeps_clashing_columns(kept)
 
 
+def test_a_much_repeated_row_with_a_map_column_stays_once(spark, as_if_large):
+    rows = spark.range(201).selectExpr("bigint(id > 0) AS doc_id", "string(id > 0) AS text", "map('a', 'b') AS tags")
+    assert sorted(drop_near_duplicates(rows).collect()) == [(0, "false", {"a": "b"}), (1, "true", {"a": "b"})]
+
+
 def test_no_documents_give_no_classes(spark):
     assert near_duplicate_classes(documents(spark, [])).collect() == []

@@ -12,6 +12,7 @@ from almoner.llm import queries
 from almoner.sources.scratch import materialize
 from almoner.sources.tables import source_scan
 from tests.comparison import assert_matches_sql, assert_rows
+from tests.datasets import write_tables
 from tests.llm import brute_force
 from tests.llm.corpus import ODD_TEXTS, keeps_clashing_columns, with_clashing_columns, words_of
 
@@ -93,6 +94,13 @@ def test_archived_pages(spark, sample_dir):
     assert_matches_sql(queries.archived_pages(spark, sample_dir), expected_sql(queries.archived_pages), sample_dir)
 
 
+def test_archived_pages_that_repeat(spark, tmp_path):
+    bodies = [None, "", "x" * 999, "é" * 500, "é" * 501, "<p>made up</p>" * 900]
+    pages = [(page_id, bodies[page_id * page_id % 11 % 6]) for page_id in range(-5, 40)]
+    table = spark.createDataFrame(pages, "page_id bigint, html string").selectExpr("*", "'http://site.example' AS url")
+    assert_rows(queries.archived_pages(spark, write_tables(tmp_path, pages=table)), brute_force.archive_records(pages))
+
+
 def test_repeated_passages(result, texts):
     for row, (spans, kept) in zip(result(queries.repeated_passages), brute_force.removed_repeats(texts.values())):
         size = len(texts[row.doc_id].encode())
@@ -129,7 +137,10 @@ def test_the_pipeline_keeps_one_clean_redacted_copy_of_everything(spark, tiny_di
         assert row.token_ids == library_encoding.encode_ordinary(row.text)
 
 
-@pytest.mark.parametrize("corpus", [[*ODD_TEXTS, "mail me: x@mail.example"] * 2, []], ids=["odd", "empty"])
+LONG_TEXT = "a very long text " * 70_000 + "by x@mail.example"
+
+
+@pytest.mark.parametrize("corpus", [[*ODD_TEXTS, "mail me: x@mail.example", LONG_TEXT] * 2, []], ids=["odd", "empty"])
 def test_the_stages_take_odd_rows_and_keep_their_columns(spark, tiny_dir, corpus):
     rows = [(None, text, None, None, None) for text in corpus]
     docs = with_clashing_columns(spark.createDataFrame(rows, source_scan(spark, tiny_dir, "documents").schema))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from almoner.llm.ordering import with_previous, with_row_numbers
 from almoner.llm.sharding import FeistelPermutation, with_shards, write_shards
+from tests.llm.brute_force import shuffled_position
 from tests.llm.corpus import ODD_TEXTS, documents, keeps_clashing_columns, with_clashing_columns
 
 
@@ -30,7 +31,7 @@ def test_the_shuffle_looks_random_and_depends_on_the_seed():
 
 def test_shard_and_slot_follow_from_the_row_number_however_the_rows_are_partitioned(spark):
     frame = spark.range(1000).selectExpr("id * 3 + 4611686018427387904 AS doc_id")
-    expected = [(position % 16, position // 16) for position in FeistelPermutation(1000, 5).forward(np.arange(1000))]
+    expected = [divmod(shuffled_position(number, 1000, seed=5), 16)[::-1] for number in range(1000)]
     for source in (frame, frame.repartition(5, "doc_id")):
         assert [(row.shard, row.slot) for row in sorted(with_shards(source, seed=5).collect())] == expected
 
