@@ -42,6 +42,16 @@ def folded_name(name: Column | str) -> Column:
     return trimmed(F.regexp_replace(plain, r"\P{L}", ""))
 
 
+def is_typo(text: Column, other: Column) -> Column:
+    """Whether one character was added, lost or replaced, or two different neighbours changed places."""
+
+    def swap_fits(at: Column) -> Column:
+        return F.overlay(text, F.reverse(F.substring(text, at, 2)), at) == other
+
+    edits = F.levenshtein(text, other, 2)
+    return (edits == 1) | ((edits == 2) & F.exists(F.sequence(F.lit(1), F.length(text)), swap_fits))
+
+
 def postal_area(postal_code: Column | str) -> Column:
     """A postal code without spaces, leading zeros or the suffix after a hyphen; null if nothing is left."""
     return trimmed(F.regexp_replace(F.upper(postal_code), r"^[ 0]+|-.*| ", ""))

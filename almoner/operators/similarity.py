@@ -10,6 +10,7 @@ from fractions import Fraction
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from almoner.functions.text import is_typo
 from almoner.operators.skew import find_hot_keys, salted_join, tiled_join
 from almoner.sources.scratch import materialize
 
@@ -106,10 +107,11 @@ def similar_sets(memberships: DataFrame, threshold: Fraction) -> DataFrame:
     )
 
 
-def one_edit_apart(texts: DataFrame) -> DataFrame:
+def one_edit_apart(texts: DataFrame, swaps: bool = False) -> DataFrame:
     """Among distinct ``(block, text)`` rows, the pairs in one block that differ by exactly one edit.
 
-    Returns ``block``, ``text_a``, which sorts first, and ``text_b``.
+    Returns ``block``, ``text_a``, which sorts first, and ``text_b``. With ``swaps``, two neighbouring characters that
+    changed places are one edit too.
 
     Two such texts become equal when at most one character is deleted from each (Bocek, Hunt and Stiller,
     2007), so they are joined on those variants. How many texts can share a variant depends on the alphabet
@@ -118,10 +120,11 @@ def one_edit_apart(texts: DataFrame) -> DataFrame:
     variants = texts.selectExpr("block", "text", "explode(sequence(0, length(text))) AS kept").selectExpr(
         "block", "text", "xxhash64(block, concat(left(text, kept), substr(text, kept + 2))) AS variant"
     )
+    is_near = is_typo(F.col("text_a"), F.col("text_b")) if swaps else F.levenshtein("text_a", "text_b", 1) == 1
     return (
         variants.withColumnRenamed("text", "text_a")
         .join(variants.withColumnRenamed("text", "text_b").hint("merge"), ["variant", "block"])
-        .where("text_a < text_b AND levenshtein(text_a, text_b, 1) = 1")
+        .where(F.expr("text_a < text_b") & is_near)
         .select("block", "text_a", "text_b")
         .distinct()
     )

@@ -37,3 +37,10 @@ def learned_person_linkage(spark: SparkSession, data_dir: str, warehouse: Wareho
     warehouse = warehouse or Warehouse.scratch(spark)
     people = linkage.file_prospects(source_scan(spark, data_dir, "landed_files"))
     return linkage.link_prospects(warehouse, people, StagedCrm(spark, data_dir).contacts)
+
+
+def signup_contact_match(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Find the contact, if any, who filled in each sign-up form, without taking a relative for them."""
+    warehouse, contacts = warehouse or Warehouse.scratch(spark), StagedCrm(spark, data_dir).contacts
+    forms = source_scan(spark, data_dir, "prospect_signups")
+    return linkage.link_prospects(warehouse, forms, contacts, linkage.SIGNUP_MODEL_TABLE)

@@ -1,54 +1,47 @@
 """Probabilistic linkage of prospects to CRM contacts (Fellegi and Sunter, 1969), learned without labels.
 
-Records are compared field by field. How often each kind of agreement happens by chance is measured on
-arbitrary pairs; how often it happens for one and the same person is learned by expectation maximisation.
-
-Prospects are not paired with all contacts who share a value. Typos are resolved first, between distinct names and
-by deletion variants. Each spelling of a prospect then looks up the contacts by every combination of exact values in
-``BLOCKING_KEYS``. The contacts in such a block who lack the same fields all score alike, unless they agree on more
-and so lie in a narrower block too. One of them can therefore stand for all, and a crowded name, email or postal
-code costs no more than a rare one.
+Records are compared field by field. How often each kind of agreement happens by chance is measured on arbitrary pairs.
+How often it happens for one and the same person is learned by expectation maximisation, and so is how often it happens
+for two people of one household (Winkler, 1993), who would otherwise pass for one.
 """
 
 import math
 from collections.abc import Mapping
-from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.functions.text import folded_name, postal_area, usable_email
-from almoner.operators.reshape import computed_once, union_all
-from almoner.operators.similarity import one_edit_apart
-from almoner.operators.skew import find_hot_keys, salted_join, spread
+from almoner.operators.skew import spread
 from almoner.plans.accounts.roster import account_files
+from almoner.plans.contacts.candidates import COMPARED_FIELDS, compared_pairs, contact_profiles
 from almoner.sources.landing import named_fields, parse_files
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_result
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import Warehouse
 
 MODEL_TABLE = "models.person_linkage"
-MODEL_SCHEMA = "field string, agreement string, log_odds double"
+SIGNUP_MODEL_TABLE = "models.signup_linkage"
+MODEL_SCHEMA = "relation string, field string, agreement string, log_odds double"
 PRIOR = "(prior)"
 
 PROSPECT_FIELDS = ("full_name", "email", "zip")
-NAME_FIELDS = ("given", "family")
-COMPARED_FIELDS = (*NAME_FIELDS, "email", "area")
 
-# How often a field of the same person is first assumed to agree in each way. A missing field says nothing.
-STARTING_RATES = {"equal": 0.85, "typo": 0.06, "initial": 0.06, "different": 0.03}
+# For each relation between two records, how often each field is first assumed to agree in each way. A missing field
+# says nothing.
+PERSON, HOUSEHOLD = "person", "household"
+_SHARED = {"equal": 0.85, "typo": 0.06, "initial": 0.06, "different": 0.03}
+_OWN = {"equal": 0.001, "typo": 0.001, "initial": 0.008, "different": 0.99}
+_EITHER = {"equal": 0.3, "typo": 0.001, "initial": 0.001, "different": 0.698}
+STARTING_RATES = {
+    PERSON: dict.fromkeys(COMPARED_FIELDS, _SHARED),
+    HOUSEHOLD: {"given": _OWN, "family": _SHARED, "email": _EITHER, "phone": _EITHER, "area": _SHARED},
+}
 LEARNING_STEPS = 50
 MIN_LINK_PROBABILITY = 0.5
 
-# A candidate shares the email, or both parts of the name with at most one of them misspelled.
-BLOCKING_KEYS = tuple(
-    fields
-    for size in range(1, len(COMPARED_FIELDS) + 1)
-    for fields in combinations(COMPARED_FIELDS, size)
-    if "email" in fields or set(NAME_FIELDS) <= set(fields)
-)
-
 PatternCounts = Mapping[tuple[str | None, ...], float]
+Rates = Mapping[str, Mapping[str, float]]
+Weights = dict[tuple[str, str | None], float]
 
 
 def file_prospects(files: DataFrame) -> DataFrame:
@@ -57,18 +50,20 @@ def file_prospects(files: DataFrame) -> DataFrame:
     return records.groupBy(*PROSPECT_FIELDS).agg(F.count("*").alias("record_count"))
 
 
-def link_prospects(warehouse: Warehouse, prospects: DataFrame, contacts: DataFrame) -> DataFrame:
+def link_prospects(
+    warehouse: Warehouse, prospects: DataFrame, contacts: DataFrame, model_table: str = MODEL_TABLE
+) -> DataFrame:
     """Learn and store the model, then give each distinct prospect their likeliest contact.
 
     ``match_probability`` is that of the best candidate, 0 if there is none. If it reaches one half,
     ``contact_id`` names the candidate and ``alike_contacts`` counts the contacts who fit in the same way.
     """
-    people = materialize(_contact_profiles(contacts))
+    people = materialize(contact_profiles(contacts))
     contact_count = people.count()
-    pairs = materialize(_compared_pairs(prospects, people, contact_count))
-    model = warehouse.replace(MODEL_TABLE, fit_linkage(pairs, contact_count))
+    pairs = materialize_result(warehouse.spark, lambda: compared_pairs(prospects, people, contact_count))
+    model = warehouse.replace(model_table, fit_linkage(pairs, contact_count))
 
-    odds = F.when(~F.col("by_chance"), _log_odds(model))
+    odds = F.when(~F.col("by_chance"), _log_odds(model, PERSON) - F.log1p(F.exp(_log_odds(model, HOUSEHOLD))))
     candidate = F.expr("if(odds IS NULL, NULL, struct(-odds AS against, alike, contact_id))")
     best = pairs.withColumn("odds", odds).groupBy(*prospects.columns).agg(F.min(candidate).alias("best"))
     linked = f"match_probability >= {MIN_LINK_PROBABILITY}"
@@ -81,138 +76,59 @@ def link_prospects(warehouse: Warehouse, prospects: DataFrame, contacts: DataFra
 
 
 def fit_linkage(pairs: DataFrame, contact_count: int) -> DataFrame:
-    """Learn the weight of evidence of every field and kind of agreement, and the prior odds of a match.
+    """For both relations, learn the prior odds against strangers and the weight of every field's kinds of agreement.
 
-    Spark reduces the pairs to a count for each pattern of agreement, of which there are at most 225.
+    Spark reduces the pairs to a count for each pattern of agreement, of which there are at most 675.
     """
     chance, candidates = {}, {}
     for by_chance, pattern, count in sorted(pairs.groupBy("by_chance", "agreement").count().collect(), key=str):
         (chance if by_chance else candidates)[tuple(pattern)] = count
     all_pairs = max(sum(chance.values()) * contact_count, 1)
-    chance_rates = _agreement_rates(chance, dict.fromkeys(STARTING_RATES, 0.5))
+    chance_rates = _agreement_rates(chance, dict.fromkeys(COMPARED_FIELDS, dict.fromkeys(_SHARED, 0.5)))
+
+    def weigh(relation: str, members: PatternCounts, prior: float) -> Weights:
+        rates = _agreement_rates(members, STARTING_RATES[relation])
+        if relation == HOUSEHOLD:
+            # Another given name is what defines this relation. Left free, it would take over the misspelled matches.
+            rates |= {("given", kind): rate for kind, rate in _OWN.items()}
+        return {term: math.log(rate / chance_rates[term]) for term, rate in rates.items()} | {(PRIOR, None): prior}
 
-    matches = dict.fromkeys(candidates, 0.0)
-    prior = math.log(0.5 / max(contact_count, 1))
+    model = {relation: weigh(relation, {}, math.log(0.5 / max(contact_count, 1))) for relation in STARTING_RATES}
     for _ in range(LEARNING_STEPS):
-        match_rates = _agreement_rates(matches, STARTING_RATES)
-        weights = {term: math.log(rate / chance_rates[term]) for term, rate in match_rates.items()}
-        for pattern, count in candidates.items():
-            log_odds = prior + sum(weights.get(term, 0) for term in zip(COMPARED_FIELDS, pattern))
-            matches[pattern] = count / (1 + math.exp(-log_odds))
-        prior = math.log((sum(matches.values()) + 0.5) / all_pairs)
-
-    terms = {**weights, (PRIOR, None): prior}
-    rows = ({"field": field, "agreement": kind, "log_odds": weight} for (field, kind), weight in terms.items())
+        shares = {pattern: _posteriors(model, pattern) for pattern in candidates}
+        for relation in model:
+            members = {pattern: count * shares[pattern][relation] for pattern, count in candidates.items()}
+            model[relation] = weigh(relation, members, math.log((sum(members.values()) + 0.5) / all_pairs))
+
+    rows = (
+        {"relation": relation, "field": field, "agreement": kind, "log_odds": weight}
+        for relation, weights in model.items()
+        for (field, kind), weight in weights.items()
+    )
     return literal_table(pairs.sparkSession, rows, MODEL_SCHEMA)
 
 
-def _agreement_rates(pairs: PatternCounts, smoothing: Mapping[str, float]) -> dict[tuple[str, str], float]:
+def _posteriors(model: Mapping[str, Weights], pattern: tuple[str | None, ...]) -> dict[str, float]:
+    terms = [(PRIOR, None), *zip(COMPARED_FIELDS, pattern)]
+    odds = {relation: math.exp(sum(weights.get(term, 0) for term in terms)) for relation, weights in model.items()}
+    return {relation: value / (1 + sum(odds.values())) for relation, value in odds.items()}
+
+
+def _agreement_rates(pairs: PatternCounts, smoothing: Rates) -> Weights:
     """For each field, the share of the pairs that have it which agree in each way."""
     rates = {}
     for at, field in enumerate(COMPARED_FIELDS):
         counts = {
             kind: extra + sum(count for pattern, count in pairs.items() if pattern[at] == kind)
-            for kind, extra in smoothing.items()
+            for kind, extra in smoothing[field].items()
         }
         rates.update({(field, kind): count / sum(counts.values()) for kind, count in counts.items()})
     return rates
 
 
-def _log_odds(model: DataFrame) -> Column:
+def _log_odds(model: DataFrame, relation: str) -> Column:
     terms = (
         f"{weight}D" if field == PRIOR else f"if(agreement.{field} = '{kind}', {weight}D, 0)"
-        for field, kind, weight in model.collect()
+        for _, field, kind, weight in model.where(F.col("relation") == relation).collect()
     )
     return F.expr(" + ".join(terms))
-
-
-def _contact_profiles(contacts: DataFrame) -> DataFrame:
-    profile = _profile(F.col("first_name"), F.col("last_name"), "email", "mailing_postal_code")
-    return contacts.where("contact_id IS NOT NULL").select("contact_id", profile.alias("profile")).distinct()
-
-
-def _prospect_profile() -> Column:
-    """Names come as ``Given Family`` or ``Family, Given``. A single word, such as ``NA``, is not taken for one."""
-    in_order = F.regexp_replace("full_name", r"\A([^,]*),(.*)", "$2 $1")
-    given, family = (F.regexp_extract(in_order, r"\A\s*+(\S++)\s++(\S.*)", part) for part in (1, 2))
-    return _profile(given, family, "email", "zip")
-
-
-def _profile(given: Column, family: Column, email: str, postal_code: str) -> Column:
-    values = (folded_name(given), folded_name(family), usable_email(email), postal_area(postal_code))
-    return F.struct(*(value.alias(field) for field, value in zip(COMPARED_FIELDS, values)))
-
-
-def _compared_pairs(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataFrame:
-    """Each prospect with their candidates, and in one row marked ``by_chance`` with an arbitrary contact."""
-
-    def in_blocks(frame: DataFrame, side: str) -> DataFrame:
-        lot = F.pmod(F.xxhash64(F.lit(side), "profile"), F.lit(contact_count // 4 + 1))
-        blocks = F.array_distinct(F.array_compact(F.flatten(F.transform("spellings", _blocks))))
-        return frame.select("*", F.posexplode(F.array_prepend(blocks, lot)).alias("key_no", "block")).drop("spellings")
-
-    profile = F.col("profile")
-    abbreviated = profile.withField("given", _abbreviated(profile["given"]))
-    gaps = F.concat(*(profile[field].isNull().cast("int").cast("string") for field in COMPARED_FIELDS))
-    groups = (
-        in_blocks(people.withColumn("spellings", F.array(profile, abbreviated)), "contact")
-        .groupBy("block", F.when(F.col("key_no") > 0, gaps).alias("gaps"))
-        .agg(F.min(F.struct("contact_id", "profile")).alias("contact"), F.count("*").alias("alike"))
-    )
-    profiled = materialize(computed_once(prospects, "profile", _prospect_profile()))
-    sought = in_blocks(materialize(_with_spellings(profiled, people)), "prospect")
-    pairs = (
-        salted_join(sought, groups, ["block"], "left")
-        .where("key_no = 0 OR contact IS NOT NULL")
-        .groupBy(*prospects.columns, "profile", "contact", F.expr("key_no = 0 AS by_chance"))
-        .agg(F.min("alike").alias("alike"))
-    )
-    agreement = F.struct(*(_agreement(field).alias(field) for field in COMPARED_FIELDS)).alias("agreement")
-    return pairs.select(*prospects.columns, "contact.contact_id", "alike", "by_chance", agreement)
-
-
-def _with_spellings(prospects: DataFrame, people: DataFrame) -> DataFrame:
-    """Add each profile's ``spellings``: itself, and itself with one name as an initial or as contacts misspell it."""
-
-    def names(frame: DataFrame, of_contact: bool) -> DataFrame:
-        parts = "stack(2, 'given', profile.given, 'family', profile.family) AS (block, text)"
-        return frame.selectExpr(parts, f"{of_contact} AS of_contact").where("text IS NOT NULL")
-
-    spelled = union_all(names(prospects, False), names(people, True)).groupBy("block", "text")
-    spelled = materialize(spelled.agg(F.bool_or("of_contact").alias("of_contact")))
-    near = one_edit_apart(spelled).selectExpr("block", "stack(2, text_a, text_b, text_b, text_a) AS (name, text)")
-    near = near.join(spelled.where("of_contact"), ["block", "text"], "semi")
-    typos = materialize(near.groupBy("block", "name").agg(F.collect_list("text").alias("typos")))
-
-    profile, sought = F.col("profile"), prospects.select("*", "profile.given", "profile.family")
-    for field in NAME_FIELDS:
-        own = typos.where(F.col("block") == field).selectExpr(f"name AS {field}", f"typos AS {field}_typos")
-        sought = salted_join(sought, own, [field], "left", find_hot_keys(prospects.select("profile.*"), [field]))
-
-    def respelled(base: Column, field: str) -> Column:
-        others = F.array_append(F.coalesce(f"{field}_typos", F.array()), F.left(field, F.lit(1)))
-        return F.transform(others, lambda name: base.withField(field, name))
-
-    # A single letter stands for every given name that starts with it.
-    base = F.when(F.length("given") == 1, profile.withField("given", _abbreviated("given"))).otherwise(profile)
-    spellings = F.concat(F.array(base), *(respelled(base, field) for field in NAME_FIELDS))
-    return sought.select(*prospects.columns, spellings.alias("spellings"))
-
-
-def _abbreviated(name: Column | str) -> Column:
-    return F.concat(F.left(name, F.lit(1)), F.lit("."))
-
-
-def _blocks(spelling: Column) -> Column:
-    """A hash for each blocking key, or null where the spelling lacks one of its fields."""
-    keys = ([spelling[field] for field in fields] for fields in BLOCKING_KEYS)
-    return F.array(*(F.when(F.concat(*key).isNotNull(), F.xxhash64(F.lit(at), *key)) for at, key in enumerate(keys)))
-
-
-def _agreement(field: str) -> Column:
-    ours, theirs = F.col(f"profile.{field}"), F.col(f"contact.profile.{field}")
-    kind = F.when(ours == theirs, "equal")
-    if field in NAME_FIELDS:
-        kind = kind.when((ours == theirs.substr(1, 1)) | (theirs == ours.substr(1, 1)), "initial")
-        kind = kind.when(F.levenshtein(ours, theirs, 1) == 1, "typo")
-    return kind.when(ours != theirs, "different")

@@ -32,6 +32,9 @@ RAW_SCHEMAS = {
         "grant_id string, org_id string, funder_id string, amount decimal(18,2), awarded_on date, "
         "purpose string"
     ),
+    "prospect_signups": (
+        "signup_id bigint, full_name string, email string, zip string, phone string, signed_at timestamp_ntz"
+    ),
 }
 
 CRM_TABLES = ("crm_contact", "crm_opportunity", "crm_campaign", "crm_campaign_member")

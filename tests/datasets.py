@@ -32,8 +32,9 @@ DAMAGE = {
     "client_records": (("change_id", "client_code", "synced_at"), ("client_code", "record_id", "amount", "status")),
     "org_filings": (("filing_id",), ("org_id",)),
     "org_grants": (("grant_id",), ("org_id", "funder_id")),
+    "prospect_signups": (("signup_id",), ("full_name", "phone")),
 }
-SERIAL_COLUMNS = {"client_records": "change_id", "org_filings": "filing_id"}
+SERIAL_COLUMNS = {"client_records": "change_id", "org_filings": "filing_id", "prospect_signups": "signup_id"}
 
 # Deliberately awkward or corrupted files, by name.
 ODD_FILES = {

@@ -1,5 +1,6 @@
 """Learned and approximate results: accuracy on held-out data, no leaks from it, and sane output on odd data."""
 
+import itertools
 from datetime import date
 
 import numpy as np
@@ -11,7 +12,7 @@ from almoner.expected import statement
 from almoner.plans.campaigns import response_model
 from almoner.plans.campaigns.jobs import approx_campaign_reach, campaign_response_model
 from almoner.plans.contacts import linkage
-from almoner.plans.contacts.jobs import learned_person_linkage
+from almoner.plans.contacts.jobs import learned_person_linkage, signup_contact_match
 from almoner.plans.crm.staging import StagedCrm
 from almoner.plans.donors import forecasts
 from almoner.plans.donors import jobs as donors
@@ -166,6 +167,40 @@ def test_linkage_finds_disguised_contacts_and_leaves_strangers_alone(spark, ware
     assert np.mean([links[prospect] is None for prospect, email in truth.items() if not email]) >= 0.99
 
 
+def test_linkage_finds_badly_written_forms_and_leaves_relatives_alone(spark, warehouse, sample_dir):
+    contacts = StagedCrm(spark, sample_dir).contacts.dropna(subset=["contact_id", "first_name", "last_name"])
+    complete = contacts.where("email LIKE '%\\_%' AND length(first_name) > 3").dropna().orderBy("email")
+    people = complete.select("first_name", "last_name", "email", "mailing_postal_code", "phone").take(1400)
+    # Each form is made up from a contact. The last two kinds are filled in by somebody else.
+    kinds = {
+        "plain": lambda first, last, email, area, phone: (f"{first} {last}", email, area, phone),
+        "two typos": lambda first, last, email, area, phone: (f"{first[1::-1]}{first[2:]} {last}x", None, area, None),
+        "reversed": lambda first, last, email, area, phone: (f"{last} {first}", None, area, None),
+        "one name": lambda first, last, email, area, phone: (first, None, area, None),
+        "moved": lambda first, last, email, area, phone: (f"{first} {last}", "new@mail.example", "99999", phone),
+        "relative": lambda first, last, email, area, phone: (f"Ottoline {last}", email, area, None),
+        "stranger": lambda first, last, email, area, phone: (f"{first} Zwyrk", None, "99999", None),
+    }
+    forms = []
+    for at, (person, kind) in enumerate(zip(people, itertools.cycle(kinds))):
+        forms.append((at, kind, *kinds[kind](*map(str.strip, person))))
+    prospects = table(spark, "at int, kind string, full_name string, email string, zip string, phone string", forms)
+
+    emails = {row.contact_id: (row.email or "").strip().lower() for row in contacts.collect()}
+    linked = linkage.link_prospects(warehouse, prospects, contacts).collect()
+    for kind in kinds:
+        rows = [row for row in linked if row.kind == kind]
+        share = np.mean([emails.get(row.contact_id) == people[row.at].email.strip().lower() for row in rows])
+        assert share <= 0.02 if kind in ("relative", "stranger") else share >= 0.9, kind
+
+
+@pytest.mark.parametrize("tables", ["messy_dir", "empty_dir"])
+def test_every_form_gets_one_verdict(spark, request, as_if_large, tables):
+    data_dir = request.getfixturevalue(tables)
+    forms = source_scan(spark, data_dir, "prospect_signups")
+    assert_rows(signup_contact_match(spark, data_dir).select(forms.columns), forms.distinct())
+
+
 @pytest.mark.parametrize("true_id", ["a", "z"])
 def test_linkage_finds_a_typo_in_a_crowded_block_whatever_the_ids(spark, warehouse, sample_dir, true_id):
     # These neighbours are made up: all are called Ann and share a postal code, and their names start and end alike.
