@@ -8,11 +8,13 @@ from pyspark.sql import functions as F
 from almoner.functions.csv_text import csv_header, field_value
 from almoner.functions.text import usable_email
 from almoner.operators.quality import check_rules
-from almoner.operators.reshape import computed_once
+from almoner.operators.reshape import computed_once, union_all
 from almoner.operators.runs import with_previous
-from almoner.operators.skew import spread
-from almoner.plans.accounts.roster import account_files, claimed_files, per_account
+from almoner.operators.skew import salted_join, spread
+from almoner.plans.accounts.roster import FILE_NAME_MARKER, account_files, claimed_files, per_account
+from almoner.sources.drop_folder import DropFolder
 from almoner.sources.landing import named_fields, numbered_records, parse_files
+from almoner.sources.scratch import materialize_result
 
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
@@ -42,17 +44,26 @@ def bad_records(files: DataFrame) -> DataFrame:
         "array_size(header) AS expected_fields",
         "posexplode(transform(rows, fields -> array_size(fields))) AS (record_no, found_fields)",
     )
-    problem = """CASE WHEN found_fields IS NULL THEN 'open_quote'
-                      WHEN found_fields > expected_fields THEN 'too_many_fields'
-                      WHEN found_fields < expected_fields THEN 'too_few_fields' END"""
-    return records.selectExpr(
-        "file_id",
-        "bigint(record_no) AS record_no",
-        "file_name",
-        f"{problem} AS problem",
-        "expected_fields",
-        "found_fields",
-    ).where("problem IS NOT NULL")
+    return _with_problems(records)
+
+
+def bad_folder_records(folder: DropFolder) -> DataFrame:
+    """``bad_records`` of real files of any size. One that is ``not_utf8`` has a row for that, without a number."""
+    pieces = materialize_result(folder.spark, lambda: folder.csv_pieces(FILE_NAME_MARKER).where("malformed"))
+    records = pieces.where("header IS NOT NULL").selectExpr(
+        "*",
+        "size(header) AS expected_fields",
+        "posexplode(transform(records, fields -> array_size(fields))) AS (place, found_fields)",
+    )
+    open_headers = pieces.where("header IS NULL AND is_utf8 AND row_count IS NOT NULL")
+    record_no = F.expr("coalesce(records_before + place + 1, 0)")
+    problems = _with_problems(union_all(records, open_headers).withColumn("record_no", record_no))
+
+    # Nothing after an open quote can be trusted, although the pieces that follow it were read all the same.
+    first_open = problems.where("problem = 'open_quote'").groupBy("file_id").agg(F.min("record_no").alias("last_no"))
+    trusted = salted_join(problems, first_open, ["file_id"], "left").where("last_no IS NULL OR record_no <= last_no")
+    undecodable = pieces.where("NOT is_utf8").selectExpr("file_id", "file_name", "'not_utf8' AS problem").distinct()
+    return union_all(trusted.drop("last_no"), undecodable)
 
 
 def unusable_values(files: DataFrame, codes: Sequence[str]) -> DataFrame:
@@ -82,3 +93,17 @@ def header_changes(files: DataFrame, codes: Sequence[str]) -> DataFrame:
         "sort_array(array_except(previous.header, header)) AS removed",
         "array_intersect(header, previous.header) <> array_intersect(previous.header, header) AS reordered",
     )
+
+
+def _with_problems(records: DataFrame) -> DataFrame:
+    problem = """CASE WHEN found_fields IS NULL THEN 'open_quote'
+                      WHEN found_fields > expected_fields THEN 'too_many_fields'
+                      WHEN found_fields < expected_fields THEN 'too_few_fields' END"""
+    return records.selectExpr(
+        "file_id",
+        "bigint(record_no) AS record_no",
+        "file_name",
+        f"{problem} AS problem",
+        "expected_fields",
+        "found_fields",
+    ).where("problem IS NOT NULL")

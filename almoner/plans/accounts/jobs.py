@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.plans.accounts import inspection, ledger, loading, roster
-from almoner.sources.drop_folder import read_drop_folder
+from almoner.sources.drop_folder import DropFolder, read_drop_folder
 from almoner.sources.scratch import scratch_schema
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
@@ -64,9 +64,10 @@ def gift_ledger_load(
     return ledger.publish_ledger(warehouse or Warehouse.scratch(spark), files, accounts, schema)
 
 
-def account_file_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_file_selection(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """Show which accounts claim each landed file, exposing files that none or several claim."""
-    return roster.claims_report(_files(spark, data_dir), roster.listed_codes(spark, data_dir))
+    files = DropFolder(spark, drop_folder).contents() if drop_folder else _files(spark, data_dir)
+    return roster.claims_report(files, roster.listed_codes(spark, data_dir))
 
 
 def account_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -74,8 +75,10 @@ def account_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
     return inspection.field_values(_files(spark, data_dir))
 
 
-def csv_bad_line_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def csv_bad_line_report(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """List every record that makes an account file fail, so that its sender can repair it."""
+    if drop_folder:
+        return inspection.bad_folder_records(DropFolder(spark, drop_folder))
     return inspection.bad_records(_files(spark, data_dir))
 
 

@@ -49,7 +49,8 @@ class DropFolder:
     def csv_pieces(self, pattern: str = "") -> DataFrame:
         """CSV files of any size in the columns of ``landing.parse_files``, a large one in many rows.
 
-        A file is malformed if any of its rows says so. That includes a file that is compressed or is not UTF-8.
+        A file is malformed if any of its rows says so. That includes one that is compressed or is not UTF-8, for which
+        ``is_utf8`` is false. Only the first row of a file has its ``row_count``.
         """
         scan = self._scan(pattern)
         pieces, paths = csv_pieces(scan.narrowed(lambda path: ~path.rlike(COMPRESSED_NAME)))
@@ -58,12 +59,12 @@ class DropFolder:
         pieces = computed_once(pieces, "records", F.transform("records", record_fields))
         is_broken = """NOT is_utf8 OR (has_header AND header IS NULL)
                        OR exists(records, fields -> fields IS NULL OR size(fields) <> size(header))"""
-        unread = scan.other_paths(paths).selectExpr("path", "0L AS row_count")
+        unread = scan.other_paths(paths).withColumn("is_utf8", ~F.col("path").rlike(COMPRESSED_NAME))
         rows = union_all(
             pieces.withColumn("malformed", F.expr(is_broken)),
-            unread.withColumn("malformed", F.col("path").rlike(COMPRESSED_NAME)),
+            unread.selectExpr("*", "NOT is_utf8 AS malformed", "0L AS row_count"),
         )
-        return rows.select(*_identity(), "header", "records", "records_before", "row_count", "malformed")
+        return rows.select(*_identity(), "header", "records", "records_before", "row_count", "is_utf8", "malformed")
 
     def _scan(self, pattern: str) -> FileScan:
         folder = literal_path(self.path)

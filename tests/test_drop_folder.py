@@ -11,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from almoner.expected import expected_sql, statement
-from almoner.plans.accounts.jobs import account_file_import
+from almoner.plans.accounts.jobs import account_file_import, account_file_selection, csv_bad_line_report
 from almoner.plans.accounts.ledger import LEDGER_TABLE, publish_ledger, written_amount, written_date
 from almoner.plans.accounts.loading import LOAD_LOG_TABLE, RAW_TABLE, account_fanout_load
 from almoner.plans.accounts.roster import Account
@@ -19,6 +19,7 @@ from almoner.session import session_settings
 from almoner.sources import csv_pieces
 from almoner.sources.drop_folder import DropFolder, read_drop_folder
 from almoner.sources.landing import file_regex_select
+from almoner.sources.scratch import materialize
 from almoner.sources.tables import source_scan
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.datasets import table, write_folder
@@ -36,11 +37,11 @@ def in_blocks(spark, monkeypatch):
         monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 0)
         monkeypatch.setattr(csv_pieces, "PIECE_BYTES", max(1, size // 3))
         blocks = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
-        lines = csv_pieces.materialize
 
+        # Only the scan of the lines gets tiny blocks. The working copies would take far too long to read in them.
         def stored(frame):
             with session_settings(spark, blocks if "opens" in frame.columns else {}):
-                return lines(frame)
+                return materialize(frame)
 
         monkeypatch.setattr(csv_pieces, "materialize", stored)
 
@@ -124,10 +125,29 @@ def test_a_file_that_no_account_claims_is_never_opened(spark, warehouse, tmp_pat
         account_fanout_load(warehouse, folder, ["AA"])
 
 
-def test_a_folder_loads_and_logs_like_the_table_of_its_files(spark, warehouse, messy_dir, tmp_path):
+@pytest.fixture(scope="module")
+def messy_folder(spark, messy_dir, tmp_path_factory):
     files = source_scan(spark, messy_dir, "landed_files").collect()
-    folder = write_folder(tmp_path / "drop", {f"{row.file_id}~{quote(row.file_name)}": row.content for row in files})
-    report = account_file_import(spark, messy_dir, warehouse, drop_folder=folder)
+    contents = {f"{file.file_id}~{quote(file.file_name)}": file.content for file in files}
+    return write_folder(tmp_path_factory.mktemp("drop"), contents)
+
+
+@pytest.mark.parametrize("block_bytes", [None, 40], ids=["whole", "in blocks"])
+def test_a_folder_has_the_claims_and_bad_records_of_its_table(spark, messy_dir, messy_folder, in_blocks, block_bytes):
+    if block_bytes:
+        in_blocks(block_bytes)
+    for job in (account_file_selection, csv_bad_line_report):
+        assert_matches_sql(job(spark, messy_dir, drop_folder=messy_folder), expected_sql(job), messy_dir)
+
+
+def test_a_file_that_is_not_text_is_reported_once(spark, tmp_path):
+    folder = write_folder(tmp_path, {"1~account_A.csv": b"a\n\xe9\n\xe9\n", "2~account_A.csv.gz": b"\x1f\x8b"})
+    report = csv_bad_line_report(spark, "", drop_folder=folder).select("file_id", "record_no", "problem")
+    assert_rows(report, [(1, None, "not_utf8"), (2, None, "not_utf8")])
+
+
+def test_a_folder_loads_and_logs_like_the_table_of_its_files(spark, warehouse, messy_dir, messy_folder):
+    report = account_file_import(spark, messy_dir, warehouse, drop_folder=messy_folder)
     assert_matches_sql(report, expected_sql(account_file_import), messy_dir)
     log = warehouse.read(LOAD_LOG_TABLE).drop("load_id", "loaded_at")
     assert_matches_sql(log, statement("logged_files"), messy_dir)
