@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.plans.stations.feeds import INFORMATION, STATUS
-from almoner.sources.drop_folder import DropFolder, unescaped
+from almoner.sources.drop_folder import DropFolder
+from almoner.sources.file_scans import unescaped
 
 
 def read_feed_folder(spark: SparkSession, folder: str, objects: Sequence[str] = (STATUS, INFORMATION)) -> DataFrame:

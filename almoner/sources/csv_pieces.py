@@ -1,9 +1,9 @@
 """Cutting CSV files of any size into pieces of whole records, so that many tasks can share one file.
 
-A small file is one piece. A large one is read line by line, in the blocks into which Spark splits it. A quoted field
-may hold line breaks, so a block alone cannot tell where its records begin. But every line acts on the question "is a
-quote open?" in one of three ways: it keeps the answer, flips it, or settles it. So does every block. A table with one
-row per block thus says how each block begins, and one shuffle brings each line to the block where its record began.
+A small file is one piece. A large one is read line by line, in blocks of bounded size. A quoted field may hold line
+breaks, so a block alone cannot tell where its records begin. But every line acts on the question "is a quote open?" in
+one of three ways: it keeps the answer, flips it, or settles it. So does every block. A table with one row per block
+thus says how each block begins, and one shuffle brings each line to the block where its record began.
 
 Both kinds of piece are then split by the same expression, so the size of a file changes no record and no verdict.
 """
@@ -14,20 +14,23 @@ from pyspark.sql import functions as F
 from almoner.functions.csv_text import closes_quote, csv_records, opens_quote
 from almoner.operators.reshape import computed_once
 from almoner.session import SHUFFLE_PARTITIONS
-from almoner.sources.file_scans import COMPRESSED_NAME, FileScan
+from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, file_lines
 from almoner.sources.scratch import materialize, materialize_result
 
 # Files up to this size are read whole. This must not exceed ``MAX_QUOTED_BYTES``.
-WHOLE_FILE_BYTES = 32 << 20
+WHOLE_FILE_BYTES = 16 << 20
+
+# A block lies within one of Spark's splits and has at most this many lines. A task holds a few copies of it at a time.
+BLOCK_LINES = 1 << 15
 
 # A piece of a larger file holds the records that begin within this many bytes.
 PIECE_BYTES = 16 << 10
 
 # A quote stays open if a line break inside it lies this far from the start of its record. Otherwise one stray quote
 # could gather the rest of a huge file in a single task.
-MAX_QUOTED_BYTES = 64 << 20
+MAX_QUOTED_BYTES = 16 << 20
 
-_BLOCK = ["path", "block"]
+_BLOCK = ["path", "split", "block"]
 _HOME = ["path", "home"]
 
 
@@ -39,12 +42,12 @@ def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
     piece of a file, and no other, has the ``row_count`` of the whole file.
     """
     by_lines = (F.col("size") > WHOLE_FILE_BYTES) | F.col("path").rlike(COMPRESSED_NAME)
-    small = scan.files().where(~by_lines)
+    small, large = (scan.files().where(condition) for condition in (~by_lines, by_lines))
     whole = _with_records(small.selectExpr("path", "modified", "string(content) AS text"))
     pieces = whole.selectExpr("*", "get(records, 0) AS header", "0L AS before", "bigint(size(records)) AS total")
     paths = small.select("path")
-    if not scan.files().where(by_lines).select("path").isEmpty():
-        cut = _with_headers(materialize_result(scan.spark, lambda: _cut(scan.lines().where(by_lines))))
+    if not large.select("path").isEmpty():
+        cut = _with_headers(materialize_result(scan.spark, lambda: _cut(file_lines(large))))
         pieces = pieces.union(cut.select(*pieces.columns))
         paths = paths.union(cut.where("total IS NOT NULL").select("path"))
     pieces = pieces.selectExpr(
@@ -62,23 +65,17 @@ def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
 def _cut(lines: DataFrame) -> DataFrame:
     """The numbered pieces of each ``home`` block, with the ``count`` of their records and of those ``before`` them."""
     # Spark may split a file differently each time that it plans a scan, so the blocks are fixed by storing them.
-    lines = materialize(
-        lines.withColumns(
-            {
-                "line": F.monotonically_increasing_id(),
-                "bytes": F.octet_length("text") + 1,
-                "opens": opens_quote(F.col("text")),
-                "closes": closes_quote(F.col("text")),
-            }
-        )
-    )
+    text = F.col("text")
+    marks = {"bytes": F.octet_length(text) + 1, "opens": opens_quote(text), "closes": closes_quote(text)}
+    lines = materialize(lines.withColumns({"line": F.monotonically_increasing_id(), **marks}))
+    lines = lines.withColumn("block", F.expr(f"line DIV {BLOCK_LINES}"))
     is_carried = "is_open AND line <= coalesce(first_close, last_line)"
     located = lines.join(materialize(_blocks(lines)), _BLOCK)
     routed = located.where(f"NOT ({is_carried} AND is_runaway)").selectExpr(
         "path",
         "modified",
         f"IF({is_carried}, home, number) AS home",
-        "block",
+        "number",
         "line",
         "bytes",
         "int(opens AND closes) AS flips",
@@ -89,20 +86,20 @@ def _cut(lines: DataFrame) -> DataFrame:
     # A file's blocks are dealt out in turn. They are few and large, so hashing them would load the tasks unevenly.
     tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
     routed = routed.withColumn("task", F.expr(f"int(pmod(bigint(hash(path)) + home, {tasks}))"))
-    routed, in_home = routed.repartitionById(tasks, "task"), Window.partitionBy("task", *_HOME)
-    in_order = in_home.orderBy("block", "line")
-    placed = _with_quote_state(routed.withColumn("offset", _sum_before("bytes", in_order)), in_order)
+    in_order = Window.partitionBy("home", "path", "task").orderBy("number", "line")
+    placed = routed.repartitionById(tasks, "task").withColumn("offset", _sum_before(F.col("bytes"), in_order))
     record_start = F.max(F.expr("IF(is_open, NULL, offset)")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+    records_before = _sum_before(F.expr(r"int(NOT is_open AND text NOT IN ('\n', '\r\n'))"), in_order)
     # The leading line end keeps a record that begins with U+FEFF from losing it as if it were a byte-order mark.
-    text = F.concat_ws("", F.lit("\n"), F.sort_array(F.collect_list(F.struct("offset", "text")))["text"])
+    joined = F.concat_ws("", F.lit("\n"), F.sort_array(F.collect_list(F.struct("offset", "text")))["text"])
     texts = (
-        placed.withColumn("start", record_start)
+        _with_quote_state(placed, in_order)
+        .withColumns({"start": record_start, "before": records_before})
         .where(F.col("offset") - F.col("start") <= MAX_QUOTED_BYTES)
-        .groupBy("task", *_HOME, "modified", F.expr(f"start DIV {PIECE_BYTES}").alias("piece"))
-        .agg(text.alias("text"))
+        .groupBy(F.expr(f"start DIV {PIECE_BYTES}").alias("piece"), *_HOME, "task", "modified")
+        .agg(joined.alias("text"), F.min("before").alias("before"))
     )
     pieces = _with_records(texts).withColumn("count", F.size("records"))
-    pieces = pieces.withColumn("before", _sum_before("count", in_home.orderBy("piece")))
     return pieces.withColumn("opening", F.expr("IF(before = 0, get(records, 0), NULL)"))
 
 
@@ -123,14 +120,14 @@ def _blocks(lines: DataFrame) -> DataFrame:
     blocks = flipping.groupBy(*blocks.columns).agg(F.expr("count_if(line > settled_at) AS flips"))
 
     whole_file = Window.partitionBy("path")
-    in_file = whole_file.orderBy("block")
+    in_file = whole_file.orderBy("split", "block")
     is_inside = F.expr("is_open AND first_close IS NULL")
     home = F.max(F.when(~is_inside, F.col("number"))).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
     carried_bytes = F.sum(F.when(is_inside, F.col("bytes")).otherwise(0)).over(Window.partitionBy(*_HOME))
     # Lines hide whether the last one was ended. If not, they count one byte too many, less 3 for a byte-order mark.
     # The size of a compressed file tells nothing, so a carriage return at its very end passes for a line end.
     is_cut_short = F.pmod(F.sum("bytes").over(whole_file) - F.col("size"), F.lit(3)) == 1
-    is_last = F.col("block") == F.max("block").over(whole_file)
+    is_last = F.col("number") == F.max("number").over(whole_file)
     return (
         _with_quote_state(blocks, in_file)
         .withColumn("number", F.row_number().over(in_file))
@@ -143,7 +140,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
 
 def _with_quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
     """Add whether a quote ``is_open`` before each row, which first ``settles`` that or not, and then ``flips`` it."""
-    counted = rows.withColumn("flipped", _sum_before("flips", order))
+    counted = rows.withColumn("flipped", _sum_before(F.col("flips"), order))
     settled = F.last(F.expr("settles - flipped"), True).over(order.rowsBetween(Window.unboundedPreceding, -1))
     return counted.withColumn("is_open", (F.coalesce(settled, F.lit(0)) + F.col("flipped")) % 2 == 1)
 
@@ -156,7 +153,7 @@ def _with_headers(pieces: DataFrame) -> DataFrame:
     homes = homes.select(
         *_HOME,
         F.first("opening", True).over(whole_file).alias("header"),
-        _sum_before("count", in_file).alias("earlier"),
+        _sum_before(F.col("count"), in_file).alias("earlier"),
         F.when(F.row_number().over(in_file) == 1, F.sum("count").over(whole_file)).alias("total"),
     )
     placed = {"before": F.expr("earlier + before"), "total": F.expr("IF(piece = 0, total, NULL)")}
@@ -168,5 +165,5 @@ def _with_records(texts: DataFrame) -> DataFrame:
     return computed_once(checked, "records", csv_records("text")).drop("text")
 
 
-def _sum_before(column: str, order: WindowSpec) -> Column:
-    return F.sum(column).over(order.rowsBetween(Window.unboundedPreceding, 0)) - F.col(column)
+def _sum_before(value: Column, order: WindowSpec) -> Column:
+    return F.sum(value).over(order.rowsBetween(Window.unboundedPreceding, 0)) - value

@@ -15,7 +15,7 @@ from almoner.functions.clock import from_epoch_seconds
 from almoner.functions.csv_text import record_fields
 from almoner.operators.reshape import computed_once, union_all
 from almoner.sources.csv_pieces import csv_pieces
-from almoner.sources.file_scans import COMPRESSED_NAME, FileScan
+from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, unescaped
 from almoner.sources.files import FileSystem, literal_path
 from almoner.sources.tables import literal_table
 
@@ -82,11 +82,6 @@ def read_drop_folder(spark: SparkSession, folder: str, pattern: str = "") -> Dat
     return files.where("landed_at IS NOT NULL").withColumn("content", text).drop("path").union(timed)
 
 
-def unescaped(text: Column) -> Column:
-    """Percent-decode a text, or leave it as it is if it is not well encoded. A plus sign stands for itself."""
-    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
-
-
 def _identity() -> list[Column]:
     """The ``file_id``, ``file_name`` and ``landed_at`` of a ``path`` and its ``modified`` second."""
     number = F.regexp_extract(_stored_name(F.col("path")), NUMBERED_NAME, 1).try_cast("bigint")

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.operators.skew import input_bytes
+from almoner.sources.files import WILDCARD
 
 # Whole files are shared out so that a task gets about this much, unless that would leave cores idle. Left alone, Spark
 # charges 4 MiB for opening a file, and starts a task for every few dozen tiny ones.
@@ -23,7 +24,7 @@ class FileScan:
     """The files at some paths, as listed when the scan is made. ``options`` are those of Spark's file sources."""
 
     def __init__(self, spark: SparkSession, paths: Paths, **options: bool):
-        self.spark, self._paths, self._options = spark, paths, options
+        self.spark = spark
         self._indexed = spark.read.load(paths, "binaryFile", **options)
         self._wanted = F.lit(True)
 
@@ -36,12 +37,7 @@ class FileScan:
     def files(self) -> DataFrame:
         """The ``path``, ``size``, ``modified`` second and binary ``content`` of each file that is not empty."""
         tasks = max(self.spark.sparkContext.defaultParallelism, math.ceil(input_bytes(self._indexed) / TASK_BYTES))
-        return self._described(self._indexed, "content").coalesce(tasks)
-
-    def lines(self) -> DataFrame:
-        """Each line's ``text`` with its file, and the ``block`` that it begins in. Compressed files are unpacked."""
-        lines = self.spark.read.load(self._paths, "text", lineSep="\n", **self._options)
-        return self._described(lines, "value AS text", "_metadata.file_block_start AS block")
+        return _described(self._indexed, "content").where(self._wanted).coalesce(tasks)
 
     def other_paths(self, known: DataFrame) -> DataFrame:
         """The ``path`` of each file that is not among the ``known``. Only this reveals the files of zero bytes."""
@@ -52,12 +48,30 @@ class FileScan:
         listed = DataFrame(indexed.toDF(), self.spark).toDF("path").where(self._wanted)
         return listed.join(known.selectExpr("path AS known"), without_scheme("path") == without_scheme("known"), "anti")
 
-    def _described(self, rows: DataFrame, *columns: str) -> DataFrame:
-        modified = "unix_seconds(_metadata.file_modification_time) AS modified"
-        described = rows.selectExpr("_metadata.file_path AS path", "_metadata.file_size AS size", modified, *columns)
-        return described.where(self._wanted)
+
+def file_lines(files: DataFrame) -> DataFrame:
+    """The ``text`` of each line of some ``FileScan.files``, and the ``split`` of its file that it begins in.
+
+    Compressed files are unpacked. The reader is handed its part of Spark's index by path, inside the JVM, since a
+    condition on the path would be tested again for every line.
+    """
+    spark = files.sparkSession
+    literal = files.select(F.regexp_replace(unescaped(F.col("path")), WILDCARD, r"\\$1"))._jdf
+    paths = getattr(literal, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
+    lines = DataFrame(spark.read.options(lineSep="\n")._jreader.text(paths), spark)
+    return _described(lines, "value AS text", "_metadata.file_block_start AS split")
+
+
+def unescaped(text: Column) -> Column:
+    """Percent-decode a text, or leave it as it is if it is not well encoded. A plus sign stands for itself."""
+    return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
 
 
 def without_scheme(path: str) -> Column:
     """A URI without its scheme and host, which Spark spells in several ways."""
     return F.regexp_replace(path, "^[^/]*(//[^/]*)?", "")
+
+
+def _described(rows: DataFrame, *columns: str) -> DataFrame:
+    modified = "unix_seconds(_metadata.file_modification_time) AS modified"
+    return rows.selectExpr("_metadata.file_path AS path", "_metadata.file_size AS size", modified, *columns)

@@ -10,10 +10,13 @@ from pyspark.sql import SparkSession
 # HDFS refuses to rename onto an existing file. Other stores do not, so threads must at least take turns.
 _RENAMING = threading.Lock()
 
+# A character that Spark takes for a wildcard, or for the escape of one, in a path.
+WILDCARD = r"([\\*?\[\]{}])"
+
 
 def literal_path(path: str) -> str:
     """Escape a path so that Spark does not take any of its characters for a wildcard."""
-    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+    return re.sub(WILDCARD, r"\\\1", path)
 
 
 class FileSystem:

@@ -36,6 +36,7 @@ def in_blocks(spark, monkeypatch):
     def settings(size):
         monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 0)
         monkeypatch.setattr(csv_pieces, "PIECE_BYTES", max(1, size // 3))
+        monkeypatch.setattr(csv_pieces, "BLOCK_LINES", max(2, size // 40))
         blocks = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
 
         # Only the scan of the lines gets tiny blocks. The working copies would take far too long to read in them.
