@@ -58,6 +58,11 @@ def closes_quote(line: Column) -> Column:
     return line.contains('"') & ~opens_quote(F.concat(F.lit('"'), line))
 
 
+def closes_quote_properly(line: Column) -> Column:
+    """Whether a line that begins inside a quoted field ends that field and its record as the dialect demands."""
+    return line.contains('"') & line.rlike(rf'\A{_QUOTED_TEXT}"(?:,{_FIELD})*+\r?\z')
+
+
 def record_fields(record: Column) -> Column:
     """The fields of one of the ``csv_records``, or null if its quote stays open."""
     raw_fields = F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_NEXT_FIELD), 1)

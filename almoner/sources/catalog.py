@@ -32,7 +32,7 @@ class CatalogEntry:
     name: str
 
     def __str__(self) -> str:
-        return f"{quoted(self.schema)}.{quoted(self.name)}"
+        return f"{self._quoted_schema}.{quoted(self.name)}"
 
     def exists(self) -> bool:
         """Whether a table or view has this name."""
@@ -82,9 +82,13 @@ class CatalogEntry:
         else:
             self._swap(current, "TABLE", create)
 
+    @property
+    def _quoted_schema(self) -> str:
+        return ".".join(map(quoted, self.schema.split(".")))
+
     def _replaceable(self) -> Table | None:
         """What has the name now. Anything but a view or a table published here raises ``NameTaken``."""
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.schema)}")
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._quoted_schema}")
         if not self.exists():
             return None
         current = self.spark.catalog.getTable(str(self))

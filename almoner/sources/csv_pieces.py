@@ -11,13 +11,13 @@ Both kinds of piece are then split by the same expression, so the size of a file
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from almoner.functions.csv_text import closes_quote, csv_records, opens_quote
+from almoner.functions.csv_text import closes_quote, closes_quote_properly, csv_records, opens_quote
 from almoner.operators.reshape import computed_once
 from almoner.session import SHUFFLE_PARTITIONS
 from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, file_lines
 from almoner.sources.scratch import materialize, materialize_result
 
-# Files up to this size are read whole. This must not exceed ``MAX_QUOTED_BYTES``.
+# Files up to this size are read whole.
 WHOLE_FILE_BYTES = 16 << 20
 
 # A block lies within one of Spark's splits and has at most this many lines. A task holds a few copies of it at a time.
@@ -26,16 +26,15 @@ BLOCK_LINES = 1 << 15
 # A piece of a larger file holds the records that begin within this many bytes.
 PIECE_BYTES = 16 << 10
 
-# A quote stays open if a line break inside it lies this far from the start of its record. Otherwise one stray quote
-# could gather the rest of a huge file in a single task.
-MAX_QUOTED_BYTES = 16 << 20
+# A record that spans more whole blocks than this could not be held as one value, and is refused like an open quote.
+MAX_RECORD_BYTES = 1 << 30
 
 _BLOCK = ["path", "split", "block"]
 _HOME = ["path", "home"]
 
 
 def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
-    """The pieces of the files, and the ``path`` of every file that has any. No content can make this fail.
+    """The pieces of the files, and the ``path`` of every file that has any. Bad records raise nothing here.
 
     A piece has its file's ``path``, ``modified`` and unsplit ``header``, which is null if the file has only empty
     lines; some unsplit ``records`` and the number of ``records_before`` them; and whether it ``is_utf8``. The first
@@ -64,28 +63,9 @@ def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
 
 def _cut(lines: DataFrame) -> DataFrame:
     """The numbered pieces of each ``home`` block, with the ``count`` of their records and of those ``before`` them."""
-    # Spark may split a file differently each time that it plans a scan, so the blocks are fixed by storing them.
-    text = F.col("text")
-    marks = {"bytes": F.octet_length(text) + 1, "opens": opens_quote(text), "closes": closes_quote(text)}
-    lines = materialize(lines.withColumns({"line": F.monotonically_increasing_id(), **marks}))
-    lines = lines.withColumn("block", F.expr(f"line DIV {BLOCK_LINES}"))
-    is_carried = "is_open AND line <= coalesce(first_close, last_line)"
-    located = lines.join(materialize(_blocks(lines)), _BLOCK)
-    routed = located.where(f"NOT ({is_carried} AND is_runaway)").selectExpr(
-        "path",
-        "modified",
-        f"IF({is_carried}, home, number) AS home",
-        "number",
-        "line",
-        "bytes",
-        "int(opens AND closes) AS flips",
-        "IF(opens <> closes, int(opens), NULL) AS settles",
-        r"IF(line = last_line AND lacks_line_end, text, concat(text, '\n')) AS text",
-    )
-
     # A file's blocks are dealt out in turn. They are few and large, so hashing them would load the tasks unevenly.
     tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    routed = routed.withColumn("task", F.expr(f"int(pmod(bigint(hash(path)) + home, {tasks}))"))
+    routed = _routed(lines).withColumn("task", F.expr(f"int(pmod(bigint(hash(path)) + home, {tasks}))"))
     in_order = Window.partitionBy("home", "path", "task").orderBy("number", "line")
     placed = routed.repartitionById(tasks, "task").withColumn("offset", _sum_before(F.col("bytes"), in_order))
     record_start = F.max(F.expr("IF(is_open, NULL, offset)")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
@@ -95,7 +75,6 @@ def _cut(lines: DataFrame) -> DataFrame:
     texts = (
         _with_quote_state(placed, in_order)
         .withColumns({"start": record_start, "before": records_before})
-        .where(F.col("offset") - F.col("start") <= MAX_QUOTED_BYTES)
         .groupBy(F.expr(f"start DIV {PIECE_BYTES}").alias("piece"), *_HOME, "task", "modified")
         .agg(joined.alias("text"), F.min("before").alias("before"))
     )
@@ -103,16 +82,45 @@ def _cut(lines: DataFrame) -> DataFrame:
     return pieces.withColumn("opening", F.expr("IF(before = 0, get(records, 0), NULL)"))
 
 
+def _routed(lines: DataFrame) -> DataFrame:
+    """Each line, with its line end, beside the ``home`` block in which its record began and its effect on quotes."""
+    # Spark may split a file differently each time that it plans a scan, so the blocks are fixed by storing them.
+    text = F.col("text")
+    marks = {
+        "line": F.monotonically_increasing_id(),
+        "bytes": F.octet_length(text) + 1,
+        "opens": opens_quote(text),
+        "closes": closes_quote(text),
+        "closes_properly": closes_quote_properly(text),
+    }
+    lines = materialize(lines.withColumns(marks)).withColumn("block", F.expr(f"line DIV {BLOCK_LINES}"))
+    is_carried = "is_open AND line <= coalesce(first_close, last_line)"
+    located = lines.join(materialize(_blocks(lines)), _BLOCK)
+    return located.where(f"NOT ({is_carried} AND is_runaway)").selectExpr(
+        "path",
+        "modified",
+        f"IF({is_carried}, home, number) AS home",
+        "number",
+        "line",
+        "bytes",
+        "int(opens AND closes) AS flips",
+        "IF(opens <> closes, int(opens), NULL) AS settles",
+        r"IF(line = last_line AND lacks_line_end, text, concat(text, '\n')) AS text",
+    )
+
+
 def _blocks(lines: DataFrame) -> DataFrame:
     """Each block's ``number``, whether a quote ``is_open`` as it begins, and the ``home`` where that record began.
 
-    The record ``is_runaway`` if the blocks that lie wholly inside it are too long already.
+    The record ``is_runaway`` if it never ends properly. Its lines are then not gathered, as after one stray quote they
+    may be all the rest of a huge file. Its home block alone shows the open quote.
     """
     settling = "FILTER (WHERE opens <> closes)"
     blocks = lines.groupBy(*_BLOCK, "size").agg(
         F.expr("sum(bytes) AS bytes"),
         F.expr("max(line) AS last_line"),
         F.expr("min(line) FILTER (WHERE closes) AS first_close"),
+        F.expr("min_by(closes_properly, line) FILTER (WHERE closes) AS closes_properly"),
         F.expr(f"coalesce(max(line) {settling}, -1) AS settled_at"),
         F.expr(f"max_by(int(opens), line) {settling} AS settles"),
     )
@@ -123,7 +131,9 @@ def _blocks(lines: DataFrame) -> DataFrame:
     in_file = whole_file.orderBy("split", "block")
     is_inside = F.expr("is_open AND first_close IS NULL")
     home = F.max(F.when(~is_inside, F.col("number"))).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    carried_bytes = F.sum(F.when(is_inside, F.col("bytes")).otherwise(0)).over(Window.partitionBy(*_HOME))
+    of_record = Window.partitionBy(*_HOME)
+    ends_properly = F.bool_or(F.expr("is_open AND closes_properly IS TRUE")).over(of_record)
+    carried_bytes = F.sum(F.when(is_inside, F.col("bytes")).otherwise(0)).over(of_record)
     # Lines hide whether the last one was ended. If not, they count one byte too many, less 3 for a byte-order mark.
     # The size of a compressed file tells nothing, so a carriage return at its very end passes for a line end.
     is_cut_short = F.pmod(F.sum("bytes").over(whole_file) - F.col("size"), F.lit(3)) == 1
@@ -132,7 +142,7 @@ def _blocks(lines: DataFrame) -> DataFrame:
         _with_quote_state(blocks, in_file)
         .withColumn("number", F.row_number().over(in_file))
         .withColumn("home", home)
-        .withColumn("is_runaway", carried_bytes > MAX_QUOTED_BYTES)
+        .withColumn("is_runaway", ~ends_properly | (carried_bytes > MAX_RECORD_BYTES))
         .withColumn("lacks_line_end", is_last & is_cut_short & ~F.col("path").rlike(COMPRESSED_NAME))
         .select(*_BLOCK, "number", "is_open", "home", "first_close", "last_line", "is_runaway", "lacks_line_end")
     )

@@ -102,15 +102,24 @@ def test_many_tasks_load_one_file_and_a_bad_record_fails_only_its_account(spark,
     assert_rows(warehouse.read(LOAD_LOG_TABLE).select("file_id", "row_count"), [(1, 3000), (2, 0), (3, 0), (4, 0)])
 
 
-@pytest.mark.parametrize("block_bytes", [300, 100_000])
-def test_a_stray_quote_does_not_gather_the_rest_of_its_file(spark, tmp_path, in_blocks, monkeypatch, block_bytes):
-    monkeypatch.setattr(csv_pieces, "MAX_QUOTED_BYTES", 1000)
-    in_blocks(block_bytes)
-    runaway = 'a\n"' + "x\n" * 9000
-    contents = {"never": runaway, "late": runaway + '"\nb', "soon": runaway[:990] + '"'}
-    pieces = DropFolder(spark, write_folder(tmp_path, contents)).csv_pieces()
-    verdicts = pieces.groupBy("file_name").agg(F.bool_or("malformed"))
-    assert_rows(verdicts, [("never", True), ("late", True), ("soon", False)])
+def test_only_a_record_that_ends_properly_is_gathered_from_many_blocks(spark, tmp_path, in_blocks, monkeypatch):
+    longest, unwatched = {}, csv_pieces._with_records
+
+    def watched(texts):
+        sizes = texts.groupBy(F.substring_index("path", "/", -1)).agg(F.max(F.length("text")))
+        longest.update(sizes.collect())
+        return unwatched(texts)
+
+    monkeypatch.setattr(csv_pieces, "_with_records", watched)
+    monkeypatch.setattr(csv_pieces, "MAX_RECORD_BYTES", 10_000)
+    in_blocks(300)
+    opening, lines = 'a\n"', "x\n" * 3000
+    endings = {"never": "", "broken": '"y"\n', "proper": '"\nb', "beyond_a_value": lines + '"'}
+    folder = write_folder(tmp_path, {name: opening + lines + ending for name, ending in endings.items()})
+    pieces = DropFolder(spark, folder).csv_pieces().orderBy("records_before").collect()
+    assert set(endings) - {piece.file_name for piece in pieces if piece.malformed} == {"proper"}
+    assert [record for piece in pieces if piece.file_name == "proper" for record in piece.records] == [[lines], ["b"]]
+    assert [name for name in endings if longest[name] > 300] == ["proper"]
 
 
 @pytest.mark.parametrize("is_large", [False, True])
