@@ -11,19 +11,33 @@ from almoner.operators.quality import check_rules
 from almoner.operators.reshape import computed_once, union_all
 from almoner.operators.runs import with_previous
 from almoner.operators.skew import salted_join, spread
-from almoner.plans.accounts.roster import FILE_NAME_MARKER, account_files, claimed_files, per_account
+from almoner.plans.accounts.loading import AccountFiles
+from almoner.plans.accounts.roster import FILE_NAME_MARKER, account_files, claimed_files, claimed_names, per_account
 from almoner.sources.drop_folder import DropFolder
 from almoner.sources.landing import named_fields, numbered_records, parse_files
-from almoner.sources.scratch import materialize_result
+from almoner.sources.scratch import materialize, materialize_result
 
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 PLAIN_AMOUNT = r"\A-?[0-9]{1,16}(\.[0-9]{1,2})?\z"
 
 
-def field_values(files: DataFrame) -> DataFrame:
+def parsed_account_files(files: AccountFiles) -> DataFrame:
+    """The files named for any account, in the columns of ``parse_files``. A large real file has many rows."""
+    if isinstance(files, DropFolder):
+        return files.csv_files(FILE_NAME_MARKER)
+    return parse_files(spread(account_files(files), "file_id"))
+
+
+def parsed_by_account(files: AccountFiles, codes: Sequence[str]) -> DataFrame:
+    """``parsed_account_files``, once for each listed ``account_code`` that claims them. No other file is parsed."""
+    if isinstance(files, DropFolder):
+        return per_account(claimed_files(files.csv_files(claimed_names(codes)), codes))
+    return per_account(parse_files(spread(claimed_files(files, codes), "file_id")))
+
+
+def field_values(files: AccountFiles) -> DataFrame:
     """One row per field of every well-formed account file, as unaltered text."""
-    parsed = parse_files(spread(account_files(files), "file_id"))
-    cells = numbered_records(parsed, "file_id", "header").selectExpr(
+    cells = numbered_records(parsed_account_files(files), "file_id", "header").selectExpr(
         "file_id", "record_no", "posexplode(arrays_zip(header, fields)) AS (position, cell)"
     )
     return cells.select(
@@ -37,7 +51,7 @@ def field_values(files: DataFrame) -> DataFrame:
 
 def bad_records(files: DataFrame) -> DataFrame:
     """Every record that makes an account file malformed. The header is record 0."""
-    malformed = parse_files(spread(account_files(files), "file_id")).where("malformed")
+    malformed = parsed_account_files(files).where("malformed")
     records = malformed.selectExpr(
         "file_id",
         "file_name",
@@ -66,9 +80,9 @@ def bad_folder_records(folder: DropFolder) -> DataFrame:
     return union_all(trusted.drop("last_no"), undecodable)
 
 
-def unusable_values(files: DataFrame, codes: Sequence[str]) -> DataFrame:
+def unusable_values(files: AccountFiles, codes: Sequence[str]) -> DataFrame:
     """For each account, how many records of its well-formed files have a value that later steps cannot use."""
-    parsed = per_account(parse_files(spread(claimed_files(files, codes), "file_id")))
+    parsed = parsed_by_account(files, codes)
     records = named_fields(parsed, ["record_id", "email", "gift_date", "amount"], "account_code")
     gift_date = F.col("gift_date")
     faults = {
@@ -80,9 +94,13 @@ def unusable_values(files: DataFrame, codes: Sequence[str]) -> DataFrame:
     return check_rules(records, faults, ["account_code"])
 
 
-def header_changes(files: DataFrame, codes: Sequence[str]) -> DataFrame:
+def header_changes(files: AccountFiles, codes: Sequence[str]) -> DataFrame:
     """The files whose header differs from that of the account's file before, and in what way."""
-    headed = computed_once(claimed_files(files, codes), "header", csv_header("content"))
+    if isinstance(files, DropFolder):
+        first_pieces = files.csv_pieces(claimed_names(codes)).where("row_count IS NOT NULL")
+        headed = claimed_files(materialize(first_pieces.select("file_id", "file_name", "landed_at", "header")), codes)
+    else:
+        headed = computed_once(claimed_files(files, codes), "header", csv_header("content"))
     headers = per_account(headed.where("header IS NOT NULL")).drop("file_name", "content")
     in_order = with_previous(headers, ["account_code"], ["landed_at", "file_id"])
     return in_order.where("header <> previous.header").selectExpr(

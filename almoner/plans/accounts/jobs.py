@@ -70,9 +70,9 @@ def account_file_selection(spark: SparkSession, data_dir: str, drop_folder: str
     return roster.claims_report(files, roster.listed_codes(spark, data_dir))
 
 
-def account_csv_values(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_csv_values(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """Read every field of every well-formed account file as unaltered text."""
-    return inspection.field_values(_files(spark, data_dir))
+    return inspection.field_values(loading.files_to_load(spark, data_dir, drop_folder))
 
 
 def csv_bad_line_report(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
@@ -82,14 +82,16 @@ def csv_bad_line_report(spark: SparkSession, data_dir: str, drop_folder: str | N
     return inspection.bad_records(_files(spark, data_dir))
 
 
-def account_value_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_value_checks(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """Count each account's ids, emails, dates and amounts that load as text but cannot be used."""
-    return inspection.unusable_values(_files(spark, data_dir), roster.listed_codes(spark, data_dir))
+    files = loading.files_to_load(spark, data_dir, drop_folder)
+    return inspection.unusable_values(files, roster.listed_codes(spark, data_dir))
 
 
-def account_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+def account_schema_drift(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """Report where the header of an account's files changed."""
-    return inspection.header_changes(_files(spark, data_dir), roster.listed_codes(spark, data_dir))
+    files = loading.files_to_load(spark, data_dir, drop_folder)
+    return inspection.header_changes(files, roster.listed_codes(spark, data_dir))
 
 
 def _files(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from almoner.plans.accounts.loading import files_to_load
 from almoner.plans.accounts.roster import listed_codes
 from almoner.plans.contacts import duplicates, linkage, prospects
 from almoner.plans.crm.staging import StagedCrm
@@ -26,16 +27,18 @@ def duplicate_contact_candidates(spark: SparkSession, data_dir: str) -> DataFram
     return duplicates.near_duplicates(StagedCrm(spark, data_dir).contacts)
 
 
-def prospect_contact_match(spark: SparkSession, data_dir: str) -> DataFrame:
+def prospect_contact_match(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """Match the prospects in each account's files to CRM contacts by email."""
-    crm, files = StagedCrm(spark, data_dir), source_scan(spark, data_dir, "landed_files")
+    crm, files = StagedCrm(spark, data_dir), files_to_load(spark, data_dir, drop_folder)
     return prospects.match_by_email(files, listed_codes(spark, data_dir), crm.contacts, crm.opportunities)
 
 
-def learned_person_linkage(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+def learned_person_linkage(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, drop_folder: str | None = None
+) -> DataFrame:
     """Learn which prospects and CRM contacts are the same person, despite typos, initials and gaps."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    people = linkage.file_prospects(source_scan(spark, data_dir, "landed_files"))
+    people = linkage.file_prospects(files_to_load(spark, data_dir, drop_folder))
     return linkage.link_prospects(warehouse, people, StagedCrm(spark, data_dir).contacts)
 
 

@@ -11,10 +11,10 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from almoner.operators.skew import spread
-from almoner.plans.accounts.roster import account_files
+from almoner.plans.accounts.inspection import parsed_account_files
+from almoner.plans.accounts.loading import AccountFiles
 from almoner.plans.contacts.candidates import COMPARED_FIELDS, compared_pairs, contact_profiles
-from almoner.sources.landing import named_fields, parse_files
+from almoner.sources.landing import named_fields
 from almoner.sources.scratch import materialize, materialize_result
 from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import Warehouse
@@ -44,9 +44,9 @@ Rates = Mapping[str, Mapping[str, float]]
 Weights = dict[tuple[str, str | None], float]
 
 
-def file_prospects(files: DataFrame) -> DataFrame:
+def file_prospects(files: AccountFiles) -> DataFrame:
     """The distinct names, emails and postal codes in well-formed account files, with their ``record_count``."""
-    records = named_fields(parse_files(spread(account_files(files), "file_id")), PROSPECT_FIELDS)
+    records = named_fields(parsed_account_files(files), PROSPECT_FIELDS)
     return records.groupBy(*PROSPECT_FIELDS).agg(F.count("*").alias("record_count"))
 
 

@@ -7,17 +7,19 @@ from pyspark.sql import functions as F
 
 from almoner.functions.giving import money, zero_if_null
 from almoner.functions.text import usable_email
-from almoner.operators.skew import find_hot_keys, salted_join, spread
-from almoner.plans.accounts.roster import claimed_files, per_account
+from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.plans.accounts.inspection import parsed_by_account
+from almoner.plans.accounts.loading import AccountFiles
 from almoner.plans.crm.gifts import donor_totals
-from almoner.sources.landing import named_fields, parse_files
+from almoner.sources.landing import named_fields
 
 
-def match_by_email(files: DataFrame, codes: Sequence[str], contacts: DataFrame, opportunities: DataFrame) -> DataFrame:
+def match_by_email(
+    files: AccountFiles, codes: Sequence[str], contacts: DataFrame, opportunities: DataFrame
+) -> DataFrame:
     """Every email in each account's well-formed files, with the contacts who have it and what they gave."""
-    parsed = per_account(parse_files(spread(claimed_files(files, codes), "file_id")))
     prospects = (
-        named_fields(parsed, ["email"], "account_code")
+        named_fields(parsed_by_account(files, codes), ["email"], "account_code")
         .groupBy("account_code", usable_email("email").alias("email"))
         .agg(F.count("*").alias("record_count"))
         .dropna()

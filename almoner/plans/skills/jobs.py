@@ -6,6 +6,7 @@ from almoner.functions.text import quoted
 from almoner.operators.reshape import stack_tagged, unpivot_matrix
 from almoner.plans.skills import dashboard, estimates, matching, sheets
 from almoner.plans.skills.sheets import SkillSheets
+from almoner.sources.drop_folder import DropFolder
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
@@ -23,9 +24,10 @@ def skill_matrix_unpivot(spark: SparkSession, data_dir: str) -> DataFrame:
     return stack_tagged({name: unpivot_matrix(sheet, "person", "value") for name, sheet in wide.items()}, "sheet")
 
 
-def wide_sheet_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+def wide_sheet_scan(spark: SparkSession, data_dir: str, drop_folder: str | None = None) -> DataFrame:
     """Read the teams' exported sheets, each with its own people, into one long table."""
-    return sheets.exported_sheet_cells(source_scan(spark, data_dir, "landed_files"))
+    files = DropFolder(spark, drop_folder) if drop_folder else source_scan(spark, data_dir, "landed_files")
+    return sheets.exported_sheet_cells(files)
 
 
 def sheet_export_charts(
@@ -35,6 +37,7 @@ def sheet_export_charts(
     skill: str | None = None,
     proficiency_csv: str | None = None,
     interest_csv: str | None = None,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Go from the teams' exported sheets to the data of all seven dashboard charts.
 
@@ -44,7 +47,7 @@ def sheet_export_charts(
     if proficiency_csv:
         proficiency = sheets.read_sheet_cells(spark, proficiency_csv, "proficiency")
     else:
-        proficiency = wide_sheet_scan(spark, data_dir)
+        proficiency = wide_sheet_scan(spark, data_dir, drop_folder)
     if interest_csv:
         interest = sheets.read_sheet_cells(spark, interest_csv, "flag")
     else:

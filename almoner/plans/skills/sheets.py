@@ -9,6 +9,7 @@ from almoner.functions.csv_text import field_value
 from almoner.functions.text import quoted
 from almoner.operators.reshape import unpivot_matrix
 from almoner.sources.csv_files import csv_scan_records, csv_scan_strings
+from almoner.sources.drop_folder import DropFolder
 from almoner.sources.files import FileSystem
 from almoner.sources.landing import file_regex_select, numbered_records, parse_files
 from almoner.sources.tables import catalog_name, source_scan
@@ -98,9 +99,12 @@ def read_sheet_cells(spark: SparkSession, path: str, value_column: str) -> DataF
     return _record_cells(csv_scan_records(spark, path), value_column).drop("column_no")
 
 
-def exported_sheet_cells(files: DataFrame) -> DataFrame:
+def exported_sheet_cells(files: DataFrame | DropFolder) -> DataFrame:
     """The cells of the well-formed sheets among landed files, each sheet with its own people."""
-    parsed = parse_files(file_regex_select(files, SHEET_FILE_NAME))
+    if isinstance(files, DropFolder):
+        parsed = files.csv_files(SHEET_FILE_NAME)
+    else:
+        parsed = parse_files(file_regex_select(files, SHEET_FILE_NAME))
     return _record_cells(numbered_records(parsed, "file_id", "header"), "proficiency", "file_id", "record_no")
 
 

@@ -5,13 +5,10 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.plans.stations import alternatives, feeds, forecast, importing, service_levels, usage
-from almoner.plans.stations.saved_documents import read_feed_folder
+from almoner.plans.stations.saved_documents import DOCUMENTS_PREFIX, read_feed_folder
 from almoner.sources.tables import source_scan
 from almoner.sources.warehouse import Warehouse
 
-# In place of a folder of tables, ``documents:FOLDER`` names a folder of saved JSON documents.
-DOCUMENTS_PREFIX = "documents:"
-
 # The first day that is forecast, for runs that name no other.
 FORECAST_DAY = date(2024, 12, 6)
 

@@ -17,6 +17,9 @@ from almoner.plans.stations.feeds import INFORMATION, STATUS
 from almoner.sources.drop_folder import DropFolder
 from almoner.sources.file_scans import unescaped
 
+# In place of a folder of tables, ``documents:FOLDER`` names a folder of saved JSON documents.
+DOCUMENTS_PREFIX = "documents:"
+
 
 def read_feed_folder(spark: SparkSession, folder: str, objects: Sequence[str] = (STATUS, INFORMATION)) -> DataFrame:
     """One row for each saved document of these objects. No other file is opened.
@@ -24,7 +27,19 @@ def read_feed_folder(spark: SparkSession, folder: str, objects: Sequence[str] =
     ``fetched_at`` is when the file last changed. The ``body`` is null, and so unreadable, if the file is empty, is not
     UTF-8 or exceeds the 2 GB that one value can hold.
     """
-    files = DropFolder(spark, folder).contents(rf"\A({'|'.join(map(re.escape, objects))})\.json\z")
+    return _as_feed(DropFolder(spark, folder).contents(_file_names(objects)))
+
+
+def feed_folder_stream(spark: SparkSession, folder: str, objects: Sequence[str], max_files: int) -> DataFrame:
+    """The rows of ``read_feed_folder`` as they are saved, but for empty files and those that exceed one value."""
+    return _as_feed(DropFolder(spark, folder).content_stream(_file_names(objects), max_files))
+
+
+def _file_names(objects: Sequence[str]) -> str:
+    return rf"\A({'|'.join(map(re.escape, objects))})\.json\z"
+
+
+def _as_feed(files: DataFrame) -> DataFrame:
     area = F.get(F.regexp_extract_all("path", F.lit(r"\A.*/area=([^/]*)/")), 0)
     return files.select(
         F.col("file_id").alias("fetch_id"),

@@ -5,6 +5,7 @@ A sender that numbers its files calls them ``<number>~<name>``, with the name pe
 last changed. As everywhere in Spark, names that begin with ``_`` or ``.`` are hidden, which suits unfinished uploads.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from urllib.parse import unquote
 
@@ -14,13 +15,18 @@ from pyspark.sql import functions as F
 from almoner.functions.clock import from_epoch_seconds
 from almoner.functions.csv_text import record_fields
 from almoner.operators.reshape import computed_once, union_all
+from almoner.operators.skew import salted_join
 from almoner.sources.csv_pieces import csv_pieces
-from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, unescaped
+from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, file_stream, unescaped
 from almoner.sources.files import FileSystem, literal_path
+from almoner.sources.scratch import materialize, materialize_result
 from almoner.sources.tables import literal_table
 
 NUMBERED_NAME = r"(?s)\A(-?[0-9]+)~(.*)\z"
 
+# The pieces of one file agree in these columns.
+FILE_KEY = ["file_id", "file_name"]
+
 # Spark refuses to read a larger file as one value.
 MAX_LENGTH_SETTING = "spark.sql.sources.binaryFile.maxLength"
 
@@ -41,8 +47,7 @@ class DropFolder:
         The content is null if the file is empty or too large for one value, and an empty file has no time.
         """
         scan = self._scan(pattern)
-        fits = F.col("size") <= int(self.spark.conf.get(MAX_LENGTH_SETTING))
-        files = scan.files()
+        files, fits = scan.files(), self._fits_one_value()
         rows = union_all(files.where(fits), files.where(~fits).drop("content"), scan.other_paths(files))
         return rows.select("path", *_identity(), "content")
 
@@ -53,18 +58,38 @@ class DropFolder:
         ``is_utf8`` is false. Only the first row of a file has its ``row_count``.
         """
         scan = self._scan(pattern)
-        pieces, paths = csv_pieces(scan.narrowed(lambda path: ~path.rlike(COMPRESSED_NAME)))
-        has_header = F.col("header").isNotNull()
-        pieces = computed_once(pieces.withColumn("has_header", has_header), "header", record_fields(F.col("header")))
-        pieces = computed_once(pieces, "records", F.transform("records", record_fields))
-        is_broken = """NOT is_utf8 OR (has_header AND header IS NULL)
-                       OR exists(records, fields -> fields IS NULL OR size(fields) <> size(header))"""
-        unread = scan.other_paths(paths).withColumn("is_utf8", ~F.col("path").rlike(COMPRESSED_NAME))
-        rows = union_all(
-            pieces.withColumn("malformed", F.expr(is_broken)),
-            unread.selectExpr("*", "NOT is_utf8 AS malformed", "0L AS row_count"),
-        )
-        return rows.select(*_identity(), "header", "records", "records_before", "row_count", "is_utf8", "malformed")
+        return _parsed_pieces(scan, scan.other_paths)
+
+    def csv_files(self, pattern: str = "") -> DataFrame:
+        """``csv_pieces``, parsed once and stored, in which every row of a malformed file says so."""
+        return _with_file_verdicts(materialize_result(self.spark, lambda: self.csv_pieces(pattern)))
+
+    def content_stream(self, pattern: str, max_files: int) -> DataFrame:
+        """The files that have ``contents``, as a stream of at most ``max_files`` in a micro-batch."""
+        return self._stream(pattern, max_files).where(self._fits_one_value()).select("path", *_identity(), "content")
+
+    def path_stream(self, pattern: str, max_files: int) -> DataFrame:
+        """The ``path`` of each file of any size as it lands. None is opened, and Spark shows none of zero bytes."""
+        return self._stream(pattern, max_files).select("path")
+
+    def arrived_pieces(self, paths: DataFrame, pattern: str, known: DataFrame) -> DataFrame:
+        """The ``csv_pieces`` of a micro-batch of ``path_stream``, and of the files of zero bytes not yet ``known``.
+
+        ``known`` has the ``FILE_KEY`` of the files that earlier batches have handled.
+        """
+        listing = self._scan(pattern)
+        empty = listing.other_paths(listing.files()).withColumn("modified", F.lit(None).cast("bigint"))
+        empty = materialize(empty.select("path", *_identity()))
+        # Narrowing the history first leaves it unshuffled whenever the empty files are few.
+        new = empty.join(known.join(empty, FILE_KEY, "semi"), FILE_KEY, "anti").select("path")
+        compressed = paths.where(F.col("path").rlike(COMPRESSED_NAME))
+        return _parsed_pieces(FileScan(paths.sparkSession, paths), lambda _: compressed.union(new))
+
+    def _fits_one_value(self) -> Column:
+        return F.col("size") <= int(self.spark.conf.get(MAX_LENGTH_SETTING))
+
+    def _stream(self, pattern: str, max_files: int) -> DataFrame:
+        return file_stream(self.spark, self.path, max_files).where(_name(F.col("path")).rlike(pattern))
 
     def _scan(self, pattern: str) -> FileScan:
         folder = literal_path(self.path)
@@ -82,6 +107,27 @@ def read_drop_folder(spark: SparkSession, folder: str, pattern: str = "") -> Dat
     return files.where("landed_at IS NOT NULL").withColumn("content", text).drop("path").union(timed)
 
 
+def _parsed_pieces(scan: FileScan, unread_besides: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """The split pieces of a scan's plain files, and a row for each file that is listed besides the paths of those."""
+    pieces, paths = csv_pieces(scan.narrowed(lambda path: ~path.rlike(COMPRESSED_NAME)))
+    has_header = F.col("header").isNotNull()
+    pieces = computed_once(pieces.withColumn("has_header", has_header), "header", record_fields(F.col("header")))
+    pieces = computed_once(pieces, "records", F.transform("records", record_fields))
+    is_broken = """NOT is_utf8 OR (has_header AND header IS NULL)
+                   OR exists(records, fields -> fields IS NULL OR size(fields) <> size(header))"""
+    unread = unread_besides(paths).withColumn("is_utf8", ~F.col("path").rlike(COMPRESSED_NAME))
+    rows = union_all(
+        pieces.withColumn("malformed", F.expr(is_broken)),
+        unread.selectExpr("*", "NOT is_utf8 AS malformed", "0L AS row_count"),
+    )
+    return rows.select(*_identity(), "header", "records", "records_before", "row_count", "is_utf8", "malformed")
+
+
+def _with_file_verdicts(pieces: DataFrame) -> DataFrame:
+    refused = materialize(pieces.where("malformed").select(*FILE_KEY, "malformed").distinct())
+    return salted_join(pieces.drop("malformed"), refused, FILE_KEY, "left").fillna(False, ["malformed"])
+
+
 def _identity() -> list[Column]:
     """The ``file_id``, ``file_name`` and ``landed_at`` of a ``path`` and its ``modified`` second."""
     number = F.regexp_extract(_stored_name(F.col("path")), NUMBERED_NAME, 1).try_cast("bigint")

@@ -1,14 +1,14 @@
-"""Reading files whole or by lines, after picking them by their path."""
+"""Reading files whole or by lines, at once or as they land, after picking them by their path."""
 
 import copy
 import math
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from almoner.operators.skew import input_bytes
-from almoner.sources.files import WILDCARD
+from almoner.sources.files import WILDCARD, literal_path
 
 # Whole files are shared out so that a task gets about this much, unless that would leave cores idle. Left alone, Spark
 # charges 4 MiB for opening a file, and starts a task for every few dozen tiny ones.
@@ -17,7 +17,13 @@ TASK_BYTES = 64 << 20
 # The name endings by which Spark recognises compressed text.
 COMPRESSED_NAME = r"(?i)\.(bz2|deflate|gz|gzip|lz4|snappy|zst|zstd)\z"
 
-Paths = str | Sequence[str]
+# By default a stream skips a file whose time of last change is a week older than that of the newest one.
+MAX_FILE_AGE = "36500d"
+
+BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
+
+# Patterns of paths, or a bounded table with the exact ``path`` of each file.
+Paths = str | Sequence[str] | DataFrame
 
 
 class FileScan:
@@ -25,7 +31,8 @@ class FileScan:
 
     def __init__(self, spark: SparkSession, paths: Paths, **options: bool):
         self.spark = spark
-        self._indexed = spark.read.load(paths, "binaryFile", **options)
+        reader = spark.read.format("binaryFile").options(**options)
+        self._indexed = _load_listed(reader, paths) if isinstance(paths, DataFrame) else reader.load(paths)
         self._wanted = F.lit(True)
 
     def narrowed(self, condition: Callable[[Column], Column]) -> "FileScan":
@@ -55,13 +62,20 @@ def file_lines(files: DataFrame) -> DataFrame:
     Compressed files are unpacked. The reader is handed its part of Spark's index by path, inside the JVM, since a
     condition on the path would be tested again for every line.
     """
-    spark = files.sparkSession
-    literal = files.select(F.regexp_replace(unescaped(F.col("path")), WILDCARD, r"\\$1"))._jdf
-    paths = getattr(literal, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
-    lines = DataFrame(spark.read.options(lineSep="\n")._jreader.text(paths), spark)
+    lines = _load_listed(files.sparkSession.read.format("text").options(lineSep="\n"), files)
     return _described(lines, "value AS text", "_metadata.file_block_start AS split")
 
 
+def file_stream(spark: SparkSession, folder: str, max_files: int) -> DataFrame:
+    """``FileScan.files`` in and below a folder as a stream, each once and at most ``max_files`` in a micro-batch.
+
+    A file is opened only if its ``content`` is selected. It must not change once it has a visible name.
+    """
+    options = {"recursiveFileLookup": True, "maxFilesPerTrigger": max_files, "maxFileAge": MAX_FILE_AGE}
+    files = spark.readStream.load(literal_path(folder), "binaryFile", BINARY_FILE_SCHEMA, **options)
+    return _described(files, "content")
+
+
 def unescaped(text: Column) -> Column:
     """Percent-decode a text, or leave it as it is if it is not well encoded. A plus sign stands for itself."""
     return F.coalesce(F.try_url_decode(F.replace(text, F.lit("+"), F.lit("%2B"))), text)
@@ -72,6 +86,13 @@ def without_scheme(path: str) -> Column:
     return F.regexp_replace(path, "^[^/]*(//[^/]*)?", "")
 
 
+def _load_listed(reader: DataFrameReader, files: DataFrame) -> DataFrame:
+    spark = files.sparkSession
+    literal = files.select(F.regexp_replace(unescaped(F.col("path")), WILDCARD, r"\\$1"))._jdf
+    paths = getattr(literal, "as")(spark._jvm.org.apache.spark.sql.Encoders.STRING()).collect()
+    return DataFrame(reader._jreader.load(paths), spark)
+
+
 def _described(rows: DataFrame, *columns: str) -> DataFrame:
     modified = "unix_seconds(_metadata.file_modification_time) AS modified"
     return rows.selectExpr("_metadata.file_path AS path", "_metadata.file_size AS size", modified, *columns)

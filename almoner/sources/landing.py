@@ -37,8 +37,8 @@ def parse_files(files: DataFrame) -> DataFrame:
 
 def numbered_records(parsed: DataFrame, *kept: str) -> DataFrame:
     """One row per record of the well-formed files: ``kept`` columns, ``record_no`` from 1, and ``fields``."""
-    records = parsed.where("NOT malformed").selectExpr(*kept, "posexplode(records) AS (record_no, fields)")
-    return records.withColumn("record_no", F.expr("record_no + 1L"))
+    records = parsed.where("NOT malformed").selectExpr("*", "posexplode(records) AS (place, fields)")
+    return records.selectExpr(*kept, "records_before + place + 1 AS record_no", "fields")
 
 
 def named_fields(parsed: DataFrame, names: Sequence[str], *kept: str) -> DataFrame:

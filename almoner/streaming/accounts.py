@@ -1,4 +1,4 @@
-"""Loading account files one by one as they land."""
+"""Loading account files one by one as they land, in a table or in a folder of real files."""
 
 from collections.abc import Sequence
 
@@ -7,13 +7,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from almoner.functions.csv_text import field_value
-from almoner.operators.incremental import unseen_rows
-from almoner.plans.accounts.roster import claimed_files, per_account
+from almoner.operators.incremental import stored_rows, unseen_rows
+from almoner.operators.skew import salted_join
+from almoner.plans.accounts.roster import claimed_files, claimed_names, per_account
 from almoner.session import concurrently
+from almoner.sources.drop_folder import FILE_KEY, DropFolder
 from almoner.sources.landing import numbered_records, parse_files
-from almoner.sources.scratch import cached, materialize
+from almoner.sources.scratch import cached, materialize, materialize_result
+from almoner.sources.tables import literal_table
 from almoner.sources.warehouse import Warehouse
-from almoner.streaming.runner import batch_writer
+from almoner.streaming.runner import MAX_FILES_PER_BATCH, batch_writer
 
 RECORDS_TABLE = "live.account_records"
 QUARANTINE_TABLE = "quarantine.account_files"
@@ -28,27 +31,40 @@ def ingest_writer(warehouse: Warehouse, files: DataFrame, codes: Sequence[str])
 
     The log is written last and is also the memory of which names and contents have been handled.
     """
-    outcome = F.expr("CASE WHEN is_first IS NULL THEN 'skipped' WHEN malformed THEN 'rejected' ELSE 'loaded' END")
-    one_file = ("account_code", "file_id", "file_name", "landed_at")
 
     def write_batch(arrived: DataFrame, batch: int) -> None:
         parsed = parse_files(arrived.withColumn("content_hash", F.sha2("content", 256)))
         parsed = parsed.withColumn("content", F.expr("if(malformed, content, NULL)")).drop("rows")
         with cached(parsed):
-            handled = materialize(_first_arrivals(warehouse, parsed))
-            judged = per_account(parsed.join(handled, "file_id", "left").withColumn("outcome", outcome))
-            records = _records(judged.where("outcome = 'loaded'"))
-            rejected = judged.where("outcome = 'rejected'").select(*one_file, "content")
-            concurrently(
-                warehouse.spark,
-                lambda: warehouse.append(RECORDS_TABLE, records, batch, partition_by=["account_code"]),
-                lambda: warehouse.append(QUARANTINE_TABLE, rejected, batch),
-            )
-            warehouse.append(LOG_TABLE, judged.select(*one_file, "content_hash", "outcome", "row_count"), batch)
+            judged = _with_outcomes(warehouse, parsed)
+            _store(warehouse, judged, judged.where("outcome = 'loaded'"), batch)
 
     return batch_writer(warehouse, LOG_TABLE, claimed_files(files, codes), write_batch)
 
 
+def folder_ingest_writer(
+    warehouse: Warehouse, folder: DropFolder, codes: Sequence[str], max_files: int = MAX_FILES_PER_BATCH
+) -> DataStreamWriter:
+    """``ingest_writer`` for real files of any size. The stream carries only paths, so many tasks can share a file.
+
+    No task sees all bytes of a large file. At every size, a file therefore counts as sent again if its name, header
+    and records are the same, and a malformed one is rejected each time. The quarantine names it without its content,
+    which stays in the folder.
+    """
+    pattern = claimed_names(codes)
+    no_files = literal_table(warehouse.spark, [], "file_id bigint, file_name string")
+
+    def write_batch(paths: DataFrame, batch: int) -> None:
+        known = stored_rows(warehouse, LOG_TABLE, no_files).select(*FILE_KEY)
+        pieces = materialize_result(warehouse.spark, lambda: folder.arrived_pieces(paths, pattern, known))
+        files = materialize(claimed_files(_whole_files(pieces), codes))
+        judged = materialize(_with_outcomes(warehouse, files))
+        loaded = salted_join(pieces, judged.where("outcome = 'loaded'").select(*FILE_KEY, "accounts"), FILE_KEY)
+        _store(warehouse, judged, loaded, batch)
+
+    return batch_writer(warehouse, LOG_TABLE, folder.path_stream(pattern, max_files), write_batch)
+
+
 def ingest_summary(warehouse: Warehouse) -> DataFrame:
     """Each account's files by outcome, and the records that were loaded."""
     files = (F.expr(f"count_if(outcome = '{outcome}') AS files_{outcome}") for outcome in OUTCOMES)
@@ -56,12 +72,49 @@ def ingest_summary(warehouse: Warehouse) -> DataFrame:
     return warehouse.read(LOG_TABLE).groupBy("account_code").agg(*files, rows_loaded)
 
 
+def _whole_files(pieces: DataFrame) -> DataFrame:
+    """One row per file. Its hash adds up those of its numbered records, so it is the same wherever the file was cut."""
+    hashes = "transform(records, (fields, place) -> xxhash64(records_before + place, fields))"
+    piece_hash = F.expr(f"aggregate({hashes}, CAST(0 AS decimal(38)), (total, hash) -> total + hash)")
+    content = F.concat_ws(":", F.max(F.xxhash64("header")), F.coalesce(F.sum(piece_hash), F.lit(0)))
+    return pieces.groupBy(*FILE_KEY).agg(
+        F.max("landed_at").alias("landed_at"),
+        F.max("row_count").alias("row_count"),
+        F.bool_or("malformed").alias("malformed"),
+        F.when(~F.bool_or("malformed"), F.sha2(content, 256)).alias("content_hash"),
+        F.lit(None).cast("string").alias("content"),
+    )
+
+
+def _with_outcomes(warehouse: Warehouse, files: DataFrame) -> DataFrame:
+    """Add each file's ``outcome``. A file without a ``content_hash`` repeats no other."""
+    firsts = materialize(_first_arrivals(warehouse, files.where("content_hash IS NOT NULL")))
+    outcome = """CASE WHEN is_first IS NULL AND content_hash IS NOT NULL THEN 'skipped'
+                      WHEN malformed THEN 'rejected'
+                      ELSE 'loaded' END"""
+    return files.join(firsts, FILE_KEY, "left").withColumn("outcome", F.expr(outcome))
+
+
+def _store(warehouse: Warehouse, judged: DataFrame, loaded: DataFrame, batch: int) -> None:
+    """Append the records of the ``loaded`` files, the rejected ones among the ``judged``, and then the log."""
+    one_file = ("account_code", "file_id", "file_name", "landed_at")
+    judged, records = per_account(judged), _records(per_account(loaded))
+    rejected = judged.where("outcome = 'rejected'").select(*one_file, "content")
+    concurrently(
+        warehouse.spark,
+        lambda: warehouse.append(RECORDS_TABLE, records, batch, partition_by=["account_code"]),
+        lambda: warehouse.append(QUARANTINE_TABLE, rejected, batch),
+    )
+    warehouse.append(LOG_TABLE, judged.select(*one_file, "content_hash", "outcome", "row_count"), batch)
+
+
 def _first_arrivals(warehouse: Warehouse, files: DataFrame) -> DataFrame:
     """One file of the batch for each name and content that no earlier batch has brought."""
     firsts = files.groupBy(*SAME_FILE).agg(F.min("file_id").alias("file_id"))
     if warehouse.exists(LOG_TABLE):
-        firsts = unseen_rows(firsts, warehouse.read(LOG_TABLE).where("outcome <> 'skipped'"), SAME_FILE)
-    return firsts.selectExpr("file_id", "true AS is_first")
+        handled = warehouse.read(LOG_TABLE).where("outcome <> 'skipped' AND content_hash IS NOT NULL")
+        firsts = unseen_rows(firsts, handled, SAME_FILE)
+    return firsts.selectExpr(*FILE_KEY, "true AS is_first")
 
 
 def _records(files: DataFrame) -> DataFrame:

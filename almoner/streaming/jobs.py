@@ -1,15 +1,19 @@
 """Entry points of the streams. Each processes what has arrived, stops, and returns its table.
 
-Run again on the same warehouse, a stream carries on where it stopped.
+Run again on the same warehouse, a stream carries on where it stopped. The backlog of a table is cut into ``batches``,
+and that of a folder of real files only by ``MAX_FILES_PER_BATCH``.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from almoner.plans.accounts.roster import listed_codes
 from almoner.plans.crm.staging import stage_campaign_members, stage_opportunities
+from almoner.plans.stations.feeds import STATUS
+from almoner.plans.stations.saved_documents import DOCUMENTS_PREFIX, feed_folder_stream
+from almoner.sources.drop_folder import DropFolder
 from almoner.sources.warehouse import Warehouse
 from almoner.streaming import accounts, clients, gifts, stations
-from almoner.streaming.runner import DEFAULT_BATCHES, run_available, table_stream
+from almoner.streaming.runner import DEFAULT_BATCHES, MAX_FILES_PER_BATCH, run_available, table_stream
 
 
 def stream_donor_tiers(
@@ -44,12 +48,19 @@ def stream_response_conversions(
 
 
 def stream_account_file_ingest(
-    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, batches: int = DEFAULT_BATCHES
+    spark: SparkSession,
+    data_dir: str,
+    warehouse: Warehouse | None = None,
+    batches: int = DEFAULT_BATCHES,
+    drop_folder: str | None = None,
 ) -> DataFrame:
     """Load account files as they land, rejecting bad files and skipping files sent again."""
-    warehouse = warehouse or Warehouse.scratch(spark)
-    files = table_stream(warehouse, data_dir, "landed_files", batches)
-    run_available(spark, accounts.ingest_writer(warehouse, files, listed_codes(spark, data_dir)))
+    warehouse, codes = warehouse or Warehouse.scratch(spark), listed_codes(spark, data_dir)
+    if drop_folder:
+        writer = accounts.folder_ingest_writer(warehouse, DropFolder(spark, drop_folder), codes)
+    else:
+        writer = accounts.ingest_writer(warehouse, table_stream(warehouse, data_dir, "landed_files", batches), codes)
+    run_available(spark, writer)
     return accounts.ingest_summary(warehouse)
 
 
@@ -68,7 +79,7 @@ def stream_station_latest(
 ) -> DataFrame:
     """Keep a live board of every station's newest status."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    feed = table_stream(warehouse, data_dir, "station_feed", batches)
+    feed = _status_stream(warehouse, data_dir, batches)
     run_available(spark, stations.board_writer(warehouse, feed))
     return warehouse.read(stations.BOARD_TABLE)
 
@@ -78,6 +89,13 @@ def stream_station_availability(
 ) -> DataFrame:
     """Summarise each station's bikes in six-hour windows while the feed streams."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    feed = table_stream(warehouse, data_dir, "station_feed", batches)
+    feed = _status_stream(warehouse, data_dir, batches)
     run_available(spark, stations.availability_writer(warehouse, feed))
     return warehouse.read(stations.WINDOWS_TABLE).drop("readings")
+
+
+def _status_stream(warehouse: Warehouse, data_dir: str, batches: int) -> DataFrame:
+    if data_dir.startswith(DOCUMENTS_PREFIX):
+        folder = data_dir.removeprefix(DOCUMENTS_PREFIX)
+        return feed_folder_stream(warehouse.spark, folder, [STATUS], MAX_FILES_PER_BATCH)
+    return table_stream(warehouse, data_dir, "station_feed", batches)

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from almoner.session import SHUFFLE_PARTITIONS, session_settings
 from almoner.sources.arrivals import followed_folder
+from almoner.sources.file_scans import MAX_FILE_AGE
 from almoner.sources.files import literal_path
 from almoner.sources.schemas import RAW_SCHEMAS
 from almoner.sources.scratch import working_copies
@@ -18,9 +19,6 @@ DEFAULT_BATCHES = 3
 # A longer backlog takes more batches, so that a stop never costs more than this much work.
 MAX_FILES_PER_BATCH = 20_000
 
-# By default Spark skips a file whose time of last change is a week older than that of the newest one.
-MAX_FILE_AGE = "36500d"
-
 # State that is never evicted belongs on disk and not on the heap.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (

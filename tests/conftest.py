@@ -1,13 +1,18 @@
 """Fixtures shared by all tests."""
 
 import os
+from datetime import UTC
 from pathlib import Path
+from urllib.parse import quote
 
 import pytest
 
 from almoner import Warehouse, build_session
 from almoner.session import session_settings
-from tests.datasets import AS_IF_LARGE, write_empty_tables, write_messy_tables
+from almoner.sources import csv_pieces
+from almoner.sources.scratch import materialize
+from almoner.sources.tables import source_scan
+from tests.datasets import AS_IF_LARGE, write_empty_tables, write_folder, write_messy_tables
 
 # Test queries are over before the optimising compiler could pay for itself.
 QUICK_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
@@ -65,3 +70,34 @@ def messy_dir(tiny_dir, tmp_path_factory):
 @pytest.fixture(scope="session")
 def empty_dir(tiny_dir, tmp_path_factory):
     return write_empty_tables(tiny_dir, tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def in_blocks(spark, monkeypatch):
+    """Settings under which every file counts as large, and is read in blocks of so many bytes."""
+
+    def settings(size):
+        monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 0)
+        monkeypatch.setattr(csv_pieces, "PIECE_BYTES", max(1, size // 3))
+        monkeypatch.setattr(csv_pieces, "BLOCK_LINES", max(2, size // 40))
+        blocks = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
+
+        # Only the scan of the lines gets tiny blocks. The working copies would take far too long to read in them.
+        def stored(frame):
+            with session_settings(spark, blocks if "opens" in frame.columns else {}):
+                return materialize(frame)
+
+        monkeypatch.setattr(csv_pieces, "materialize", stored)
+
+    return settings
+
+
+@pytest.fixture(scope="session")
+def messy_folder(spark, messy_dir, tmp_path_factory):
+    """The landed files of ``messy_dir`` as real ones, last changed when they landed."""
+    folder = tmp_path_factory.mktemp("drop")
+    for file in source_scan(spark, messy_dir, "landed_files").collect():
+        name = f"{file.file_id}~{quote(file.file_name)}"
+        write_folder(folder, {name: file.content})
+        os.utime(folder / name, (0, int(file.landed_at.replace(tzinfo=UTC).timestamp())))
+    return str(folder)

@@ -5,22 +5,29 @@ import os
 import random
 from datetime import date
 from decimal import Decimal
-from urllib.parse import quote
 
 import pytest
 from pyspark.sql import functions as F
 
 from almoner.expected import expected_sql, statement
-from almoner.plans.accounts.jobs import account_file_import, account_file_selection, csv_bad_line_report
+from almoner.plans.accounts.jobs import (
+    account_csv_values,
+    account_file_import,
+    account_file_selection,
+    account_schema_drift,
+    account_value_checks,
+    csv_bad_line_report,
+)
 from almoner.plans.accounts.ledger import LEDGER_TABLE, publish_ledger, written_amount, written_date
 from almoner.plans.accounts.loading import LOAD_LOG_TABLE, RAW_TABLE, account_fanout_load
 from almoner.plans.accounts.roster import Account
+from almoner.plans.contacts.jobs import prospect_contact_match
+from almoner.plans.contacts.linkage import file_prospects
+from almoner.plans.skills.jobs import sheet_export_charts, wide_sheet_scan
 from almoner.session import session_settings
 from almoner.sources import csv_pieces
 from almoner.sources.drop_folder import DropFolder, read_drop_folder
 from almoner.sources.landing import file_regex_select
-from almoner.sources.scratch import materialize
-from almoner.sources.tables import source_scan
 from tests.comparison import assert_matches_sql, assert_rows, plan_of
 from tests.datasets import table, write_folder
 from tests.faults import failing_write, make_unreadable
@@ -29,26 +36,6 @@ from tests.test_csv import read_by_character
 ACCOUNTS = [Account("AA", "north", True), Account("A+", "007", True), Account("CC", "west", False)]
 
 
-@pytest.fixture
-def in_blocks(spark, monkeypatch):
-    """Settings under which every file counts as large, and is read in blocks of so many bytes."""
-
-    def settings(size):
-        monkeypatch.setattr(csv_pieces, "WHOLE_FILE_BYTES", 0)
-        monkeypatch.setattr(csv_pieces, "PIECE_BYTES", max(1, size // 3))
-        monkeypatch.setattr(csv_pieces, "BLOCK_LINES", max(2, size // 40))
-        blocks = {"spark.sql.files.maxPartitionBytes": str(size), "spark.sql.files.maxPartitionNum": "8"}
-
-        # Only the scan of the lines gets tiny blocks. The working copies would take far too long to read in them.
-        def stored(frame):
-            with session_settings(spark, blocks if "opens" in frame.columns else {}):
-                return materialize(frame)
-
-        monkeypatch.setattr(csv_pieces, "materialize", stored)
-
-    return settings
-
-
 def statuses(outcomes):
     return {outcome.account_code: outcome.status for outcome in outcomes}
 
@@ -135,13 +122,6 @@ def test_a_file_that_no_account_claims_is_never_opened(spark, warehouse, tmp_pat
         account_fanout_load(warehouse, folder, ["AA"])
 
 
-@pytest.fixture(scope="module")
-def messy_folder(spark, messy_dir, tmp_path_factory):
-    files = source_scan(spark, messy_dir, "landed_files").collect()
-    contents = {f"{file.file_id}~{quote(file.file_name)}": file.content for file in files}
-    return write_folder(tmp_path_factory.mktemp("drop"), contents)
-
-
 @pytest.mark.parametrize("block_bytes", [None, 40], ids=["whole", "in blocks"])
 def test_a_folder_has_the_claims_and_bad_records_of_its_table(spark, messy_dir, messy_folder, in_blocks, block_bytes):
     if block_bytes:
@@ -150,6 +130,23 @@ def test_a_folder_has_the_claims_and_bad_records_of_its_table(spark, messy_dir,
         assert_matches_sql(job(spark, messy_dir, drop_folder=messy_folder), expected_sql(job), messy_dir)
 
 
+@pytest.mark.parametrize("block_bytes", [None, 40], ids=["whole", "in blocks"])
+@pytest.mark.parametrize("job", [account_csv_values, account_value_checks, account_schema_drift])
+def test_a_folder_gives_the_reports_of_its_table(spark, messy_dir, messy_folder, in_blocks, job, block_bytes):
+    if block_bytes:
+        in_blocks(block_bytes)
+    assert_matches_sql(job(spark, messy_dir, drop_folder=messy_folder), expected_sql(job), messy_dir)
+
+
+@pytest.mark.parametrize("job", [prospect_contact_match, wide_sheet_scan, sheet_export_charts])
+def test_a_folder_gives_the_matches_and_sheets_of_its_table(spark, messy_dir, messy_folder, job):
+    assert_matches_sql(job(spark, messy_dir, drop_folder=messy_folder), expected_sql(job), messy_dir)
+
+
+def test_a_folder_gives_the_prospects_of_its_table(spark, messy_dir, messy_folder):
+    assert_matches_sql(file_prospects(DropFolder(spark, messy_folder)), statement("file_prospects"), messy_dir)
+
+
 def test_a_file_that_is_not_text_is_reported_once(spark, tmp_path):
     folder = write_folder(tmp_path, {"1~account_A.csv": b"a\n\xe9\n\xe9\n", "2~account_A.csv.gz": b"\x1f\x8b"})
     report = csv_bad_line_report(spark, "", drop_folder=folder).select("file_id", "record_no", "problem")
