@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.llm.identity import IDENTITY, NULL_ID, identified_rows, identified_texts, join_by_identity
-from almoner.llm.order_minhash import TOLERANCE, OrderMinHash
+from almoner.llm.order_minhash import OrderMinHash
 from almoner.llm.tasks import batch_udf, short_lived_shuffles, with_fields
 from almoner.operators.bloom import split_by_keys
 from almoner.operators.graph import connected_components
@@ -144,7 +144,7 @@ def _cells(texts: DataFrame, measure: OrderMinHash) -> DataFrame:
     ranked = shared.withColumn("rest", F.row_number().over(commonest_first))
 
     size, rest = F.col("size"), F.col("rest")
-    shortest = F.ceil(size * (measure.threshold - TOLERANCE))
+    shortest = F.ceil(size * measure.length_ratio)
     longest = F.least(size, F.floor(rest / measure.matched_share) - size)
     entries = materialize(ranked.where(shortest <= longest).select("node", "size", "rest", "shingle"))
 

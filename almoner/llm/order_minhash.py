@@ -18,21 +18,21 @@ TOLERANCE = 1e-12
 class OrderMinHash:
     """A measure of similarity between texts, and the sketch that finds similar ones.
 
-    A text is its sequence of shingles of ``shingle_words`` words; a shorter text with words is one shingle. If the
-    best alignment of two sequences matches m shingles and leaves d unmatched, their similarity is m / (m + d). That
-    is the Jaccard index for texts that keep their order, and less for texts whose parts were moved.
+    A text is its sequence of shingles of ``shingle_words`` words; a shorter text with words is one shingle. The edit
+    similarity of two sequences is the share of all their shingles that the best alignment matches. For texts that keep
+    their order, a similarity s is a Jaccard index of s / (2 - s): 0.8 is 2/3, and 8/9 is 0.8. Moved parts lower it.
 
     Each of the ``signatures`` hashes the ``sampled`` lowest shingles in the order in which they occur. At the default
-    threshold a pair shares any one with a probability of about 0.4, and none with less than one in a million.
+    threshold a pair shares any one with a probability of about 0.3, and none with about one in 75,000.
 
-    A changed word spoils every shingle that holds it. The defaults thus allow about 2% of scattered words to differ,
-    and ``shingle_words=2`` allows 5%. An alignment costs a pass over both texts, plus the square of the number of
+    A changed word spoils every shingle that holds it. The defaults thus allow about 4% of scattered words to differ,
+    and ``shingle_words=2`` allows 10%. An alignment costs a pass over both texts, plus the square of the number of
     shingles that both have but in another order: seconds, if ten thousand words of a book were moved.
     """
 
     threshold: float = 0.8
     shingle_words: int = 5
-    sampled: int = 4
+    sampled: int = 3
     signatures: int = 32
 
     def __post_init__(self):
@@ -42,7 +42,12 @@ class OrderMinHash:
     @property
     def matched_share(self) -> float:
         """Similar sequences match at least this share of the sum of their lengths."""
-        return self.threshold / (1 + self.threshold) - TOLERANCE
+        return self.threshold / 2 - TOLERANCE
+
+    @property
+    def length_ratio(self) -> float:
+        """Of two similar sequences, the shorter has at least this share of the other's length."""
+        return self.matched_share / (1 - self.matched_share)
 
     @property
     def unmatched_share(self) -> float:

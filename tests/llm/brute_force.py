@@ -68,7 +68,7 @@ def near_duplicate_classes(rows):
     counts, classes = {doc_id: Counter(found) for doc_id, found in shingles.items()}, {key: key for key in shingles}
     for left, right in combinations(shingles, 2):
         sizes = len(shingles[left]), len(shingles[right])
-        needed = Fraction(4, 9) * sum(sizes)
+        needed = Fraction(4, 5) * sum(sizes) / 2
         if classes[left] == classes[right] or min(sizes) < needed or counts[left].keys().isdisjoint(counts[right]):
             continue
         if longest_common_subsequence(shingles[left], shingles[right]) >= needed:

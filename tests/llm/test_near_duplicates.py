@@ -71,18 +71,24 @@ def test_signatures_and_alignment_see_the_order_of_the_parts():
 
 
 def test_the_threshold_itself_is_similar():
-    words = random_words(Random(8), 104)
-    shortened = pa.array([" ".join(words[:84]), " ".join(words[:83])])
+    words = random_words(Random(8), 154)
+    shortened = pa.array([" ".join(words[:104]), " ".join(words[:103])])
     assert OrderMinHash().are_similar(pa.array([" ".join(words)] * 2), shortened).to_pylist() == [True, False]
 
 
+def test_a_threshold_of_eight_ninths_is_a_jaccard_index_of_four_fifths():
+    words, measure = random_words(Random(8), 104), OrderMinHash(threshold=8 / 9)
+    shortened = pa.array([" ".join(words[:84]), " ".join(words[:83])])
+    assert measure.are_similar(pa.array([" ".join(words)] * 2), shortened).to_pylist() == [True, False]
+
+
 def test_a_very_long_text_is_similar_only_if_little_of_it_was_moved():
     words = random_words(Random(14), 30_000)
-    others = pa.array([" ".join(words[count:] + words[:count]) for count in (3000, 3500)])
+    others = pa.array([" ".join(words[count:] + words[:count]) for count in (5900, 6100)])
     assert OrderMinHash().are_similar(pa.array([" ".join(words)] * 2), others).to_pylist() == [True, False]
 
 
-@pytest.mark.parametrize(("shingle_words", "percent"), [(5, 2), (2, 5)])
+@pytest.mark.parametrize(("shingle_words", "percent"), [(5, 3), (2, 9)])
 def test_copies_with_scattered_changes_are_found_and_shared_boilerplate_is_not(spark, shingle_words, percent):
     random, corpus = Random(15), []
     boilerplate = random_words(random, 100)
@@ -100,9 +106,9 @@ def test_families_chains_and_odd_texts(spark):
     corpus = [*ODD_TEXTS, "Two words", "two, WORDS!", "la " * 100, "la " * 90, long_text, edited(random, long_text, 50)]
     for _ in range(12):
         absent_original = prose(random, random.randint(30, 200))
-        corpus += [edited(random, absent_original, random.randint(1, 5)) for _ in range(random.randint(2, 25))]
+        corpus += [edited(random, absent_original, random.randint(1, 10)) for _ in range(random.randint(2, 25))]
     drifting = prose(random, 120)
-    corpus += [drifting := edited(random, drifting, 2) for _ in range(40)]
+    corpus += [drifting := edited(random, drifting, 4) for _ in range(40)]
     random.shuffle(corpus)
     expected = brute_force.near_duplicate_classes(enumerate(corpus))
     assert 40 < len(set(expected.values())) < len(corpus) - 60
@@ -113,7 +119,7 @@ def test_crowded_buckets_cost_few_alignments_and_lose_no_link(spark, as_if_large
     random = Random(10)
     original, boilerplate = prose(random, 150), prose(random, 100)
     corpus = [original] * 200 + [edited(random, original, 1) for _ in range(200)]
-    corpus += [f"{boilerplate} {prose(random, 16)}" for _ in range(200)]
+    corpus += [f"{boilerplate} {prose(random, 28)}" for _ in range(200)]
     corpus.append(edited(random, corpus[-1], 1))
     classes = dict(near_duplicate_classes(documents(spark, corpus)).collect())
     assert [classes[doc_id] for doc_id in range(len(corpus))] == [0] * 400 + [*range(400, 600), 599]
