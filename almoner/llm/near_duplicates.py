@@ -74,7 +74,8 @@ def _keepers(documents: DataFrame, measure: OrderMinHash) -> DataFrame:
         labelled = _with_component(nodes, _components(texts, nodes, measure))
         labelled = materialize(labelled.select("content", "component", F.struct(*IDENTITY).alias("first")))
         keepers = labelled.groupBy("component").agg(F.min("first").alias("keeper"))
-        by_content = salted_join(labelled, keepers, ["component"]).select("content", "keeper")
+        floods = sample_hot_keys(labelled, ["component"])
+        by_content = salted_join(labelled, keepers, ["component"], hot=floods).select("content", "keeper")
         return salted_join(sketches.drop("signatures"), by_content, ["content"]).drop("content")
 
     with short_lived_shuffles(documents.sparkSession):
