@@ -101,7 +101,7 @@ class SemiMarkovCrf:
         gains, best_weights = (entering + leaving)[1:], reduce(np.maximum, self.weights.T)
         for start in range(0, len(lattice.position), TOKENS_PER_BLOCK):
             grids = lattice.feature_grids(start, min(start + TOKENS_PER_BLOCK, len(lattice.position)))
-            ceilings = sum(best_weights.take(grid) for grid in grids)
+            ceilings = sum(best_weights.take(grid) for grid in sorted(grids, key=np.size))
             further, first = np.divmod(np.flatnonzero(ceilings > -gains.max()), ceilings.shape[1])
             is_segment = lattice.position.take(start + first + further, mode="clip") > further
             first, last = first[is_segment], (first + further)[is_segment]

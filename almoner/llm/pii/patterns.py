@@ -42,12 +42,16 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
     "phone": (regex.compile(r"\+[0-9][ ().0-9-]+[0-9]"), _is_phone_number),
 }
 
+# Every match of these kinds holds this character, and a text is searched for it much faster than for the pattern.
+REQUIRED_CHARACTERS = {"email": "@", "phone": "+"}
+
 
 def pattern_spans(text: str) -> list[Span]:
     """Kind by kind, the leftmost matches that do not overlap. One that fails its test is dropped, not retried."""
     return [
         (kind, *match.span())
         for kind, (pattern, is_valid) in PATTERNS.items()
+        if REQUIRED_CHARACTERS.get(kind, "") in text
         for match in pattern.finditer(text)
         if is_valid(match[0])
     ]

@@ -5,7 +5,6 @@ from functools import cache, lru_cache
 from struct import Struct
 
 import numpy as np
-from numpy.lib.stride_tricks import sliding_window_view
 from xxhash import xxh3_64_intdigest
 
 from almoner.llm.arrays import GOLDEN_GAMMA, MIX_FIRST, binary_array, character_table, mix, offsets_of, ranges
@@ -98,7 +97,8 @@ class Lattice:
             return values[lead + step :][: stop - start]
 
         def last(values: np.ndarray, step: int = 0) -> np.ndarray:
-            return sliding_window_view(values[lead + step :], stop - start)[:MAX_ENTITY_TOKENS]
+            grid = MAX_ENTITY_TOKENS, stop - start
+            return np.ndarray(grid, values.dtype, values[lead + step :], strides=2 * values.strides)
 
         def total(values: np.ndarray) -> np.ndarray:
             sums = offsets_of(values)
