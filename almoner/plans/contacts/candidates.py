@@ -7,7 +7,9 @@ Prospects are not paired with all contacts who share a value. Typos are resolved
 deletion variants. Each spelling of a prospect then looks up the contacts by every combination of exact values. The
 contacts in such a block who lack the same fields all score alike, unless they agree on more and so lie in a narrower
 block too. One of them can therefore stand for all, and a crowded name, phone or postal code costs no more than a rare
-one.
+one. An email or phone that only one contact has leads straight to that contact, so it needs no narrower blocks.
+
+Blocks hold only the numbers of prospects and contacts. Their fields are fetched once for each pair that results.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -18,7 +20,7 @@ from almoner.operators.bloom import split_by_keys
 from almoner.operators.reshape import union_all
 from almoner.operators.similarity import one_edit_apart
 from almoner.operators.skew import find_hot_keys, salted_join
-from almoner.sources.scratch import materialize
+from almoner.sources.scratch import materialize, materialize_result
 
 NAME_FIELDS = ("given", "family")
 DETAIL_FIELDS = ("email", "phone", "area")
@@ -27,41 +29,71 @@ COMPARED_FIELDS = (*NAME_FIELDS, *DETAIL_FIELDS)
 # What people write in place of a name, once folded.
 NO_NAME = "na"
 
+# No name can be read in more ways than this.
+MAX_READINGS = 2
+
 
 def contact_profiles(contacts: DataFrame) -> DataFrame:
-    """The distinct ``profile`` of compared fields under each ``contact_id``."""
+    """The distinct ``profile`` of compared fields under each ``contact_id``, numbered in that order as ``person``."""
     profile = _profile(F.col("first_name"), F.col("last_name"), F.col("phone"), "mailing_postal_code")
-    return contacts.where("contact_id IS NOT NULL").select("contact_id", profile.alias("profile")).distinct()
+    people = contacts.where("contact_id IS NOT NULL").select("contact_id", profile.alias("profile")).distinct()
+    return people.orderBy("contact_id", "profile").withColumn("person", F.monotonically_increasing_id())
+
+
+def prospect_profiles(prospects: DataFrame) -> DataFrame:
+    """Each distinct ``record``, numbered as ``prospect``, with a profile for each of the ``readings`` of its name.
+
+    A prospect has a ``full_name``, an ``email``, a ``zip`` and perhaps a ``phone``.
+    """
+    number = F.monotonically_increasing_id().alias("prospect")
+    return prospects.distinct().select(number, F.struct("*").alias("record"), _readings(prospects).alias("readings"))
 
 
 def compared_pairs(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataFrame:
-    """Each distinct prospect with their candidates, and in one row marked ``by_chance`` with an arbitrary contact.
+    """Each ``prospect`` with their candidates, and in one row marked ``by_chance`` with an arbitrary contact.
 
-    A prospect has a ``full_name``, an ``email``, a ``zip`` and perhaps a ``phone``. ``people`` are the stored
-    ``contact_profiles``. Of the ways to read a name, a pair has the ``agreement`` of the one that fits best.
+    The ``prospect_profiles`` and ``contact_profiles`` must be stored, which fixes their numbers. Of the ways to read a
+    name, a pair has the ``agreement`` of the one that fits best.
     """
-    readings = materialize(prospects.select("*", F.posexplode(_readings(prospects)).alias("reading", "profile")))
-    sought = _sought_blocks(readings, people)
-    offered, _ = split_by_keys(_in_blocks(_contact_spellings(people), F.lit(True)), sought, "block")
-    gaps = F.concat(*(F.col("profile")[field].isNull().cast("int").cast("string") for field in COMPARED_FIELDS))
+    links = materialize_result(people.sparkSession, lambda: _links(prospects, people, contact_count))
+    pairs = salted_join(links, people, ["person"], "left").join(prospects.select("prospect", "readings"), "prospect")
+    fits = []
+    for reading in range(MAX_READINGS):
+        alike, ours, agreement = F.col(f"alike_{reading}"), F.get("readings", reading), f"agreement_{reading}"
+        kinds = (_agreement(field, ours[field], F.col("profile")[field]).alias(field) for field in COMPARED_FIELDS)
+        pairs = pairs.withColumn(agreement, F.when(alike.isNotNull() | F.col("by_chance"), F.struct(*kinds)))
+        misfits = sum(F.col(agreement)[field].eqNullSafe("different").cast("int") for field in NAME_FIELDS)
+        fit = {"misfits": misfits, "reading": F.lit(reading), "alike": alike, "agreement": F.col(agreement)}
+        # A prospect who drew an empty lot has no contact, and keeps the first reading.
+        applies = alike.isNotNull() | (F.col("by_chance") & F.lit(reading == 0))
+        fits.append(F.when(applies, F.struct(*(value.alias(name) for name, value in fit.items()))))
+    pairs = pairs.withColumn("best", F.least(*fits))
+    return pairs.select("prospect", "contact_id", "best.alike", "by_chance", "best.agreement")
+
+
+def _links(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataFrame:
+    """The pairs by number. For each reading that finds the ``person``, the fewest contacts who are alike in a block."""
+    readings = prospects.select("prospect", F.posexplode("readings").alias("reading", "profile"))
+    ambiguous = _ambiguous_handles(people)
+    sought = _sought_blocks(readings, people, ambiguous)
+    offered = _in_blocks(_contact_spellings(people), ambiguous, F.lit(True)).unionByName(_by_handle(people))
+    offered, _ = split_by_keys(offered, sought, "block")
+    gaps = sum(F.col("profile")[field].isNull().cast("int") * (1 << at) for at, field in enumerate(COMPARED_FIELDS))
 
     def in_lots(frame: DataFrame, side: str) -> DataFrame:
-        return frame.withColumn("block", F.pmod(F.xxhash64(F.lit(side), "profile"), F.lit(contact_count // 4 + 1)))
+        lot = F.pmod(F.xxhash64(F.lit(side), "profile"), F.lit(contact_count // 4 + 1))
+        return frame.withColumn("block", lot).drop("profile")
 
     groups = union_all(offered.withColumn("gaps", gaps), in_lots(people, "contact")).groupBy("block", "gaps")
-    groups = groups.agg(F.min(F.struct("contact_id", "profile")).alias("contact"), F.count("*").alias("alike"))
+    groups = groups.agg(F.min("person").alias("person"), F.count("*").alias("alike"))
     drawn = in_lots(readings.where("reading = 0"), "prospect").withColumn("by_chance", F.lit(True))
-    pairs = (
+    fewest = (F.expr(f"min(alike) FILTER (WHERE reading = {at}) AS alike_{at}") for at in range(MAX_READINGS))
+    return (
         salted_join(union_all(sought.withColumn("by_chance", F.lit(False)), drawn), groups, ["block"], "left")
-        .where("by_chance OR contact IS NOT NULL")
-        .groupBy(*prospects.columns, "reading", "profile", "contact", "by_chance")
-        .agg(F.min("alike").alias("alike"))
-        .withColumn("agreement", F.struct(*(_agreement(field).alias(field) for field in COMPARED_FIELDS)))
+        .where("by_chance OR person IS NOT NULL")
+        .groupBy("prospect", "person", "by_chance")
+        .agg(*fewest)
     )
-    misfits = sum(F.col("agreement")[field].eqNullSafe("different").cast("int") for field in NAME_FIELDS)
-    best = F.min(F.struct(misfits, "reading", "alike", "agreement")).alias("best")
-    pairs = pairs.groupBy(*prospects.columns, "contact", "by_chance").agg(best)
-    return pairs.select(*prospects.columns, "contact.contact_id", "best.alike", "by_chance", "best.agreement")
 
 
 def _readings(prospects: DataFrame) -> Column:
@@ -88,12 +120,26 @@ def _profile(given: Column, family: Column, phone: Column, postal_code: str) ->
     return F.struct(*(value.alias(field) for field, value in zip(COMPARED_FIELDS, values)))
 
 
-def _sought_blocks(readings: DataFrame, people: DataFrame) -> DataFrame:
+def _by_handle(frame: DataFrame) -> DataFrame:
+    """A row for each handle of a profile, that is its email and its phone, whose hash alone is the ``block``."""
+    handles = frame.withColumn("block", F.explode(F.array("profile.email", "profile.phone")))
+    return handles.where("block IS NOT NULL").withColumn("block", F.xxhash64("block"))
+
+
+def _ambiguous_handles(people: DataFrame) -> DataFrame:
+    """The hash of each ``handle`` that does not single out a contact: those that several share, and the missing one."""
+    shared = _by_handle(people).groupBy("block").count().where("count > 1").selectExpr("block AS handle")
+    missing = people.sparkSession.range(0, 1, numPartitions=1).selectExpr("xxhash64(string(NULL))")
+    return materialize(shared.union(missing))
+
+
+def _sought_blocks(readings: DataFrame, people: DataFrame, ambiguous: DataFrame) -> DataFrame:
     """Each reading with every ``block`` that it looks up. Most spellings are nobody's, and go before any shuffle."""
     known = materialize(_contact_spellings(people).select("names").distinct())
     spellings, _ = split_by_keys(_prospect_spellings(readings, people), known, "names")
     has_one_name = F.expr("profile.given IS NULL OR profile.family IS NULL")
-    return materialize(_in_blocks(spellings, has_one_name))
+    sought = _in_blocks(spellings, ambiguous, has_one_name).unionByName(_by_handle(readings))
+    return materialize(sought.select("prospect", "reading", "block"))
 
 
 def _contact_spellings(people: DataFrame) -> DataFrame:
@@ -133,14 +179,19 @@ def _spellings(frame: DataFrame, given: Column, family: Column) -> DataFrame:
     return spelled.withColumn("names", _hashed("spelling", NAME_FIELDS))
 
 
-def _in_blocks(spellings: DataFrame, one_name_will_do: Column) -> DataFrame:
-    """A row for each ``block``: a spelling with enough of the profile's details to make a candidate."""
+def _in_blocks(spellings: DataFrame, ambiguous: DataFrame, one_name_will_do: Column) -> DataFrame:
+    """A row for each ``block``: a spelling with enough of the profile's details to make a candidate.
+
+    A block is needed only if its handle is ``ambiguous``. Any other holds just the contact that ``_by_handle`` finds.
+    """
     rows = _choices(spellings, "details", {field: F.array(F.col("profile")[field]) for field in DETAIL_FIELDS})
     is_enough = F.expr("coalesce(details.email, details.phone, concat(spelling.given, spelling.family)) IS NOT NULL")
     is_local = F.expr("details.area IS NOT NULL AND coalesce(spelling.given, spelling.family) IS NOT NULL")
     block = F.xxhash64("names", _hashed("details", DETAIL_FIELDS))
-    rows = rows.where(is_enough | (is_local & one_name_will_do)).withColumn("block", block)
-    return rows.drop("spelling", "names", "details")
+    handle = F.xxhash64(F.coalesce("details.email", "details.phone"))
+    rows = rows.where(is_enough | (is_local & one_name_will_do)).withColumn("handle", handle)
+    needed, _ = split_by_keys(rows, ambiguous, "handle")
+    return needed.withColumn("block", block).drop("spelling", "names", "details", "handle")
 
 
 def _choices(frame: DataFrame, name: str, options: dict[str, Column]) -> DataFrame:
@@ -160,8 +211,7 @@ def _abbreviated(name: Column) -> Column:
     return F.concat(name.substr(1, 1), F.lit("."))
 
 
-def _agreement(field: str) -> Column:
-    ours, theirs = F.col(f"profile.{field}"), F.col(f"contact.profile.{field}")
+def _agreement(field: str, ours: Column, theirs: Column) -> Column:
     kind = F.when(ours == theirs, "equal")
     if field in NAME_FIELDS:
         kind = kind.when((ours == theirs.substr(1, 1)) | (theirs == ours.substr(1, 1)), "initial")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from almoner.plans.accounts.inspection import parsed_account_files
 from almoner.plans.accounts.loading import AccountFiles
-from almoner.plans.contacts.candidates import COMPARED_FIELDS, compared_pairs, contact_profiles
+from almoner.plans.contacts.candidates import COMPARED_FIELDS, compared_pairs, contact_profiles, prospect_profiles
 from almoner.sources.landing import named_fields
 from almoner.sources.scratch import materialize, materialize_result
 from almoner.sources.tables import literal_table
@@ -58,17 +58,18 @@ def link_prospects(
     ``match_probability`` is that of the best candidate, 0 if there is none. If it reaches one half,
     ``contact_id`` names the candidate and ``alike_contacts`` counts the contacts who fit in the same way.
     """
-    people = materialize(contact_profiles(contacts))
+    people, records = materialize(contact_profiles(contacts)), materialize(prospect_profiles(prospects))
     contact_count = people.count()
-    pairs = materialize_result(warehouse.spark, lambda: compared_pairs(prospects, people, contact_count))
+    pairs = materialize_result(warehouse.spark, lambda: compared_pairs(records, people, contact_count))
     model = warehouse.replace(model_table, fit_linkage(pairs, contact_count))
 
     odds = F.when(~F.col("by_chance"), _log_odds(model, PERSON) - F.log1p(F.exp(_log_odds(model, HOUSEHOLD))))
     candidate = F.expr("if(odds IS NULL, NULL, struct(-odds AS against, alike, contact_id))")
-    best = pairs.withColumn("odds", odds).groupBy(*prospects.columns).agg(F.min(candidate).alias("best"))
+    best = pairs.withColumn("odds", odds).groupBy("prospect").agg(F.min(candidate).alias("best"))
+    best = records.select("prospect", "record").join(best, "prospect")
     linked = f"match_probability >= {MIN_LINK_PROBABILITY}"
     return best.withColumn("match_probability", F.expr("coalesce(1 / (1 + exp(best.against)), 0)")).selectExpr(
-        *prospects.columns,
+        "record.*",
         f"if({linked}, best.contact_id, NULL) AS contact_id",
         "match_probability",
         f"if({linked}, best.alike, 0) AS alike_contacts",
