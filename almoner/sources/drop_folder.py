@@ -18,7 +18,8 @@ from almoner.operators.reshape import computed_once, union_all
 from almoner.operators.skew import salted_join
 from almoner.sources.csv_pieces import csv_pieces
 from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, file_stream, unescaped
-from almoner.sources.files import FileSystem, literal_path
+from almoner.sources.files import FileSystem
+from almoner.sources.folder_scans import scan_folder
 from almoner.sources.scratch import materialize, materialize_result
 from almoner.sources.tables import literal_table
 
@@ -92,8 +93,7 @@ class DropFolder:
         return file_stream(self.spark, self.path, max_files).where(_name(F.col("path")).rlike(pattern))
 
     def _scan(self, pattern: str) -> FileScan:
-        folder = literal_path(self.path)
-        return FileScan(self.spark, folder, recursiveFileLookup=True).narrowed(lambda path: _name(path).rlike(pattern))
+        return scan_folder(self.spark, self.path).narrowed(lambda path: _name(path).rlike(pattern))
 
 
 def read_drop_folder(spark: SparkSession, folder: str, pattern: str = "") -> DataFrame:

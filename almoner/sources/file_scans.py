@@ -48,12 +48,15 @@ class FileScan:
 
     def other_paths(self, known: DataFrame) -> DataFrame:
         """The ``path`` of each file that is not among the ``known``. Only this reveals the files of zero bytes."""
+        listed = self._paths().where(self._wanted)
+        return listed.join(known.selectExpr("path AS known"), without_scheme("path") == without_scheme("known"), "anti")
+
+    def _paths(self) -> DataFrame:
         # Spark's index has the empty files too. It becomes a table inside the JVM, without a call to the storage.
         jvm = self.spark._jvm
         paths = jvm.scala.collection.immutable.ArraySeq.unsafeWrapArray(self._indexed._jdf.inputFiles())
         indexed = self.spark._jsparkSession.createDataset(paths, jvm.org.apache.spark.sql.Encoders.STRING())
-        listed = DataFrame(indexed.toDF(), self.spark).toDF("path").where(self._wanted)
-        return listed.join(known.selectExpr("path AS known"), without_scheme("path") == without_scheme("known"), "anti")
+        return DataFrame(indexed.toDF(), self.spark).toDF("path")
 
 
 def file_lines(files: DataFrame) -> DataFrame:

@@ -30,6 +30,10 @@ class FileSystem:
         """The path with its scheme, no longer relative to a working folder."""
         return self._hadoop.makeQualified(self._path(path)).toString()
 
+    def uri(self, path: str) -> str:
+        """The ``absolute`` path percent-encoded, as Spark gives the paths of the files that it reads."""
+        return self._path(self.absolute(path)).toUri().toString()
+
     def exists(self, path: str) -> bool:
         """Whether there is a file or folder at the path."""
         return self._hadoop.exists(self._path(path))
