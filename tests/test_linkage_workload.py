@@ -3,7 +3,9 @@
 import random
 import string
 
-from almoner.plans.contacts import linkage
+import pytest
+
+from almoner.plans.contacts import candidates, linkage
 from tests.datasets import table
 from tests.workload import measured
 
@@ -26,3 +28,24 @@ def test_the_columns_of_a_form_are_not_copied_into_each_of_its_blocks(spark, war
         linked = linkage.link_prospects(warehouse, forms, table(spark, CONTACT_SCHEMA, people)).collect()
     assert {(row.contact_id, row.note) for row in linked} == {(one[0], row[-1]) for one, row in zip(people, rows)}
     assert 0 < workload.shuffled_bytes < 3 * note_bytes * len(rows)
+
+
+def test_a_prospect_with_an_email_of_their_own_looks_up_few_blocks(spark, warehouse):
+    people = made_up_contacts(500)
+    rows = [(f"{last}, {first}", email, area, 1) for _, first, last, email, area, _ in people]
+    prospects = table(spark, "full_name string, email string, zip string, record_count bigint", rows)
+    contacts = table(spark, CONTACT_SCHEMA, people)
+    looked_up, store = [], candidates.materialize
+
+    def watched(frame):
+        stored = store(frame)
+        if {"reading", "block"} <= set(stored.columns):
+            looked_up.append(stored.count())
+        return stored
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(candidates, "materialize", watched)
+        linked = linkage.link_prospects(warehouse, prospects, contacts).collect()
+    assert {(row.contact_id, row.email, row.alike_contacts) for row in linked} == {(p[0], p[3], 1) for p in people}
+    # The email, and the name with and without the postal code.
+    assert 3 * len(rows) <= sum(looked_up) < 4 * len(rows)
