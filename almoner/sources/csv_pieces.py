@@ -3,7 +3,8 @@
 A small file is one piece. A large one is read line by line, in blocks of bounded size. A quoted field may hold line
 breaks, so a block alone cannot tell where its records begin. But every line acts on the question "is a quote open?" in
 one of three ways: it keeps the answer, flips it, or settles it. So does every block. A table with one row per block
-thus says how each block begins, and one shuffle brings each line to the block where its record began.
+thus says how each block begins. The text is stored once, in runs of lines that are nearly all pieces as they stand. Only
+the others, such as a run whose last record goes on in the next block, are shuffled to be joined.
 
 Both kinds of piece are then split by the same expression, so the size of a file changes no record and no verdict.
 """
@@ -11,11 +12,11 @@ Both kinds of piece are then split by the same expression, so the size of a file
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from almoner.functions.csv_text import closes_quote, closes_quote_properly, csv_records, opens_quote
+from almoner.functions.csv_text import csv_records
 from almoner.operators.reshape import computed_once
-from almoner.session import SHUFFLE_PARTITIONS
+from almoner.sources.csv_runs import CASES, line_runs
 from almoner.sources.file_scans import COMPRESSED_NAME, FileScan, file_lines
-from almoner.sources.scratch import materialize, materialize_result
+from almoner.sources.scratch import materialize
 
 # Files up to this size are read whole.
 WHOLE_FILE_BYTES = 16 << 20
@@ -29,9 +30,6 @@ PIECE_BYTES = 16 << 10
 # A record that spans more whole blocks than this could not be held as one value, and is refused like an open quote.
 MAX_RECORD_BYTES = 1 << 30
 
-_BLOCK = ["path", "split", "block"]
-_HOME = ["path", "home"]
-
 
 def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
     """The pieces of the files, and the ``path`` of every file that has any. Bad records raise nothing here.
@@ -46,9 +44,8 @@ def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
     pieces = whole.selectExpr("*", "get(records, 0) AS header", "0L AS before", "bigint(size(records)) AS total")
     paths = small.select("path")
     if not large.select("path").isEmpty():
-        cut = _with_headers(materialize_result(scan.spark, lambda: _cut(file_lines(large))))
-        pieces = pieces.union(cut.select(*pieces.columns))
-        paths = paths.union(cut.where("total IS NOT NULL").select("path"))
+        cut, cut_paths = _cut(file_lines(large))
+        pieces, paths = pieces.union(cut.select(*pieces.columns)), paths.union(cut_paths)
     pieces = pieces.selectExpr(
         "path",
         "modified",
@@ -61,90 +58,85 @@ def csv_pieces(scan: FileScan) -> tuple[DataFrame, DataFrame]:
     return pieces, paths
 
 
-def _cut(lines: DataFrame) -> DataFrame:
-    """The numbered pieces of each ``home`` block, with the ``count`` of their records and of those ``before`` them."""
-    # A file's blocks are dealt out in turn. They are few and large, so hashing them would load the tasks unevenly.
-    tasks = int(lines.sparkSession.conf.get(SHUFFLE_PARTITIONS))
-    routed = _routed(lines).withColumn("task", F.expr(f"int(pmod(bigint(hash(path)) + home, {tasks}))"))
-    in_order = Window.partitionBy("home", "path", "task").orderBy("number", "line")
-    placed = routed.repartitionById(tasks, "task").withColumn("offset", _sum_before(F.col("bytes"), in_order))
-    record_start = F.max(F.expr("IF(is_open, NULL, offset)")).over(in_order.rowsBetween(Window.unboundedPreceding, 0))
-    records_before = _sum_before(F.expr(r"int(NOT is_open AND text NOT IN ('\n', '\r\n'))"), in_order)
-    # The leading line end keeps a record that begins with U+FEFF from losing it as if it were a byte-order mark.
-    joined = F.concat_ws("", F.lit("\n"), F.sort_array(F.collect_list(F.struct("offset", "text")))["text"])
-    texts = (
-        _with_quote_state(placed, in_order)
-        .withColumns({"start": record_start, "before": records_before})
-        .groupBy(F.expr(f"start DIV {PIECE_BYTES}").alias("piece"), *_HOME, "task", "modified")
-        .agg(joined.alias("text"), F.min("before").alias("before"))
+def _cut(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The pieces of files that are read by lines, and the ``path`` of each of those files."""
+    # Spark may split a file differently each time that it plans a scan, so the blocks are fixed by storing them.
+    runs = materialize(line_runs(lines, BLOCK_LINES, PIECE_BYTES))
+    blocks = materialize(_blocks(runs))
+    texts = _texts(runs, blocks)
+    files = _with_records(texts.where("is_outer")).groupBy("path").agg(
+        F.expr("max(IF(before = 0, get(records, 0), NULL)) AS header"), F.expr("max(before + size(records)) AS total")
     )
-    pieces = _with_records(texts).withColumn("count", F.size("records"))
-    return pieces.withColumn("opening", F.expr("IF(before = 0, get(records, 0), NULL)"))
+    # Joined by block, a file's pieces stay spread over the tasks even if the headers are too many to broadcast.
+    headers = materialize(blocks.select("path", "block").join(files, "path"))
+    pieces = _with_records(texts.join(headers.drop("path"), "block"))
+    return pieces.withColumn("total", F.expr("IF(is_first, total, NULL)")), headers.select("path").distinct()
 
 
-def _routed(lines: DataFrame) -> DataFrame:
-    """Each line, with its line end, beside the ``home`` block in which its record began and its effect on quotes."""
-    # Spark may split a file differently each time that it plans a scan, so the blocks are fixed by storing them.
-    text = F.col("text")
-    marks = {
-        "line": F.monotonically_increasing_id(),
-        "bytes": F.octet_length(text) + 1,
-        "opens": opens_quote(text),
-        "closes": closes_quote(text),
-        "closes_properly": closes_quote_properly(text),
-    }
-    lines = materialize(lines.withColumns(marks)).withColumn("block", F.expr(f"line DIV {BLOCK_LINES}"))
-    is_carried = "is_open AND line <= coalesce(first_close, last_line)"
-    located = lines.join(materialize(_blocks(lines)), _BLOCK)
-    return located.where(f"NOT ({is_carried} AND is_runaway)").selectExpr(
+def _texts(runs: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``text`` of each piece and the records ``before`` it. The first and the last record are in outer pieces."""
+    placed = runs.join(blocks.drop("path"), "block")
+    placed = placed.withColumn("own", F.expr("IF(is_open, if_open, if_closed)"))
+    parts = placed.where("own.piece IS NOT NULL OR NOT is_runaway").selectExpr(
         "path",
         "modified",
-        f"IF({is_carried}, home, number) AS home",
-        "number",
+        "block",
         "line",
-        "bytes",
-        "int(opens AND closes) AS flips",
-        "IF(opens <> closes, int(opens), NULL) AS settles",
-        r"IF(line = last_line AND lacks_line_end, text, concat(text, '\n')) AS text",
+        "own.is_whole",
+        "coalesce(own.piece, home) AS piece",
+        "string(IF(line = unended_run, substr(text, 1, bytes - 1), text)) AS text",
+        "earlier + own.before AS before",
+        "line = first_run AS is_first",
+        "earlier + own.before = 0 OR earlier + own.before + own.count = begun AS is_outer",
+    )
+    gathered = parts.where("NOT is_whole").groupBy("path", "modified", "piece").agg(
+        F.concat_ws("", F.sort_array(F.collect_list(F.struct("line", "text")))["text"]).alias("text"),
+        *(F.min(name).alias(name) for name in ("block", "before")),
+        *(F.bool_or(name).alias(name) for name in ("is_first", "is_outer")),
     )
+    texts = parts.where("is_whole").select(*gathered.columns).union(gathered)
+    # The leading line end keeps a record that begins with U+FEFF from losing it as if it were a byte-order mark.
+    return texts.withColumn("text", F.concat(F.lit("\n"), "text"))
 
 
-def _blocks(lines: DataFrame) -> DataFrame:
-    """Each block's ``number``, whether a quote ``is_open`` as it begins, and the ``home`` where that record began.
+def _blocks(runs: DataFrame) -> DataFrame:
+    """For each block, whether a quote ``is_open`` as it begins, and the ``home`` piece in which that record began.
 
     The record ``is_runaway`` if it never ends properly. Its lines are then not gathered, as after one stray quote they
-    may be all the rest of a huge file. Its home block alone shows the open quote.
+    may be all the rest of a huge file. Its home piece alone shows the open quote.
     """
-    settling = "FILTER (WHERE opens <> closes)"
-    blocks = lines.groupBy(*_BLOCK, "size").agg(
+    blocks = runs.groupBy("path", "size", "split", "block", "opens", "closes", "closes_properly").agg(
         F.expr("sum(bytes) AS bytes"),
-        F.expr("max(line) AS last_line"),
-        F.expr("min(line) FILTER (WHERE closes) AS first_close"),
-        F.expr("min_by(closes_properly, line) FILTER (WHERE closes) AS closes_properly"),
-        F.expr(f"coalesce(max(line) {settling}, -1) AS settled_at"),
-        F.expr(f"max_by(int(opens), line) {settling} AS settles"),
+        F.expr("max(line) AS last_run"),
+        *(F.expr(f"struct(sum({case}.count) AS count, max({case}.piece) AS piece) AS {case}") for case in CASES),
     )
-    flipping = blocks.join(lines.where("opens AND closes").select(*_BLOCK, "line"), _BLOCK, "left")
-    blocks = flipping.groupBy(*blocks.columns).agg(F.expr("count_if(line > settled_at) AS flips"))
+    effects = {"flips": F.expr("int(opens AND closes)"), "settles": F.expr("IF(opens <> closes, int(opens), NULL)")}
 
     whole_file = Window.partitionBy("path")
     in_file = whole_file.orderBy("split", "block")
-    is_inside = F.expr("is_open AND first_close IS NULL")
-    home = F.max(F.when(~is_inside, F.col("number"))).over(in_file.rowsBetween(Window.unboundedPreceding, -1))
-    of_record = Window.partitionBy(*_HOME)
+    is_inside = F.expr("is_open AND closes_properly IS NULL")
+    of_record = Window.partitionBy("path", "home")
     ends_properly = F.bool_or(F.expr("is_open AND closes_properly IS TRUE")).over(of_record)
     carried_bytes = F.sum(F.when(is_inside, F.col("bytes")).otherwise(0)).over(of_record)
     # Lines hide whether the last one was ended. If not, they count one byte too many, less 3 for a byte-order mark.
     # The size of a compressed file tells nothing, so a carriage return at its very end passes for a line end.
     is_cut_short = F.pmod(F.sum("bytes").over(whole_file) - F.col("size"), F.lit(3)) == 1
-    is_last = F.col("number") == F.max("number").over(whole_file)
+    lacks_line_end = F.lead("block").over(in_file).isNull() & is_cut_short & ~F.col("path").rlike(COMPRESSED_NAME)
     return (
-        _with_quote_state(blocks, in_file)
-        .withColumn("number", F.row_number().over(in_file))
-        .withColumn("home", home)
-        .withColumn("is_runaway", ~ends_properly | (carried_bytes > MAX_RECORD_BYTES))
-        .withColumn("lacks_line_end", is_last & is_cut_short & ~F.col("path").rlike(COMPRESSED_NAME))
-        .select(*_BLOCK, "number", "is_open", "home", "first_close", "last_line", "is_runaway", "lacks_line_end")
+        _with_quote_state(blocks.withColumns(effects), in_file)
+        .withColumn("own", F.expr("IF(is_open, if_open, if_closed)"))
+        .withColumn("home", F.last("own.piece", True).over(in_file.rowsBetween(Window.unboundedPreceding, -1)))
+        .select(
+            "path",
+            "block",
+            "is_open",
+            "home",
+            (~ends_properly | (carried_bytes > MAX_RECORD_BYTES)).alias("is_runaway"),
+            _sum_before(F.col("own.count"), in_file).alias("earlier"),
+            F.sum("own.count").over(whole_file).alias("begun"),
+            F.first("block").over(in_file).alias("first_run"),
+            F.when(lacks_line_end, F.col("last_run")).alias("unended_run"),
+        )
     )
 
 
@@ -155,21 +147,6 @@ def _with_quote_state(rows: DataFrame, order: WindowSpec) -> DataFrame:
     return counted.withColumn("is_open", (F.coalesce(settled, F.lit(0)) + F.col("flipped")) % 2 == 1)
 
 
-def _with_headers(pieces: DataFrame) -> DataFrame:
-    """Count the records ``before`` a piece from the start of its file, and add the file's ``header`` and ``total``."""
-    in_file = Window.partitionBy("path").orderBy("home")
-    whole_file = in_file.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    homes = pieces.groupBy(*_HOME).agg(F.sum("count").alias("count"), F.max("opening").alias("opening"))
-    homes = homes.select(
-        *_HOME,
-        F.first("opening", True).over(whole_file).alias("header"),
-        _sum_before(F.col("count"), in_file).alias("earlier"),
-        F.when(F.row_number().over(in_file) == 1, F.sum("count").over(whole_file)).alias("total"),
-    )
-    placed = {"before": F.expr("earlier + before"), "total": F.expr("IF(piece = 0, total, NULL)")}
-    return pieces.join(materialize(homes), _HOME).withColumns(placed)
-
-
 def _with_records(texts: DataFrame) -> DataFrame:
     checked = texts.withColumn("is_utf8", F.is_valid_utf8("text"))
     return computed_once(checked, "records", csv_records("text")).drop("text")
