@@ -7,10 +7,14 @@ from pyspark.sql import functions as F
 
 from almoner.functions.giving import count_sum
 from almoner.functions.text import quoted
+from almoner.operators.bloom import split_by_keys
 from almoner.operators.reshape import union_all
-from almoner.operators.skew import find_hot_keys, salted_join
+from almoner.operators.skew import find_hot_keys, is_small, salted_join
 from almoner.sources.scratch import materialize
 
+# In the search for repeated keys, one task counts about this many.
+KEYS_PER_TASK = 400_000
+
 
 def check_unique(frame: DataFrame, key: str) -> DataFrame:
     """The non-null keys that stand on several rows, with their ``row_count``."""
@@ -59,8 +63,11 @@ def check_rules(frame: DataFrame, faults: Mapping[str, Column], group_by: Sequen
 
 
 def broken_keys(frame: DataFrame, key: str) -> DataFrame:
-    """The repeated keys and the null key, each with its rows and how many of those differ."""
-    versions = _versions(frame)
+    """The repeated keys and the null key, each with its rows and how many of those differ.
+
+    In a large table they are found from the key column alone, and hardly any other row is compared in full.
+    """
+    versions = _versions(frame if is_small(frame) else _suspect_rows(frame, key))
     per_key = versions.groupBy(F.col(key).alias("key_value")).agg(
         F.sum("copies").alias("row_count"), F.count("*").alias("version_count")
     )
@@ -114,5 +121,17 @@ def profile_columns(frame: DataFrame) -> DataFrame:
     return union_all(*(profile(name, kind) for name, kind in frame.dtypes))
 
 
+def _suspect_rows(frame: DataFrame, key: str) -> DataFrame:
+    """All rows whose key is null or repeated, and a few others."""
+    hot = find_hot_keys(frame, [key])
+    is_plain_case = F.col(key).isNull() | (hot.matches() if hot else F.lit(False))
+    others = frame.where(~is_plain_case)
+    # Counting nearly unique keys before the shuffle would save nothing, and hold all keys of an input split in memory.
+    tasks = max(frame.sparkSession.sparkContext.defaultParallelism, frame.count() // KEYS_PER_TASK + 1)
+    repeated = materialize(check_unique(others.select(key).repartition(tasks, key), key).select(key))
+    suspects, _ = split_by_keys(others, repeated, key)
+    return suspects.union(frame.where(is_plain_case))
+
+
 def _versions(frame: DataFrame) -> DataFrame:
     return frame.groupBy(*map(quoted, frame.columns)).agg(F.count("*").alias("copies"))
