@@ -9,7 +9,9 @@ contacts in such a block who lack the same fields all score alike, unless they a
 block too. One of them can therefore stand for all, and a crowded name, phone or postal code costs no more than a rare
 one. An email or phone that only one contact has leads straight to that contact, so it needs no narrower blocks.
 
-Blocks hold only the numbers of prospects and contacts. Their fields are fetched once for each pair that results.
+Blocks hold only the numbers of prospects and contacts. Their fields are fetched once for each pair that shares a
+detail: an email, a phone or a postal code. Other candidates are namesakes, of whom every prospect has more as contacts
+grow in number. They are found and stored once for each distinct name, and meet its bearers only inside a task.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -26,6 +28,12 @@ NAME_FIELDS = ("given", "family")
 DETAIL_FIELDS = ("email", "phone", "area")
 COMPARED_FIELDS = (*NAME_FIELDS, *DETAIL_FIELDS)
 
+# An agreement is one number, which holds the place in KINDS of each compared field. A missing field has no kind.
+KINDS = (None, "equal", "initial", "typo", "different")
+KIND_BITS = 3
+KIND_MASK = (1 << KIND_BITS) - 1
+SHIFTS = {field: KIND_BITS * at for at, field in enumerate(COMPARED_FIELDS)}
+
 # What people write in place of a name, once folded.
 NO_NAME = "na"
 
@@ -49,43 +57,93 @@ def prospect_profiles(prospects: DataFrame) -> DataFrame:
     return prospects.distinct().select(number, F.struct("*").alias("record"), _readings(prospects).alias("readings"))
 
 
-def compared_pairs(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataFrame:
-    """Each ``prospect`` with their candidates, and in one row marked ``by_chance`` with an arbitrary contact.
+def compared_candidates(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataFrame:
+    """Each ``prospect`` with their ``candidates``, and their agreement ``by_chance`` with an arbitrary contact.
 
-    The ``prospect_profiles`` and ``contact_profiles`` must be stored, which fixes their numbers. Of the ways to read a
-    name, a pair has the ``agreement`` of the one that fits best.
+    A candidate is a ``person``, the number of contacts who are ``alike``, and the ``agreement`` of the way to read the
+    name that fits best. The ``prospect_profiles`` and ``contact_profiles`` must be stored, which fixes their numbers.
+    The result repeats the namesakes for every bearer of a name, so reduce it before storing or shuffling it.
     """
-    links = materialize_result(people.sparkSession, lambda: _links(prospects, people, contact_count))
-    pairs = salted_join(links, people, ["person"], "left").join(prospects.select("prospect", "readings"), "prospect")
+    spark = people.sparkSession
+    names = F.transform("readings", lambda profile: _hashed(profile, NAME_FIELDS))
+    prospects = prospects.select("prospect", F.xxhash64(names).alias("name"), "readings")
+    known = materialize(_groups(_contact_spellings(people), "names"))
+    respellings = materialize_result(spark, lambda: _respellings(_by_reading(prospects), people, known))
+    namesakes = materialize_result(spark, lambda: _namesakes(_by_reading(prospects, "name"), respellings, known))
+    compared = materialize_result(spark, lambda: _compared(prospects, people, respellings, contact_count))
+
+    # A namesake who shares a detail stands for a narrower block too, and has been compared in full.
+    others = F.filter("namesakes", lambda one: ~F.array_contains("close.person", one["person"]))
+    others = F.transform(others, lambda one: one.withField("agreement", _without_gaps(one["agreement"])))
+    candidates = F.concat("close", F.coalesce(others, F.array())).alias("candidates")
+    return salted_join(compared, namesakes, ["name"], "left").select("prospect", "by_chance", candidates)
+
+
+def agreement_kinds(agreement: int) -> tuple[str | None, ...]:
+    """How each of the compared fields agrees."""
+    return tuple(KINDS[(agreement >> shift) & KIND_MASK] for shift in SHIFTS.values())
+
+
+def kind_number(agreement: Column, field: str) -> Column:
+    """The place in ``KINDS`` of how one field agrees."""
+    return F.shiftright(agreement, SHIFTS[field]).bitwiseAND(KIND_MASK)
+
+
+def _namesakes(readings: DataFrame, respellings: DataFrame, known: DataFrame) -> DataFrame:
+    """Each ``name`` with the candidates that it finds alone, compared as if the prospect had other details."""
+    whole = readings.where("profile.given IS NOT NULL AND profile.family IS NOT NULL")
+    whole = whole.select("name", "reading", _hashed(F.col("profile"), NAME_FIELDS).alias("written")).distinct()
+    sought = materialize(whole.join(respellings, "written").selectExpr("name", "reading", "names AS block", "kinds"))
+    other_details = sum(_kind(field, "different") for field in DETAIL_FIELDS)
+
+    def of_first_reading(column: str) -> Column:
+        least = (F.expr(f"min({column}) FILTER (WHERE reading = {at})") for at in range(MAX_READINGS))
+        return F.coalesce(*least).alias(column)
+
+    return (
+        salted_join(sought, known.withColumnRenamed("names", "block"), ["block"])
+        .select("name", "reading", "person", "alike", _without_gaps(F.col("kinds") + other_details).alias("agreement"))
+        .repartition("name")
+        .groupBy("name", "person")
+        .agg(of_first_reading("alike"), of_first_reading("agreement"))
+        .groupBy("name")
+        .agg(F.collect_list(F.struct("person", "alike", "agreement")).alias("namesakes"))
+    )
+
+
+def _compared(prospects: DataFrame, people: DataFrame, respellings: DataFrame, contact_count: int) -> DataFrame:
+    """Each prospect with the ``close`` candidates, who share a detail, and with their agreement ``by_chance``."""
+    readings = _by_reading(prospects, "prospect")
+    links = materialize_result(people.sparkSession, lambda: _links(readings, people, respellings, contact_count))
+    pairs = salted_join(links, people, ["person"], "left").join(prospects, "prospect")
     fits = []
     for reading in range(MAX_READINGS):
         alike, ours, agreement = F.col(f"alike_{reading}"), F.get("readings", reading), f"agreement_{reading}"
-        kinds = (_agreement(field, ours[field], F.col("profile")[field]).alias(field) for field in COMPARED_FIELDS)
-        pairs = pairs.withColumn(agreement, F.when(alike.isNotNull() | F.col("by_chance"), F.struct(*kinds)))
-        misfits = sum(F.col(agreement)[field].eqNullSafe("different").cast("int") for field in NAME_FIELDS)
-        fit = {"misfits": misfits, "reading": F.lit(reading), "alike": alike, "agreement": F.col(agreement)}
+        kinds = sum(_agreement(field, ours[field], F.col("profile")[field]) for field in COMPARED_FIELDS)
         # A prospect who drew an empty lot has no contact, and keeps the first reading.
         applies = alike.isNotNull() | (F.col("by_chance") & F.lit(reading == 0))
+        pairs = pairs.withColumn(agreement, F.when(applies, kinds))
+        differs = (kind_number(F.col(agreement), field) == KINDS.index("different") for field in NAME_FIELDS)
+        misfits = sum(misfit.cast("int") for misfit in differs)
+        fit = {"misfits": misfits, "reading": F.lit(reading), "alike": alike, "agreement": F.col(agreement)}
         fits.append(F.when(applies, F.struct(*(value.alias(name) for name, value in fit.items()))))
-    pairs = pairs.withColumn("best", F.least(*fits))
-    return pairs.select("prospect", "contact_id", "best.alike", "by_chance", "best.agreement")
+    pairs = pairs.withColumns({"best": F.least(*fits), "gaps": _gaps(F.get("readings", 0), DETAIL_FIELDS)})
+    pairs = pairs.select("prospect", "name", "gaps", "by_chance", "person", "best.alike", "best.agreement")
+    return pairs.groupBy("prospect", "name", "gaps").agg(
+        F.expr("min(agreement) FILTER (WHERE by_chance) AS by_chance"),
+        F.expr("collect_list(struct(person, alike, agreement)) FILTER (WHERE NOT by_chance) AS close"),
+    )
 
 
-def _links(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataFrame:
+def _links(readings: DataFrame, people: DataFrame, respellings: DataFrame, contact_count: int) -> DataFrame:
     """The pairs by number. For each reading that finds the ``person``, the fewest contacts who are alike in a block."""
-    readings = prospects.select("prospect", F.posexplode("readings").alias("reading", "profile"))
-    ambiguous = _ambiguous_handles(people)
-    sought = _sought_blocks(readings, people, ambiguous)
-    offered = _in_blocks(_contact_spellings(people), ambiguous, F.lit(True)).unionByName(_by_handle(people))
-    offered, _ = split_by_keys(offered, sought, "block")
-    gaps = sum(F.col("profile")[field].isNull().cast("int") * (1 << at) for at, field in enumerate(COMPARED_FIELDS))
+    sought, offered = _detail_blocks(readings, people, respellings)
 
     def in_lots(frame: DataFrame, side: str) -> DataFrame:
         lot = F.pmod(F.xxhash64(F.lit(side), "profile"), F.lit(contact_count // 4 + 1))
         return frame.withColumn("block", lot).drop("profile")
 
-    groups = union_all(offered.withColumn("gaps", gaps), in_lots(people, "contact")).groupBy("block", "gaps")
-    groups = groups.agg(F.min("person").alias("person"), F.count("*").alias("alike"))
+    groups = _groups(union_all(offered, in_lots(people, "contact")), "block")
     drawn = in_lots(readings.where("reading = 0"), "prospect").withColumn("by_chance", F.lit(True))
     fewest = (F.expr(f"min(alike) FILTER (WHERE reading = {at}) AS alike_{at}") for at in range(MAX_READINGS))
     return (
@@ -96,6 +154,15 @@ def _links(prospects: DataFrame, people: DataFrame, contact_count: int) -> DataF
     )
 
 
+def _groups(offered: DataFrame, key: str) -> DataFrame:
+    """One ``person`` for all who are ``alike`` in a key and in their ``gaps``."""
+    return offered.groupBy(key, "gaps").agg(F.min("person").alias("person"), F.count("*").alias("alike"))
+
+
+def _by_reading(prospects: DataFrame, *kept: str) -> DataFrame:
+    return prospects.select(*kept, F.posexplode("readings").alias("reading", "profile"))
+
+
 def _readings(prospects: DataFrame) -> Column:
     """The profiles that a name allows. Only a comma says which part is the family name; one word may be either."""
     phone = F.col("phone") if "phone" in prospects.columns else F.lit(None).cast("string")
@@ -133,22 +200,41 @@ def _ambiguous_handles(people: DataFrame) -> DataFrame:
     return materialize(shared.union(missing))
 
 
-def _sought_blocks(readings: DataFrame, people: DataFrame, ambiguous: DataFrame) -> DataFrame:
-    """Each reading with every ``block`` that it looks up. Most spellings are nobody's, and go before any shuffle."""
-    known = materialize(_contact_spellings(people).select("names").distinct())
-    spellings, _ = split_by_keys(_prospect_spellings(readings, people), known, "names")
+def _detail_blocks(readings: DataFrame, people: DataFrame, respellings: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Each reading with every ``block`` that it looks up by some detail, and each contact with those that they lie in.
+
+    Few spellings of a name occur together with a given detail. The others go before anything is stored or shuffled.
+    """
+    ambiguous, block = _ambiguous_handles(people), F.xxhash64("names", "details").alias("block")
     has_one_name = F.expr("profile.given IS NULL OR profile.family IS NULL")
-    sought = _in_blocks(spellings, ambiguous, has_one_name).unionByName(_by_handle(readings))
-    return materialize(sought.select("prospect", "reading", "block"))
+    asked = _with_details(_written_spellings(readings), ambiguous, has_one_name)
+    asked = materialize(asked.selectExpr("prospect", "reading", "names AS written", "details"))
+    offered, _ = split_by_keys(_with_details(_contact_spellings(people), ambiguous, F.lit(True)), asked, "details")
+    offered = materialize(offered.select("person", "gaps", block))
+
+    sought = salted_join(asked, respellings, ["written"]).select("prospect", "reading", block)
+    sought, _ = split_by_keys(sought, offered, "block")
+    sought = materialize(sought.unionByName(_by_handle(readings).drop("profile")))
+    handles = _by_handle(_with_gaps(people)).select(offered.columns)
+    offered, _ = split_by_keys(offered.unionByName(handles), sought, "block")
+    return sought, offered
 
 
 def _contact_spellings(people: DataFrame) -> DataFrame:
     given = F.col("profile.given")
-    return _spellings(people, F.array(given, _abbreviated(given)), F.array("profile.family"))
+    return _spellings(_with_gaps(people), F.array(given, _abbreviated(given)), F.array("profile.family"))
 
 
-def _prospect_spellings(readings: DataFrame, people: DataFrame) -> DataFrame:
-    """Each name as it is, as an initial, and as contacts misspell it."""
+def _written_spellings(readings: DataFrame) -> DataFrame:
+    return _spellings(readings, F.array("profile.given"), F.array("profile.family"))
+
+
+def _respellings(readings: DataFrame, people: DataFrame, known: DataFrame) -> DataFrame:
+    """Each distinct ``written`` spelling with the ``names`` that contacts have for it, and the ``kinds`` of both parts.
+
+    A name is sought as it is, as an initial, and as contacts misspell it. Most of these combinations are nobody's, and
+    go before any shuffle.
+    """
 
     def names(frame: DataFrame, of_contact: bool) -> DataFrame:
         parts = "stack(2, 'given', profile.given, 'family', profile.family) AS (block, text)"
@@ -161,37 +247,47 @@ def _prospect_spellings(readings: DataFrame, people: DataFrame) -> DataFrame:
     near = near.join(spelled.where("of_contact"), ["block", "text"], "semi")
     typos = materialize(near.groupBy("block", "name").agg(F.collect_list("text").alias("typos")))
 
-    sought, options = readings, []
+    sought = materialize(_written_spellings(readings).select("spelling.*").distinct())
+    hot = {field: find_hot_keys(sought, [field]) for field in NAME_FIELDS}
     for field in NAME_FIELDS:
-        name, own = F.col("profile")[field], typos.where(F.col("block") == field)
-        hot = find_hot_keys(readings.select(name.alias("name")), ["name"])
-        own = own.selectExpr("name", f"typos AS {field}_typos")
-        sought = salted_join(sought.withColumn("name", name), own, ["name"], "left", hot)
+        own = typos.where(F.col("block") == field).selectExpr(f"name AS {field}", f"typos AS {field}_typos")
+        sought = salted_join(sought, own, [field], "left", hot[field])
+    sought, kinds = sought.withColumn("written", _hashed(F.struct(*NAME_FIELDS), NAME_FIELDS)), []
+    for field in NAME_FIELDS:
+        name, place = F.col(field), F.col(f"{field}_place")
         # A single letter stands for every name that starts with it.
         initial = F.when(F.length(name) == 1, _abbreviated(name)).otherwise(name.substr(1, 1))
-        options.append(F.concat(F.array(name, initial), F.coalesce(f"{field}_typos", F.array())))
-    return _spellings(sought, *options).select(*readings.columns, "spelling", "names")
+        options = F.when(name.isNotNull(), F.concat(F.array(name, initial), F.coalesce(f"{field}_typos", F.array())))
+        kept = sought.drop(field, f"{field}_typos").columns
+        sought = sought.select(*kept, F.posexplode_outer(options).alias(f"{field}_place", field))
+        kind = F.when(place == 0, _kind(field, "equal")).when(place == 1, _kind(field, "initial"))
+        kinds.append(kind.when(place > 1, _kind(field, "typo")).otherwise(_kind(field, None)))
+    sought = sought.withColumns({"names": _hashed(F.struct(*NAME_FIELDS), NAME_FIELDS), "kinds": sum(kinds)})
+    respellings, _ = split_by_keys(sought.select("written", "names", "kinds"), known, "names")
+    return respellings
 
 
 def _spellings(frame: DataFrame, given: Column, family: Column) -> DataFrame:
     """A row for each ``spelling``, which takes one or none of each array of names, with a hash of its ``names``."""
     spelled = _choices(frame, "spelling", {"given": given, "family": family})
-    return spelled.withColumn("names", _hashed("spelling", NAME_FIELDS))
+    return spelled.withColumn("names", _hashed(F.col("spelling"), NAME_FIELDS))
 
 
-def _in_blocks(spellings: DataFrame, ambiguous: DataFrame, one_name_will_do: Column) -> DataFrame:
-    """A row for each ``block``: a spelling with enough of the profile's details to make a candidate.
+def _with_details(spellings: DataFrame, ambiguous: DataFrame, one_name_will_do: Column) -> DataFrame:
+    """A row for each block: a spelling with a hash of enough of the profile's ``details`` to make a candidate.
 
     A block is needed only if its handle is ``ambiguous``. Any other holds just the contact that ``_by_handle`` finds.
+    The hash also tells which parts of the name are left out, which is the same however the others are spelled.
     """
     rows = _choices(spellings, "details", {field: F.array(F.col("profile")[field]) for field in DETAIL_FIELDS})
-    is_enough = F.expr("coalesce(details.email, details.phone, concat(spelling.given, spelling.family)) IS NOT NULL")
+    has_handle = F.expr("coalesce(details.email, details.phone) IS NOT NULL")
     is_local = F.expr("details.area IS NOT NULL AND coalesce(spelling.given, spelling.family) IS NOT NULL")
-    block = F.xxhash64("names", _hashed("details", DETAIL_FIELDS))
+    is_named = F.expr("spelling.given IS NOT NULL AND spelling.family IS NOT NULL") | one_name_will_do
+    details = F.xxhash64(_hashed(F.col("details"), DETAIL_FIELDS), _gaps(F.col("spelling"), NAME_FIELDS))
     handle = F.xxhash64(F.coalesce("details.email", "details.phone"))
-    rows = rows.where(is_enough | (is_local & one_name_will_do)).withColumn("handle", handle)
+    rows = rows.where(has_handle | (is_local & is_named)).withColumn("handle", handle)
     needed, _ = split_by_keys(rows, ambiguous, "handle")
-    return needed.withColumn("block", block).drop("spelling", "names", "details", "handle")
+    return needed.withColumn("details", details).drop("spelling", "handle")
 
 
 def _choices(frame: DataFrame, name: str, options: dict[str, Column]) -> DataFrame:
@@ -202,18 +298,36 @@ def _choices(frame: DataFrame, name: str, options: dict[str, Column]) -> DataFra
     return picked.select(*frame.columns, F.struct(*(F.col(f"_{field}").alias(field) for field in options)).alias(name))
 
 
-def _hashed(struct: str, fields: tuple[str, ...]) -> Column:
+def _hashed(struct: Column, fields: tuple[str, ...]) -> Column:
     """Spark's hash skips a null, and would then not tell which of the fields has a value."""
-    return F.xxhash64(*(F.coalesce(F.col(struct)[field], F.lit("")) for field in fields))
+    return F.xxhash64(*(F.coalesce(struct[field], F.lit("")) for field in fields))
 
 
 def _abbreviated(name: Column) -> Column:
     return F.concat(name.substr(1, 1), F.lit("."))
 
 
+def _gaps(struct: Column, fields: tuple[str, ...]) -> Column:
+    """The bits of an agreement that belong to the missing ones among these fields."""
+    return sum(struct[field].isNull().cast("int") * (KIND_MASK << SHIFTS[field]) for field in fields)
+
+
+def _with_gaps(people: DataFrame) -> DataFrame:
+    return people.withColumn("gaps", _gaps(F.col("profile"), COMPARED_FIELDS))
+
+
+def _without_gaps(agreement: Column) -> Column:
+    return agreement.bitwiseAND(F.bitwise_not("gaps"))
+
+
+def _kind(field: str, kind: str | None) -> int:
+    """What a field that agrees in this way adds to an agreement."""
+    return KINDS.index(kind) << SHIFTS[field]
+
+
 def _agreement(field: str, ours: Column, theirs: Column) -> Column:
-    kind = F.when(ours == theirs, "equal")
+    kind = F.when(ours == theirs, _kind(field, "equal"))
     if field in NAME_FIELDS:
-        kind = kind.when((ours == theirs.substr(1, 1)) | (theirs == ours.substr(1, 1)), "initial")
-        kind = kind.when((F.least(F.length(ours), F.length(theirs)) > 1) & is_typo(ours, theirs), "typo")
-    return kind.when(ours != theirs, "different")
+        kind = kind.when((ours == theirs.substr(1, 1)) | (theirs == ours.substr(1, 1)), _kind(field, "initial"))
+        kind = kind.when((F.least(F.length(ours), F.length(theirs)) > 1) & is_typo(ours, theirs), _kind(field, "typo"))
+    return kind.when(ours != theirs, _kind(field, "different")).otherwise(_kind(field, None))

@@ -11,9 +11,18 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from almoner.operators.skew import salted_join
 from almoner.plans.accounts.inspection import parsed_account_files
 from almoner.plans.accounts.loading import AccountFiles
-from almoner.plans.contacts.candidates import COMPARED_FIELDS, compared_pairs, contact_profiles, prospect_profiles
+from almoner.plans.contacts.candidates import (
+    COMPARED_FIELDS,
+    KINDS,
+    agreement_kinds,
+    compared_candidates,
+    contact_profiles,
+    kind_number,
+    prospect_profiles,
+)
 from almoner.sources.landing import named_fields
 from almoner.sources.scratch import materialize, materialize_result
 from almoner.sources.tables import literal_table
@@ -60,30 +69,35 @@ def link_prospects(
     """
     people, records = materialize(contact_profiles(contacts)), materialize(prospect_profiles(prospects))
     contact_count = people.count()
-    pairs = materialize_result(warehouse.spark, lambda: compared_pairs(records, people, contact_count))
-    model = warehouse.replace(model_table, fit_linkage(pairs, contact_count))
 
-    odds = F.when(~F.col("by_chance"), _log_odds(model, PERSON) - F.log1p(F.exp(_log_odds(model, HOUSEHOLD))))
-    candidate = F.expr("if(odds IS NULL, NULL, struct(-odds AS against, alike, contact_id))")
-    best = pairs.withColumn("odds", odds).groupBy("prospect").agg(F.min(candidate).alias("best"))
+    def best_candidates() -> DataFrame:
+        compared = compared_candidates(records, people, contact_count)
+        model = warehouse.replace(model_table, fit_linkage(compared, contact_count))
+        ranks = F.transform("candidates", lambda candidate: _rank(model, candidate))
+        return compared.select("prospect", F.array_min(ranks).alias("best")).select("prospect", "best.*")
+
+    best = materialize_result(warehouse.spark, best_candidates)
+    best = salted_join(best, people.select("person", "contact_id"), ["person"], "left")
     best = records.select("prospect", "record").join(best, "prospect")
     linked = f"match_probability >= {MIN_LINK_PROBABILITY}"
-    return best.withColumn("match_probability", F.expr("coalesce(1 / (1 + exp(best.against)), 0)")).selectExpr(
+    return best.withColumn("match_probability", F.expr("coalesce(1 / (1 + exp(against)), 0)")).selectExpr(
         "record.*",
-        f"if({linked}, best.contact_id, NULL) AS contact_id",
+        f"if({linked}, contact_id, NULL) AS contact_id",
         "match_probability",
-        f"if({linked}, best.alike, 0) AS alike_contacts",
+        f"if({linked}, alike, 0) AS alike_contacts",
     )
 
 
-def fit_linkage(pairs: DataFrame, contact_count: int) -> DataFrame:
+def fit_linkage(compared: DataFrame, contact_count: int) -> DataFrame:
     """For both relations, learn the prior odds against strangers and the weight of every field's kinds of agreement.
 
     Spark reduces the pairs to a count for each pattern of agreement, of which there are at most 675.
     """
+    pairs = compared.selectExpr("posexplode(concat(array(by_chance), candidates.agreement)) AS (place, agreement)")
+    counts = pairs.groupBy(F.col("place") == 0, "agreement").count().collect()
     chance, candidates = {}, {}
-    for by_chance, pattern, count in sorted(pairs.groupBy("by_chance", "agreement").count().collect(), key=str):
-        (chance if by_chance else candidates)[tuple(pattern)] = count
+    for by_chance, agreement, count in sorted(counts, key=lambda row: str(agreement_kinds(row.agreement))):
+        (chance if by_chance else candidates)[agreement_kinds(agreement)] = count
     all_pairs = max(sum(chance.values()) * contact_count, 1)
     chance_rates = _agreement_rates(chance, dict.fromkeys(COMPARED_FIELDS, dict.fromkeys(_SHARED, 0.5)))
 
@@ -127,9 +141,18 @@ def _agreement_rates(pairs: PatternCounts, smoothing: Rates) -> Weights:
     return rates
 
 
-def _log_odds(model: DataFrame, relation: str) -> Column:
+def _rank(model: DataFrame, candidate: Column) -> Column:
+    """The likeliest candidate sorts first, and then the one with the fewest alike and the smallest ``contact_id``."""
+    person, household = (_log_odds(model, relation, candidate["agreement"]) for relation in (PERSON, HOUSEHOLD))
+    against = F.log1p(F.exp(household)) - person
+    return F.struct(against.alias("against"), candidate["alike"].alias("alike"), candidate["person"].alias("person"))
+
+
+def _log_odds(model: DataFrame, relation: str, agreement: Column) -> Column:
+    rows = model.where(F.col("relation") == relation).collect()
+    weights = {(field, kind): weight for _, field, kind, weight in rows}
     terms = (
-        f"{weight}D" if field == PRIOR else f"if(agreement.{field} = '{kind}', {weight}D, 0)"
-        for _, field, kind, weight in model.where(F.col("relation") == relation).collect()
+        F.get(F.lit([weights.get((field, kind), 0.0) for kind in KINDS]), kind_number(agreement, field))
+        for field in COMPARED_FIELDS
     )
-    return F.expr(" + ".join(terms))
+    return sum(terms) + weights[PRIOR, None]

@@ -6,6 +6,7 @@ import string
 import pytest
 
 from almoner.plans.contacts import candidates, linkage
+from almoner.sources.scratch import materialize
 from tests.datasets import table
 from tests.workload import measured
 
@@ -49,3 +50,40 @@ def test_a_prospect_with_an_email_of_their_own_looks_up_few_blocks(spark, wareho
     assert {(row.contact_id, row.email, row.alike_contacts) for row in linked} == {(p[0], p[3], 1) for p in people}
     # The email, and the name with and without the postal code.
     assert 3 * len(rows) <= sum(looked_up) < 4 * len(rows)
+
+
+def test_the_namesakes_of_a_common_name_are_not_shuffled_for_each_bearer(spark, warehouse, as_if_large):
+    letters, people = string.ascii_lowercase[:20], made_up_contacts(800)
+    spellings = [(f"Mari{one}", f"Hans{other}n") for one in letters for other in letters]
+    namesakes = [(one[0], *name, *one[3:]) for one, name in zip(people[400:], spellings)]
+    bearers = [(one[0], "Maria", "Hansen", *one[3:]) for one in people[:400]]
+    rows = [("Maria Hansen", email, area) for *_, email, area, _ in bearers]
+    prospects = table(spark, "full_name string, email string, zip string", rows)
+    contacts = table(spark, CONTACT_SCHEMA, bearers + namesakes)
+    with measured(spark) as workload:
+        linked = linkage.link_prospects(warehouse, prospects, contacts).collect()
+    assert {(row.contact_id, row.email) for row in linked} == {(one[0], one[3]) for one in bearers}
+    assert 0 < workload.shuffled_rows < len(bearers) * len(namesakes) / 2
+
+
+def test_each_candidate_counts_once_however_many_ways_lead_to_them(spark):
+    people = [
+        ("neighbour", "Anna", "Anne", None, "11111", None),
+        ("elsewhere", "Anna", "Anne", "other@mail.example", "22222", "5550001"),
+        ("initial", "A.", "Anne", None, None, None),
+        ("reversed", "Annex", "Anna", None, "22222", None),
+        ("renamed", "Anna", "Berg", "anna@mail.example", None, None),
+        ("stranger", "Carl", "Berg", None, "11111", None),
+    ]
+    prospect = table(spark, "full_name string, email string, zip string", [("Anna Anne", "anna@mail.example", "11111")])
+    contacts = materialize(candidates.contact_profiles(table(spark, CONTACT_SCHEMA, people)))
+    records = materialize(candidates.prospect_profiles(prospect))
+    compared = candidates.compared_candidates(records, contacts, len(people))
+    ids, found = dict(contacts.select("person", "contact_id").collect()), compared.first().candidates
+    assert sorted((ids[one.person], *candidates.agreement_kinds(one.agreement)) for one in found) == [
+        ("elsewhere", "equal", "equal", "different", None, "different"),
+        ("initial", "initial", "equal", None, None, None),
+        ("neighbour", "equal", "equal", None, None, "equal"),
+        ("renamed", "equal", "different", "equal", None, None),
+        ("reversed", "typo", "equal", None, None, "different"),
+    ]
