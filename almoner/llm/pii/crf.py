Hash fewer features for each run of tokens in personal_data

Symptom: personal_data spent 804 of its 828 CPU seconds a GB in Python.
Evidence: A profile puts about half of that in ruling out runs of tokens: most of the 20 features were hashed and weighed for all 16 run lengths, even those that depend only on one end of a run or on a few small counts.
Fix: Weigh such features once per token or from a fixed table, in blocks of 4,096 tokens; the runs that could still win are scored exactly as before.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 672 -> 475 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6148 -> 4068 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 160 -> 94 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 341 -> 265 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -5,19 +5,22 @@ score is the sum of its segments' scores and of the transitions between their la
 tokens and the transition between two of them score 0, and a stretch begins and ends outside.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
 import numpy as np
 
-from almoner.llm.pii.segments import FEATURE_BITS, MAX_ENTITY_TOKENS, Lattice, picked
+from almoner.llm.pii.segments import FEATURE_BITS, MAX_ENTITY_TOKENS, Lattice, tally_features
 
-TOKENS_PER_BLOCK = 2048
+TOKENS_PER_BLOCK = 4096
 
 _IMPOSSIBLE = -1e6
 _NEGLIGIBLE = 1e-4
 
+# A ceiling is summed in another order than a score, so it gets this much room for rounding.
+_ROUNDING = 1e-3
+
 
 @dataclass(frozen=True)
 class SemiMarkovCrf:
@@ -32,7 +35,7 @@ class SemiMarkovCrf:
         """A model whose parameters are all 0."""
         return cls(kinds, np.zeros((1 << FEATURE_BITS, len(kinds)), np.float32), np.zeros((len(kinds) + 1,) * 2))
 
-    def scores(self, features: np.ndarray) -> np.ndarray:
+    def scores(self, features: Iterable[np.ndarray]) -> np.ndarray:
         """The score of each segment as an entity of each kind."""
         return sum(self.weights.take(template, axis=0) for template in features)
 
@@ -94,21 +97,27 @@ class SemiMarkovCrf:
     def _viable_segments(self, lattice: Lattice) -> Iterator[tuple[int, int, int, float]]:
         """Leave out each labelled segment that loses, between any neighbours, to calling its tokens outside.
 
-        Most lose even with each feature's best weight for any kind, which saves scoring them kind by kind.
+        Most lose even with each feature's best weight for any kind, which saves scoring them kind by kind. The
+        features of a tally are summed beforehand, and count with their best kind as one.
         """
         entering = (self.transitions - self.transitions[:, :1]).max(axis=0)
         leaving = (self.transitions - self.transitions[:1]).max(axis=1)
         gains, best_weights = (entering + leaving)[1:], reduce(np.maximum, self.weights.T)
-        for start in range(0, len(lattice.position), TOKENS_PER_BLOCK):
+        best_tallies = reduce(np.maximum, (self.scores(tally_features().values()) + gains.astype(np.float32)).T)
+
+        def in_block(start: int) -> Iterator[tuple[int, int, int, float]]:
             grids = lattice.feature_grids(start, min(start + TOKENS_PER_BLOCK, len(lattice.position)))
-            ceilings = sum(best_weights.take(grid) for grid in sorted(grids, key=np.size))
-            further, first = np.divmod(np.flatnonzero(ceilings > -gains.max()), ceilings.shape[1])
+            ceilings = grids.ceilings(best_weights, best_tallies)
+            further, first = np.divmod(np.flatnonzero(ceilings > -_ROUNDING), ceilings.shape[1])
             is_segment = lattice.position.take(start + first + further, mode="clip") > further
             first, last = first[is_segment], (first + further)[is_segment]
-            scores = self.scores(picked(grids, first, last))
+            scores = self.scores(grids.picked(first, last))
             at, kind = np.nonzero(scores + gains > 0)
             found = start + first[at], start + last[at], kind + 1, scores[at, kind]
-            yield from zip(*(column.tolist() for column in found))
+            return zip(*(column.tolist() for column in found))
+
+        for start in range(0, len(lattice.position), TOKENS_PER_BLOCK):
+            yield from in_block(start)
 
 
 def marginals(scores: np.ndarray, transitions: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -1,6 +1,7 @@
 """The candidate segments of a text, and the features that describe each one as a whole."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import cache, lru_cache
 from struct import Struct
 
@@ -43,7 +44,50 @@ _CUE_WORDS = frozenset((*map(str.lower, TITLES), *SECRET_NAMES, "@", "at", "dot"
 
 _HASH, _TRAITS = Struct("Q"), Struct("9Q")
 _POWERS = np.cumprod(np.full(8, GOLDEN_GAMMA))
-_ZERO = np.zeros(1, np.int64)
+_ZERO = np.zeros(1, np.uint8)
+
+# How many values each count of a run's tally can take, in the order of ``tally_features``.
+_TALLY_SHAPE = (2, 3, 41, 2, 2, 2, 32)
+
+
+@dataclass(frozen=True)
+class FeatureGrids:
+    """The hashed features of the runs that begin in a range of tokens, by template. Tokens count from its start.
+
+    A grid has a cell for each run, by length less one and first token. Only the ``whole`` templates are hashed in every
+    cell. The ``opening`` ones are hashed by first token in each of a few cases, and come with each run's case, where
+    the last stands for any higher one. The ``closing`` ones are hashed by last token. The grid ``tallies`` has each
+    run's column in ``tally_features``.
+    """
+
+    whole: dict[int, np.ndarray]
+    opening: dict[int, tuple[np.ndarray, np.ndarray]]
+    closing: dict[int, np.ndarray]
+    tallies: np.ndarray
+
+    def picked(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
+        """The features of some segments, one row per template and one column per segment."""
+        cells = np.ravel_multi_index((last - first, first), self.tallies.shape)
+
+        def at(grid: np.ndarray) -> np.ndarray:
+            """A grid that is the same everywhere may have just one cell."""
+            return grid.take(cells, mode="clip")
+
+        rows = {template: at(grid) for template, grid in self.whole.items()}
+        for template, (cases, case) in self.opening.items():
+            rows[template] = cases[np.minimum(at(case), len(cases) - 1), first]
+        rows |= {template: features[last] for template, features in self.closing.items()}
+        rows |= {template: features.take(at(self.tallies)) for template, features in tally_features().items()}
+        return np.array([rows[template] for template in sorted(rows)])
+
+    def ceilings(self, weights: np.ndarray, tally_weights: np.ndarray) -> np.ndarray:
+        """A grid that is no less than each run's sum of weights, since every opening counts with its best case."""
+        total = tally_weights.take(self.tallies)
+        total += sum(weights.take(cases).max(axis=0) for cases, _ in self.opening.values())
+        total += _by_last_token(sum(map(weights.take, self.closing.values())), total.shape[1])
+        for grid in self.whole.values():
+            total += weights.take(grid)
+        return total
 
 
 class Lattice:
@@ -80,29 +124,30 @@ class Lattice:
 
     def features(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
         """The hashed features of ``segments``, one row per template and one column per segment."""
-        return picked(self.feature_grids(0, len(self.position)), first, last)
+        return self.feature_grids(0, len(self.position)).picked(first, last)
 
-    def feature_grids(self, start: int, stop: int) -> list[np.ndarray]:
-        """For each template, the hashed features of the runs that begin in a range, by length less one and first token.
-
-        A grid lacks the axes along which it does not vary. Runs that touch an empty token are not segments.
-        """
+    def feature_grids(self, start: int, stop: int) -> FeatureGrids:
+        """The features of the runs that begin in a range. Runs that touch an empty token are not segments."""
         lead = max(CUE_TOKENS, 2)
         around = np.arange(start - lead, stop + MAX_ENTITY_TOKENS + 1).clip(0, len(self.position) - 1)
-        word, shape, kind, is_word, is_cue, mark, digit_count, *luhn = self._traits[self._entry[around]].T.copy()
+        own, latest = (self._traits.take(entries[around], axis=0).T for entries in (self._entry, self._latest_word))
+        word, shape, kind, is_word, is_cue, mark, digit_count, *luhn = own.copy()
         is_joined = self._is_joined[around]
-        latest_word, _, latest_kind = self._traits[self._latest_word[around], :3].T
+        latest_word, _, latest_kind = latest[:3]
 
         def first(values: np.ndarray, step: int = 0) -> np.ndarray:
             return values[lead + step :][: stop - start]
 
+        def ending(values: np.ndarray, step: int = 0) -> np.ndarray:
+            return values[lead + step :][: stop - start + MAX_ENTITY_TOKENS - 1]
+
         def last(values: np.ndarray, step: int = 0) -> np.ndarray:
-            grid = MAX_ENTITY_TOKENS, stop - start
-            return np.ndarray(grid, values.dtype, values[lead + step :], strides=2 * values.strides)
+            return _by_last_token(ending(values, step), stop - start)
 
-        def total(values: np.ndarray) -> np.ndarray:
-            sums = offsets_of(values)
-            return last(sums, 1) - first(sums) if sums[-1] else _ZERO
+        def total(values: np.ndarray, dtype: type = np.uint8) -> np.ndarray:
+            """The sum over each run, which must fit the type. The running sums may wrap around."""
+            sums = values.astype(dtype).cumsum(dtype=dtype)
+            return last(sums) - first(sums, -1) if values.any() else _ZERO
 
         def spelled(symbols: np.ndarray) -> np.ndarray:
             """Hash a symbol for each token of a run, with the spacing. Each run extends a shorter one leftwards."""
@@ -111,48 +156,77 @@ class Lattice:
                 rows.append(symbols[:-length] + mix(rows[-1][1:] + joins[1 : len(rows[-1])]))
             return np.array([first(row) for row in rows])
 
-        spaces, words, marks, digits, cues = map(total, (~is_joined, is_word, mark, digit_count, is_cue))
+        tokens, spaces, words, cues = map(total, (np.ones_like(is_joined), ~is_joined, is_word, is_cue))
+        marks, digits = total(mark, np.uint32), total(digit_count, np.uint32).clip(0, 40).astype(np.uint8)
         # 0 without as many digits as a card has, 1 with a wrong check digit, 2 with the right one.
         check, is_card_sized = _ZERO, (digits >= 13) & (digits <= 19)
         if is_card_sized.any():
             is_odd = offsets_of(digit_count) % 2 == 1
-            even, odd = (total(np.where(is_odd[:-1], luhn[1 - side], luhn[side])) for side in (0, 1))
-            check = is_card_sized.astype(np.uint64)
+            even, odd = (total(np.where(is_odd[:-1], luhn[1 - side], luhn[side]) % 10) for side in (0, 1))
+            check = is_card_sized.astype(np.uint8)
             check[is_card_sized] += np.where(last(is_odd, 1), odd, even)[is_card_sized] % 10 == 0
-        tokens, has_space = np.arange(1, MAX_ENTITY_TOKENS + 1)[:, None], spaces > 0
-        size = np.frexp(last(self.ends[around].astype(float)) - first(self.starts[around].astype(float)))[1] - 1
+        has_space = spaces > 0
+        size_bits = np.frexp(last(self.ends[around].astype(float)) - first(self.starts[around].astype(float)))[1]
         shapes, classes = spelled(shape), spelled(kind)
         joined_left, joined_right = first(is_joined), last(is_joined, 1)
         # More than a closing mark follows without a space, so the run stops in the middle of a value.
-        runs_on = joined_right & (last(is_joined, 2) | (last(is_word + digit_count, 1) > 0))
+        runs_on = joined_right & (last(is_joined, 2) | last(is_word + digit_count > 0, 1))
         follows_cue = sum(first(is_cue, -step) for step in range(1, CUE_TOKENS + 1)) > 0
-        return [
-            _hashed(1, _ZERO),
-            _hashed(2, shapes, check),
-            _hashed(3, classes, check),
-            _hashed(4, classes, joined_left, joined_right, check),
-            _hashed(5, tokens, spaces, words, check),
-            _hashed(6, np.minimum(digits, 40), words > 0, check),
-            _hashed(7, size, has_space, np.minimum(digits, 3)),
-            _hashed(8, marks, has_space),
-            _hashed(9, first(shape), joined_left, first(kind, -1), check),
-            last(_hashed(10, shape[:-2], is_joined[1:-1], kind[1:-1], is_joined[2:])),
-            _hashed(11, first(kind), last(kind), has_space),
-            _hashed(12, first(word)),
-            last(_hashed(13, word)),
-            _hashed(14, first(word, -1), has_space),
-            _hashed(15, first(latest_word, -1), first(kind, -1), np.minimum(spaces, 3)),
-            _hashed(16, first(kind, -1), first(kind, -2), classes),
-            _hashed(17, follows_cue, cues > 0),
-            _hashed(18, first(word * is_cue), follows_cue),
-            _hashed(19, first(latest_kind, -1), first(kind, -1), has_space, runs_on),
-            last(_hashed(20, kind[1:-1], kind[2:], is_joined[1:-1], is_joined[2:])),
-        ]
-
-
-def picked(grids: Sequence[np.ndarray], first: np.ndarray, last: np.ndarray) -> np.ndarray:
-    """The features of some segments in ``feature_grids``, with tokens counted from the start of their range."""
-    return np.array([grid[last - first, first] for grid in np.broadcast_arrays(*grids)])
+        case = np.arange(4)[:, None]
+        return FeatureGrids(
+            whole={
+                2: _hashed(2, shapes, check),
+                3: _hashed(3, classes, check),
+                4: _hashed(4, classes, joined_left, joined_right, check),
+                5: _hashed(5, tokens, spaces, words, check),
+                8: _hashed(8, marks, has_space),
+                11: _hashed(11, first(kind), last(kind), has_space),
+                16: _hashed(16, first(kind, -1), first(kind, -2), classes),
+            },
+            opening={
+                9: (_hashed(9, first(shape), joined_left, first(kind, -1), case[: check.max() + 1]), check),
+                12: (_hashed(12, first(word))[None], _ZERO),
+                14: (_hashed(14, first(word, -1), case[:2]), spaces),
+                15: (_hashed(15, first(latest_word, -1), first(kind, -1), case), spaces),
+                18: (_hashed(18, first(word * is_cue), follows_cue)[None], _ZERO),
+                19: (
+                    _hashed(19, first(latest_kind, -1), first(kind, -1), *np.divmod(case, 2)),
+                    _numbered((2, 2), has_space, runs_on),
+                ),
+            },
+            closing={
+                10: _hashed(10, ending(shape), ending(is_joined, 1), ending(kind, 1), ending(is_joined, 2)),
+                13: _hashed(13, ending(word)),
+                20: _hashed(20, ending(kind, 1), ending(kind, 2), ending(is_joined, 1), ending(is_joined, 2)),
+            },
+            tallies=_numbered(_TALLY_SHAPE, follows_cue, check, digits, cues > 0, words > 0, has_space, size_bits),
+        )
+
+
+@cache
+def tally_features() -> dict[int, np.ndarray]:
+    """The features that a few small counts of a run decide, by template, for every combination of those counts."""
+    follows_cue, check, digits, has_cue, has_word, has_space, size_bits = np.indices(_TALLY_SHAPE, sparse=True)
+    features = {
+        1: _hashed(1, _ZERO),
+        6: _hashed(6, digits, has_word, check),
+        7: _hashed(7, size_bits - 1, has_space, np.minimum(digits, 3)),
+        17: _hashed(17, follows_cue, has_cue),
+    }
+    return {template: np.broadcast_to(hashed, _TALLY_SHAPE).ravel() for template, hashed in features.items()}
+
+
+def _numbered(shape: tuple[int, ...], *counts: np.ndarray) -> np.ndarray:
+    """The flat position of each combination of counts in a table of this shape."""
+    number = np.zeros(1, np.uint16)
+    for count, size in zip(counts, shape):
+        number = number * size + count
+    return number
+
+
+def _by_last_token(values: np.ndarray, width: int) -> np.ndarray:
+    """A grid that shows, for the runs from ``width`` first tokens, the value of their last token."""
+    return np.ndarray((MAX_ENTITY_TOKENS, width), values.dtype, values, strides=2 * values.strides)
 
 
 def _hashed(template: int, *parts: np.ndarray) -> np.ndarray:
@@ -160,7 +234,7 @@ def _hashed(template: int, *parts: np.ndarray) -> np.ndarray:
     combined = np.full(1, template, np.uint64) * MIX_FIRST * _POWERS[len(parts) - 1]
     for part, power in sorted(zip(reversed(parts), _POWERS), key=lambda term: term[0].size):
         term = np.multiply(part, power, dtype=np.uint64, casting="unsafe", order="C")
-        combined = np.add(term, combined, out=term)
+        combined = np.add(term, combined, out=term if term.shape == np.broadcast(term, combined).shape else None)
     combined >>= 64 - FEATURE_BITS
     return combined.view(np.int64)
 
