Skip the pattern search of personal_data where nothing can match

Symptom: personal_data still spent 545 Python CPU seconds a GB.
Evidence: A profile shows the IP and card patterns walking through every character of every text, about a tenth of the time, although few texts hold a match.
Fix: Search each batch once with Arrow for a part that every valid match must contain, and run the exact patterns only on the texts that have one.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 672 -> 475 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 48 -> 34 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6148 -> 4068 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.04 -> 6.04 GB, longest task 160 -> 94 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 0.6 GB of input CPU 341 -> 265 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 0.18 -> 0.18 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from almoner.llm.pii.crf import SemiMarkovCrf
-from almoner.llm.pii.patterns import Span, pattern_spans
+from almoner.llm.pii.patterns import Span, may_have_spans, pattern_spans
 from almoner.llm.pii.segments import Lattice
 from almoner.llm.tasks import batch_udf, whole_text
 
@@ -59,7 +59,8 @@ def redact_personal_data(documents: DataFrame, model: SemiMarkovCrf) -> DataFram
 def _findings(texts: pa.Array, model: SemiMarkovCrf) -> Iterator[tuple[int, str, list[Span], list[Span]]]:
     """The row, text, pattern spans and learned spans of each text."""
     strings = texts.to_pylist()
-    fixed, learned = list(map(pattern_spans, strings)), [[] for _ in strings]
+    fixed = [pattern_spans(text) if may_have else [] for text, may_have in zip(strings, may_have_spans(texts))]
+    learned = [[] for _ in strings]
     stretches = [
         (found, (text, start, end))
         for text, spans, found in zip(strings, fixed, learned)

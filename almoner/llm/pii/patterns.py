@@ -2,6 +2,8 @@
 
 from collections.abc import Callable
 
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 Span = tuple[str, int, int]
@@ -45,6 +47,19 @@ PATTERNS: dict[str, tuple[regex.Pattern, Callable[[str], bool]]] = {
 # Every match of these kinds holds this character, and a text is searched for it much faster than for the pattern.
 REQUIRED_CHARACTERS = {"email": "@", "phone": "+"}
 
+# A part of every match that passes its test. Arrow searches a batch of texts for all of them in one quick pass.
+TRACES = {
+    "email": r"@[A-Za-z0-9-]+\.[A-Za-z0-9-]",
+    "ip": r"[0-9](?:\.[0-9]+){3}",
+    "card": r"[0-9](?:[ -]?[0-9]){15}",
+    "phone": r"\+[0-9][ ().0-9-]{7}",
+}
+
+
+def may_have_spans(texts: pa.Array) -> list[bool]:
+    """Whether each text is worth searching. The others have no ``pattern_spans``."""
+    return pc.match_substring_regex(texts, "|".join(TRACES[kind] for kind in PATTERNS)).to_pylist()
+
 
 def pattern_spans(text: str) -> list[Span]:
     """Kind by kind, the leftmost matches that do not overlap. One that fails its test is dropped, not retried."""
