@@ -1,5 +1,6 @@
 """Data tests. A check returns what violates it, so it passes when its result is empty."""
 
+import math
 from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -15,6 +16,9 @@ from almoner.sources.scratch import materialize
 # In the search for repeated keys, one task counts about this many.
 KEYS_PER_TASK = 400_000
 
+# Columns are profiled in one scan while they have at most this many distinct values together, some 20 MB in a task.
+SHARED_SCAN_VALUES = 200_000
+
 
 def check_unique(frame: DataFrame, key: str) -> DataFrame:
     """The non-null keys that stand on several rows, with their ``row_count``."""
@@ -100,17 +104,36 @@ def classify_rows(frame: DataFrame, key: str) -> DataFrame:
     )
 
 
-def profile_columns(frame: DataFrame) -> DataFrame:
+def distinct_estimates(frame: DataFrame) -> list[Column]:
+    """Aggregates: roughly how many distinct values each column has, under the column's name."""
+    return [F.approx_count_distinct(quoted(name), 0.1).alias(name) for name in frame.columns]
+
+
+def profile_columns(frame: DataFrame, estimates: Mapping[str, int] | None = None) -> DataFrame:
     """Count each column's rows, nulls and distinct values, and the characters of string columns.
 
-    Every column is read and grouped alone, so no row is copied once per column. The table should be stored by columns.
+    Columns that have few values by their ``distinct_estimates`` share a scan; the counts are exact in any case. Every
+    other column is read and grouped alone, so that no task holds the values of several large columns. The table should
+    be stored by columns.
     """
-
-    def profile(name: str, kind: str) -> DataFrame:
-        value, rows = F.col("value"), F.col("count")
+    scans, held = [], 0
+    sizes = {name: (estimates or {}).get(name, math.inf) for name in frame.columns}
+    for name in sorted(sizes, key=sizes.get):
+        if not scans or held + sizes[name] > SHARED_SCAN_VALUES:
+            scans.append([])
+            held = 0
+        scans[-1].append(quoted(name))
+        held += sizes[name]
+    return union_all(*(_profile_in_one_scan(frame.select(*columns)) for columns in scans))
+
+
+def _profile_in_one_scan(frame: DataFrame) -> DataFrame:
+    slots = {kind: f"value_{at}" for at, (_, kind) in enumerate(frame.dtypes)}
+
+    def profile(name: str, kind: str) -> Column:
+        value, rows = (F.when(F.col("column_name") == name, F.col(own)) for own in (slots[kind], "count"))
         length = count_sum(F.length(value) * rows) if kind == "string" else F.lit(None).cast("bigint")
-        counts = frame.groupBy(F.col(quoted(name)).alias("value")).count()
-        return counts.agg(
+        return F.struct(
             F.lit(name).alias("column_name"),
             count_sum(rows).alias("row_count"),
             count_sum(F.when(value.isNull(), rows)).alias("null_count"),
@@ -118,7 +141,22 @@ def profile_columns(frame: DataFrame) -> DataFrame:
             length.alias("total_length"),
         )
 
-    return union_all(*(profile(name, kind) for name, kind in frame.dtypes))
+    # An aggregate without groups gives the columns of an empty table their rows too.
+    profiles = F.array(*(profile(name, kind) for name, kind in frame.dtypes))
+    return _value_counts(frame, slots).agg(profiles.alias("profiles")).select(F.inline("profiles"))
+
+
+def _value_counts(frame: DataFrame, slots: Mapping[str, str]) -> DataFrame:
+    """The ``count`` of each ``column_name`` and value. A value stands in the slot for its type; the others are null."""
+    if len(frame.columns) == 1:
+        counts = frame.toDF(*slots.values()).groupBy(*slots.values()).count()
+        return counts.withColumn("column_name", F.lit(frame.columns[0]))
+    cells = []
+    for at, (name, own) in enumerate(frame.dtypes):
+        cells += [F.lit(at), *(F.col(quoted(name)) if kind == own else F.lit(None) for kind in slots)]
+    stacked = frame.select(F.stack(F.lit(len(frame.columns)), *cells).alias("position", *slots.values()))
+    counts = stacked.groupBy(*stacked.columns).count()
+    return counts.withColumn("column_name", F.lit(frame.columns)[F.col("position")])
 
 
 def _suspect_rows(frame: DataFrame, key: str) -> DataFrame:

@@ -3,9 +3,9 @@
 from collections.abc import Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 
-from almoner.operators.quality import profile_columns
+from almoner.operators.quality import distinct_estimates, profile_columns
 from almoner.operators.reshape import stack_tagged
 from almoner.session import concurrently
 from almoner.sources.csv_files import crm_csv_scan
@@ -18,13 +18,14 @@ def load_crm_exports(warehouse: Warehouse, export_folders: Mapping[str, str]) ->
 
     The entities refer to each other, so a bad record in any export leaves all tables as they were.
     """
+    estimates = {table: Observation() for table in export_folders}
 
     def load(table: str) -> TableVersion:
         with working_copies():
             rows = crm_csv_scan(warehouse.spark, export_folders[table], table)
-            return warehouse.stage(f"raw.{table}", rows)
+            return warehouse.stage(f"raw.{table}", rows.observe(estimates[table], *distinct_estimates(rows)))
 
     for loaded in concurrently(warehouse.spark, *(partial(load, table) for table in export_folders)):
         warehouse.publish(loaded)
-    profiles = {table: profile_columns(warehouse.read(f"raw.{table}")) for table in export_folders}
+    profiles = {table: profile_columns(warehouse.read(f"raw.{table}"), seen.get) for table, seen in estimates.items()}
     return stack_tagged(profiles, "table_name")

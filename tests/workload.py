@@ -1,4 +1,4 @@
-"""What the Spark jobs of a test shuffled and wrote."""
+"""What the Spark jobs of a test read, shuffled and wrote."""
 
 import uuid
 from collections.abc import Iterator
@@ -12,6 +12,7 @@ from pyspark.sql import SparkSession
 class Workload:
     """Sums over all tasks."""
 
+    read_rows: int = 0
     shuffled_rows: int = 0
     shuffled_bytes: int = 0
     written_bytes: int = 0
@@ -32,6 +33,7 @@ def measured(spark: SparkSession) -> Iterator[Workload]:
         # Spark soon forgets the stages that it skipped.
         if tracker.getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
+            workload.read_rows += stage.inputRecords()
             workload.shuffled_rows += stage.shuffleWriteRecords()
             workload.shuffled_bytes += stage.shuffleWriteBytes()
             workload.written_bytes += stage.outputBytes()
