@@ -96,9 +96,10 @@ def _file_parts(spark: SparkSession, paths: Paths) -> DataFrame:
 def _bound_records(parts: DataFrame, columns: Sequence[tuple[str, int]], schema: StructType) -> DataFrame:
     """One row per record, with the field under each header name's n-th occurrence as a column of the schema."""
     located = parts.select("path", F.size("header").alias("width"), header_positions(columns).alias("at"), "records")
-    values = (field_value(F.get("fields", F.col("at")[number])) for number in range(len(columns)))
-    typed = (_typed(value, field).alias(field.name) for value, field in zip(values, schema))
-    return _checked_records(located).select(*typed)
+    # Each text is picked once. Picking it for every use makes the generated method too long for the JVM to compile.
+    texts = {f"text_{number}": field_value(F.get("fields", F.col("at")[number])) for number in range(len(columns))}
+    typed = (_typed(F.col(text), field).alias(field.name) for text, field in zip(texts, schema))
+    return _checked_records(located).withColumns(texts).select(*typed)
 
 
 def _checked_records(parts: DataFrame) -> DataFrame:
@@ -113,9 +114,9 @@ def _checked_records(parts: DataFrame) -> DataFrame:
 def _typed(text: Column, field: StructField) -> Column:
     if field.dataType == StringType():
         return text
-    kind, value = field.dataType.simpleString(), text.try_cast(field.dataType)
-    is_valid = text.isNull() | (text.rlike(rf"\A{VALUE_PATTERNS[kind]}\z") & value.isNotNull())
-    return _checked(value, is_valid, F.lit(f"{field.name} is not a {kind}: "), text)
+    kind = field.dataType.simpleString()
+    value = F.when(text.rlike(rf"\A{VALUE_PATTERNS[kind]}\z"), text.try_cast(field.dataType))
+    return F.coalesce(value, _checked(F.lit(None), text.isNull(), F.lit(f"{field.name} is not a {kind}: "), text))
 
 
 def _checked(value: Column | str, condition: Column, *problem: Column) -> Column:

@@ -1,9 +1,14 @@
-"""A large CSV file is copied once, and hardly any of it is shuffled. Its text is made up."""
+"""A large CSV file is copied once, hardly any of it is shuffled, and each value is parsed once. All text is made up."""
 
 import random
+import re
+
+import pytest
 
 from almoner.sources import csv_pieces
-from almoner.sources.csv_files import csv_scan_strings
+from almoner.sources.csv_files import crm_csv_scan, csv_scan_strings
+from almoner.sources.schemas import CRM_TABLES
+from tests.comparison import assert_rows
 from tests.datasets import write_folder
 from tests.workload import measured
 
@@ -18,3 +23,16 @@ def test_a_large_file_with_line_breaks_in_every_record_is_not_shuffled(spark, tm
     assert sorted(map(tuple, found)) == sorted(rows)
     assert workload.shuffled_bytes < 0.2 * len(text)
     assert 0 < workload.written_bytes < 1.5 * len(text)
+
+
+@pytest.mark.parametrize("name", CRM_TABLES)
+def test_typing_an_export_makes_no_method_too_long_for_the_jvm_to_compile(spark, tmp_path, capsys, name):
+    crm_csv_scan(spark, write_folder(tmp_path, {"export.csv": "id\n"}), name).explain("codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_empty_values_repeated_records_and_empty_files_are_read(spark, tmp_path):
+    header = "id,campaignid,contactid,status,hasresponded,firstrespondeddate,createddate\n"
+    folder = write_folder(tmp_path, {"members.csv": header + ',,,,,,\n"","","","","","",""\n' * 2, "empty.csv": ""})
+    assert_rows(crm_csv_scan(spark, folder, "crm_campaign_member"), [(None,) * 7] * 4)
+    assert_rows(csv_scan_strings(spark, f"{folder}/empty.csv"), [])
