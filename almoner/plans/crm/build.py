@@ -14,6 +14,7 @@ from almoner.plans.crm import staging
 from almoner.plans.crm.campaign_mart import campaign_performance
 from almoner.plans.crm.donor_mart import contact_mart
 from almoner.session import concurrently
+from almoner.sources.scratch import working_copies
 from almoner.sources.tables import materialize_view
 from almoner.sources.warehouse import TableVersion, Warehouse
 
@@ -78,11 +79,12 @@ def stage_marts(warehouse: Warehouse, views: Mapping[str, DataFrame], as_of: dat
     """Write both marts from the staging views. Neither is visible yet, so a failure changes nothing."""
     contacts, opportunities = views["stg_contacts"], views["stg_opportunities"]
     campaigns, members = views["stg_campaigns"], views["stg_campaign_members"]
-    return concurrently(
-        warehouse.spark,
-        lambda: warehouse.stage(DONOR_MART, contact_mart(contacts, opportunities, as_of)),
-        lambda: warehouse.stage(CAMPAIGN_MART, campaign_performance(campaigns, members, opportunities)),
-    )
+    with working_copies():
+        return concurrently(
+            warehouse.spark,
+            lambda: warehouse.stage(DONOR_MART, contact_mart(contacts, opportunities, as_of)),
+            lambda: warehouse.stage(CAMPAIGN_MART, campaign_performance(campaigns, members, opportunities)),
+        )
 
 
 def quarantine(warehouse: Warehouse, raw: Mapping[str, DataFrame]) -> dict[str, DataFrame]:

@@ -9,22 +9,27 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import giving
-from almoner.operators.skew import HotKeys, balanced_sort, find_hot_keys, salted_join
+from almoner.operators.skew import HotKeys, balanced_sort, find_hot_keys, is_small, salted_join
 from almoner.plans.crm.gifts import average_ltv, donor_gifts, donor_totals, responders
+from almoner.sources.scratch import materialize
 
 CAMPAIGN_ATTRIBUTES = ("campaign_name", "campaign_type", "campaign_status", "start_date", "end_date")
 
 
-def responder_gifts(responses: DataFrame, opportunities: DataFrame, hot: HotKeys | None = None) -> DataFrame:
+def responder_gifts(
+    responses: DataFrame, opportunities: DataFrame, hot: HotKeys | None = None, totals: DataFrame | None = None
+) -> DataFrame:
     """Add to each response what its contact gave: ``gift_count``, ``total_amount`` and ``direct_amount``.
 
     The last counts only gifts tagged with the campaign responded to. Responders who never gave get zeros.
+    Pass ``totals`` if the ``donor_totals`` of the opportunities are already known.
     """
     hot = find_hot_keys(responses, ["contact_id"]) if hot is None else hot
+    totals = donor_totals(opportunities) if totals is None else totals
     pair = ["campaign_id", "contact_id"]
     tagged = donor_gifts(opportunities).groupBy(*pair).agg(F.sum("amount").alias("direct_amount"))
     with_tagged = salted_join(responses, tagged, pair, "left", hot)
-    return salted_join(with_tagged, donor_totals(opportunities), ["contact_id"], "left", hot).select(
+    return salted_join(with_tagged, totals, ["contact_id"], "left", hot).select(
         *responses.columns,
         giving.zero_if_null("gift_count").alias("gift_count"),
         giving.money("donor_total").alias("total_amount"),
@@ -47,11 +52,11 @@ def direct_campaign_revenue() -> Column:
     return giving.money_sum(F.expr("direct_amount * memberships")).alias("direct_revenue")
 
 
-def campaign_metrics(members: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Donors and revenue of each campaign id that has a responder."""
-    responses = responders(members).where("campaign_id IS NOT NULL")
+def campaign_metrics(members: DataFrame, opportunities: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+    """Donors and revenue of each campaign id that has a responder. ``totals`` are as in ``responder_gifts``."""
+    responses = _for_reuse(responders(members).where("campaign_id IS NOT NULL").select("campaign_id", "contact_id"))
     people = responses.groupBy("campaign_id", "contact_id").agg(F.count("*").alias("memberships"))
-    credited = responder_gifts(people, opportunities, find_hot_keys(responses, ["contact_id"]))
+    credited = responder_gifts(people, opportunities, find_hot_keys(responses, ["contact_id"]), totals)
     return credited.groupBy("campaign_id").agg(donors_acquired(), campaign_revenue(), direct_campaign_revenue())
 
 
@@ -66,7 +71,8 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, opportunities
     Equal campaign rows merge into one, which is credited with the revenue once for each of them.
     """
     versions = campaigns.groupBy("campaign_id", *CAMPAIGN_ATTRIBUTES, "actual_cost").count()
-    metrics = attach_average_ltv(campaign_metrics(members, opportunities), average_ltv(opportunities))
+    totals = _for_reuse(donor_totals(opportunities))
+    metrics = attach_average_ltv(campaign_metrics(members, opportunities, totals), average_ltv(opportunities, totals))
     measured = salted_join(versions, metrics, ["campaign_id"], hot=find_hot_keys(campaigns, ["campaign_id"]))
     donors, cost, value = F.col("donors_acquired"), F.col("actual_cost"), F.col("avg_lifetime_value")
     revenue = giving.money(F.expr("revenue * count"))
@@ -100,3 +106,8 @@ def campaign_responders(campaigns: DataFrame, members: DataFrame, opportunities:
         ["campaign_id"],
         hot_right=find_hot_keys(responses, ["campaign_id"]),
     )
+
+
+def _for_reuse(frame: DataFrame) -> DataFrame:
+    """A working copy of a result that is read twice, unless its input is so small that a copy would cost more."""
+    return frame if is_small(frame) else materialize(frame)

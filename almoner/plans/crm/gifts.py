@@ -38,14 +38,15 @@ def donor_totals(opportunities: DataFrame) -> DataFrame:
     return by_contact.agg(F.count("*").alias("gift_count"), F.sum("amount").alias("donor_total"))
 
 
-def average_ltv(opportunities: DataFrame) -> DataFrame:
+def average_ltv(opportunities: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """One row with the mean lifetime value of a donor, on which campaign projections rest.
 
     ``avg_lifetime_value`` takes all gifts without a contact for one very generous donor;
-    ``avg_identified_value`` leaves them out.
+    ``avg_identified_value`` leaves them out. Pass ``totals`` if the ``donor_totals`` are already known.
     """
+    totals = donor_totals(opportunities) if totals is None else totals
     identified_total = F.expr("if(contact_id IS NULL, NULL, donor_total)")
-    return donor_totals(opportunities).agg(
+    return totals.agg(
         F.count("donor_total").alias("donor_groups"),
         money_sum("donor_total").alias("total_amount"),
         ratio(F.sum("donor_total"), F.count("donor_total")).alias("avg_lifetime_value"),
