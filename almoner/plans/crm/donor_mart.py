@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from almoner.functions import giving
@@ -47,15 +47,21 @@ def attach_giving_metrics(contacts: DataFrame, metrics: DataFrame) -> DataFrame:
     Gifts are credited once per contact row, so an id that was entered twice shows twice its amount and
     count. The key tests exist to expose such ids.
     """
-    ids = contacts.where("contact_id IS NOT NULL").groupBy("contact_id").agg(F.count("*").alias("copies"))
-    credited = ids.join(metrics, "contact_id", "left").withColumns(
-        {
-            "lifetime_giving_amount": giving.money(F.expr("lifetime_giving_amount * copies")),
-            "lifetime_gift_count": giving.zero_if_null(F.expr("lifetime_gift_count * copies")),
-            "campaigns_supported": giving.zero_if_null("campaigns_supported"),
-        }
-    )
-    return salted_join(contacts, credited.drop("copies"), ["contact_id"], "left")
+    hot, copies = find_hot_keys(contacts, ["contact_id"]), F.count("*")
+    if hot:
+        # A window would gather all rows of a hot id in one task, so the ids are counted in a scan of their own.
+        ids = contacts.where("contact_id IS NOT NULL").groupBy("contact_id").agg(copies.alias("copies"))
+        joined = salted_join(contacts, ids.join(metrics, "contact_id", "left"), ["contact_id"], "left", hot)
+    else:
+        counted = contacts.withColumn("copies", copies.over(Window.partitionBy("contact_id")))
+        joined = salted_join(counted, metrics, ["contact_id"], "left", hot)
+    credited = {
+        "lifetime_giving_amount": giving.money(F.expr("lifetime_giving_amount * copies")),
+        "lifetime_gift_count": giving.zero_if_null(F.expr("lifetime_gift_count * copies")),
+        "campaigns_supported": giving.zero_if_null("campaigns_supported"),
+    }
+    has_id = F.col("contact_id").isNotNull()
+    return joined.withColumns({name: F.when(has_id, value) for name, value in credited.items()}).drop("copies")
 
 
 def contact_mart(contacts: DataFrame, opportunities: DataFrame, as_of: date | None = None) -> DataFrame:

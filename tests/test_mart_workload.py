@@ -4,11 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from almoner.plans.crm import build
+from almoner.plans.crm import build, staging
 from almoner.plans.crm.campaign_mart import campaign_performance
+from almoner.plans.crm.donor_mart import contact_mart
 from almoner.session import session_settings
 from almoner.sources.scratch import checkpoint_root
-from tests.comparison import assert_rows
+from tests.comparison import assert_rows, plan_of
 from tests.datasets import AS_IF_LARGE, raw_table
 from tests.test_marts import AS_OF, CAMPAIGNS, MEMBERS, OPPORTUNITIES, contacts_with_ids
 from tests.workload import measured
@@ -44,3 +45,22 @@ def test_a_build_leaves_no_working_copy(spark, warehouse, views, as_if_large, ke
     marts = build.stage_marts(warehouse, {name: view.where(kept) for name, view in views.items()}, AS_OF)
     assert set(Path(checkpoint_root(spark)).glob("step-*")) == before
     assert [warehouse.read_version(mart).count() for mart in marts] == ([7, 4] if kept == "true" else [0, 0])
+
+
+def test_the_donor_mart_counts_repeated_ids_in_the_shuffle_of_its_join(views, as_if_large):
+    plan = plan_of(contact_mart(views["stg_contacts"], views["stg_opportunities"], AS_OF))
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("Join")) == (2, 3, 1)
+
+
+@pytest.mark.parametrize(("copies", "nulls"), [(2, 2), (100, 2), (2, 100)])
+def test_repeated_and_null_ids_are_credited_alike_and_hot_ones_meet_in_no_window(
+    spark, views, as_if_large, copies, nulls
+):
+    contacts = staging.stage_contacts(contacts_with_ids(spark, *["C1"] * copies, *[None] * nulls, "C3", "C3", ""))
+    mart = contact_mart(contacts, views["stg_opportunities"], AS_OF)
+    assert ("Window" in plan_of(mart)) == (copies == nulls)
+    never_gave = [(contact, 0, 0, 0) for contact in ("C3", "C3", "")]
+    assert_rows(
+        mart.select("contact_id", "lifetime_giving_amount", "lifetime_gift_count", "campaigns_supported"),
+        [("C1", 150 * copies, 2 * copies, 1)] * copies + [(None,) * 4] * nulls + never_gave,
+    )
