@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from almoner.functions import giving
-from almoner.operators.skew import HotKeys, balanced_sort, find_hot_keys, is_small, salted_join
+from almoner.operators.skew import HotKeys, balanced_sort, find_hot_keys, is_small, salted_join, sample_hot_keys
 from almoner.plans.crm.gifts import average_ltv, donor_gifts, donor_totals, responders
 from almoner.sources.scratch import materialize
 
@@ -54,9 +54,13 @@ def direct_campaign_revenue() -> Column:
 
 def campaign_metrics(members: DataFrame, opportunities: DataFrame, totals: DataFrame | None = None) -> DataFrame:
     """Donors and revenue of each campaign id that has a responder. ``totals`` are as in ``responder_gifts``."""
-    responses = _for_reuse(responders(members).where("campaign_id IS NOT NULL").select("campaign_id", "contact_id"))
+    responses, hot = responders(members).where("campaign_id IS NOT NULL").select("campaign_id", "contact_id"), None
+    if not is_small(members):
+        # One scan serves the sample and the join. A hot contact takes little room, so even a small copy is sampled.
+        responses = materialize(responses)
+        hot = sample_hot_keys(responses, ["contact_id"])
     people = responses.groupBy("campaign_id", "contact_id").agg(F.count("*").alias("memberships"))
-    credited = responder_gifts(people, opportunities, find_hot_keys(responses, ["contact_id"]), totals)
+    credited = responder_gifts(people, opportunities, hot, totals)
     return credited.groupBy("campaign_id").agg(donors_acquired(), campaign_revenue(), direct_campaign_revenue())
 
 
@@ -71,7 +75,10 @@ def campaign_performance(campaigns: DataFrame, members: DataFrame, opportunities
     Equal campaign rows merge into one, which is credited with the revenue once for each of them.
     """
     versions = campaigns.groupBy("campaign_id", *CAMPAIGN_ATTRIBUTES, "actual_cost").count()
-    totals = _for_reuse(donor_totals(opportunities))
+    totals = donor_totals(opportunities)
+    if not is_small(opportunities):
+        # The join leaves out the gifts without a contact and the average does not, so Spark would add up twice.
+        totals = materialize(totals)
     metrics = attach_average_ltv(campaign_metrics(members, opportunities, totals), average_ltv(opportunities, totals))
     measured = salted_join(versions, metrics, ["campaign_id"], hot=find_hot_keys(campaigns, ["campaign_id"]))
     donors, cost, value = F.col("donors_acquired"), F.col("actual_cost"), F.col("avg_lifetime_value")
@@ -106,8 +113,3 @@ def campaign_responders(campaigns: DataFrame, members: DataFrame, opportunities:
         ["campaign_id"],
         hot_right=find_hot_keys(responses, ["campaign_id"]),
     )
-
-
-def _for_reuse(frame: DataFrame) -> DataFrame:
-    """A working copy of a result that is read twice, unless its input is so small that a copy would cost more."""
-    return frame if is_small(frame) else materialize(frame)

@@ -4,8 +4,9 @@ from pathlib import Path
 
 import pytest
 
+from almoner.operators.skew import SMALL_INPUT_SETTING, input_bytes
 from almoner.plans.crm import build, staging
-from almoner.plans.crm.campaign_mart import campaign_performance
+from almoner.plans.crm.campaign_mart import campaign_metrics, campaign_performance
 from almoner.plans.crm.donor_mart import contact_mart
 from almoner.session import session_settings
 from almoner.sources.scratch import checkpoint_root
@@ -64,3 +65,13 @@ def test_repeated_and_null_ids_are_credited_alike_and_hot_ones_meet_in_no_window
         mart.select("contact_id", "lifetime_giving_amount", "lifetime_gift_count", "campaigns_supported"),
         [("C1", 150 * copies, 2 * copies, 1)] * copies + [(None,) * 4] * nulls + never_gave,
     )
+
+
+def test_a_hot_contact_of_a_large_table_is_salted_even_if_the_responses_are_few(spark, warehouse, views):
+    rows = [(f"CM{at}", "K1", "C1", at < 100) for at in range(ROWS)]
+    members = raw_table(spark, "crm_campaign_member", "id campaignid contactid hasresponded", rows)
+    stored = warehouse.replace("members", members)
+    with session_settings(spark, {SMALL_INPUT_SETTING: str(input_bytes(stored))}):
+        metrics = campaign_metrics(staging.stage_campaign_members(stored), views["stg_opportunities"])
+    assert "_salt" in plan_of(metrics)
+    assert_rows(metrics, [("K1", 1, 15_000, 10_000)])
